@@ -1,0 +1,102 @@
+"""Pre-aggregating a training set for tree learners, so that a fit costs the same at any size.
+
+A tree learner sorts each feature into a few bins and sees nothing finer. Doing that first, and
+counting the rows that have become equal, leaves a weighted table whose size is bounded by the
+bins. Every row still counts, through its weight; none is sampled away.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pairgauge.functions.literals import named
+from pairgauge.operators.grid import Grid
+from pairgauge.sources.small import collect_small
+
+# Quantiles are read off a histogram with this many steps on either side of 0.
+HISTOGRAM_STEPS = 4096
+# Learners refuse infinite values, so features are held within this magnitude.
+MAX_MAGNITUDE = 1e100
+# A forest draws whole weighted rows for each tree. No row may weigh more than one part in this
+# many, so that a common cell cannot drop out of a tree's draw.
+BOOTSTRAP_UNITS = 4096
+MIN_PARTITIONS = 8
+ROWS_PER_PARTITION = 50_000
+
+
+class NoTrainingRows(ValueError):
+    """A model was asked for, but there is nothing to learn from."""
+
+    def __init__(self):
+        super().__init__("There are no labelled rows to train on.")
+
+
+def finite(name: str) -> Column:
+    return F.greatest(F.least(name, F.lit(MAX_MAGNITUDE)), F.lit(-MAX_MAGNITUDE))
+
+
+def choose_levels(values: Sequence[float], counts: Sequence[int], max_bins: int) -> list[float]:
+    """At most ``max_bins`` of the ascending values, spaced by equal numbers of rows.
+
+    The places that a frequent value would take more than once go to the values next above it,
+    which keeps a perfect score apart from a nearly perfect one.
+    """
+    if len(values) <= max_bins:
+        return list(values)
+    slots = np.arange(max_bins)
+    cumulative = np.cumsum(counts)
+    wanted = np.searchsorted(cumulative, (slots + 0.5) / max_bins * cumulative[-1])
+    distinct = np.maximum.accumulate(wanted - slots) + slots
+    return [values[index] for index in np.minimum(distinct, len(values) - max_bins + slots)]
+
+
+def _histograms(training: DataFrame, features: Sequence[str]) -> dict[str, dict[float, int]]:
+    """Per feature, the number of rows in each step under the step's least value, ascending."""
+    value = F.col("value")
+    step = F.ceil(HISTOGRAM_STEPS * value / (1 + F.abs(value)))
+    steps = (
+        training.select(F.posexplode(F.array(*map(finite, features))).alias("feature", "value"))
+        .groupBy("feature", step)
+        .agg(*named(least=F.min(value), rows=F.count("*")))
+        .select("feature", "least", "rows")
+    )
+    max_steps = len(features) * (2 * HISTOGRAM_STEPS + 1)
+    histograms = defaultdict(dict)
+    for feature, least, rows in sorted(collect_small(steps, max_steps, "histogram steps")):
+        histograms[features[feature]][least] = rows
+    return histograms
+
+
+def condense(training: DataFrame, features: Sequence[str], max_bins: int) -> DataFrame:
+    """The features, ``label`` and ``weight`` of the training set with at most ``max_bins`` levels.
+
+    Each value moves to its feature's nearest level. A learner splits half way between levels,
+    so what it learns applies to the original values as it stands. The partitioning and order of
+    the result depend only on the rows, which makes a seeded fit the same on any cluster.
+    """
+    histograms = _histograms(training, features)
+    if not histograms:
+        raise NoTrainingRows()
+    total = sum(histograms[features[0]].values())
+    levels = {
+        feature: choose_levels(list(steps), list(steps.values()), max_bins)
+        for feature, steps in histograms.items()
+    }
+    grid = Grid({name: [(a + b) / 2 for a, b in zip(at, at[1:])] for name, at in levels.items()})
+
+    pieces = F.ceil(F.col("count") / math.ceil(total / BOOTSTRAP_UNITS))
+    identity = [*grid.bin_columns, "label", "piece"]
+    max_rows = min(total, 2 * grid.size + BOOTSTRAP_UNITS)
+    return (
+        grid.locate(training)
+        .groupBy(*grid.bin_columns, "label")
+        .count()
+        .withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
+        .repartition(max(MIN_PARTITIONS, max_rows // ROWS_PER_PARTITION), *identity)
+        .sortWithinPartitions(*identity)
+        .select("label", *named(**grid.values_of(levels), weight=F.col("count") / pieces))
+    )

@@ -5,14 +5,19 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
-from typing import Any
+
+from pyspark.sql import SparkSession
 
 from pairgauge.catalog import JOBS, Job, summary
 from pairgauge.session import build_session
 from pairgauge.sources.reader import Source
+from pairgauge.sources.scratch import discard_scratch
 
 logger = logging.getLogger(__name__)
 
+# How an option's text is read for each type of parameter. Lists and mappings are written as JSON.
+PLAIN_TYPES = {str: str, str | None: str, int: int, float: float}
+
 
 def _key_and_value(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
@@ -21,39 +26,28 @@ def _key_and_value(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _settings_of(job: Job) -> list[inspect.Parameter]:
+def _parameters_of(job: Job) -> list[inspect.Parameter]:
     """A job's parameters after the session and the data."""
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _add_setting(parser: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
-    """Offer a job's parameter as an option. Lists and mappings are written as JSON."""
-    plain_types: dict[Any, type] = {str: str, str | None: str, int: int, float: float}
-    parser.add_argument(
-        f"--{setting.name.replace('_', '-')}",
-        type=plain_types.get(setting.annotation, json.loads),
-        default=setting.default,
-        help=f"default: {json.dumps(setting.default)}",
-    )
-
-
-def build_parser() -> argparse.ArgumentParser:
+def _shared_options() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
+    repeated = {"action": "append", "default": [], "type": _key_and_value, "metavar": "KEY=VALUE"}
     shared.add_argument("--data", help="the folder of the input tables")
     shared.add_argument("--format", default="parquet", help="their format (default: parquet)")
-    shared.add_argument(
-        "--option",
-        action="append",
-        default=[],
-        type=_key_and_value,
-        metavar="KEY=VALUE",
-        help="an option for reading them; may be repeated",
-    )
+    shared.add_argument("--option", help="an option for reading them; may be repeated", **repeated)
+    shared.add_argument("--conf", help="a Spark setting; may be repeated", **repeated)
     shared.add_argument("--output", help="a new folder for the result as Parquet")
-    shared.add_argument("--show", type=int, default=20, help="rows to print if there is no --output")
+    shared.add_argument("--show", type=int, default=20, help="rows to print without --output")
+    return shared
 
+
+def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job and one option per parameter of the job."""
     parser = argparse.ArgumentParser("pairgauge", description="Record linkage quality on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    shared = _shared_options()
     for name, job in JOBS.items():
         command = commands.add_parser(
             name,
@@ -62,25 +56,37 @@ def build_parser() -> argparse.ArgumentParser:
             description=inspect.getdoc(job).replace("``", ""),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        for setting in _settings_of(job):
-            _add_setting(command, setting)
+        for parameter in _parameters_of(job):
+            command.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                type=PLAIN_TYPES.get(parameter.annotation, json.loads),
+                default=parameter.default,
+                help=f"default: {json.dumps(parameter.default)}",
+            )
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status: 0 if it succeeded, 1 if it failed."""
-    arguments = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("pairgauge").setLevel(logging.INFO)
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     source = Source(arguments.data, arguments.format, dict(arguments.option))
-    settings = {setting.name: getattr(arguments, setting.name) for setting in _settings_of(job)}
+    values = {each.name: getattr(arguments, each.name) for each in _parameters_of(job)}
     try:
-        result = job(build_session(f"pairgauge {arguments.job}"), source, **settings)
+        result = job(spark, source, **values)
         if arguments.output:
             result.write.parquet(arguments.output)
         else:
             result.show(arguments.show, truncate=False)
+    finally:
+        discard_scratch(spark)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job and return the exit status: 0 if it succeeded, 1 if it failed."""
+    arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("pairgauge").setLevel(logging.INFO)
+    try:
+        _run(build_session(f"pairgauge {arguments.job}", dict(arguments.conf)), arguments)
     except Exception:
         logger.exception("Job %s failed.", arguments.job)
         return 1

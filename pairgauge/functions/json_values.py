@@ -9,7 +9,6 @@ KINDS = {"OBJE": "object", "ARRA": "array", "STRI": "string", "BOOL": "boolean",
 
 # The kind of JSON value that fills a declared field.
 DECLARED_KINDS = {
-    T.StructType: "object",
     T.ArrayType: "array",
     T.StringType: "string",
     T.BooleanType: "boolean",
@@ -32,4 +31,6 @@ def has_type(value: Column, declared: T.DataType) -> Column:
     """
     if isinstance(declared, T.IntegralType):
         return (F.schema_of_variant(value) == "BIGINT") & value.try_cast(declared).isNotNull()
+    if isinstance(declared, T.StructType):
+        return value.try_cast("map<string,variant>").isNotNull()
     return json_kind(value) == DECLARED_KINDS[type(declared)]

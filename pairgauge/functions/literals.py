@@ -33,7 +33,9 @@ def array_literal(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values, separators=(",", ":"))), f"array<{element_type}>")
 
 
-def conform(present: Sequence[str], schema: StructType, defaults: Mapping[str, Any]) -> list[Column]:
+def conform(
+    present: Sequence[str], schema: StructType, defaults: Mapping[str, Any]
+) -> list[Column]:
     """The columns of a schema: those present, else their default, else null."""
     return [
         (F.col(field.name) if field.name in present else F.lit(defaults.get(field.name)))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from pairgauge.spec import Characteristic
 
+MAX_MAGNITUDE = 1e100
+
 
 def number(name: str) -> Column:
     """A column as a double, with NaN read as missing."""
@@ -30,6 +32,11 @@ def is_unambiguous(characteristic: Characteristic) -> Column:
     return F.col(characteristic.name).isin(0, 1)
 
 
+def is_ambiguous(characteristic: Characteristic) -> Column:
+    """Whether the value is missing or lies at neither end of its scale."""
+    return ~is_unambiguous(characteristic).eqNullSafe(True)
+
+
 def is_miss(characteristic: Characteristic) -> Column:
     """Whether the two records disagree wholly."""
     return is_unambiguous(characteristic) & ~is_hit(characteristic)
@@ -45,6 +52,6 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])
 
 
-def decide(probability: str) -> Column:
-    """The prediction for a match probability: 1 above one half, else 0."""
-    return (F.col(probability) > 0.5).cast("double")
+def finite(name: str) -> Column:
+    """A filled feature held within ``MAX_MAGNITUDE``, because learners refuse infinite values."""
+    return F.greatest(F.least(name, F.lit(MAX_MAGNITUDE)), F.lit(-MAX_MAGNITUDE))

@@ -17,8 +17,11 @@ def comparable(name: str) -> Column:
     """A text without outer spaces and with a to z in upper case.
 
     Other letters keep their case: changing it depends on the language and can alter the length.
+    ``upper`` is much faster than ``translate``, and does the same for a text that is all ASCII.
     """
-    return F.translate(F.trim(name), ascii_lowercase, ascii_uppercase)
+    text = F.trim(name)
+    letter_by_letter = F.translate(text, ascii_lowercase, ascii_uppercase)
+    return F.when(F.octet_length(name) == F.length(name), F.upper(text)).otherwise(letter_by_letter)
 
 
 def edit_ratio(left: Column, right: Column) -> Column:

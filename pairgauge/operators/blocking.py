@@ -1,11 +1,12 @@
-"""Candidate pairs from blocks: forming them, scoring them and counting them without forming them."""
+"""Candidate pairs from blocks: forming them and scoring them."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgauge.functions.literals import named
-from pairgauge.functions.rates import ratio
-from pairgauge.functions.similarity import comparable, edit_ratio, trimmed, within_days
+from pairgauge.functions.similarity import comparable, edit_ratio, within_days
 from pairgauge.operators.blocks import BLOCK, has_whole_key
 from pairgauge.operators.pairs import with_deed_fields
 from pairgauge.operators.skew import lookup
@@ -29,59 +30,63 @@ ALLOWED_DAYS = {DATE_INTERVAL: 30, DATE_EXACT: 0}
 # A large block is paired in tiles of about this many deeds of either provider.
 TILE_SIDE = 256
 PAIRS_PER_TASK = 4_000_000
-# Counting by inclusion and exclusion takes 2^n - 1 rows for a deed in n blocks of one type.
-MAX_COUNTED_BLOCKS = 6
 
 
-def _sided(deeds: DataFrame, spec: LinkageSpec) -> DataFrame:
+def sided_deeds(deeds: DataFrame, spec: LinkageSpec) -> DataFrame:
     """The deeds of the two providers, with ``is_source``."""
     provider = F.col("provider")
     theirs = deeds.where(provider.isin(spec.source, spec.target))
     return theirs.withColumn("is_source", provider == spec.source)
 
 
-def _memberships(members: DataFrame) -> DataFrame:
-    return members.where(has_whole_key()).select(*BLOCK_KEY).distinct()
+def membership_keys(members: DataFrame) -> DataFrame:
+    """The keys of the block rows that have a whole one. They may repeat."""
+    return members.where(has_whole_key()).select(*BLOCK_KEY)
+
 
+def side_counts() -> list[Column]:
+    """Aggregates that count a group's deeds as ``sources`` and ``targets``."""
+    is_source = F.col("is_source")
+    return named(sources=F.count_if(is_source), targets=F.count_if(~is_source))
 
-def pair_within_blocks(placed: DataFrame, block: tuple[str, ...] = BLOCK) -> DataFrame:
+
+def pair_within_blocks(placed: DataFrame, block: Sequence[str] = BLOCK) -> DataFrame:
     """Each block's source and target deeds in pairs, from rows of block, deed and ``is_source``.
 
-    The pairs are the result, so none can be left out; but a block of any size is cut into tiles
-    of bounded work, and the number of tasks follows the number of pairs, not of members.
+    The pairs are the result, so none can be left out. But a large block is cut into tiles of
+    bounded work, and it adds tasks in proportion to its pairs, not to its members.
     """
     spark = placed.sparkSession
     placed = materialize(placed.select(*block, "deed_id", "is_source"))
-    is_source, sources, targets = map(F.col, ("is_source", "sources", "targets"))
-    sizes = materialize(
-        placed.groupBy(*block)
-        .agg(*named(sources=F.count_if(is_source), targets=F.count_if(~is_source)))
-        .where((sources > 0) & (targets > 0))
-    )
-    pair_count = sizes.agg(F.sum(sources.cast("double") * targets)).first()[0] or 0
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(pair_count / PAIRS_PER_TASK))
-    sized = lookup(placed, sizes, block)
+    sizes = placed.groupBy(*block).agg(*side_counts())
+    large = materialize(sizes.where(F.greatest("sources", "targets") > TILE_SIDE))
+    large_pairs = large.agg(F.sum(F.col("sources").cast("double") * F.col("targets"))).first()[0]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks += int((large_pairs or 0) / PAIRS_PER_TASK)
+    sized = lookup(placed, large, block, "left").fillna(1, ["sources", "targets"])
     tile = [*block, "source_band", "target_band"]
 
     def tiled(deeds: DataFrame, side: str, other: str) -> DataFrame:
         """A deed lies in one band of its own side and meets every band of the other."""
         own_bands, other_bands = (F.ceil(F.col(f"{name}s") / TILE_SIDE) for name in (side, other))
-        return deeds.select(
+        in_tiles = deeds.where(other_bands > 0).select(
             *block,
             F.col("deed_id").alias(f"{side}_deed_id"),
             F.pmod(F.xxhash64("deed_id"), own_bands).alias(f"{side}_band"),
             F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"{other}_band"),
-        ).repartition(tasks, *tile)
+        )
+        return in_tiles.repartition(tasks, *tile)
 
-    source_tiles = tiled(sized.where(is_source), "source", "target")
-    target_tiles = tiled(sized.where(~is_source), "target", "source")
+    source_tiles = tiled(sized.where("is_source"), "source", "target")
+    target_tiles = tiled(sized.where(~F.col("is_source")), "target", "source")
     return source_tiles.join(target_tiles.hint("merge"), tile).select(*block, *DEED_PAIR)
 
 
 def candidate_pairs(deeds: DataFrame, members: DataFrame, spec: LinkageSpec) -> DataFrame:
     """The distinct pairs of a source and a target deed that share any block."""
-    entities = _sided(deeds, spec).select("entity_id", "deed_id", "is_source")
-    placed = _memberships(members).join(entities, "entity_id")
+    entities = sided_deeds(deeds, spec).select("entity_id", "deed_id", "is_source")
+    memberships = membership_keys(members)
+    placed = lookup(memberships.distinct(), entities, ["entity_id"], keys_from=memberships)
     return pair_within_blocks(placed).select(*DEED_PAIR).distinct()
 
 
@@ -100,107 +105,3 @@ def score_candidates(candidates: DataFrame, deeds: DataFrame) -> DataFrame:
         *[edit_ratio(*sides(field)).alias(score.name) for score, field in COMPARED_FIELDS.items()],
         *[within_days(*sides("sale_date"), n).alias(flag.name) for flag, n in ALLOWED_DAYS.items()],
     )
-
-
-def _non_empty_subsets(items: Column) -> Column:
-    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size(items)).cast("int") - 1)
-    subsets = F.transform(masks, lambda mask: F.filter(items, lambda _, at: F.getbit(mask, at) == 1))
-    return F.when(F.size(items) == 1, F.array(items)).otherwise(subsets)
-
-
-def _count_by_overlaps(memberships: DataFrame, deeds: DataFrame) -> DataFrame:
-    """Signed numbers of pairs whose sum per block type counts each candidate once.
-
-    A pair that shares n blocks is counted for each of their non-empty subsets, added for the
-    subsets of odd size and taken off for the others, which comes to 1.
-    """
-    is_source, sources, targets = map(F.col, ("is_source", "sources", "targets"))
-    sign = 2 * (F.size("overlap") % 2) - 1
-    return (
-        memberships.groupBy("entity_id", "group_type")
-        .agg(F.sort_array(F.collect_list("group_id")).alias("blocks"))
-        .join(deeds, "entity_id", "left")
-        .withColumn("overlap", F.explode(_non_empty_subsets(F.col("blocks"))))
-        .groupBy("group_type", "overlap", "parcel")
-        .agg(*named(sources=F.count_if(is_source), targets=F.count_if(~is_source)))
-        .groupBy("group_type", "overlap")
-        .agg(
-            *named(
-                candidate_pairs=sign * F.sum(sources) * F.sum(targets),
-                true_candidates=sign * F.sum(F.when(F.isnotnull("parcel"), sources * targets)),
-            )
-        )
-        .drop("overlap")
-    )
-
-
-def _count_by_listing(marked: DataFrame, deeds: DataFrame) -> DataFrame:
-    """The candidates per block type in which a deed marked ``is_wide`` takes part."""
-    is_source, is_wide = F.col("is_source"), F.col("is_wide")
-    # Wide sources meet all targets of a block, and the other sources meet its wide targets.
-    meetings = (
-        F.when(is_source, F.array(is_wide))
-        .when(is_wide, F.lit([True, False]))
-        .otherwise(F.lit([True]))
-    )
-    placed = marked.join(deeds, "entity_id").withColumn("wide_source", F.explode(meetings))
-    pairs = pair_within_blocks(placed, (*BLOCK, "wide_source"))
-    listed = materialize(pairs.select("group_type", *DEED_PAIR).distinct())
-    is_true = F.col("source_parcel") == F.col("target_parcel")
-    return (
-        with_deed_fields(listed, deeds, ["parcel"], "inner")
-        .groupBy("group_type")
-        .agg(*named(candidate_pairs=F.count("*"), true_candidates=F.count_if(is_true)))
-    )
-
-
-def measure_blocking(deeds: DataFrame, members: DataFrame, spec: LinkageSpec) -> DataFrame:
-    """Per block type, the exact numbers of candidate pairs and of true pairs among them.
-
-    A pair is true if its deeds have the same county and parcel number. Pairs are counted from
-    the sizes of blocks and of their overlaps, so a huge block costs no more than its members.
-    Only the pairs of a *wide* deed, one in over ``MAX_COUNTED_BLOCKS`` blocks of a type, are listed.
-    """
-    county, apn = F.col("county_code"), trimmed("apn")
-    parcel = F.when(county.isNotNull() & apn.isNotNull(), F.struct(county, apn.alias("apn")))
-    deeds = _sided(deeds, spec).select("entity_id", "deed_id", "is_source", parcel.alias("parcel"))
-    true_pairs = (
-        deeds.where(F.isnotnull("parcel"))
-        .groupBy("parcel")
-        .agg((F.count_if("is_source") * F.count_if(~F.col("is_source"))).alias("pairs"))
-        .agg(F.zeroifnull(F.sum("pairs")))
-        .first()[0]
-    )
-
-    memberships = _memberships(members)
-    entity = ["entity_id", "group_type"]
-    wide = materialize(
-        memberships.groupBy(*entity)
-        .agg((F.count("*") > MAX_COUNTED_BLOCKS).alias("is_wide"))
-        .where("is_wide")
-    )
-    if wide.isEmpty():
-        counts = _count_by_overlaps(memberships, deeds)
-    else:
-        marked = lookup(memberships, wide, entity, "left").fillna({"is_wide": False})
-        counts = (
-            _count_by_overlaps(marked.where(~F.col("is_wide")), deeds)
-            .unionByName(_count_by_listing(marked, deeds))
-            .unionByName(wide.select("group_type"), allowMissingColumns=True)
-        )
-    return (
-        counts.groupBy("group_type")
-        .agg(
-            *named(
-                candidate_pairs=F.zeroifnull(F.sum("candidate_pairs")),
-                true_pairs=F.lit(true_pairs).cast("long"),
-                true_candidates=F.zeroifnull(F.sum("true_candidates")),
-            )
-        )
-        .withColumns(
-            {
-                "completeness": ratio("true_candidates", "true_pairs"),
-                "quality": ratio("true_candidates", "candidate_pairs"),
-            }
-        )
-    )

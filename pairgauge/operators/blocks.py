@@ -22,7 +22,7 @@ def has_whole_key() -> Column:
 
 def offending_rows(members: DataFrame) -> DataFrame:
     """The rows that break the declared key or hold bad JSON, each with its ``problems``."""
-    repeated = (
+    repeated = materialize(
         members.where(has_whole_key())
         .groupBy(*BLOCK_KEY)
         .agg((F.count("*") > 1).alias("is_repeated"))
@@ -94,7 +94,8 @@ def total_blocks(members: DataFrame) -> DataFrame:
 def payload_fields(members: DataFrame) -> DataFrame:
     """How many of a block type's JSON objects have each top-level field with each kind of value."""
     payload = F.col("payload")
-    fields = F.posexplode_outer(payload.cast("map<string,variant>")).alias("place", "field", "value")
+    by_name = payload.cast("map<string,variant>")
+    fields = F.posexplode_outer(by_name).alias("place", "field", "value")
     # An object is counted at its first field, or at the one empty row that it gives without any.
     counts = materialize(
         with_json_object(members, "data_json", "payload")

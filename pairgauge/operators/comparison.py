@@ -69,11 +69,12 @@ def disagreement(predictions: DataFrame) -> DataFrame:
         "only_b_right": ~a_right & b_right,
         "both_wrong": ~a_right & ~b_right,
     }
+    counts = {name: F.sum(F.col("count") * case.cast("int")) for name, case in cases.items()}
     return (
         panels.select("*", F.posexplode("panel").alias("place", "a"))
         .withColumn("b", F.explode(later_verdicts))
         .groupBy(*named(model_a=F.col("a.model"), model_b=F.col("b.model")))
-        .agg(*[F.sum(F.col("count") * case.cast("int")).alias(name) for name, case in cases.items()])
+        .agg(*named(**counts))
     )
 
 

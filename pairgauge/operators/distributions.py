@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pairgauge.functions.literals import named, rows_of, struct_of
 from pairgauge.functions.rates import ratio
-from pairgauge.functions.scores import is_hit, is_miss, number
+from pairgauge.functions.scores import is_hit, is_miss, is_unambiguous, number
 from pairgauge.operators.profile import as_numbers
 from pairgauge.sources.schemas import INT, STRING, record
 from pairgauge.sources.small import small_table
@@ -39,6 +39,25 @@ def count_patterns(pairs: DataFrame, spec: LinkageSpec) -> DataFrame:
     )
 
 
+def weigh_agreement(pairs: DataFrame, spec: LinkageSpec) -> DataFrame:
+    """Per feature and outcome, its shares of the matches and non-matches, and their log ratio."""
+    outcome = F.map_from_arrays(F.lit(["1", "0", "?"]), F.lit(["agrees", "differs", "missing"]))
+    outcomes = rows_of(
+        struct_of(feature=name, outcome=outcome[F.substring("pattern", place, 1)])
+        for place, name in enumerate(spec.feature_names, 1)
+    )
+    feature = Window.partitionBy("feature")
+    return (
+        count_patterns(pairs.where(is_unambiguous(spec.label)), spec)
+        .select(outcomes, "matches", "non_matches")
+        .groupBy("feature", "outcome")
+        .agg(*named(matches=F.sum("matches"), non_matches=F.sum("non_matches")))
+        .withColumn("m_probability", ratio("matches", F.sum("matches").over(feature)))
+        .withColumn("u_probability", ratio("non_matches", F.sum("non_matches").over(feature)))
+        .withColumn("weight", F.log2(ratio("m_probability", "u_probability")))
+    )
+
+
 def histograms(
     pairs: DataFrame, scores: Sequence[Characteristic], label: Characteristic, bins: int
 ) -> DataFrame:

@@ -145,6 +145,13 @@ def evaluate(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def fill_untested(evaluations: DataFrame) -> DataFrame:
+    """Give NaN rates and no labels to a row whose evaluation is null for want of test rows."""
+    measures = [*log_text.OVERALL_MEASURES, *log_text.WEIGHTED_MEASURES]
+    labels = F.coalesce("labels", F.array())
+    return evaluations.fillna(math.nan, measures).withColumn("labels", labels)
+
+
 def with_both_roles(cells: DataFrame) -> DataFrame:
     """Each cell as it is (``roles`` correct) and with label and prediction exchanged (swapped)."""
     label, prediction = F.col("label"), F.col("prediction")

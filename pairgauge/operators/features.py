@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pairgauge.operators.profile import as_numbers, profile
 from pairgauge.spec import SEED, Characteristic, LinkageSpec
 
 
-class NullPolicy(str, Enum):
+class NullPolicy(StrEnum):
     """What becomes of a missing feature."""
 
     ZERO = "zero"

@@ -1,39 +1,72 @@
-"""Training, applying, saving and listing random forests with Spark ML."""
+"""Training, saving and listing random forests with Spark ML.
 
+A forest is fitted on the bin numbers of a grid. Its listing and its nodes give the thresholds in
+the features' own units again.
+"""
+
+import math
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgauge.functions.literals import named
-from pairgauge.functions.scores import decide
-from pairgauge.operators.condense import condense
+from pairgauge.functions.literals import array_literal, named
 from pairgauge.operators.grid import Grid
+from pairgauge.operators.tally import NoTrainingRows, Tally, quantile_grid, tally_cells
+from pairgauge.operators.voting import Node, Tree, VotingForest
+from pairgauge.sources.scratch import cached
 from pairgauge.spec import SEED
 
-# A table of scores per cell is broadcast only if the model's grid is no larger than this.
-MAX_BROADCAST_CELLS = 1 << 20
+# A forest draws whole weighted rows for each tree. No row may weigh more than one part in this
+# many, so that a common cell cannot drop out of a tree's draw.
+BOOTSTRAP_UNITS = 4096
+# Every partition sends statistics for all open nodes, so it should have rows enough to repay that.
+ROWS_PER_PARTITION = 4096
 
 # Tells Spark ML that there are two classes, even if the training rows show only one.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+class _FittedForest(RandomForestClassificationModel):
+    """Keeps PySpark from wrapping every tree when a model is made, which outlasts the fit."""
+
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _ForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> _FittedForest:
+        return _FittedForest(java_model)
+
+
+def _read_tree(rules: str) -> Tree:
+    """A tree from its part of a listing, which gives a node, then its left and its right side."""
+    tree, pending = {}, [1]
+    for feature, threshold, vote in re.findall(r"If \((.+) <= (\S+)\)|Predict: (\S+)", rules):
+        number = pending.pop()
+        if feature:
+            tree[number] = Node(feature, float(threshold))
+            pending += [2 * number + 1, 2 * number]
+        else:
+            tree[number] = Node(node_class=float(vote))
+    return tree
+
+
 class ForestModel:
-    """A fitted forest with its feature order. It is saved as an ordinary Spark ML pipeline."""
+    """A fitted forest with its features and bins. It is saved as an ordinary Spark ML pipeline."""
 
     def __init__(self, pipeline: PipelineModel):
         self.pipeline = pipeline
-        assembler, self._forest = pipeline.stages
-        self.features = assembler.getInputCols()
+        bucketizer, _, self._forest = pipeline.stages
+        self.grid = Grid.of_bucketizer(bucketizer)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "ForestModel":
@@ -50,50 +83,45 @@ class ForestModel:
     @property
     def importances(self) -> dict[str, float]:
         """Each feature's share in the impurity that the trees' splits remove."""
-        return dict(zip(self.features, self._forest.featureImportances.toArray().tolist()))
+        return dict(zip(self.grid.features, self._forest.featureImportances.toArray().tolist()))
 
     @cached_property
     def listing(self) -> str:
-        """The trees as indented rules on the features' names."""
-        rules = self._forest.toDebugString
-        return re.sub(r"\(feature (\d+) ", lambda found: f"({self.features[int(found[1])]} ", rules)
-
-    @cached_property
-    def _grid(self) -> Grid:
-        splits = re.findall(r"If \((.+) <= (\S+)\)", self.listing)
-        return Grid.of_splits(self.features, [(name, float(cut)) for name, cut in splits])
+        """The trees as indented rules on the features' names and values."""
 
-    def _transform(self, rows: DataFrame) -> DataFrame:
-        probability = vector_to_array(F.col("probability"))[1].alias("probability")
-        scored = self.pipeline.transform(rows).select(*rows.columns, probability)
-        return scored.withColumn("prediction", decide("probability"))
+        def in_own_units(question: re.Match) -> str:
+            feature = self.grid.features[int(question[1])]
+            return f"({feature} {question[2]} {self.grid.cuts[feature][int(float(question[3]))]})"
 
-    def _transform_cells(self, cells: DataFrame) -> DataFrame:
-        # Cells are few bytes but much work, so they are spread instead of left to be coalesced.
-        tasks = cells.sparkSession.sparkContext.defaultParallelism
-        spread = cells.repartition(tasks, *self._grid.bin_columns)
-        return self._transform(spread.withColumns(self._grid.inner_points()))
+        return re.sub(r"\(feature (\d+) (<=|>) (\S+)\)", in_own_units, self._forest.toDebugString)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability`` of a match and ``prediction`` to rows with filled features.
+        """Add ``probability``, the share of the trees that vote for a match, and ``prediction``.
 
-        The trees are walked once per grid cell that occurs, and rows look up their cell. A model
-        with too fine a grid for that is applied row by row.
+        These are the votes that the same trees would cast as a table of nodes.
         """
-        grid = self._grid
-        if grid.size > MAX_BROADCAST_CELLS:
-            return self._transform(rows)
-        located = grid.locate(rows)
-        cell = grid.cell_number().alias("cell")
-        cells = self._transform_cells(located.select(*grid.bin_columns).distinct())
-        scores = F.broadcast(cells.select(cell, "probability", "prediction"))
-        return located.select(*rows.columns, cell).join(scores, "cell", "left").drop("cell")
-
-    def count_predictions(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """The ``row_count`` of each group and ``prediction``; rows are counted per cell first."""
-        cells = self._grid.locate(rows).groupBy(*self._grid.bin_columns, *by).count()
-        scored = self._transform_cells(cells)
-        return scored.groupBy(*by, "prediction").agg(F.sum("count").alias("row_count"))
+        _, *trees = re.split(r"\n *Tree \d+", self.listing)
+        return VotingForest(self.grid.features, dict(enumerate(map(_read_tree, trees)))).score(rows)
+
+
+def _bootstrap_rows(tally: Tally) -> DataFrame:
+    """The tally as bins, ``label`` and ``weight``, with heavy cells cut into equal pieces.
+
+    Partitioning and order depend only on the rows, so a seeded fit is the same on any cluster.
+    """
+    grid, row_count = tally.grid, F.col("row_count")
+    size, total = tally.rows.agg(F.count("*"), F.sum(row_count)).first()
+    if not size:
+        raise NoTrainingRows()
+    pieces = F.ceil(row_count / math.ceil(total / BOOTSTRAP_UNITS))
+    cell = [*grid.bin_columns, "label"]
+    return (
+        grid.locate(tally.rows)
+        .withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
+        .select(*cell, "piece", (row_count / pieces).alias("weight"))
+        .repartition(math.ceil(size / ROWS_PER_PARTITION), *cell, "piece")
+        .sortWithinPartitions(*cell, "piece", "weight")
+    )
 
 
 @dataclass(frozen=True)
@@ -109,23 +137,20 @@ class ForestLearner:
     feature_subset: str = "auto"
     seed: int = SEED
 
-    def fit(self, training: DataFrame, features: Sequence[str]) -> ForestModel:
-        with self.prepared(training, features) as condensed:
-            return self.fit_prepared(condensed, features)
-
-    @contextmanager
-    def prepared(self, training: DataFrame, features: Sequence[str]) -> Iterator[DataFrame]:
-        """The condensed training set, cached for all fits that use this number of bins."""
-        condensed = condense(training, features, self.max_bins).persist()
-        try:
-            yield condensed
-        finally:
-            condensed.unpersist()
-
-    def fit_prepared(self, condensed: DataFrame, features: Sequence[str]) -> ForestModel:
-        assembler = VectorAssembler(inputCols=list(features), outputCol="_vector")
-        classifier = RandomForestClassifier(
-            featuresCol=assembler.getOutputCol(),
+    def tally(
+        self,
+        labelled: DataFrame,
+        features: Sequence[str],
+        by: Sequence[str] = (),
+        is_training: Column | None = None,
+    ) -> Tally:
+        """Count the rows per cell. With ``is_training``, only those rows shape the cells."""
+        shaping = labelled if is_training is None else labelled.where(is_training)
+        return tally_cells(labelled, quantile_grid(shaping, features, self.max_bins), by)
+
+    def fit(self, tally: Tally) -> ForestModel:
+        assembler = VectorAssembler(inputCols=tally.grid.bin_columns, outputCol="features")
+        classifier = _ForestClassifier(
             weightCol="weight",
             numTrees=self.num_trees,
             maxDepth=self.max_depth,
@@ -135,11 +160,13 @@ class ForestLearner:
             bootstrap=self.num_trees > 1,
             seed=self.seed,
         )
-        vectors = assembler.transform(condensed).withMetadata("label", TWO_CLASSES)
-        return ForestModel(PipelineModel([assembler, classifier.fit(vectors)]))
+        vectors = assembler.transform(_bootstrap_rows(tally)).withMetadata("label", TWO_CLASSES)
+        with cached(vectors):
+            forest = classifier.fit(vectors)
+        return ForestModel(PipelineModel([tally.grid.bucketizer(), assembler, forest]))
 
 
-def read_nodes(spark: SparkSession, location: str, features: Sequence[str]) -> DataFrame:
+def read_nodes(spark: SparkSession, location: str, grid: Grid) -> DataFrame:
     """A saved forest as a node table, in which the children of node n are 2n and 2n + 1."""
 
     def number_children(numbers: Column, node: Column) -> Column:
@@ -150,7 +177,9 @@ def read_nodes(spark: SparkSession, location: str, features: Sequence[str]) -> D
     # Spark ML numbers a tree's nodes from 0 with every parent before its children.
     root = F.create_map(F.lit(0), F.lit(1)).cast("map<int,int>")
     node = F.col("node")
-    is_inner = node["leftChild"] >= 0
+    is_inner, axis = node["leftChild"] >= 0, node["split"]["featureIndex"]
+    last_left_bin = node["split"]["leftCategoriesOrThreshold"][0].cast("int")
+    cuts = array_literal(list(grid.cuts.values()), "array<double>")
     return (
         spark.read.parquet(f"{location}/stages/*/data")
         .groupBy(F.col("treeID").alias("tree_no"))
@@ -161,8 +190,8 @@ def read_nodes(spark: SparkSession, location: str, features: Sequence[str]) -> D
             "tree_no",
             *named(
                 node_no=F.col("numbers")[node["id"]],
-                feature=F.when(is_inner, F.lit(list(features))[node["split"]["featureIndex"]]),
-                threshold=F.when(is_inner, node["split"]["leftCategoriesOrThreshold"][0]),
+                feature=F.when(is_inner, F.lit(grid.features)[axis]),
+                threshold=F.when(is_inner, cuts[axis][last_left_bin]),
                 node_class=node["prediction"],
             ),
         )

@@ -14,21 +14,45 @@ from pyspark.sql import functions as F
 
 from pairgauge.functions.literals import array_literal
 
+# What a split asks: is this feature at most this threshold? No value is at most a missing one.
+Question = tuple[str, float | None]
+
+
+def _just_above(value: float) -> float:
+    return math.nextafter(value, math.inf)
+
 
 @dataclass(frozen=True)
 class Grid:
-    """Ascending cut points per feature. A value's bin is the number of cuts below it."""
+    """One or more ascending cuts per feature. A value's bin is the number of cuts below it."""
 
     cuts: Mapping[str, Sequence[float]]
 
     @classmethod
-    def of_splits(cls, features: Sequence[str], splits: Iterable[tuple[str, float]]) -> "Grid":
-        """The coarsest grid that keeps apart what the (feature, threshold) splits do."""
+    def of_splits(cls, features: Sequence[str], splits: Iterable[Question]) -> "Grid":
+        """A grid that keeps apart what the splits of some trees do."""
         thresholds = {feature: set() for feature in features}
         for feature, threshold in splits:
-            if threshold is not None and math.nextafter(threshold, math.inf) < math.inf:
+            if threshold is not None and _just_above(threshold) < math.inf:
                 thresholds[feature].add(threshold)
-        return cls({feature: sorted(found) for feature, found in thresholds.items()})
+        return cls({feature: sorted(found or {0.0}) for feature, found in thresholds.items()})
+
+    @classmethod
+    def of_bucketizer(cls, bucketizer: Bucketizer) -> "Grid":
+        """The grid that a ``bucketizer`` was made from."""
+        cuts = [
+            [math.nextafter(edge, -math.inf) for edge in edges[1:-1]]
+            for edges in bucketizer.getSplitsArray()
+        ]
+        return cls(dict(zip(bucketizer.getInputCols(), cuts)))
+
+    @property
+    def features(self) -> list[str]:
+        return list(self.cuts)
+
+    @property
+    def bin_columns(self) -> list[str]:
+        return [f"_{feature}_bin" for feature in self.cuts]
 
     @property
     def shape(self) -> tuple[int, ...]:
@@ -38,38 +62,23 @@ class Grid:
     def size(self) -> int:
         return math.prod(self.shape)
 
-    @property
-    def bin_columns(self) -> list[str]:
-        return [self.bin_column(feature) for feature in self.cuts]
-
-    @staticmethod
-    def bin_column(feature: str) -> str:
-        return f"_{feature}_bin"
-
     def bins_up_to(self, feature: str, threshold: float | None) -> int:
-        """How many of a feature's bins are at most a split's threshold; none if it is missing."""
-        cuts = self.cuts[feature]
+        """How many of a feature's bins are at most the threshold of one of its splits."""
         if threshold is None:
             return 0
+        cuts = self.cuts[feature]
         return cuts.index(threshold) + 1 if threshold in cuts else len(cuts) + 1
 
+    def bucketizer(self) -> Bucketizer:
+        """The Spark ML stage that sorts the features into ``bin_columns``."""
+        # A bucket holds its lower edge, but a value on a cut belongs to the bin below.
+        edges = [[-math.inf, *map(_just_above, cuts), math.inf] for cuts in self.cuts.values()]
+        return Bucketizer(splitsArray=edges, inputCols=self.features, outputCols=self.bin_columns)
+
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``bin_columns``. Its features must not be missing."""
-        divided = [feature for feature, cuts in self.cuts.items() if cuts]
-        if divided:
-            # A bucket holds its lower edge, but a value on a cut belongs to the bin below.
-            edges = [
-                [-math.inf, *(math.nextafter(cut, math.inf) for cut in self.cuts[name]), math.inf]
-                for name in divided
-            ]
-            outputs = list(map(self.bin_column, divided))
-            rows = Bucketizer(splitsArray=edges, inputCols=divided, outputCols=outputs).transform(rows)
-        return rows.withColumns(
-            {
-                column: F.col(column).cast("int") if feature in divided else F.lit(0)
-                for feature, column in zip(self.cuts, self.bin_columns)
-            }
-        )
+        whole_numbers = {column: F.col(column).cast("int") for column in self.bin_columns}
+        return self.bucketizer().transform(rows).withColumns(whole_numbers)
 
     def cell_number(self) -> Column:
         """A located row's place in the flattened grid, the last feature varying fastest."""
@@ -78,18 +87,9 @@ class Grid:
             number = number * bins + F.col(column)
         return number
 
-    def values_of(self, per_bin: Mapping[str, Sequence[float]]) -> dict[str, Column]:
-        """Feature columns for located rows, from one value per bin of each feature."""
-        return {
-            feature: array_literal(values, "double")[F.col(self.bin_column(feature))]
-            for feature, values in per_bin.items()
-        }
-
-    def inner_points(self) -> dict[str, Column]:
+    def inner_points(self) -> list[Column]:
         """Feature columns for located rows, holding some point of the row's cell."""
-        return self.values_of(
-            {
-                feature: [*cuts, math.nextafter(max(cuts, default=0.0), math.inf)]
-                for feature, cuts in self.cuts.items()
-            }
-        )
+        return [
+            array_literal([*cuts, _just_above(cuts[-1])], "double")[F.col(column)].alias(feature)
+            for (feature, cuts), column in zip(self.cuts.items(), self.bin_columns)
+        ]

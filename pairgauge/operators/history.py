@@ -24,7 +24,7 @@ def _model_runs(documents: DataFrame, *fields: str) -> DataFrame:
 
 
 def latest_models(documents: DataFrame) -> DataFrame:
-    """The last model of each linkage and version, beside its predecessor's and the best accuracy."""
+    """The last model of each linkage and version, with the previous and the best accuracy."""
     linkage = ["linkage_name", "linkage_version"]
     runs = _model_runs(documents, *linkage, "performance.accuracy")
     totals = runs.groupBy(*linkage).agg(
@@ -72,9 +72,9 @@ def hit_rates(documents: DataFrame) -> DataFrame:
         .groupBy(*series, *RUN_ORDER)
         .agg(F.min_by(hits / sample, "position").alias("hit_rate"))
     )
-    return with_previous(measured, series, RUN_ORDER, ["run_id", "hit_rate"]).select(
-        "run_id", "characteristic", "linkage_name", "hit_rate", "previous_run_id", "previous_hit_rate"
-    )
+    rates = with_previous(measured, series, RUN_ORDER, ["run_id", "hit_rate"])
+    previous = ["previous_run_id", "previous_hit_rate"]
+    return rates.select("run_id", "characteristic", "linkage_name", "hit_rate", *previous)
 
 
 def correct_exchanged_roles(documents: DataFrame) -> DataFrame:

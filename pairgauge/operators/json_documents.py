@@ -29,7 +29,9 @@ def with_json_object(rows: DataFrame, text_column: str, object_column: str) -> D
     return rows.withColumn("_sealed", sealed).withColumn(object_column, parsed).drop("_sealed")
 
 
-def _declared(schema: StructType, parent: FieldPath = ()) -> Iterator[tuple[FieldPath, StructField]]:
+def _declared(
+    schema: StructType, parent: FieldPath = ()
+) -> Iterator[tuple[FieldPath, StructField]]:
     for field in schema:
         yield (*parent, field.name), field
         if isinstance(field.dataType, StructType):

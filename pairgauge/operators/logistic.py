@@ -6,12 +6,12 @@ from typing import ClassVar
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgauge.functions.literals import named
-from pairgauge.functions.scores import decide
-from pairgauge.operators.condense import NoTrainingRows, finite
+from pairgauge.functions.scores import finite
+from pairgauge.operators.tally import NoTrainingRows, Tally, tally_values
 
 
 @dataclass(frozen=True)
@@ -25,14 +25,10 @@ class LogisticModel:
         return "\n".join(f"{feature}: {weight}" for feature, weight in self.weights.items())
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability`` of a match and ``prediction`` to rows with filled features."""
+        """Add ``probability`` of a match and ``prediction``, 1 above one half, to filled rows."""
         margin = sum(finite(feature) * weight for feature, weight in self.weights.items())
         scored = rows.withColumn("probability", 1 / (1 + F.exp(-margin)))
-        return scored.withColumn("prediction", decide("probability"))
-
-    def count_predictions(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """The ``row_count`` of each group and ``prediction``."""
-        return self.score(rows).groupBy(*by, "prediction").agg(F.count("*").alias("row_count"))
+        return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
 
 
 @dataclass(frozen=True)
@@ -44,24 +40,33 @@ class LogisticLearner:
     max_iterations: int = 100
     tolerance: float = 1e-6
 
-    def fit(self, training: DataFrame, features: Sequence[str]) -> LogisticModel:
-        """Fit on the distinct rows, weighted by their counts: the same loss from fewer rows."""
-        if training.isEmpty():
+    def tally(
+        self,
+        labelled: DataFrame,
+        features: Sequence[str],
+        by: Sequence[str] = (),
+        is_training: Column | None = None,
+    ) -> Tally:
+        """Count equal rows together, for the same loss from fewer rows. No row affects another."""
+        return tally_values(labelled, features, by)
+
+    def fit(self, tally: Tally) -> LogisticModel:
+        if tally.rows.isEmpty():
             raise NoTrainingRows()
-        distinct = training.groupBy(*features, "label").count()
         # Spark ML gives no weight to a constant feature, though without an intercept it may need
         # one. A row of zeros keeps features from being constant, and no weights change its loss.
-        origin = training.sparkSession.range(1, numPartitions=1).select(
-            *named(**dict.fromkeys(features, 0.0), label=1.0, count=1)
+        origin = tally.rows.sparkSession.range(1, numPartitions=1).select(
+            *named(**dict.fromkeys(tally.features, 0.0), label=1.0, row_count=1)
         )
-        vector = array_to_vector(F.array(*map(finite, features)))
+        rows = tally.rows.select(*origin.columns).unionByName(origin)
+        vector = array_to_vector(F.array(*map(finite, tally.features)))
         regression = LogisticRegression(
-            weightCol="count",
+            weightCol="row_count",
             family="binomial",
             fitIntercept=False,
             regParam=0.0,
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        fitted = regression.fit(distinct.unionByName(origin).withColumn("features", vector))
-        return LogisticModel(dict(zip(features, fitted.coefficients.toArray().tolist())))
+        fitted = regression.fit(rows.withColumn("features", vector))
+        return LogisticModel(dict(zip(tally.features, fitted.coefficients.toArray().tolist())))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairgauge.functions.literals import rows_of, struct_of
+from pairgauge.functions.literals import named, rows_of, struct_of
 from pairgauge.functions.scores import is_hit, number
 from pairgauge.operators.skew import lookup
 from pairgauge.spec import DEED_PAIR, FLAGS, SCORES, Characteristic
@@ -46,6 +46,32 @@ def latest_scoring(pairs: DataFrame, columns: Sequence[str], **aggregates: Colum
     )
 
 
+def changes_on_rescoring(pairs: DataFrame, characteristics: Sequence[Characteristic]) -> DataFrame:
+    """Per characteristic, how the deed pairs that were scored again differ from their first row."""
+    values = [number(column.name).alias(column.name) for column in characteristics]
+    scoring = F.struct("scored_at", "pair_id", *values)
+
+    def changes(column: Characteristic) -> Column:
+        first, latest = F.col("first")[column.name], F.col("latest")[column.name]
+        hit_first, hit_latest = (value.eqNullSafe(column.hit_score) for value in (first, latest))
+        return struct_of(
+            characteristic=column.name,
+            rescored_pairs=F.count("*"),
+            changed=F.count_if(~first.eqNullSafe(latest)),
+            gained_hits=F.count_if(~hit_first & hit_latest),
+            lost_hits=F.count_if(hit_first & ~hit_latest),
+            mean_shift=F.avg(latest - first),
+        )
+
+    return (
+        pairs.groupBy(*DEED_PAIR)
+        .agg(*named(first=F.min(scoring), latest=F.max(scoring), times_scored=F.count("*")))
+        .where(F.col("times_scored") > 1)
+        .agg(F.array(*map(changes, characteristics)).alias("changes"))
+        .select(F.inline("changes"))
+    )
+
+
 def with_deed_fields(
     pairs: DataFrame, deeds: DataFrame, fields: Sequence[str], how: str = "left"
 ) -> DataFrame:

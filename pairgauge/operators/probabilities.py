@@ -11,14 +11,15 @@ from pairgauge.functions.rates import precision, ratio
 from pairgauge.operators.ordered import with_running_totals
 
 
+def _usable(scored: DataFrame) -> DataFrame:
+    """The rows with a binary label and a real probability."""
+    return scored.where(F.col("label").isin(0, 1) & F.col("probability").between(0, 1))
+
+
 def _count_labels(scored: DataFrame, by: Sequence[Column | str]) -> DataFrame:
-    """Positives and negatives among the rows with a binary label and a real probability."""
     label = F.col("label")
-    return (
-        scored.where(label.isin(0, 1) & F.col("probability").between(0, 1))
-        .groupBy(*by)
-        .agg(*named(positives=F.count_if(label == 1), negatives=F.count_if(label == 0)))
-    )
+    counts = named(positives=F.count_if(label == 1), negatives=F.count_if(label == 0))
+    return _usable(scored).groupBy(*by).agg(*counts)
 
 
 def sweep_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -70,3 +71,16 @@ def area_under_roc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     positives, negatives = F.sum("positives"), F.sum("negatives")
     auc = ratio(F.sum(wins), positives.cast("double") * negatives)
     return ranked.groupBy(*by).agg(*named(positives=positives, negatives=negatives, auc=auc))
+
+
+def calibration(scored: DataFrame, by: Sequence[str], bands: int) -> DataFrame:
+    """Claimed and actual shares of matches in equal bands of probability; the last also holds 1."""
+    probability, label = F.col("probability"), F.col("label")
+    band = F.least((probability * bands).cast("int"), F.lit(bands - 1))
+    figures = named(
+        row_count=F.count("*"),
+        mean_probability=F.avg(probability),
+        match_share=F.avg(label),
+        brier_score=F.avg((probability - label) ** 2),
+    )
+    return _usable(scored).groupBy(*by, band.alias("band")).agg(*figures)

@@ -1,0 +1,100 @@
+"""Counting labelled rows together, so that models are fitted and tested on weighted rows.
+
+A tree learner sorts each feature into a few bins and sees nothing finer. Doing that first, and
+counting the rows that have become equal, leaves a table whose size is bounded by the bins. Every
+row still counts, through its weight; none is sampled away.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from pairgauge.functions.literals import named
+from pairgauge.functions.scores import finite
+from pairgauge.operators.grid import Grid
+from pairgauge.sources.scratch import materialize
+from pairgauge.sources.small import collect_small
+
+# Quantiles are read off a histogram with this many steps on either side of 0.
+HISTOGRAM_STEPS = 4096
+
+
+class NoTrainingRows(ValueError):
+    """A model was asked for, but there is nothing to learn from."""
+
+    def __init__(self):
+        super().__init__("There are no labelled rows to train on.")
+
+
+@dataclass(frozen=True)
+class Tally:
+    """A written table of features, ``label`` and the ``row_count`` that each row stands for.
+
+    With a ``grid``, a row stands for all of its label in its cell; without, for its exact copies.
+    """
+
+    rows: DataFrame
+    features: Sequence[str]
+    grid: Grid | None = None
+
+    def where(self, condition: Column) -> "Tally":
+        return replace(self, rows=self.rows.where(condition))
+
+
+def _count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return materialize(rows.groupBy(*keys, "label").agg(F.count("*").alias("row_count")))
+
+
+def tally_values(labelled: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> Tally:
+    """Count the rows that have the same features and label, apart for each value of ``by``."""
+    return Tally(_count(labelled, [*features, *by]), features)
+
+
+def tally_cells(labelled: DataFrame, grid: Grid, by: Sequence[str] = ()) -> Tally:
+    """Count the rows that have the same cell and label, apart for each value of ``by``."""
+    cells = _count(grid.locate(labelled), [*grid.bin_columns, *by])
+    return Tally(cells.select(*grid.inner_points(), *by, "label", "row_count"), grid.features, grid)
+
+
+def _choose_cuts(steps: Sequence[Row], max_bins: int) -> list[float]:
+    """Cuts in the gaps between ascending histogram steps, spaced by equal numbers of rows.
+
+    The cuts that would fall inside a frequent value go to the gaps next above it, which keeps a
+    perfect score apart from a nearly perfect one.
+    """
+    gaps = [(below.greatest + above.least) / 2 for below, above in zip(steps, steps[1:])]
+    if len(gaps) < max_bins:
+        return gaps or [steps[0].greatest]
+    cuts = np.arange(max_bins - 1)
+    rows_below = np.cumsum([step.rows for step in steps])
+    wanted = np.searchsorted(rows_below, (cuts + 1) / max_bins * rows_below[-1])
+    distinct = np.maximum.accumulate(wanted - cuts) + cuts
+    last_possible = len(gaps) - len(cuts) + cuts
+    return [gaps[index] for index in np.minimum(distinct, last_possible)]
+
+
+def quantile_grid(rows: DataFrame, features: Sequence[str], max_bins: int) -> Grid:
+    """A grid of at most ``max_bins`` bins per feature that hold about equal numbers of rows.
+
+    It comes from an exact histogram rather than a sketch or a sample, so the same rows give the
+    same grid however they are partitioned.
+    """
+    value = F.col("value")
+    histogram = (
+        rows.select(F.posexplode(F.array(*map(finite, features))).alias("place", "value"))
+        .groupBy("place", F.ceil(HISTOGRAM_STEPS * value / (1 + F.abs(value))).alias("step"))
+        .agg(*named(least=F.min(value), greatest=F.max(value), rows=F.count("*")))
+    )
+    max_steps = len(features) * (2 * HISTOGRAM_STEPS + 1)
+    steps = sorted(collect_small(histogram, max_steps, "histogram steps"))
+    if not steps:
+        raise NoTrainingRows()
+    return Grid(
+        {
+            feature: _choose_cuts([step for step in steps if step.place == place], max_bins)
+            for place, feature in enumerate(features)
+        }
+    )

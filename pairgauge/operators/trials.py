@@ -1,15 +1,22 @@
-"""Training a model on some labelled pairs and testing it on the others."""
+"""Training a model on some labelled pairs and testing it on the others.
+
+The pairs are counted into one tally, apart for each side of the split or each fold. All fitting
+and testing then reads that tally instead of the pairs.
+"""
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairgauge.operators.evaluation import OUTCOMES
 from pairgauge.operators.features import Split, fold_number
 from pairgauge.operators.forest import ForestLearner, ForestModel
 from pairgauge.operators.logistic import LogisticLearner, LogisticModel
+from pairgauge.operators.tally import Tally
 from pairgauge.session import for_each
 from pairgauge.sources.schemas import DOUBLE, LONG, record
 from pairgauge.sources.small import collect_small, small_table
@@ -56,43 +63,55 @@ class Trial:
         return small_table(spark, rows, schema)
 
 
-def assess(model: Model, labelled: DataFrame, is_test: Column) -> Trial:
+def train(labelled: DataFrame, features: Sequence[str], learner: Learner) -> Model:
+    """Train on all the given rows."""
+    return learner.fit(learner.tally(labelled, features))
+
+
+def assess(model: Model, labelled: DataFrame, is_test: Column, weight: Column | int = 1) -> Trial:
     """Count the labelled rows and the model's outcomes on the test rows, in one scan."""
-    counts = model.count_predictions(labelled.withColumn("is_test", is_test), ["is_test", "label"])
+    counts = (
+        model.score(labelled)
+        .groupBy(is_test.alias("is_test"), "label", "prediction")
+        .agg(F.sum(F.lit(weight)).alias("rows"))
+    )
     labels, cells = Counter(), {}
     for row in collect_small(counts, 2 * len(OUTCOMES), "counts of a binary classifier"):
-        labels[row.label] += row.row_count
+        labels[row.label] += row.rows
         if row.is_test:
-            cells[row.label, row.prediction] = row.row_count
+            cells[row.label, row.prediction] = row.rows
     return Trial(model, labels.total(), labels[1], cells)
 
 
+def _try_on(tally: Tally, learner: Learner, is_test: Column) -> Trial:
+    return assess(learner.fit(tally.where(~is_test)), tally.rows, is_test, F.col("row_count"))
+
+
 def hold_out(
     labelled: DataFrame, features: Sequence[str], learner: Learner, split: Split = Split()
 ) -> Trial:
     """Train on one side of the split and test on the other."""
-    model = learner.fit(labelled.where(split.is_training()), features)
-    return assess(model, labelled, ~split.is_training())
+    sided = labelled.withColumn("is_training", split.is_training())
+    is_training = F.col("is_training")
+    tally = learner.tally(sided, features, ["is_training"], is_training)
+    return _try_on(tally, learner, ~is_training)
 
 
 def cross_validate(
     labelled: DataFrame, features: Sequence[str], learners: Sequence[ForestLearner], folds: int
-) -> dict[ForestLearner, tuple[Trial, ...]]:
-    """For each learner, one trial per fold, trained on the other folds.
+) -> dict[tuple[ForestLearner, int], Trial]:
+    """A trial for each learner and fold, trained on the other folds.
 
-    The training rows of a fold are condensed once and serve all learners.
+    All share one tally, so the pairs are read twice however many trials there are. Its bins come
+    from the features of all folds; no label has a say in them.
     """
     if len({learner.max_bins for learner in learners}) != 1:
         raise ValueError("Cross-validation needs learners that agree on the number of bins.")
-    spark = labelled.sparkSession
-
-    def trials_of(fold: int) -> list[Trial]:
-        is_test = fold_number(folds) == fold
-        with learners[0].prepared(labelled.where(~is_test), features) as condensed:
-            return for_each(
-                spark,
-                lambda each: assess(each.fit_prepared(condensed, features), labelled, is_test),
-                learners,
-            )
-
-    return dict(zip(learners, zip(*for_each(spark, trials_of, range(folds)))))
+    tally = learners[0].tally(labelled.withColumn("fold", fold_number(folds)), features, ["fold"])
+
+    def attempt(setting: tuple[ForestLearner, int]) -> Trial:
+        learner, fold = setting
+        return _try_on(tally, learner, F.col("fold") == fold)
+
+    settings = list(product(learners, range(folds)))
+    return dict(zip(settings, for_each(labelled.sparkSession, attempt, settings)))

@@ -1,4 +1,4 @@
-"""Applying forests that are kept as a table of nodes, in which every tree has one vote.
+"""Applying forests in which every tree has one vote.
 
 A tree starts at node 1 and goes from node n to 2n if the feature is at most the threshold, else
 to 2n + 1, until it reaches a leaf. Only the model is fetched; the rows stay in Spark.
@@ -7,80 +7,79 @@ to 2n + 1, until it reaches a leaf. Only the model is fetched; the rows stay in
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairgauge.functions.literals import array_literal, named
-from pairgauge.operators.grid import Grid
-from pairgauge.sources.schemas import DOUBLE, INT, STRING, record
-from pairgauge.sources.small import collect_small, small_table
+from pairgauge.functions.literals import array_literal
+from pairgauge.operators.grid import Grid, Question
+from pairgauge.sources.small import collect_small
 
 MAX_NODES = 1_000_000
 MAX_TABLE_CELLS = 1 << 19
 
-Tree = Mapping[int, Row]
 
+class Node(NamedTuple):
+    """A split, or without ``feature`` a leaf that votes for its ``node_class``."""
 
-@dataclass(frozen=True)
-class VotingForest:
-    """A named forest: its features, and each tree's node rows by node number."""
+    feature: str | None = None
+    threshold: float | None = None
+    node_class: float | None = None
 
-    name: str
-    features: Sequence[str]
-    trees: Sequence[Tree]
+    @property
+    def is_leaf(self) -> bool:
+        return self.feature is None
 
-    def is_majority(self, votes: str = "match_votes") -> Column:
-        """Whether more than half of the trees vote for a match; a tie is no match."""
-        return F.col(votes) * 2 > len(self.trees)
 
-    def with_votes(self, rows: DataFrame, votes: str = "match_votes") -> DataFrame:
-        """Add the number of trees that call each row a match. Its features must be filled.
-
-        The votes of every grid cell are tabulated beforehand, so a row costs one lookup instead
-        of a walk through every tree. There is no shuffle, and it works on a stream.
-        """
-        total = F.lit(0)
-        for grid, table in _vote_tables(self.features, self.trees):
-            cell_votes = array_literal(table.ravel().tolist(), "int")[grid.cell_number()]
-            rows = grid.locate(rows).withColumn(votes, total + cell_votes).drop(*grid.bin_columns)
-            total = F.col(votes)
-        return rows
+# A tree's nodes by their numbers.
+Tree = Mapping[int, Node]
 
 
-def load_forests(nodes: DataFrame, features: Sequence[str]) -> list[VotingForest]:
-    """All forests of a node table, checked for unknown features and missing nodes."""
-    found = defaultdict(lambda: defaultdict(dict))
-    for node in collect_small(nodes, MAX_NODES, "forest nodes"):
-        found[node.forest_name][node.tree_no][node.node_no] = node
-    for name, trees in found.items():
-        for tree_no, tree in trees.items():
-            inner = {number: node for number, node in tree.items() if node.feature is not None}
-            unknown = {node.feature for node in inner.values()} - set(features)
-            if unknown:
-                raise ValueError(f"Forest {name} uses unknown features: {sorted(unknown)}.")
-            absent = {1, *(2 * number + side for number in inner for side in (0, 1))} - set(tree)
-            if absent:
-                raise ValueError(f"Tree {tree_no} of forest {name} lacks nodes {sorted(absent)}.")
-    return [VotingForest(name, features, list(found[name].values())) for name in sorted(found)]
+@dataclass(frozen=True)
+class VotingForest:
+    """A forest's features and its trees by their numbers."""
 
+    features: Sequence[str]
+    trees: Mapping[int, Tree]
 
-def load_forest(nodes: DataFrame, name: str, features: Sequence[str]) -> VotingForest:
-    forests = load_forests(nodes.where(F.col("forest_name") == name), features)
-    if not forests:
-        raise ValueError(f"There is no saved forest named {name}.")
-    return forests[0]
+    @property
+    def splits(self) -> set[Question]:
+        """The distinct questions that the trees ask."""
+        nodes = [node for tree in self.trees.values() for node in tree.values()]
+        return {(node.feature, node.threshold) for node in nodes if not node.is_leaf}
 
+    def with_votes(self, rows: DataFrame) -> DataFrame:
+        """Add ``match_votes``, the trees that call a row a match. Its features must be filled.
 
-def _grid_of(features: Sequence[str], trees: Sequence[Tree]) -> Grid:
-    inner = [node for tree in trees for node in tree.values() if node.feature is not None]
-    return Grid.of_splits(features, [(node.feature, node.threshold) for node in inner])
+        The votes of every grid cell are tabulated beforehand, so a row costs one lookup instead
+        of a walk through every tree. Only a forest with too many cells for that is walked. Either
+        way there is no shuffle, and it works on a stream.
+        """
+        grid = Grid.of_splits(self.features, self.splits)
+        if grid.size > MAX_TABLE_CELLS:
+            votes = F.array(*[F.expr(_vote_sql(tree)) for tree in self.trees.values()])
+            return rows.withColumn("match_votes", F.aggregate(votes, F.lit(0), lambda a, b: a + b))
+        table = np.zeros(grid.shape, dtype=np.int32)
+        for tree in self.trees.values():
+            for box in _match_boxes(tree, grid):
+                table[box] += 1
+        votes = array_literal(table.ravel().tolist(), "int")[grid.cell_number()]
+        return grid.locate(rows).withColumn("match_votes", votes).drop(*grid.bin_columns)
 
+    def is_majority(self) -> Column:
+        """Whether ``match_votes`` are more than half of the trees; a tie is no match."""
+        return F.col("match_votes") * 2 > len(self.trees)
 
-def _split_of(node: Row, grid: Grid) -> tuple[int, int]:
-    """An inner node's axis in the grid, and the first bin that it sends to the right."""
-    return list(grid.cuts).index(node.feature), grid.bins_up_to(node.feature, node.threshold)
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the votes, their share as ``probability`` and the majority's ``prediction``."""
+        return self.with_votes(rows).withColumns(
+            {
+                "probability": F.col("match_votes") / len(self.trees),
+                "prediction": self.is_majority().cast("double"),
+            }
+        )
 
 
 def _match_boxes(tree: Tree, grid: Grid) -> Iterator[tuple[slice, ...]]:
@@ -89,8 +88,9 @@ def _match_boxes(tree: Tree, grid: Grid) -> Iterator[tuple[slice, ...]]:
     while pending:
         number, box = pending.pop()
         node = tree[number]
-        if node.feature is not None:
-            axis, first_right = _split_of(node, grid)
+        if not node.is_leaf:
+            axis = grid.features.index(node.feature)
+            first_right = grid.bins_up_to(node.feature, node.threshold)
             left, right = list(box), list(box)
             left[axis] = slice(box[axis].start, min(box[axis].stop, first_right))
             right[axis] = slice(max(box[axis].start, first_right), box[axis].stop)
@@ -99,75 +99,45 @@ def _match_boxes(tree: Tree, grid: Grid) -> Iterator[tuple[slice, ...]]:
             yield tuple(box)
 
 
-def _vote_tables(
-    features: Sequence[str], trees: Sequence[Tree]
-) -> Iterator[tuple[Grid, np.ndarray]]:
-    """Votes per cell. Trees whose common grid is too large are halved into smaller tables."""
-    grid = _grid_of(features, trees)
-    if grid.size <= MAX_TABLE_CELLS:
-        table = np.zeros(grid.shape, dtype=np.int32)
-        for tree in trees:
-            for box in _match_boxes(tree, grid):
-                table[box] += 1
-        yield grid, table
-    elif len(trees) > 1:
-        yield from _vote_tables(features, trees[: len(trees) // 2])
-        yield from _vote_tables(features, trees[len(trees) // 2 :])
-    else:
-        raise ValueError(f"One tree divides the features into over {MAX_TABLE_CELLS} cells.")
-
-
-def count_leaves(
-    labelled: DataFrame, forests: Sequence[VotingForest], features: Sequence[str]
-) -> DataFrame:
-    """Every leaf of the forests, with the number of rows and of matches that reach it.
-
-    Rows are counted per cell first, and then the cells go down the trees.
-    """
-    spark = labelled.sparkSession
-    trees = [tree for forest in forests for tree in forest.trees]
-    grid = _grid_of(features, trees)
-    nodes = [node for tree in trees for node in tree.values()]
-    place = {(node.forest_name, node.tree_no, node.node_no): at for at, node in enumerate(nodes)}
-
-    def step_of(node: Row) -> list[int]:
-        """Axis, first bin to the right, left place and right place. A leaf leads to itself."""
-        tree = (node.forest_name, node.tree_no)
-        if node.feature is None:
-            return [0, 0, place[(*tree, node.node_no)], place[(*tree, node.node_no)]]
-        children = [place[(*tree, 2 * node.node_no + side)] for side in (0, 1)]
-        return [*_split_of(node, grid), *children]
-
-    roots = [at for at, node in enumerate(nodes) if node.node_no == 1]
-    walking = (
-        grid.locate(labelled)
-        .groupBy(*grid.bin_columns)
-        .agg(*named(row_count=F.count("*"), match_rows=F.count_if(F.col("label") == 1)))
-        .repartition(spark.sparkContext.defaultParallelism, *grid.bin_columns)
-        .withColumn("bins", F.array(*grid.bin_columns))
-        .withColumn("place", F.explode(array_literal(roots, "int")))
-    )
-    step = array_literal([step_of(node) for node in nodes], "array<int>")[F.col("place")]
-    axis, first_right, left, right = (F.col("step")[index] for index in range(4))
-    next_place = F.when(F.col("bins")[axis] < first_right, left).otherwise(right)
-    for _ in range(max((_depth(node) for node in nodes), default=0)):
-        walking = walking.withColumn("step", step).withColumn("place", next_place)
-    reached = walking.groupBy("place").agg(
-        *named(row_count=F.sum("row_count"), match_rows=F.sum("match_rows"))
-    )
-
-    leaves = small_table(
-        spark,
-        [
-            {**node.asDict(), "place": at, "depth": _depth(node)}
-            for at, node in enumerate(nodes)
-            if node.feature is None
-        ],
-        record(place=INT, forest_name=STRING, tree_no=INT, node_no=INT, depth=INT, node_class=DOUBLE),
-    )
-    counted = leaves.join(reached, "place", "left").drop("place")
-    return counted.fillna(0, ["row_count", "match_rows"])
-
-
-def _depth(node: Row) -> int:
-    return node.node_no.bit_length() - 1
+def _vote_sql(tree: Tree, number: int = 1) -> str:
+    """A tree's vote as nested conditions. As text, it takes one JVM call instead of hundreds."""
+    node = tree[number]
+    if node.is_leaf:
+        return "1" if node.node_class == 1 else "0"
+    column = node.feature.replace("`", "``")
+    left, right = _vote_sql(tree, 2 * number), _vote_sql(tree, 2 * number + 1)
+    threshold = "null" if node.threshold is None else f"double('{node.threshold}')"
+    return f"if(`{column}` <= {threshold}, {left}, {right})"
+
+
+def _faults(tree: Tree, features: Sequence[str]) -> Iterator[str]:
+    if 1 not in tree:
+        yield "it has no root"
+    for number, node in tree.items():
+        if node.is_leaf:
+            continue
+        if node.feature not in features:
+            yield f"node {number} uses the unknown feature {node.feature}"
+        if 2 * number not in tree or 2 * number + 1 not in tree:
+            yield f"node {number} lacks a child"
+
+
+def load_forests(nodes: DataFrame, features: Sequence[str]) -> dict[str, VotingForest]:
+    """All forests of a node table by name. A tree that cannot be walked is an error."""
+    found = defaultdict(lambda: defaultdict(dict))
+    for row in collect_small(nodes, MAX_NODES, "forest nodes"):
+        node = Node(row.feature, row.threshold, row.node_class)
+        found[row.forest_name][row.tree_no][row.node_no] = node
+    for name, trees in found.items():
+        for tree_no, tree in trees.items():
+            if faults := "; ".join(_faults(tree, features)):
+                raise ValueError(f"Tree {tree_no} of forest {name} is broken: {faults}.")
+    return {name: VotingForest(features, dict(found[name])) for name in sorted(found)}
+
+
+def load_forest(nodes: DataFrame, name: str, features: Sequence[str]) -> VotingForest:
+    """One forest of a node table."""
+    forests = load_forests(nodes.where(F.col("forest_name") == name), features)
+    if not forests:
+        raise ValueError(f"There is no saved forest named {name}.")
+    return forests[name]

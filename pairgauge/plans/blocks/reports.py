@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairgauge.operators.blocking import measure_blocking
+from pairgauge.operators.blocking_counts import measure_blocking
 from pairgauge.operators.blocks import payload_fields, total_blocks
 from pairgauge.sources.reader import Data, read_table
 from pairgauge.sources.schemas import BLOCK_MEMBERS, DEEDS

@@ -16,6 +16,7 @@ from pairgauge.sources.schemas import (
     SUBMISSION_BODY,
     VALID_SUBMISSIONS,
 )
+from pairgauge.sources.scratch import cached
 from pairgauge.sources.store import Store
 
 
@@ -31,8 +32,8 @@ class SubmissionIntake:
     def load(self, submissions: DataFrame) -> None:
         """Store each submission once, whether it repeats here or has been loaded before."""
         key = ["submission_id"]
-        checked = check_json(submissions.dropDuplicates(key), "body_json", SUBMISSION_BODY).persist()
-        try:
+        checked = check_json(submissions.dropDuplicates(key), "body_json", SUBMISSION_BODY)
+        with cached(checked):
             least, greatest = checked.agg(F.min(*key), F.max(*key)).first()
             among = F.col(*key).between(least, greatest)
             is_valid = F.size("violations") == 0
@@ -41,8 +42,6 @@ class SubmissionIntake:
                 lambda: self.valid.append_new(checked.where(is_valid), key, among),
                 lambda: self.quarantine.append_new(checked.where(~is_valid), key, among),
             )
-        finally:
-            checked.unpersist()
 
 
 def validate_metric_submissions(

@@ -18,7 +18,7 @@ def county_model_errors(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def model_disagreement(spark: SparkSession, data: Data) -> DataFrame:
-    """For every two models, who is right on the pairs that both judged, by their latest verdicts."""
+    """For every two models, whose latest verdict is right on the pairs that both judged."""
     return disagreement(read_table(spark, data, PAIR_PREDICTIONS))
 
 

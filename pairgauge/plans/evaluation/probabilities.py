@@ -5,7 +5,7 @@ Rows count if their label is 0 or 1 and their probability is from 0 to 1.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairgauge.operators.probabilities import area_under_roc, sweep_thresholds
+from pairgauge.operators.probabilities import area_under_roc, calibration, sweep_thresholds
 from pairgauge.sources.reader import Data, read_table
 from pairgauge.sources.schemas import PAIR_PREDICTIONS
 
@@ -18,3 +18,12 @@ def threshold_sweep(spark: SparkSession, data: Data) -> DataFrame:
 def probability_auc(spark: SparkSession, data: Data) -> DataFrame:
     """Each model's exact area under the ROC curve; null if it has seen only one label."""
     return area_under_roc(read_table(spark, data, PAIR_PREDICTIONS), ["model_name"])
+
+
+def probability_calibration(spark: SparkSession, data: Data, bands: int = 10) -> DataFrame:
+    """Whether each model's probabilities can be taken at their word, band by band.
+
+    In a well calibrated band ``mean_probability`` is close to ``match_share``. ``brier_score`` is
+    the mean squared gap between probability and label.
+    """
+    return calibration(read_table(spark, data, PAIR_PREDICTIONS), ["model_name"], bands)

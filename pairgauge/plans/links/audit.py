@@ -1,16 +1,19 @@
-"""Checking the linkage against the deeds: what it has reached, and which labels are doubtful."""
+"""Checking the linkage: what it has reached, and which pairs a person should look at."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairgauge.operators.links import coverage, doubtful_labels
+from pairgauge.functions.scores import is_ambiguous, number
+from pairgauge.operators.features import fill_features
+from pairgauge.operators.links import closest_calls, coverage, doubtful_labels
 from pairgauge.operators.pairs import with_deed_fields
+from pairgauge.operators.voting import load_forest
 from pairgauge.sources.reader import Data, read_table
-from pairgauge.sources.schemas import DEED_PAIRS, DEEDS
-from pairgauge.spec import DEED_LINKAGE
+from pairgauge.sources.schemas import DEED_PAIRS, DEEDS, PAIR_PREDICTIONS, SAVED_FORESTS
+from pairgauge.spec import DEED_LINKAGE, DEED_PAIR
 
 
 def linkage_coverage(spark: SparkSession, data: Data) -> DataFrame:
-    """Per county and provider: all deeds, the eligible ones, and how many are paired and matched."""
+    """Per county and provider: how many deeds there are, are eligible, are paired and match."""
     deeds = read_table(spark, data, DEEDS)
     return coverage(deeds, read_table(spark, data, DEED_PAIRS), DEED_LINKAGE)
 
@@ -24,3 +27,24 @@ def label_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     shown = with_deed_fields(conflicts, read_table(spark, data, DEEDS), ["apn", "address"])
     texts = ["source_apn", "target_apn", "source_address", "target_address"]
     return shown.select("pair_id", "conflict", "feature_hits", *texts)
+
+
+def uncertain_pair_queue(
+    spark: SparkSession, data: Data, forest_name: str = "production", per_county: int = 10
+) -> DataFrame:
+    """Each county's unlabelled pairs on which a saved forest is least sure, to be judged by hand.
+
+    A pair is unlabelled if its parcel numbers give no clear answer and ``pair_predictions`` holds
+    no verdict on it. A verdict on such a pair teaches the next model the most.
+    """
+    nodes = read_table(spark, data, SAVED_FORESTS)
+    forest = load_forest(nodes, forest_name, DEED_LINKAGE.feature_names)
+    verdicts = read_table(spark, data, PAIR_PREDICTIONS).where(number("label").isNotNull())
+    unlabelled = (
+        read_table(spark, data, DEED_PAIRS)
+        .where(is_ambiguous(DEED_LINKAGE.label))
+        .join(verdicts.select("pair_id").distinct(), "pair_id", "left_anti")
+    )
+    filled = fill_features(unlabelled, DEED_LINKAGE)
+    queue = closest_calls(filled, forest, "county_code", per_county)
+    return queue.select("county_code", "rank", "pair_id", *DEED_PAIR, "match_votes")

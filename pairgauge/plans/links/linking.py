@@ -35,7 +35,8 @@ def score_new_candidates(
 
     def find_new() -> DataFrame:
         candidates = candidate_pairs(deeds, members, DEED_LINKAGE)
-        return materialize(candidates.join(known.select(*DEED_PAIR).distinct(), [*DEED_PAIR], "anti"))
+        scored = known.select(*DEED_PAIR).distinct()
+        return materialize(candidates.join(scored, list(DEED_PAIR), "left_anti"))
 
     new, last_id = together(spark, find_new, lambda: known.agg(F.max("pair_id")).first()[0] or 0)
     stamps = {

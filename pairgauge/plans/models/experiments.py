@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def compare_methodologies(
 
     def attempt(learner: Learner) -> Trial:
         run = Run(spec, learner.methodology)
-        with store.run_log.recording(run):
+        with store.recording(run):
             trial = hold_out(labelled, spec.feature_names, learner)
             record_trial(store, run, TRIALS_INDEX, trial, profiles, save_model=False)
         return trial
@@ -80,13 +81,16 @@ def cross_validate_forest(
     trees, then the shallower.
     """
     labelled = label_unambiguous(read_table(spark, data, DEED_PAIRS), DEED_LINKAGE)
-    learners = [ForestLearner(size, depth) for size in sorted(tree_counts) for depth in sorted(depths)]
+    learners = [ForestLearner(*setting) for setting in product(sorted(tree_counts), sorted(depths))]
     trials = cross_validate(labelled, DEED_LINKAGE.feature_names, learners, folds)
-    chosen = max(learners, key=lambda each: sum(trial.correct_rows for trial in trials[each]))
+
+    def correct_rows(learner: ForestLearner) -> int:
+        return sum(trials[learner, fold].correct_rows for fold in range(folds))
+
+    chosen = max(learners, key=correct_rows)
     rows = [
         {**vars(learner), **trial.figures(), "fold": fold, "is_chosen": learner == chosen}
-        for learner, per_fold in trials.items()
-        for fold, trial in enumerate(per_fold)
+        for (learner, fold), trial in trials.items()
     ]
     schema = record(
         num_trees=INT,
@@ -134,7 +138,7 @@ def train_models_from_specs(
             model = ForestModel.load(spark, locations[run.run_id])
             trial = assess(model, labelled, ~split.is_training())
         else:
-            with store.run_log.recording(run):
+            with store.recording(run):
                 trial = hold_out(labelled, spec.feature_names, ForestLearner(), split)
                 record_trial(store, run, MODELS_INDEX, trial, profiles, save_model=True)
         return {"spec_name": spec.name, "feature_count": len(spec.features), **trial.figures()}

@@ -8,7 +8,9 @@ from pairgauge.functions.scores import is_unambiguous
 from pairgauge.operators.features import Split, label_all, label_unambiguous
 from pairgauge.operators.forest import ForestLearner, ForestModel, read_nodes
 from pairgauge.operators.logistic import LogisticLearner
+from pairgauge.operators.trials import train
 from pairgauge.run import Run
+from pairgauge.session import together
 from pairgauge.sources.reader import Data, read_table
 from pairgauge.sources.schemas import DEED_PAIRS, DOUBLE, INT, STRING, record
 from pairgauge.sources.small import small_table
@@ -21,44 +23,45 @@ TO_CONVERGENCE = LogisticLearner(max_iterations=500, tolerance=1e-12)
 
 def _fit_forest(pairs: DataFrame) -> ForestModel:
     """The production forest, trained on all unambiguous pairs."""
-    return ForestLearner().fit(label_unambiguous(pairs, DEED_LINKAGE), FEATURES)
+    return train(label_unambiguous(pairs, DEED_LINKAGE), FEATURES, ForestLearner())
 
 
 def forest_holdout_scores(spark: SparkSession, data: Data, train_share: float = 0.6) -> DataFrame:
     """The forest's match probability for each unambiguous pair, marked as training or test row."""
     labelled = label_unambiguous(read_table(spark, data, DEED_PAIRS), DEED_LINKAGE)
     split = Split(train_share)
-    model = ForestLearner().fit(labelled.where(split.is_training()), FEATURES)
+    model = train(labelled.where(split.is_training()), FEATURES, ForestLearner())
     side = split.side().alias("split")
     return model.score(labelled).select("pair_id", "label", side, "probability", "prediction")
 
 
 def score_ambiguous_pairs(
-    spark: SparkSession, data: Data, store_dir: str | None = None
+    spark: SparkSession, data: Data, store_dir: str | None = None, model_location: str | None = None
 ) -> DataFrame:
     """Decide the pairs whose parcel numbers give no clear answer, by a forest trained on the rest.
 
     The forest is saved and loaded again, so the scores are those that its later users will get.
+    With a ``model_location`` nothing is trained, and the forest saved there decides instead.
     All pairs are returned, the ambiguous ones with a null ``label``; those are also stored.
     """
     pairs = read_table(spark, data, DEED_PAIRS)
     store = Store(spark, store_dir)
-    location = store.model_location(Run(DEED_LINKAGE, ForestLearner.methodology))
-    _fit_forest(pairs).save(location)
-    model = ForestModel.load(spark, location)
+    if model_location is None:
+        model_location = store.model_location(Run(DEED_LINKAGE, ForestLearner.methodology))
+        _fit_forest(pairs).save(model_location)
+    model = ForestModel.load(spark, model_location)
 
     label = F.when(is_unambiguous(DEED_LINKAGE.label), F.col("label"))
-    rows = label_all(pairs, DEED_LINKAGE).withColumn("label", label)
-    columns = ["pair_id", "label", "probability", "prediction"]
-    ambiguous = model.score(rows.where(F.isnull("label"))).select(*columns)
-    labelled = model.score(rows.where(F.isnotnull("label"))).select(*columns)
+    scored = model.score(label_all(pairs, DEED_LINKAGE))
+    scored = scored.select("pair_id", label.alias("label"), "probability", "prediction")
+    ambiguous, labelled = scored.where(F.isnull("label")), scored.where(F.isnotnull("label"))
     return store.snapshot_table("scored_ambiguous_pairs").replace(ambiguous).unionByName(labelled)
 
 
 def logistic_match_probabilities(spark: SparkSession, data: Data) -> DataFrame:
     """Each pair's match probability by a logistic regression fitted to convergence on all pairs."""
     labelled = label_all(read_table(spark, data, DEED_PAIRS), DEED_LINKAGE)
-    model = TO_CONVERGENCE.fit(labelled, FEATURES)
+    model = train(labelled, FEATURES, TO_CONVERGENCE)
     return model.score(labelled).select("pair_id", "label", "probability")
 
 
@@ -71,9 +74,13 @@ def trained_forest_nodes(
     """
     store, run = Store(spark, store_dir), Run(DEED_LINKAGE, ForestLearner.methodology)
     model = _fit_forest(read_table(spark, data, DEED_PAIRS))
-    store.run_log.note(run, f"{log_text.LISTING}\n{model.listing}")
-    model.save(store.model_location(run))
-    return read_nodes(spark, store.model_location(run), model.features)
+    location = store.model_location(run)
+    together(
+        spark,
+        lambda: store.run_log.note(run, f"{log_text.LISTING}\n{model.listing}"),
+        lambda: model.save(location),
+    )
+    return read_nodes(spark, location, model.grid)
 
 
 def forest_feature_importance(spark: SparkSession, data: Data) -> DataFrame:

@@ -8,10 +8,17 @@ from pyspark.sql.types import StructType
 
 from pairgauge.functions import log_text
 from pairgauge.operators.documents import as_documents, characteristics_part, combine_parts
-from pairgauge.operators.evaluation import OUTCOMES, evaluate, log_entries, performance_record
+from pairgauge.operators.evaluation import (
+    OUTCOMES,
+    evaluate,
+    fill_untested,
+    log_entries,
+    performance_record,
+)
 from pairgauge.operators.profile import profile
 from pairgauge.operators.trials import Trial
 from pairgauge.run import Run
+from pairgauge.session import together
 from pairgauge.sources.schemas import DOUBLE, LONG, record
 from pairgauge.sources.small import hold, small_table
 from pairgauge.sources.store import Store
@@ -23,6 +30,24 @@ def measure(pairs: DataFrame, characteristics: Sequence[Characteristic]) -> Data
     return hold(profile(pairs, characteristics), len(characteristics), "profile rows")
 
 
+def _log_report(
+    store: Store, run: Run, trial: Trial, profiles: DataFrame, location: str | None
+) -> DataFrame:
+    """Work out the fields of the trial's document, log its figures and return them as one row."""
+    evaluation = evaluate(trial.cell_table(store.spark, run.run_id), ["run_id"]).drop("run_id")
+    characteristics = characteristics_part(profiles, run.spec.characteristics, run.spec.label)
+    report = fill_untested(combine_parts(evaluation, characteristics))
+    report = hold(report.select("*", performance_record(location)), 1, "report")
+    notes = [
+        F.concat_ws("\n", F.lit(log_text.CONFUSION_MATRIX), "performance.confusion_matrix"),
+        F.lit(f"{log_text.LISTING}\n{trial.model.listing}"),
+    ]
+    if location:
+        notes.append(F.lit(f"{log_text.STORING} {location}"))
+    store.run_log.append(run, log_entries(report, [], notes))
+    return report
+
+
 def record_trial(
     store: Store, run: Run, index: str, trial: Trial, profiles: DataFrame, save_model: bool
 ) -> None:
@@ -31,23 +56,10 @@ def record_trial(
     The document comes last, so that none ever points to a model that is not there.
     """
     location = store.model_location(run) if save_model else None
-    evaluation = evaluate(trial.cell_table(store.spark, run.run_id), ["run_id"]).drop("run_id")
-    report = combine_parts(
-        evaluation.select("*", performance_record(location)),
-        characteristics_part(profiles, run.spec.characteristics, run.spec.label),
-    )
-    report = hold(report, 1, "report")
-
-    matrix = F.col("performance.confusion_matrix")
-    notes = [
-        F.concat_ws("\n", F.lit(log_text.CONFUSION_MATRIX), matrix),
-        F.lit(f"{log_text.LISTING}\n{trial.model.listing}"),
-    ]
-    if save_model:
-        notes.append(F.lit(f"{log_text.STORING} {location}"))
-    store.run_log.append(run, log_entries(report, [], notes))
+    steps = [lambda: _log_report(store, run, trial, profiles, location)]
     if save_model:
-        trial.model.save(location)
+        steps.append(lambda: trial.model.save(location))
+    report, *_ = together(store.spark, *steps)
     store.documents.append(as_documents(report, run, index))
 
 

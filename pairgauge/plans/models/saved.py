@@ -10,7 +10,8 @@ from pairgauge.functions.literals import named, struct_of
 from pairgauge.functions.rates import ratio
 from pairgauge.operators.evaluation import OUTCOMES, is_outcome
 from pairgauge.operators.features import fill_features, label_unambiguous
-from pairgauge.operators.voting import count_leaves, load_forest, load_forests
+from pairgauge.operators.leaves import count_leaves
+from pairgauge.operators.voting import load_forest, load_forests
 from pairgauge.sources.reader import Data, read_table
 from pairgauge.sources.schemas import DEED_PAIRS, SAVED_FORESTS
 from pairgauge.sources.store import Store
@@ -25,29 +26,24 @@ def score_with_saved_forest(
     """Score every pair with a saved forest, store the votes and return them."""
     forest = load_forest(read_table(spark, data, SAVED_FORESTS), forest_name, FEATURES)
     pairs = fill_features(read_table(spark, data, DEED_PAIRS), DEED_LINKAGE)
-    scored = forest.with_votes(pairs).select(
-        "pair_id",
-        "match_votes",
-        *named(
-            vote_share=F.col("match_votes") / len(forest.trees),
-            prediction=forest.is_majority().cast("double"),
-        ),
-    )
+    vote_share = F.col("probability").alias("vote_share")
+    scored = forest.score(pairs).select("pair_id", "match_votes", vote_share, "prediction")
     return Store(spark, store_dir).snapshot_table("scored_pairs").replace(scored)
 
 
 def evaluate_saved_forests(spark: SparkSession, data: Data) -> DataFrame:
     """Every saved forest's outcomes on each month's unambiguous pairs, to see it going stale."""
     pairs = label_unambiguous(read_table(spark, data, DEED_PAIRS), DEED_LINKAGE)
+    forests = load_forests(read_table(spark, data, SAVED_FORESTS), FEATURES)
     results = []
-    for place, forest in enumerate(load_forests(read_table(spark, data, SAVED_FORESTS), FEATURES)):
+    for place, (name, forest) in enumerate(forests.items()):
         prediction = f"prediction_{place}"
         pairs = forest.with_votes(pairs).withColumn(prediction, forest.is_majority().cast("int"))
         counts = {
             outcome: F.count_if(is_outcome(outcome, F.col("label"), F.col(prediction)))
             for outcome in OUTCOMES
         }
-        results.append(struct_of(forest_name=forest.name, **counts))
+        results.append(struct_of(forest_name=name, **counts))
     accuracy = (F.col("tn") + F.col("tp")) / F.col("pairs")
     return (
         pairs.groupBy(F.trunc("scored_at", "month").alias("month"))

@@ -42,7 +42,7 @@ def _train(
     """Run one training job, and return the model and its row of figures. Forests are saved."""
     spec = DEED_LINKAGE
     run = Run(spec, learner.methodology)
-    with store.run_log.recording(run):
+    with store.recording(run):
         pairs = read_table(store.spark, data, DEED_PAIRS)
         labelled = labelling(pairs, spec, null_policy)
         trial, profiles = together(
@@ -52,8 +52,8 @@ def _train(
         )
         record_trial(store, run, index, trial, profiles, isinstance(learner, ForestLearner))
 
-    figures = trial.figures()
-    counts = [F.lit(figures[name]).cast("long").alias(name) for name in TRAINING_COUNTS + TEST_COUNTS]
+    figures, counted = trial.figures(), TRAINING_COUNTS + TEST_COUNTS
+    counts = [F.lit(figures[name]).cast("long").alias(name) for name in counted]
     document = store.documents.of_run(run, index)
     location = F.col("performance.model_location")
     return trial.model, document.select("methodology", *counts, *performance_rates(), location)

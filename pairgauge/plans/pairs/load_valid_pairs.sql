@@ -2,12 +2,12 @@
 WITH checked AS (
     SELECT pair_id,
            concat_ws(',',
-               CASE WHEN apn_lev_ratio_score NOT BETWEEN 0 AND 1 THEN 'apn_lev_ratio_score' END,
-               CASE WHEN addr_lev_ratio_score NOT BETWEEN 0 AND 1 THEN 'addr_lev_ratio_score' END,
-               CASE WHEN buyer_lev_ratio_score NOT BETWEEN 0 AND 1 THEN 'buyer_lev_ratio_score' END,
-               CASE WHEN seller_lev_ratio_score NOT BETWEEN 0 AND 1 THEN 'seller_lev_ratio_score' END,
-               CASE WHEN date_interval_match NOT IN (0, 1) THEN 'date_interval_match' END,
-               CASE WHEN date_exact_match NOT IN (0, 1) THEN 'date_exact_match' END
+               if(apn_lev_ratio_score NOT BETWEEN 0 AND 1, 'apn_lev_ratio_score', NULL),
+               if(addr_lev_ratio_score NOT BETWEEN 0 AND 1, 'addr_lev_ratio_score', NULL),
+               if(buyer_lev_ratio_score NOT BETWEEN 0 AND 1, 'buyer_lev_ratio_score', NULL),
+               if(seller_lev_ratio_score NOT BETWEEN 0 AND 1, 'seller_lev_ratio_score', NULL),
+               if(date_interval_match NOT IN (0, 1), 'date_interval_match', NULL),
+               if(date_exact_match NOT IN (0, 1), 'date_exact_match', NULL)
            ) AS bad_columns,
            6 - list_count([*COLUMNS('score$|match$')]) AS missing_values
     FROM deed_pairs

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgauge.functions.literals import named
 from pairgauge.functions.scores import count_true, names_where
 from pairgauge.operators.pairs import latest_scoring, to_long_form, value_faults
 from pairgauge.session import together
@@ -63,7 +62,8 @@ def upsert_rescored_pairs(
     merged_before = ledger.read()
     fresh = pairs.join(merged_before, "pair_id", "left_anti")
     scorings = fresh.unionByName(merged_before, allowMissingColumns=True)
-    rows = scorings.select("*", *named(counts=1)).unionByName(table.read(), allowMissingColumns=True)
+    counted = scorings.withColumn("counts", F.lit(True))
+    rows = counted.unionByName(table.read(), allowMissingColumns=True)
     current = table.replace(latest_scoring(rows, VALUE_COLUMNS, times_scored=F.count("counts")))
     ledger.append(fresh)
     return current

@@ -44,7 +44,7 @@ def adhoc_pair_sql(
 
 
 def first_thousand_pairs(spark: SparkSession, data: Data, rows: int = 1000) -> DataFrame:
-    """A repeatable extract for trial runs: the pairs with the smallest ids, labelled and numbered."""
+    """A repeatable extract for trial runs: the pairs with the smallest ids, with their labels."""
     first = read_table(spark, data, DEED_PAIRS).orderBy("pair_id").limit(rows)
     return first.select(
         "pair_id",

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgauge.functions.scores import is_hit
-from pairgauge.operators.distributions import correlations, count_patterns, histograms, quantiles
+from pairgauge.operators.distributions import (
+    correlations,
+    count_patterns,
+    histograms,
+    quantiles,
+    weigh_agreement,
+)
 from pairgauge.sources.reader import Data, read_table
 from pairgauge.sources.schemas import DEED_PAIRS
 from pairgauge.spec import DEED_LINKAGE, SCORES
@@ -20,8 +26,17 @@ def agreement_patterns(spark: SparkSession, data: Data) -> DataFrame:
     return count_patterns(read_table(spark, data, DEED_PAIRS), DEED_LINKAGE)
 
 
+def agreement_weights(spark: SparkSession, data: Data) -> DataFrame:
+    """The evidence for a match, in bits, when a feature agrees, differs or is missing.
+
+    These are the Fellegi-Sunter weights, log2(m / u), from the outcome's share ``m`` of the
+    matches and ``u`` of the non-matches. A weight is null where either share is 0.
+    """
+    return weigh_agreement(read_table(spark, data, DEED_PAIRS), DEED_LINKAGE)
+
+
 def score_histograms(spark: SparkSession, data: Data, bins: int = 32) -> DataFrame:
-    """Each score's distribution from 0 to 1 in equal bins, for all pairs, matches and non-matches."""
+    """Each score's distribution from 0 to 1 in equal bins, for all pairs and by label."""
     return histograms(read_table(spark, data, DEED_PAIRS), SCORES, DEED_LINKAGE.label, bins)
 
 

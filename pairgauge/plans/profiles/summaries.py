@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pairgauge.functions.literals import named, rows_of, struct_of
 from pairgauge.functions.rates import ratio
 from pairgauge.functions.scores import is_hit, is_miss, number
+from pairgauge.operators.pairs import changes_on_rescoring
 from pairgauge.operators.profile import (
     FIGURES,
     accumulate_profiles,
@@ -80,6 +81,14 @@ def monthly_hit_drift(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def rescoring_changes(spark: SparkSession, data: Data) -> DataFrame:
+    """How each characteristic moves between a deed pair's first and latest scoring.
+
+    Hits that the parcel number gains or loses are labels that have flipped under the models.
+    """
+    return changes_on_rescoring(read_table(spark, data, DEED_PAIRS), DEED_LINKAGE.characteristics)
+
+
 def profile_by_label(spark: SparkSession, data: Data) -> DataFrame:
     """The features of matches, non-matches, and pairs with an ambiguous or missing label.
 

@@ -24,3 +24,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)

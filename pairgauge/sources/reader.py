@@ -40,8 +40,8 @@ class Source:
         return self.folder and f"{self.folder.rstrip('/')}/{table.name}.{self.format}"
 
     def options_of(self, table: Table) -> dict[str, str]:
-        given = {key: str(text).replace("{table}", table.name) for key, text in self.options.items()}
-        return TEXT_FORMAT_OPTIONS.get(self.format, {}) | given
+        options = {**TEXT_FORMAT_OPTIONS.get(self.format, {}), **self.options}
+        return {key: str(text).replace("{table}", table.name) for key, text in options.items()}
 
 
 # What a job takes as its input: a source, or just the folder of the Parquet tables.

@@ -3,11 +3,18 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairgauge.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The intermediate tables that this process has written, and so may remove.
+_own_tables: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -35,4 +42,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch")
     rows.write.parquet(path)
+    _own_tables.append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the tables that ``materialize`` wrote in this process.
+
+    A job's result may still read them, so call this once all results have been used.
+    """
+    while _own_tables:
+        files.remove(spark, _own_tables.pop())
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors while several actions read them."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

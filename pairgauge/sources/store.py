@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from pairgauge.functions import log_text
 from pairgauge.functions.literals import conform, named
 from pairgauge.run import Run, now_millis, time_fields
+from pairgauge.sources import files
 from pairgauge.sources.schemas import LOG_ENTRY, METRIC_DOCS, RUN_LOGS, STRING, record
 from pairgauge.sources.scratch import fresh_folder
 from pairgauge.sources.tables import AppendTable, KeyedTable, SnapshotTable
@@ -32,6 +33,10 @@ class DocumentStore:
         schema = StructType([*METRIC_DOCS.schema, *record(index=STRING)])
         self._table = AppendTable(spark, path, schema, "json", partition_by=["index"])
 
+    def create(self) -> None:
+        """Make the store readable as a table even if no document ever arrives."""
+        files.make_folder(self._table.spark, self._table.path)
+
     def append(self, documents: DataFrame) -> None:
         self._table.append(documents.withColumn("index", F.col("doc_index")))
 
@@ -77,17 +82,6 @@ class RunLog:
         line = self._table.spark.range(1, numPartitions=1)
         self.append(run, line.select(*named(message=message, seq=seq)))
 
-    @contextmanager
-    def recording(self, run: Run) -> Iterator[None]:
-        """Log a run's start at once, and its failure before the error is passed on."""
-        self.note(run, log_text.STARTED.format(**time_fields(run.started_millis)), seq=0)
-        try:
-            yield
-        except Exception as error:
-            logger.error("Run %s of %s failed: %s", run.run_id, run.spec.name, error)
-            self.note(run, f"{log_text.FAILED} {error}")
-            raise
-
 
 class Store:
     """Everything that jobs keep, under one folder that all executors share.
@@ -104,6 +98,18 @@ class Store:
         self.run_log = RunLog(spark, f"{self.folder}/{RUN_LOGS.name}.json")
         logger.info("Using the store at %s", self.folder)
 
+    @contextmanager
+    def recording(self, run: Run) -> Iterator[None]:
+        """Log a run's start at once, and its failure before the error is passed on."""
+        self.documents.create()
+        self.run_log.note(run, log_text.STARTED.format(**time_fields(run.started_millis)), seq=0)
+        try:
+            yield
+        except Exception as error:
+            logger.error("Run %s of %s failed: %s", run.run_id, run.spec.name, error)
+            self.run_log.note(run, f"{log_text.FAILED} {error}")
+            raise
+
     def model_location(self, run: Run) -> str:
         """Where a run saves its model. No two runs share a location."""
         return f"{self.folder}/models/{run.methodology}/{run.started_millis}-{run.run_id}"

@@ -1,4 +1,4 @@
-"""Live figures: the profile of arriving pairs, the models' daily outcomes and the runs' progress."""
+"""Live figures: the profile of arriving pairs, daily outcomes of models and progress of runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def stream_score_profile(
 def stream_daily_confusion(
     spark: SparkSession, data: Data, store_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep each model's confusion counts per day, counting a prediction once however often it comes.
+    """Keep each model's daily confusion counts, in which a repeated prediction counts once.
 
     A copy may come at any later time, so the ids seen stay in the state, which is kept on disk.
     Counts only grow, so the greater of two stored counts is the newer.

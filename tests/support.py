@@ -1,14 +1,17 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pairgauge.sources.schemas import Table
@@ -29,6 +32,46 @@ def pair(pair_id: int, *values: float | None, **columns) -> dict:
     return {"pair_id": pair_id, **defaults, **dict(zip(VALUE_COLUMNS, values)), **columns}
 
 
+def deed(deed_id: int, provider: str = "source", **columns) -> dict:
+    """A deed row whose entity is named after its id."""
+    known = {"deed_id": deed_id, "entity_id": f"e{deed_id}", "provider": provider}
+    return {**known, "loaded_at": day(1), **columns}
+
+
+def member(group_id: str | None, deed_id: int, group_type: str = "street", **columns) -> dict:
+    """A block row for a ``deed``."""
+    return {"group_id": group_id, "entity_id": f"e{deed_id}", "group_type": group_type, **columns}
+
+
+def predictions(model_name: str, outcomes: Iterable[Sequence], first_id: int = 0) -> list[dict]:
+    """A model's rows from (label, prediction) or (label, prediction, probability)."""
+    shared = {"model_name": model_name, "predicted_at": day(1)}
+    return [
+        {"prediction_id": number, "pair_id": number, **shared}
+        | dict(zip(("label", "prediction", "probability"), outcome))
+        for number, outcome in enumerate(outcomes, first_id)
+    ]
+
+
+def update(update_id: int, on_day: int, group_id: str | None = "g", **columns) -> dict:
+    """A change to the block row of deed 1."""
+    return member(group_id, 1, update_id=update_id, batch_dt=day(on_day), **columns)
+
+
+def log_line(run_id: int, millis: int, message: str | None, **columns) -> dict:
+    time = {"time_stamp": "2024-01-01T00:00:00", "time_zone": "UTC", "date_time_millis": millis}
+    return {"run_id": run_id, **time, "message": message, **columns}
+
+
+def spec_rows(name: str, columns: Iterable[tuple[str, float, float]]) -> list[dict]:
+    """A linkage definition from (characteristic, hit score, fill value), the label's first."""
+    fields = ("characteristic", "hit_score", "fill_value")
+    return [
+        {"spec_name": name, "ordinal": ordinal, **dict(zip(fields, column))}
+        for ordinal, column in enumerate(columns)
+    ]
+
+
 def add_rows(folder: Path, table: Table, rows: Iterable[Mapping]) -> str:
     """Add one file of rows to a table in the folder, and return the folder."""
     directory = folder / f"{table.name}.parquet"
@@ -85,3 +128,28 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
 def plan_of(result: DataFrame) -> str:
     """The physical plan; after an action on the frame, the plan that was run."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of the result's rows that its fullest partition holds."""
+    sizes = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def leaf_reached(tree: Mapping, values: Mapping) -> int:
+    """The number of the leaf that a row's values lead to, in a tree given by node number."""
+    number = 1
+    while (node := tree[number]).feature is not None:
+        goes_left = node.threshold is not None and values[node.feature] <= node.threshold
+        number = 2 * number + (not goes_left)
+    return number
+
+
+def best_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The weights of least log loss, without intercept, by Newton's method."""
+    weights = np.zeros(features.shape[1])
+    for _ in range(30):
+        probability = 1 / (1 + np.exp(-features @ weights))
+        curvature = (features.T * probability * (1 - probability)) @ features
+        weights += np.linalg.solve(curvature, features.T @ (labels - probability))
+    return weights

@@ -37,6 +37,7 @@ def _shared_options() -> argparse.ArgumentParser:
     shared.add_argument("--data", help="the folder of the input tables")
     shared.add_argument("--format", default="parquet", help="their format (default: parquet)")
     shared.add_argument("--option", help="an option for reading them; may be repeated", **repeated)
+    shared.add_argument("--table", help="another path for one table; may be repeated", **repeated)
     shared.add_argument("--conf", help="a Spark setting; may be repeated", **repeated)
     shared.add_argument("--output", help="a new folder for the result as Parquet")
     shared.add_argument("--show", type=int, default=20, help="rows to print without --output")
@@ -68,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
-    source = Source(arguments.data, arguments.format, dict(arguments.option))
+    source = Source(arguments.data, arguments.format, dict(arguments.option), dict(arguments.table))
     values = {each.name: getattr(arguments, each.name) for each in _parameters_of(job)}
     try:
         result = job(spark, source, **values)

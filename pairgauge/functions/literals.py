@@ -1,7 +1,7 @@
 """Constants and small fixed shapes as columns."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -24,6 +24,14 @@ def rows_of(structs: Iterable[Column]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def only_if(value: Column, holds: Callable[[Column], Column]) -> Column:
+    """A costly value, for a ``select`` that also drops the rows for which it fails a test.
+
+    Spark would push a plain filter below the value's expression, and so evaluate that again.
+    """
+    return F.explode(F.filter(F.array(value), holds))
+
+
 def array_literal(values: Sequence, element_type: str) -> Column:
     """A constant array of numbers.
 

@@ -20,7 +20,8 @@ WEIGHTED_MEASURES = {
     "weighted_fpr": "Weighted false positive rate",
 }
 CONFUSION_MATRIX = "Confusion matrix:"
-LISTING = "Learned classification model:"
+FOREST_LISTING = "Learned classification forest model:"
+WEIGHTS_LISTING = "Learned weights:"
 STORING = "storing model to:"
 FAILED = "Error running job:"
 

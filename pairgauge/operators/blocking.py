@@ -65,6 +65,8 @@ def pair_within_blocks(placed: DataFrame, block: Sequence[str] = BLOCK) -> DataF
     tasks += int((large_pairs or 0) / PAIRS_PER_TASK)
     sized = lookup(placed, large, block, "left").fillna(1, ["sources", "targets"])
     tile = [*block, "source_band", "target_band"]
+    # Spark sorts fastest when the first key already tells most rows apart.
+    keys = ["tile_hash", *tile]
 
     def tiled(deeds: DataFrame, side: str, other: str) -> DataFrame:
         """A deed lies in one band of its own side and meets every band of the other."""
@@ -75,26 +77,40 @@ def pair_within_blocks(placed: DataFrame, block: Sequence[str] = BLOCK) -> DataF
             F.pmod(F.xxhash64("deed_id"), own_bands).alias(f"{side}_band"),
             F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(f"{other}_band"),
         )
-        return in_tiles.repartition(tasks, *tile)
+        return in_tiles.withColumn("tile_hash", F.xxhash64(*tile)).repartition(tasks, *keys)
 
     source_tiles = tiled(sized.where("is_source"), "source", "target")
     target_tiles = tiled(sized.where(~F.col("is_source")), "target", "source")
-    return source_tiles.join(target_tiles.hint("merge"), tile).select(*block, *DEED_PAIR)
+    return source_tiles.join(target_tiles.hint("merge"), keys).select(*block, *DEED_PAIR)
 
 
 def candidate_pairs(deeds: DataFrame, members: DataFrame, spec: LinkageSpec) -> DataFrame:
-    """The distinct pairs of a source and a target deed that share any block."""
+    """Every source and target deed that share a block, once for each block that they share."""
     entities = sided_deeds(deeds, spec).select("entity_id", "deed_id", "is_source")
     memberships = membership_keys(members)
     placed = lookup(memberships.distinct(), entities, ["entity_id"], keys_from=memberships)
-    return pair_within_blocks(placed).select(*DEED_PAIR).distinct()
+    return pair_within_blocks(placed)
+
+
+def unknown_pairs(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct deed pairs that are not among the known ones, from one aggregation of both."""
+    return (
+        candidates.select(*DEED_PAIR, *named(is_new=True))
+        .unionByName(known.select(*DEED_PAIR, *named(is_new=False)))
+        .groupBy(*DEED_PAIR)
+        .agg(F.every("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
-def score_candidates(candidates: DataFrame, deeds: DataFrame) -> DataFrame:
+def score_candidates(candidates: DataFrame, deeds: DataFrame, spec: LinkageSpec) -> DataFrame:
     """The six characteristics of each pair of deed ids, and the source deed's county."""
-    texts = list(COMPARED_FIELDS.values())
-    prepared = deeds.withColumns({field: comparable(field) for field in texts})
-    both = with_deed_fields(candidates, prepared, [*texts, "sale_date", "county_code"], "inner")
+    prepared = deeds.withColumns({field: comparable(field) for field in COMPARED_FIELDS.values()})
+    fields = [*COMPARED_FIELDS.values(), "sale_date", "county_code"]
+    sources = prepared.where(F.col("provider") == spec.source)
+    targets = prepared.where(F.col("provider") == spec.target)
+    both = with_deed_fields(candidates, sources, fields, "inner", target_deeds=targets)
 
     def sides(field: str) -> tuple[Column, Column]:
         return F.col(f"source_{field}"), F.col(f"target_{field}")

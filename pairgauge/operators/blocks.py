@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgauge.functions.json_values import json_kind
-from pairgauge.functions.literals import named
+from pairgauge.functions.literals import named, only_if
 from pairgauge.operators.json_documents import with_json_object
 from pairgauge.operators.skew import lookup
 from pairgauge.sources.schemas import BLOCK_KEY, BLOCK_MEMBERS, BLOCK_VERSION
@@ -36,9 +36,8 @@ def offending_rows(members: DataFrame) -> DataFrame:
             F.when(F.col("data_json").isNotNull() & F.col("payload").isNull(), "bad_json"),
         )
     )
-    # A plain filter would be pushed below the parser and repeat it.
-    if_any = F.filter(F.array(problems), lambda found: F.size(found) > 0)
-    return rows.select(*members.columns, F.explode(if_any).alias("problems"))
+    if_any = only_if(problems, lambda found: F.size(found) > 0)
+    return rows.select(*members.columns, if_any.alias("problems"))
 
 
 def count_problems(offending: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pairgauge.sources.schemas import INT, STRING, record
 from pairgauge.sources.small import small_table
 from pairgauge.spec import Characteristic, LinkageSpec
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size is exact up to as many values, then off by about 0.15% in rank.
+QUANTILE_SKETCH_SIZE = 2000
 
 
 def _label_counts(label: Characteristic) -> list[Column]:
@@ -123,14 +123,13 @@ def quantiles(
 ) -> DataFrame:
     """Estimated quantiles per group, from sketches that are merged instead of the values."""
     shares = F.lit([percent / 100 for percent in percents])
-    sketches = [
-        struct_of(
-            characteristic=column.name,
-            sample=F.count(column.name),
-            estimates=F.percentile_approx(column.name, shares, QUANTILE_ACCURACY),
-        )
-        for column in characteristics
-    ]
+
+    def estimated(name: str) -> Column:
+        sample, sketch = F.count(name), F.kll_sketch_agg_double(name, QUANTILE_SKETCH_SIZE)
+        estimates = F.when(sample > 0, F.kll_sketch_get_quantile_double(sketch, shares))
+        return struct_of(characteristic=name, sample=sample, estimates=estimates)
+
+    sketches = [estimated(column.name) for column in characteristics]
     percent = F.lit(list(percents))[F.col("place")].alias("percent")
     return (
         as_numbers(pairs, characteristics)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgauge.functions.literals import array_literal, named
+from pairgauge.functions.log_text import FOREST_LISTING
 from pairgauge.operators.grid import Grid
 from pairgauge.operators.tally import NoTrainingRows, Tally, quantile_grid, tally_cells
 from pairgauge.operators.voting import Node, Tree, VotingForest
@@ -87,13 +88,15 @@ class ForestModel:
 
     @cached_property
     def listing(self) -> str:
-        """The trees as indented rules on the features' names and values."""
+        """The trees as indented rules on the features' names and values, for the run log."""
 
         def in_own_units(question: re.Match) -> str:
             feature = self.grid.features[int(question[1])]
             return f"({feature} {question[2]} {self.grid.cuts[feature][int(float(question[3]))]})"
 
-        return re.sub(r"\(feature (\d+) (<=|>) (\S+)\)", in_own_units, self._forest.toDebugString)
+        _, rules = self._forest.toDebugString.split("\n", 1)
+        rules = re.sub(r"\(feature (\d+) (<=|>) (\S+)\)", in_own_units, rules)
+        return f"{FOREST_LISTING}\n{rules}"
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, the share of the trees that vote for a match, and ``prediction``.

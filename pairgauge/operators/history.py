@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairgauge.functions.literals import named
+from pairgauge.functions.literals import named, only_if
 from pairgauge.functions.matrix_text import is_square, parse_matrix
 from pairgauge.functions.scores import number
 from pairgauge.operators.documents import with_characteristic_rows
@@ -84,14 +84,11 @@ def correct_exchanged_roles(documents: DataFrame) -> DataFrame:
     numbered from 0. ``classes`` and ``test_rows`` are added. Documents without a square matrix
     of counts with a positive total are left out.
     """
-    readable = (
-        documents.where(F.col("performance.confusion_matrix") != "")
-        .dropDuplicates(["run_id"])
-        .withColumn("matrix", parse_matrix(F.col("performance.confusion_matrix")))
-    )
+    text = F.col("performance.confusion_matrix")
+    distinct = documents.where(text != "").dropDuplicates(["run_id"])
+    readable = distinct.withColumn("matrix", only_if(parse_matrix(text), is_square))
     cells = (
-        readable.where(is_square(F.col("matrix")))
-        .select("run_id", F.posexplode("matrix").alias("prediction", "line"))
+        readable.select("run_id", F.posexplode("matrix").alias("prediction", "line"))
         .select("run_id", "prediction", F.posexplode("line").alias("label", "row_count"))
         .withColumns({role: F.col(role).cast("double") for role in ("label", "prediction")})
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgauge.functions.literals import named
+from pairgauge.functions.log_text import WEIGHTS_LISTING
 from pairgauge.functions.scores import finite
 from pairgauge.operators.tally import NoTrainingRows, Tally, tally_values
 
@@ -22,7 +23,9 @@ class LogisticModel:
 
     @property
     def listing(self) -> str:
-        return "\n".join(f"{feature}: {weight}" for feature, weight in self.weights.items())
+        """The weights as text for the run log."""
+        lines = [f"{feature}: {weight}" for feature, weight in self.weights.items()]
+        return "\n".join([WEIGHTS_LISTING, *lines])
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` of a match and ``prediction``, 1 above one half, to filled rows."""

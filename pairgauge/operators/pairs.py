@@ -73,11 +73,19 @@ def changes_on_rescoring(pairs: DataFrame, characteristics: Sequence[Characteris
 
 
 def with_deed_fields(
-    pairs: DataFrame, deeds: DataFrame, fields: Sequence[str], how: str = "left"
+    pairs: DataFrame,
+    deeds: DataFrame,
+    fields: Sequence[str],
+    how: str = "left",
+    target_deeds: DataFrame | None = None,
 ) -> DataFrame:
-    """Add fields of both deeds of each pair, as ``source_<field>`` and ``target_<field>``."""
-    joined = pairs
-    for side in ("source", "target"):
-        deed = deeds.select(*[F.col(name).alias(f"{side}_{name}") for name in ("deed_id", *fields)])
-        joined = lookup(joined, deed, [f"{side}_deed_id"], how, keys_from=pairs)
+    """Add fields of both deeds of each pair, as ``source_<field>`` and ``target_<field>``.
+
+    Both are looked up in ``deeds``, unless the targets are given apart.
+    """
+    tables = {"source": deeds, "target": deeds if target_deeds is None else target_deeds}
+    joined, columns = pairs, ["deed_id", *fields]
+    for side, table in tables.items():
+        renamed = table.select(*[F.col(name).alias(f"{side}_{name}") for name in columns])
+        joined = lookup(joined, renamed, [f"{side}_deed_id"], how, keys_from=pairs)
     return joined

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgauge.functions.scores import is_hit
-from pairgauge.operators.blocking import candidate_pairs, score_candidates
+from pairgauge.operators.blocking import candidate_pairs, score_candidates, unknown_pairs
 from pairgauge.operators.features import fill_features
 from pairgauge.operators.links import group_deeds, mutual_best
 from pairgauge.operators.pairs import latest_scoring
 from pairgauge.operators.voting import load_forest
 from pairgauge.run import now_millis, time_fields
-from pairgauge.session import together
 from pairgauge.sources.reader import Data, read_table
 from pairgauge.sources.schemas import BLOCK_MEMBERS, DEED_PAIRS, DEEDS, SAVED_FORESTS
 from pairgauge.sources.scratch import materialize
@@ -23,27 +22,23 @@ def score_new_candidates(
 ) -> DataFrame:
     """Score the source and target deeds that share a block but are not yet in the pair table.
 
-    They are appended to the store's own ``deed_pairs`` with fresh ids, so the store's folder can
-    be given as input to the profile and training jobs. A rerun adds no pair twice. The result
-    is all pairs that the store has been given in this way.
+    They are appended to the store's own ``deed_pairs``, so the store's folder can be given as
+    input to the profile and training jobs. Their ids run down from -1, away from the usual
+    positive ones. A rerun adds no pair twice. The result is all pairs added so far.
     """
     deeds = read_table(spark, data, DEEDS)
-    members = read_table(spark, data, BLOCK_MEMBERS)
     table = Store(spark, store_dir).append_table(DEED_PAIRS.name, DEED_PAIRS.schema)
-    ids = ["pair_id", *DEED_PAIR]
-    known = read_table(spark, data, DEED_PAIRS).select(*ids).unionByName(table.read().select(*ids))
+    added = table.read()
+    known = read_table(spark, data, DEED_PAIRS).unionByName(added, allowMissingColumns=True)
+    candidates = candidate_pairs(deeds, read_table(spark, data, BLOCK_MEMBERS), DEED_LINKAGE)
+    new = materialize(unknown_pairs(candidates, known))
 
-    def find_new() -> DataFrame:
-        candidates = candidate_pairs(deeds, members, DEED_LINKAGE)
-        scored = known.select(*DEED_PAIR).distinct()
-        return materialize(candidates.join(scored, list(DEED_PAIR), "left_anti"))
-
-    new, last_id = together(spark, find_new, lambda: known.agg(F.max("pair_id")).first()[0] or 0)
+    next_id = (added.agg(F.min("pair_id")).first()[0] or 0) - 1
     stamps = {
-        "pair_id": F.monotonically_increasing_id() + (last_id + 1),
+        "pair_id": next_id - F.monotonically_increasing_id(),
         "scored_at": F.lit(time_fields(now_millis())["time_stamp"]).cast("timestamp_ntz"),
     }
-    table.append(score_candidates(new, deeds).withColumns(stamps))
+    table.append(score_candidates(new, deeds, DEED_LINKAGE).withColumns(stamps))
     return table.read().select(*DEED_PAIR, *[each.name for each in DEED_LINKAGE.characteristics])
 
 

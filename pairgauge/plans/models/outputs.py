@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgauge.functions import log_text
 from pairgauge.functions.scores import is_unambiguous
 from pairgauge.operators.features import Split, label_all, label_unambiguous
 from pairgauge.operators.forest import ForestLearner, ForestModel, read_nodes
@@ -66,21 +65,18 @@ def logistic_match_probabilities(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def trained_forest_nodes(
-    spark: SparkSession, data: Data, store_dir: str | None = None
+    spark: SparkSession, data: Data, store_dir: str | None = None, forest_name: str = "trained"
 ) -> DataFrame:
-    """Train the forest and list it as nodes, in the form of the table ``saved_forests``.
+    """Train the forest and list it as nodes. The same rules go to the run log as indented text.
 
-    The same rules go to the run log as indented text.
+    The nodes are kept as the table ``trained_forest``, which can stand in for ``saved_forests``.
     """
     store, run = Store(spark, store_dir), Run(DEED_LINKAGE, ForestLearner.methodology)
     model = _fit_forest(read_table(spark, data, DEED_PAIRS))
     location = store.model_location(run)
-    together(
-        spark,
-        lambda: store.run_log.note(run, f"{log_text.LISTING}\n{model.listing}"),
-        lambda: model.save(location),
-    )
-    return read_nodes(spark, location, model.grid)
+    together(spark, lambda: store.run_log.note(run, model.listing), lambda: model.save(location))
+    nodes = read_nodes(spark, location, model.grid).withColumn("forest_name", F.lit(forest_name))
+    return store.snapshot_table("trained_forest").replace(nodes).drop("forest_name")
 
 
 def forest_feature_importance(spark: SparkSession, data: Data) -> DataFrame:

@@ -40,7 +40,7 @@ def _log_report(
     report = hold(report.select("*", performance_record(location)), 1, "report")
     notes = [
         F.concat_ws("\n", F.lit(log_text.CONFUSION_MATRIX), "performance.confusion_matrix"),
-        F.lit(f"{log_text.LISTING}\n{trial.model.listing}"),
+        F.lit(trial.model.listing),
     ]
     if location:
         notes.append(F.lit(f"{log_text.STORING} {location}"))

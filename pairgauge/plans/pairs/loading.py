@@ -18,8 +18,9 @@ def load_valid_pairs(spark: SparkSession, data: Data, store_dir: str | None = No
     """Sort the pairs into an accepted table and a quarantine, and report on every row.
 
     A row is quarantined if a score is NaN or outside 0 to 1, or a flag is neither 0 nor 1;
-    ``bad_columns`` says which. Nulls are only counted, in ``missing_values``. The load fails if
-    the table lacks a declared column or holds it with another type.
+    ``bad_columns`` says which. Nulls are only counted, in ``missing_values``. Give a ``Source`` as
+    ``data`` to choose the format and its options. The load fails if the table lacks a declared
+    column or holds it with another type.
     """
     pairs = read_table(spark, data, DEED_PAIRS)
     store = Store(spark, store_dir)

@@ -48,7 +48,7 @@ def characteristic_correlations(spark: SparkSession, data: Data) -> DataFrame:
 def approx_score_quantiles(
     spark: SparkSession, data: Data, percents: Sequence[int] = (5, 25, 50, 75, 95)
 ) -> DataFrame:
-    """Quantiles of each score in each county, for setting cut points; ranks are within 0.1%."""
+    """Estimated quantiles of each score in each county, for setting cut points."""
     return quantiles(read_table(spark, data, DEED_PAIRS), SCORES, ["county_code"], percents)
 
 

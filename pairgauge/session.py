@@ -1,7 +1,8 @@
 """The Spark session of a job, and running several Spark actions on it at once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
@@ -26,6 +27,19 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings that the session has not chosen for itself."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps side by side, so that one's short stages do not idle the cluster.
 

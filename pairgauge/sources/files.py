@@ -18,12 +18,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, ascending; none if the folder is absent."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that fit a glob pattern, ascending; none if the folder is absent."""
+    file_system, children = _resolve(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(children) or [])
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

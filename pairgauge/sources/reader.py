@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from pairgauge.sources import files
 from pairgauge.sources.schemas import DEED_PAIRS, Table
+from pairgauge.sources.tables import SnapshotTable
 
 PAIR_VIEW = "analysis"
 
@@ -29,15 +30,18 @@ class Source:
 
     With a ``folder``, a table is the file or directory ``<folder>/<table>.<format>``. Connectors
     that address tables by option need no folder: ``{table}`` in an option's value is replaced by
-    the table's name.
+    the table's name. ``locations`` gives single tables another path, which may be that of a table
+    in a store, so that one job can read what another has kept.
     """
 
     folder: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    locations: Mapping[str, str] = field(default_factory=dict)
 
     def path_of(self, table: Table) -> str | None:
-        return self.folder and f"{self.folder.rstrip('/')}/{table.name}.{self.format}"
+        usual = self.folder and f"{self.folder.rstrip('/')}/{table.name}.{self.format}"
+        return self.locations.get(table.name, usual)
 
     def options_of(self, table: Table) -> dict[str, str]:
         options = {**TEXT_FORMAT_OPTIONS.get(self.format, {}), **self.options}
@@ -66,17 +70,25 @@ def check_schema(found: StructType, table: Table) -> None:
         raise SchemaError(f"Table {table.name} breaks its schema: {'; '.join(faults)}.")
 
 
+def _load(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    path = source.path_of(table)
+    if table.name in source.locations and (stored := SnapshotTable(spark, path).live_folders()):
+        if len(stored) > 1:
+            raise ValueError(f"{path} has unmerged batches; take it from the job that keeps it.")
+        return spark.read.parquet(*stored)
+    reader = spark.read.format(source.format).options(**source.options_of(table))
+    if source.format in TEXT_FORMAT_OPTIONS:
+        reader = reader.schema(table.schema)
+    return reader.load(path)
+
+
 def read_table(spark: SparkSession, data: Data, table: Table) -> DataFrame:
     """Read a table and hold it to its declared schema.
 
     Imposing the schema on a typed format would turn a lost column into nulls without a word, so
     the table's own schema is read and compared instead.
     """
-    source = _source(data)
-    reader = spark.read.format(source.format).options(**source.options_of(table))
-    if source.format in TEXT_FORMAT_OPTIONS:
-        reader = reader.schema(table.schema)
-    rows = reader.load(source.path_of(table))
+    rows = _load(spark, _source(data), table)
     check_schema(rows.schema, table)
     return rows
 

@@ -90,7 +90,8 @@ class SnapshotTable:
         return self._load([self._write(rows, self.FULL)])
 
     def _folder_names(self) -> list[str]:
-        return list(filter(self.FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path)))
+        names = files.child_names(self.spark, self.path, "[0-9]*-*")
+        return list(filter(self.FOLDER_NAME.fullmatch, names))
 
     def _write(self, rows: DataFrame, kind: str) -> str:
         taken = [int(self.FOLDER_NAME.fullmatch(name)[1]) for name in self._folder_names()]
@@ -112,8 +113,8 @@ class KeyedTable(SnapshotTable):
     """A table of one row per key, into which batches are merged.
 
     ``reduce`` turns any number of rows per key into one. It must give the same result however
-    its input is split or repeated, as least and greatest do. Then a batch that comes late, or
-    again after a stop, does no harm.
+    its input is split, and if the last batch is repeated, as least and greatest do. Then a batch
+    that comes late, or again after a stop, does no harm.
 
     Up to ``max_deltas`` batches are kept beside the last snapshot and folded in on reading, so
     that a small batch does not rewrite a large table.

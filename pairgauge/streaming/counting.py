@@ -1,0 +1,36 @@
+"""Counting the distinct rows of a stream, when both rows and whole batches may come again."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BATCH_TIME = "batch_time"
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in update mode, with the ``batch_time`` at which it first came.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregation combines them
+    before the shuffle. Spark gives a batch the same time again when it repeats it after a stop.
+    """
+    return (
+        stream.withColumn(BATCH_TIME, F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.min(BATCH_TIME).alias(BATCH_TIME), F.max(BATCH_TIME).alias("last_seen"))
+        .where(F.col(BATCH_TIME) == F.col("last_seen"))
+        .drop("last_seen")
+    )
+
+
+def add_up_batches(counts: DataFrame) -> DataFrame:
+    """The total ``row_count`` of each group, with the last ``batch_time`` that it includes.
+
+    A repeated last batch adds nothing: it meets its own count, or a total that includes it,
+    under the same time, and only the greater of the two is kept.
+    """
+    keys = counts.drop(BATCH_TIME, "row_count").columns
+    return (
+        counts.groupBy(*keys, BATCH_TIME)
+        .agg(F.max("row_count").alias("row_count"))
+        .groupBy(*keys)
+        .agg(F.max(BATCH_TIME).alias(BATCH_TIME), F.sum("row_count").alias("row_count"))
+    )

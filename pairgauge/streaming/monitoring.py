@@ -12,6 +12,7 @@ from pairgauge.sources.reader import Data, read_stream
 from pairgauge.sources.schemas import DEED_PAIRS, PAIR_PREDICTIONS, RUN_LOGS
 from pairgauge.sources.store import Store
 from pairgauge.spec import DEED_LINKAGE
+from pairgauge.streaming.counting import BATCH_TIME, add_up_batches, first_arrivals
 from pairgauge.streaming.runner import MAX_DELTAS, each_batch, run_stream
 
 
@@ -45,20 +46,19 @@ def stream_daily_confusion(
     """Keep each model's daily confusion counts, in which a repeated prediction counts once.
 
     A copy may come at any later time, so the ids seen stay in the state, which is kept on disk.
-    Counts only grow, so the greater of two stored counts is the newer.
     """
-    predictions = read_stream(spark, data, PAIR_PREDICTIONS).where(is_judged())
-    day = F.to_date("predicted_at").alias("day")
-    cells = count_cells(predictions.dropDuplicates(["prediction_id"]), ["model_name", day])
+    cell = ["model_name", F.to_date("predicted_at").alias("day"), "label", "prediction"]
+    judged = read_stream(spark, data, PAIR_PREDICTIONS).where(is_judged())
+    arrivals = first_arrivals(judged.select("prediction_id", *cell))
 
-    def newest(rows: DataFrame) -> DataFrame:
-        keys = rows.drop("row_count").columns
-        return rows.groupBy(*keys).agg(F.max("row_count").alias("row_count"))
+    def count(rows: DataFrame) -> DataFrame:
+        return count_cells(rows, ["model_name", "day", BATCH_TIME])
 
     store, name = Store(spark, store_dir), "daily_confusion"
-    table = store.keyed_table(name, cells.schema, newest, MAX_DELTAS)
-    run_stream(each_batch(cells, table.merge), store, name, interval, large_state=True)
-    return table.read()
+    table = store.keyed_table(name, count(arrivals).schema, add_up_batches, MAX_DELTAS)
+    writer = each_batch(arrivals, lambda batch: table.merge(count(batch)))
+    run_stream(writer, store, name, interval, large_state=True)
+    return table.read().drop(BATCH_TIME)
 
 
 def stream_run_progress(

@@ -5,13 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from pairgauge.session import default_settings
 from pairgauge.sources.store import Store
 
 # A stream's table is rewritten after this many batches; until then they are kept beside it.
 MAX_DELTAS = 16
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# These keep a query's state on the executors' disks, and save only its changes after a batch.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def each_batch(changes: DataFrame, take: Callable[[DataFrame], None]) -> DataStreamWriter:
@@ -35,15 +42,8 @@ def run_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", store.checkpoint_location(name)).trigger(**trigger)
-    settings = store.spark.conf
-    choose_state_store = large_state and settings.get(STATE_STORE_SETTING, None) is None
-    if choose_state_store:
-        settings.set(STATE_STORE_SETTING, STATE_ON_DISK)
-    try:
+    with default_settings(store.spark, STATE_ON_DISK if large_state else {}):
         query = writer.start()
-    finally:
-        if choose_state_store:
-            settings.unset(STATE_STORE_SETTING)
     try:
         query.awaitTermination()
     finally:

@@ -70,7 +70,7 @@ def test_a_fit_depends_neither_on_partitioning_nor_on_the_test_rows(labelled, tr
     is_training = Split().is_training()
     spoilt = {name: F.when(is_training, F.col(name)).otherwise(1.0) for name in ("near", "label")}
     again = hold_out(labelled.withColumns(spoilt).repartition(5), FEATURES, SMALL_FOREST)
-    assert again.model.listing.splitlines()[1:] == trial.model.listing.splitlines()[1:]
+    assert again.model.listing == trial.model.listing
 
 
 def test_the_votes_are_those_of_spark_mls_own_trees(labelled, trial):

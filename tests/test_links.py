@@ -63,7 +63,7 @@ def test_new_pairs_are_scored_once_into_a_table_that_jobs_read(spark, tmp_path,
     add_rows(tmp_path, BLOCK_MEMBERS, [member("g", 4)])
     assert_rows(score_new_candidates(spark, data, store_dir), [first, (1, 4, *[None] * 6)])
     stored = keyed(floor_label_features(spark, store_dir), "pair_id")
-    assert len(stored) == 2 and min(stored) > 10
+    assert len(stored) == 2 and max(stored) < 0
 
 
 def test_a_deed_that_loses_its_best_pair_gets_no_other(spark, tmp_path, forest, store_dir):

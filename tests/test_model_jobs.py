@@ -23,6 +23,7 @@ from pairgauge.plans.models.outputs import (
     score_ambiguous_pairs,
     trained_forest_nodes,
 )
+from pairgauge.plans.models.saved import score_with_saved_forest
 from pairgauge.plans.models.training import forest_model_job, logistic_model_job, single_tree_job
 from pairgauge.sources.reader import Source
 from pairgauge.sources.schemas import DEED_PAIRS, LINKAGE_SPECS
@@ -196,6 +197,15 @@ def test_the_listed_nodes_are_the_logged_forest(spark, small_tables, filled, sto
     assert questions == {line.strip() for line in entry.message.splitlines() if "If (" in line}
 
 
+def test_stored_nodes_vote_as_the_saved_model_does(spark, small_tables, store_dir):
+    trained_forest_nodes(spark, small_tables, store_dir)
+    source = Source(small_tables, locations={"saved_forests": f"{store_dir}/trained_forest"})
+    by_nodes = score_with_saved_forest(spark, source, forest_name="trained")
+    (location,) = Path(store_dir).glob("models/RandomForest/*")
+    by_model = score_ambiguous_pairs(spark, small_tables, model_location=str(location))
+    assert_rows(by_nodes.drop("match_votes"), by_model.drop("label").collect())
+
+
 def test_importances_are_ranked_shares(spark, small_tables):
     ranked = forest_feature_importance(spark, small_tables).toPandas().sort_values("rank")
     assert sorted(ranked.feature) == sorted(FEATURES) and ranked.feature.iloc[0] == ADDRESS.name

@@ -121,13 +121,16 @@ def test_rescoring_compares_the_first_row_with_the_latest(spark, tmp_path):
     assert_rows(changes.where(IS_APN), [(APN.name, 1, 1, 0, 1, 0.5)])
 
 
-def test_estimated_quantiles_are_values_of_nearly_the_right_rank(spark, rough_tables):
+def test_estimated_quantiles_are_values_of_nearly_the_right_rank(spark, rough_tables, tmp_path):
+    add_rows(tmp_path, DEED_PAIRS, rows_in(rough_tables, DEED_PAIRS))
+    crowded = [pair(number, math.sin(number), county_code="crowded") for number in range(50_000)]
+    data = add_rows(tmp_path, DEED_PAIRS, crowded)
     values = defaultdict(list)
-    for row in rows_in(rough_tables, DEED_PAIRS):
+    for row in rows_in(data, DEED_PAIRS):
         for score in SCORES:
             if row[score.name] is not None and not math.isnan(row[score.name]):
                 values[row["county_code"], score.name].append(row[score.name])
-    estimates = approx_score_quantiles(spark, rough_tables).collect()
+    estimates = approx_score_quantiles(spark, data).collect()
     assert len(estimates) == 5 * len(values)
     for county, score, percent, sample, estimate in estimates:
         ordered = sorted(values[county, score])

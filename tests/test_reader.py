@@ -47,3 +47,16 @@ def test_validating_blocks_fails_on_a_table_of_another_form(spark, tmp_path, pai
 def test_undeclared_columns_are_kept(spark, tmp_path, pairs):
     pairs.withColumn("price_score", F.lit(0.5)).write.parquet(f"{tmp_path}/deed_pairs.parquet")
     assert "price_score" in read_table(spark, str(tmp_path), DEED_PAIRS).columns
+
+
+def test_a_stored_table_is_read_in_its_newest_state(spark, tmp_path, store_dir):
+    for pair_id in (1, 2):
+        data = add_rows(tmp_path / str(pair_id), DEED_PAIRS, [pair(pair_id), pair(9, NAN)])
+        load_valid_pairs(spark, data, store_dir)
+    source = Source(format="csv", locations={"deed_pairs": f"{store_dir}/accepted_pairs"})
+    assert_rows(read_table(spark, source, DEED_PAIRS).select("pair_id"), [(2,)])
+
+
+def test_one_table_may_lie_elsewhere(spark, small_tables):
+    source = Source("/nowhere", locations={"deed_pairs": f"{small_tables}/deed_pairs.parquet"})
+    assert not read_table(spark, source, DEED_PAIRS).isEmpty()

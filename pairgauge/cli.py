@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
@@ -12,11 +13,12 @@ from pairgauge.catalog import JOBS, Job, summary
 from pairgauge.session import build_session
 from pairgauge.sources.reader import Source
 from pairgauge.sources.scratch import discard_scratch
+from pairgauge.spec import LinkageSpec, parse_spec
 
 logger = logging.getLogger(__name__)
 
 # How an option's text is read for each type of parameter. Lists and mappings are written as JSON.
-PLAIN_TYPES = {str: str, str | None: str, int: int, float: float}
+PARSERS = {str: str, str | None: str, int: int, float: float, LinkageSpec: parse_spec}
 
 
 def _key_and_value(text: str) -> tuple[str, str]:
@@ -60,9 +62,9 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters_of(job):
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=PLAIN_TYPES.get(parameter.annotation, json.loads),
+                type=PARSERS.get(parameter.annotation, json.loads),
                 default=parameter.default,
-                help=f"default: {json.dumps(parameter.default)}",
+                help=f"default: {json.dumps(parameter.default, default=asdict)}",
             )
     return parser
 

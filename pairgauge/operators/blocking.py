@@ -44,6 +44,11 @@ def membership_keys(members: DataFrame) -> DataFrame:
     return members.where(has_whole_key()).select(*BLOCK_KEY)
 
 
+def place_deeds(memberships: DataFrame, deeds: DataFrame) -> DataFrame:
+    """One row for each deed in each of its blocks."""
+    return lookup(memberships.distinct(), deeds, ["entity_id"], keys_from=memberships)
+
+
 def side_counts() -> list[Column]:
     """Aggregates that count a group's deeds as ``sources`` and ``targets``."""
     is_source = F.col("is_source")
@@ -87,9 +92,7 @@ def pair_within_blocks(placed: DataFrame, block: Sequence[str] = BLOCK) -> DataF
 def candidate_pairs(deeds: DataFrame, members: DataFrame, spec: LinkageSpec) -> DataFrame:
     """Every source and target deed that share a block, once for each block that they share."""
     entities = sided_deeds(deeds, spec).select("entity_id", "deed_id", "is_source")
-    memberships = membership_keys(members)
-    placed = lookup(memberships.distinct(), entities, ["entity_id"], keys_from=memberships)
-    return pair_within_blocks(placed)
+    return pair_within_blocks(place_deeds(membership_keys(members), entities))
 
 
 def unknown_pairs(candidates: DataFrame, known: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ from pairgauge.functions.similarity import trimmed
 from pairgauge.operators.blocking import (
     membership_keys,
     pair_within_blocks,
+    place_deeds,
     side_counts,
     sided_deeds,
 )
+from pairgauge.operators.blocks import BLOCK
 from pairgauge.operators.pairs import with_deed_fields
 from pairgauge.operators.skew import lookup
 from pairgauge.session import together
@@ -39,14 +41,13 @@ def _count_by_overlaps(memberships: DataFrame, deeds: DataFrame) -> DataFrame:
     """Signed numbers of pairs whose sum per block type counts each candidate once.
 
     A pair that shares n blocks is counted for each of their non-empty subsets, added for the
-    subsets of odd size and taken off for the others, which comes to 1.
+    subsets of odd size and taken off for the others, which comes to 1. No entity may be wide.
     """
     sources, targets = F.col("sources"), F.col("targets")
     sign = 2 * (F.size("overlap") % 2) - 1
+    blocks = F.sort_array(F.collect_set("group_id")).alias("blocks")
     return (
-        memberships.groupBy(*ENTITY_AND_TYPE)
-        .agg(F.sort_array(F.collect_set("group_id")).alias("blocks"))
-        .join(deeds, "entity_id", "left")
+        lookup(deeds, memberships.groupBy(*ENTITY_AND_TYPE).agg(blocks), ["entity_id"])
         .withColumn("overlap", F.explode(_non_empty_subsets(F.col("blocks"))))
         .groupBy("group_type", "overlap", "parcel")
         .agg(*side_counts())
@@ -70,9 +71,10 @@ def _count_by_listing(marked: DataFrame, deeds: DataFrame) -> DataFrame:
         .when(is_wide, F.lit([True, False]))
         .otherwise(F.lit([True]))
     )
-    placed = marked.distinct().join(deeds, "entity_id")
-    placed = placed.withColumn("wide_source", F.explode(meetings))
-    pairs = pair_within_blocks(placed, ("group_type", "group_id", "wide_source"))
+    their_blocks = materialize(marked.where(is_wide).select(*BLOCK).distinct())
+    concerned = materialize(lookup(marked, their_blocks, BLOCK, "left_semi"))
+    placed = place_deeds(concerned, deeds).withColumn("wide_source", F.explode(meetings))
+    pairs = pair_within_blocks(placed, (*BLOCK, "wide_source"))
     listed = materialize(pairs.select("group_type", *DEED_PAIR).distinct())
     is_true = F.col("source_parcel") == F.col("target_parcel")
     return (
@@ -99,12 +101,9 @@ def _count_candidates(memberships: DataFrame, deeds: DataFrame) -> DataFrame:
     wide = _wide_entities(memberships)
     if wide.isEmpty():
         return _count_by_overlaps(memberships, deeds)
-    marked = lookup(memberships, wide, ENTITY_AND_TYPE, "left").fillna({"is_wide": False})
-    return (
-        _count_by_overlaps(marked.where(~F.col("is_wide")), deeds)
-        .unionByName(_count_by_listing(marked, deeds))
-        .unionByName(wide.select("group_type"), allowMissingColumns=True)
-    )
+    marked = materialize(lookup(memberships, wide, ENTITY_AND_TYPE, "left").fillna(False))
+    counted = _count_by_overlaps(marked.where(~F.col("is_wide")), deeds)
+    return counted.unionByName(_count_by_listing(marked, deeds))
 
 
 def _count_true_pairs(deeds: DataFrame) -> int:
@@ -121,12 +120,14 @@ def measure_blocking(deeds: DataFrame, members: DataFrame, spec: LinkageSpec) ->
     parcel = F.concat(F.length("county_code"), F.lit(":"), "county_code", trimmed("apn"))
     deeds = sided_deeds(deeds, spec).withColumn("parcel", parcel)
     deeds = deeds.select("entity_id", "deed_id", "is_source", "parcel")
+    memberships = membership_keys(members)
     counts, true_pairs = together(
         deeds.sparkSession,
-        lambda: _count_candidates(membership_keys(members), deeds),
+        lambda: _count_candidates(memberships, deeds),
         lambda: _count_true_pairs(deeds),
     )
-    totals = counts.groupBy("group_type").agg(
+    all_types = counts.unionByName(memberships.select("group_type"), allowMissingColumns=True)
+    totals = all_types.groupBy("group_type").agg(
         *named(
             candidate_pairs=F.zeroifnull(F.sum("candidate_pairs")),
             true_pairs=F.lit(true_pairs).cast("long"),

@@ -21,7 +21,7 @@ from pairgauge.run import Run
 from pairgauge.sources.reader import Data, read_table
 from pairgauge.sources.schemas import DEED_PAIRS, DEEDS, PAIR_PREDICTIONS
 from pairgauge.sources.store import PROFILES_INDEX, REGISTRATIONS_INDEX, Store
-from pairgauge.spec import DEED_LINKAGE, SCORES
+from pairgauge.spec import DEED_LINKAGE, DEED_SCORES, LinkageSpec
 
 
 def _store_document(store: Store, run: Run, index: str, content: DataFrame) -> DataFrame:
@@ -29,24 +29,25 @@ def _store_document(store: Store, run: Run, index: str, content: DataFrame) -> D
     return store.documents.of_run(run, index)
 
 
-def score_profile_job(spark: SparkSession, data: Data, store_dir: str | None = None) -> DataFrame:
+def score_profile_job(
+    spark: SparkSession, data: Data, store_dir: str | None = None, spec: LinkageSpec = DEED_SCORES
+) -> DataFrame:
     """Profile the four similarity scores over all pairs, into the index ``linkage_metrics``."""
-    run = Run(DEED_LINKAGE)
-    content = characteristics_part(profile(read_table(spark, data, DEED_PAIRS), SCORES), SCORES)
-    document = _store_document(Store(spark, store_dir), run, PROFILES_INDEX, content)
+    profiles = profile(read_table(spark, data, DEED_PAIRS), spec.characteristics)
+    content = characteristics_part(profiles, spec.characteristics)
+    document = _store_document(Store(spark, store_dir), Run(spec), PROFILES_INDEX, content)
     figures = ["hit_score", "sample", "min", "max", "avg", "mean", "stddev", "hits"]
     listed = document.select(F.inline("characteristic_list"))
     return listed.select(F.col("name").alias("characteristic"), *figures)
 
 
 def linkage_registration_job(
-    spark: SparkSession, data: Data, store_dir: str | None = None
+    spark: SparkSession, data: Data, store_dir: str | None = None, spec: LinkageSpec = DEED_LINKAGE
 ) -> DataFrame:
     """Register the linkage in the index ``metric_test``, with the populations of both providers.
 
     A deed is eligible if it has a parcel number, by which its pairs can be labelled.
     """
-    spec = DEED_LINKAGE
     run = Run(spec)
     populations = populations_part(read_table(spark, data, DEEDS), spec)
     content = populations.withColumn("characteristic_list", F.array(declared_info(spec.label)))
@@ -67,13 +68,16 @@ def linkage_registration_job(
 
 
 def full_metric_document(
-    spark: SparkSession, data: Data, store_dir: str | None = None, model_name: str = "forest_live"
+    spark: SparkSession,
+    data: Data,
+    store_dir: str | None = None,
+    spec: LinkageSpec = DEED_LINKAGE,
+    model_name: str = "forest_live",
 ) -> DataFrame:
     """Store one complete report: populations, all six profiles and the live model's performance.
 
     The result has a row for each characteristic, with the report's main figures beside it.
     """
-    spec = DEED_LINKAGE
     run = Run(spec)
     profiles = profile(read_table(spark, data, DEED_PAIRS), spec.characteristics)
     predictions = read_table(spark, data, PAIR_PREDICTIONS).where(F.col("model_name") == model_name)

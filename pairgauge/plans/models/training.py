@@ -5,6 +5,7 @@ are read back from the stored document.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,27 +31,27 @@ HEAD = ("methodology", *TRAINING_COUNTS)
 TEST_FIGURES = (*TEST_COUNTS, "accuracy", *WEIGHTED_MEASURES)
 
 
-def _train(
+def _run_training(
     store: Store,
     data: Data,
-    labelling: Callable[[DataFrame, LinkageSpec, str], DataFrame],
-    null_policy: str,
+    spec: LinkageSpec,
+    *,
+    labelling: Callable[[DataFrame, LinkageSpec], DataFrame],
     learner: Learner,
     split: Split,
     index: str,
+    save_model: bool,
 ) -> tuple[Model, DataFrame]:
-    """Run one training job, and return the model and its row of figures. Forests are saved."""
-    spec = DEED_LINKAGE
+    """Profile, train, test and record one run; return the model and its row of figures."""
     run = Run(spec, learner.methodology)
     with store.recording(run):
         pairs = read_table(store.spark, data, DEED_PAIRS)
-        labelled = labelling(pairs, spec, null_policy)
         trial, profiles = together(
             store.spark,
-            lambda: hold_out(labelled, spec.feature_names, learner, split),
+            lambda: hold_out(labelling(pairs, spec), spec.feature_names, learner, split),
             lambda: measure(pairs, spec.characteristics),
         )
-        record_trial(store, run, index, trial, profiles, isinstance(learner, ForestLearner))
+        record_trial(store, run, index, trial, profiles, save_model)
 
     figures, counted = trial.figures(), TRAINING_COUNTS + TEST_COUNTS
     counts = [F.lit(figures[name]).cast("long").alias(name) for name in counted]
@@ -63,6 +64,7 @@ def forest_model_job(
     spark: SparkSession,
     data: Data,
     store_dir: str | None = None,
+    spec: LinkageSpec = DEED_LINKAGE,
     num_trees: int = 256,
     max_depth: int = 4,
     train_share: float = 0.6,
@@ -70,11 +72,20 @@ def forest_model_job(
 ) -> DataFrame:
     """Train the production forest on the unambiguous pairs; keep its model, log and document.
 
-    The document goes to the index ``linkage_models`` and names the saved model.
+    The log gets the start time, every figure, the confusion matrix, the trees and the model's
+    location. Once the model is saved there, the document goes to the index ``linkage_models``.
+    A failure is logged and raised.
     """
-    store, split = Store(spark, store_dir), Split(train_share)
-    learner = ForestLearner(num_trees, max_depth)
-    _, figures = _train(store, data, label_unambiguous, null_policy, learner, split, MODELS_INDEX)
+    _, figures = _run_training(
+        Store(spark, store_dir),
+        data,
+        spec,
+        labelling=partial(label_unambiguous, null_policy=null_policy),
+        learner=ForestLearner(num_trees, max_depth),
+        split=Split(train_share),
+        index=MODELS_INDEX,
+        save_model=True,
+    )
     return figures.select(*HEAD, *TEST_FIGURES, "model_location")
 
 
@@ -82,16 +93,25 @@ def logistic_model_job(
     spark: SparkSession,
     data: Data,
     store_dir: str | None = None,
+    spec: LinkageSpec = DEED_LINKAGE,
     train_share: float = 0.6,
     null_policy: str = NullPolicy.ONE,
 ) -> DataFrame:
     """Train a logistic regression on all pairs; keep its log and document.
 
-    The document goes to the index ``linkage_metrics``. The model is its five ``weights``.
+    The model is its ``weights``, one per feature. They are logged with the confusion matrix and
+    the per-label figures, and the document goes to the index ``linkage_metrics``.
     """
-    store, split = Store(spark, store_dir), Split(train_share)
-    learner = LogisticLearner()
-    model, figures = _train(store, data, label_all, null_policy, learner, split, PROFILES_INDEX)
+    model, figures = _run_training(
+        Store(spark, store_dir),
+        data,
+        spec,
+        labelling=partial(label_all, null_policy=null_policy),
+        learner=LogisticLearner(),
+        split=Split(train_share),
+        index=PROFILES_INDEX,
+        save_model=False,
+    )
     weights = F.lit(list(model.weights.values())).alias("weights")
     return figures.select(*HEAD, weights, *TEST_FIGURES)
 
@@ -100,15 +120,23 @@ def single_tree_job(
     spark: SparkSession,
     data: Data,
     store_dir: str | None = None,
+    spec: LinkageSpec = DEED_LINKAGE,
     max_depth: int = 4,
     train_share: float = 0.8,
     null_policy: str = NullPolicy.ONE,
 ) -> DataFrame:
     """Train one readable decision tree on all pairs; keep its model, log and document.
 
-    The document goes to the index ``metrics``.
+    The run is recorded like that of the production forest, but in the index ``metrics``.
     """
-    store, split = Store(spark, store_dir), Split(train_share)
-    learner = ForestLearner(1, max_depth)
-    model, figures = _train(store, data, label_all, null_policy, learner, split, TRIALS_INDEX)
+    model, figures = _run_training(
+        Store(spark, store_dir),
+        data,
+        spec,
+        labelling=partial(label_all, null_policy=null_policy),
+        learner=ForestLearner(num_trees=1, max_depth=max_depth),
+        split=Split(train_share),
+        index=TRIALS_INDEX,
+        save_model=True,
+    )
     return figures.select(*HEAD, F.lit(model.node_count).alias("node_count"), *TEST_FIGURES)

@@ -45,6 +45,7 @@ def adhoc_pair_sql(
 
 def first_thousand_pairs(spark: SparkSession, data: Data, rows: int = 1000) -> DataFrame:
     """A repeatable extract for trial runs: the pairs with the smallest ids, with their labels."""
+    # Each task keeps only its own smallest ids, and the window sees nothing but the extract.
     first = read_table(spark, data, DEED_PAIRS).orderBy("pair_id").limit(rows)
     return first.select(
         "pair_id",

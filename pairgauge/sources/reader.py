@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -94,7 +95,15 @@ def read_table(spark: SparkSession, data: Data, table: Table) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, data: Data, table: Table) -> DataFrame:
-    """Follow the files of a table as a stream with its declared schema."""
+    """Follow the files of a table as a stream with its declared schema.
+
+    The files that are there at the start are held to that schema; there need not be any.
+    """
+    try:
+        read_table(spark, data, table)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     source = _source(data)
     path = source.path_of(table)
     if path and files.is_file(spark, path):

@@ -24,6 +24,17 @@ PROFILES_INDEX = "linkage_metrics"
 TRIALS_INDEX = "metrics"
 REGISTRATIONS_INDEX = "metric_test"
 
+# The clock of the store's file system may be this far behind that of a run.
+CLOCK_SLACK_MILLIS = 24 * 60 * 60 * 1000
+
+
+def _files_since(run: Run | None) -> dict[str, str]:
+    """Reader options that skip the files which are too old to hold anything of the run."""
+    if run is None:
+        return {}
+    earliest = time_fields(run.started_millis - CLOCK_SLACK_MILLIS)
+    return {"modifiedAfter": earliest["time_stamp"], "timeZone": earliest["time_zone"]}
+
 
 class DocumentStore:
     """Whole nested metric documents as JSON lines, in one folder per index."""
@@ -45,15 +56,15 @@ class DocumentStore:
         distinct = documents.dropDuplicates(["run_id"])
         self._table.append_new(distinct.withColumn("index", F.col("doc_index")), ["run_id"])
 
-    def read(self, index: str | None = None) -> DataFrame:
-        """The documents of one index, or of all."""
-        documents = self._table.read()
+    def read(self, index: str | None = None, since: Run | None = None) -> DataFrame:
+        """The documents of one index, or of all. ``since`` spares reading much older ones."""
+        documents = self._table.read(**_files_since(since))
         if index is not None:
             documents = documents.where(F.col("index") == index)
         return documents.drop("index")
 
     def of_run(self, run: Run, index: str) -> DataFrame:
-        return self.read(index).where(F.col("run_id") == run.run_id)
+        return self.read(index, since=run).where(F.col("run_id") == run.run_id)
 
 
 class RunLog:
@@ -62,8 +73,9 @@ class RunLog:
     def __init__(self, spark: SparkSession, path: str):
         self._table = AppendTable(spark, path, LOG_ENTRY, "json")
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def read(self, since: Run | None = None) -> DataFrame:
+        """The entries of all runs. ``since`` spares reading much older ones."""
+        return self._table.read(**_files_since(since))
 
     def append(self, run: Run, entries: DataFrame) -> None:
         """Stamp entries with the time and their run, and add them in one write.

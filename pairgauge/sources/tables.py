@@ -32,10 +32,10 @@ class AppendTable:
         self.file_format = file_format
         self.partition_by = partition_by
 
-    def read(self) -> DataFrame:
+    def read(self, **options: str) -> DataFrame:
         if not files.exists(self.spark, self.path):
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.format(self.file_format).schema(self.schema).load(self.path)
+        return self.spark.read.load(self.path, self.file_format, self.schema, **options)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Several jobs may append at the same time."""

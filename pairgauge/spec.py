@@ -1,7 +1,8 @@
 """Linkage definitions: which similarity columns a linkage has and what their values mean."""
 
+import json
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -50,13 +51,25 @@ SCORES = (APN, ADDRESS, BUYER, SELLER)
 FLAGS = (DATE_INTERVAL, DATE_EXACT)
 
 DEED_LINKAGE = LinkageSpec("deed linkage", label=APN, features=(ADDRESS, BUYER, SELLER, *FLAGS))
+DEED_SCORES = replace(DEED_LINKAGE, features=(ADDRESS, BUYER, SELLER))
 
 # The columns that name a deed pair, however often it has been scored.
 DEED_PAIR = ("source_deed_id", "target_deed_id")
 
+# The seed of every split and every forest.
 SEED = 11
 
 
+def parse_spec(text: str) -> LinkageSpec:
+    """The deed linkage, with the fields that a JSON object gives in place of its own."""
+    fields = json.loads(text)
+    if "label" in fields:
+        fields["label"] = Characteristic(**fields["label"])
+    if "features" in fields:
+        fields["features"] = tuple(Characteristic(**each) for each in fields["features"])
+    return replace(DEED_LINKAGE, **fields)
+
+
 def distinct_characteristics(specs: Iterable[LinkageSpec]) -> list[Characteristic]:
     """What has to be measured to profile all the specs: each column once per hit score."""
     columns = [column for spec in specs for column in spec.characteristics]

@@ -1,6 +1,7 @@
 """The command line."""
 
 import inspect
+import json
 from pathlib import Path
 
 import pytest
@@ -30,9 +31,12 @@ def test_the_help_and_the_readme_name_every_job(capsys):
 
 def test_the_production_job_runs_from_the_command_line(spark, small_tables, store_dir, capsys):
     options = ["--data", small_tables, "--store-dir", store_dir, "--num-trees", "3"]
-    assert main(["forest_model_job", *options]) == 0
+    address = {"name": "addr_lev_ratio_score", "hit_score": 0, "fill_value": 1}
+    spec = json.dumps({"version": "2", "features": [address]})
+    assert main(["forest_model_job", *options, "--spec", spec]) == 0
     assert "RandomForest" in capsys.readouterr().out
-    assert Store(spark, store_dir).documents.read("linkage_models").count() == 1
+    (document,) = Store(spark, store_dir).documents.read("linkage_models").collect()
+    assert (document.linkage_version, len(document.characteristic_list)) == ("2", 2)
 
 
 def test_a_result_is_written_where_asked(spark, small_tables, tmp_path):

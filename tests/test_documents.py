@@ -1,8 +1,10 @@
 """Storing metric documents, checking submitted ones, and questioning documents and logs."""
 
 import math
+import os
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -83,6 +85,13 @@ def test_stored_profiles_can_be_followed_from_run_to_run(spark, tmp_path, store_
     assert_rows(rates, [(APN.name, 1.0, None), (APN.name, 0.5, 1.0)])
 
 
+def test_reading_a_document_back_skips_old_files(spark, small_tables, store_dir):
+    (old_file,) = score_profile_job(spark, small_tables, store_dir).inputFiles()
+    os.utime(urlparse(old_file).path, (0, 0))
+    (file,) = score_profile_job(spark, small_tables, store_dir).inputFiles()
+    assert file != old_file
+
+
 def test_a_report_on_empty_tables_is_complete(spark, tmp_path):
     for table in (DEED_PAIRS, DEEDS, schemas.PAIR_PREDICTIONS):
         add_rows(tmp_path, table, [])

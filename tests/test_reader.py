@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pairgauge.plans.blocks.maintenance import validate_blocks
 from pairgauge.plans.pairs.loading import load_valid_pairs
-from pairgauge.sources.reader import SchemaError, Source, read_table
+from pairgauge.sources.reader import SchemaError, Source, read_stream, read_table
 from pairgauge.sources.schemas import BLOCK_MEMBERS, DEED_PAIRS
 from tests.support import NAN, add_rows, assert_rows, pair
 
@@ -44,6 +44,14 @@ def test_validating_blocks_fails_on_a_table_of_another_form(spark, tmp_path, pai
         validate_blocks(spark, str(tmp_path))
 
 
+def test_a_stream_refuses_files_of_another_form_but_can_wait_for_its_first(spark, tmp_path, pairs):
+    (tmp_path / "deed_pairs.parquet").mkdir()
+    assert read_stream(spark, str(tmp_path), DEED_PAIRS).isStreaming
+    pairs.drop("scored_at").write.mode("append").parquet(f"{tmp_path}/deed_pairs.parquet")
+    with pytest.raises(SchemaError, match="scored_at is absent"):
+        read_stream(spark, str(tmp_path), DEED_PAIRS)
+
+
 def test_undeclared_columns_are_kept(spark, tmp_path, pairs):
     pairs.withColumn("price_score", F.lit(0.5)).write.parquet(f"{tmp_path}/deed_pairs.parquet")
     assert "price_score" in read_table(spark, str(tmp_path), DEED_PAIRS).columns

@@ -32,21 +32,18 @@ TILE_SIDE = 256
 PAIRS_PER_TASK = 4_000_000
 
 
-def sided_deeds(deeds: DataFrame, spec: LinkageSpec) -> DataFrame:
-    """The deeds of the two providers, with ``is_source``."""
+def sided_deeds(deeds: DataFrame, spec: LinkageSpec, *also: Column) -> DataFrame:
+    """The ids of the two providers' deeds, with ``is_source`` and any further columns."""
     provider = F.col("provider")
+    is_source = (provider == spec.source).alias("is_source")
     theirs = deeds.where(provider.isin(spec.source, spec.target))
-    return theirs.withColumn("is_source", provider == spec.source)
+    return theirs.select("entity_id", "deed_id", is_source, *also)
 
 
-def membership_keys(members: DataFrame) -> DataFrame:
-    """The keys of the block rows that have a whole one. They may repeat."""
-    return members.where(has_whole_key()).select(*BLOCK_KEY)
-
-
-def place_deeds(memberships: DataFrame, deeds: DataFrame) -> DataFrame:
-    """One row for each deed in each of its blocks."""
-    return lookup(memberships.distinct(), deeds, ["entity_id"], keys_from=memberships)
+def place_deeds(members: DataFrame, deeds: DataFrame) -> DataFrame:
+    """One row for each deed in each of its blocks, however often the block table says so."""
+    keys = members.where(has_whole_key()).select(*BLOCK_KEY)
+    return lookup(keys.distinct(), deeds, ["entity_id"], keys_from=keys).drop("entity_id")
 
 
 def side_counts() -> list[Column]:
@@ -91,8 +88,7 @@ def pair_within_blocks(placed: DataFrame, block: Sequence[str] = BLOCK) -> DataF
 
 def candidate_pairs(deeds: DataFrame, members: DataFrame, spec: LinkageSpec) -> DataFrame:
     """Every source and target deed that share a block, once for each block that they share."""
-    entities = sided_deeds(deeds, spec).select("entity_id", "deed_id", "is_source")
-    return pair_within_blocks(place_deeds(membership_keys(members), entities))
+    return pair_within_blocks(place_deeds(members, sided_deeds(deeds, spec)))
 
 
 def unknown_pairs(candidates: DataFrame, known: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Counting the candidate pairs of blocks exactly, without forming them.
 
-Pairs are counted from the sizes of blocks and of their overlaps, so a huge block costs no more
-than its members. That takes 2^n - 1 rows for a deed in n blocks of one type, so the pairs of the
-rare *wide* deed, one in over ``MAX_COUNTED_BLOCKS``, are listed instead.
+A block has as many pairs as its sources times its targets, so a huge block costs no more than its
+members. That counts a pair once for each block that it shares. The surplus can only arise between
+deeds that are both in several blocks of a type, and is taken off by inclusion and exclusion. As
+that takes about 2^n rows for a deed in n blocks, the surplus of the rare *wide* deed, one in over
+``MAX_COUNTED_BLOCKS``, is found from its pairs instead.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +13,8 @@ from pyspark.sql import functions as F
 from pairgauge.functions.literals import named
 from pairgauge.functions.rates import ratio
 from pairgauge.functions.similarity import trimmed
-from pairgauge.operators.blocking import (
-    membership_keys,
-    pair_within_blocks,
-    place_deeds,
-    side_counts,
-    sided_deeds,
-)
-from pairgauge.operators.blocks import BLOCK
+from pairgauge.operators.blocking import pair_within_blocks, place_deeds, side_counts, sided_deeds
+from pairgauge.operators.blocks import BLOCK, has_whole_key
 from pairgauge.operators.pairs import with_deed_fields
 from pairgauge.operators.skew import lookup
 from pairgauge.session import together
@@ -26,30 +22,18 @@ from pairgauge.sources.scratch import materialize
 from pairgauge.spec import DEED_PAIR, LinkageSpec
 
 MAX_COUNTED_BLOCKS = 6
-ENTITY_AND_TYPE = ("entity_id", "group_type")
+DEED_AND_TYPE = ("deed_id", "group_type")
 
 
-def _non_empty_subsets(items: Column) -> Column:
-    def subset(mask: Column) -> Column:
-        return F.filter(items, lambda _, place: F.getbit(mask, place) == 1)
-
-    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size(items)).cast("int") - 1)
-    return F.when(F.size(items) == 1, F.array(items)).otherwise(F.transform(masks, subset))
-
+def _signed_counts(placed: DataFrame) -> DataFrame:
+    """The pairs within each ``overlap`` of blocks: added for an odd number of them, else taken off.
 
-def _count_by_overlaps(memberships: DataFrame, deeds: DataFrame) -> DataFrame:
-    """Signed numbers of pairs whose sum per block type counts each candidate once.
-
-    A pair that shares n blocks is counted for each of their non-empty subsets, added for the
-    subsets of odd size and taken off for the others, which comes to 1. No entity may be wide.
+    Over all non-empty subsets of the blocks that a pair shares, that comes to 1.
     """
     sources, targets = F.col("sources"), F.col("targets")
     sign = 2 * (F.size("overlap") % 2) - 1
-    blocks = F.sort_array(F.collect_set("group_id")).alias("blocks")
     return (
-        lookup(deeds, memberships.groupBy(*ENTITY_AND_TYPE).agg(blocks), ["entity_id"])
-        .withColumn("overlap", F.explode(_non_empty_subsets(F.col("blocks"))))
-        .groupBy("group_type", "overlap", "parcel")
+        placed.groupBy("group_type", "overlap", "parcel")
         .agg(*side_counts())
         .groupBy("group_type", "overlap")
         .agg(
@@ -62,48 +46,57 @@ def _count_by_overlaps(memberships: DataFrame, deeds: DataFrame) -> DataFrame:
     )
 
 
-def _count_by_listing(marked: DataFrame, deeds: DataFrame) -> DataFrame:
-    """The candidates per block type in which a deed marked ``is_wide`` takes part."""
-    is_source, is_wide = F.col("is_source"), F.col("is_wide")
+def _in_overlaps(placed: DataFrame) -> DataFrame:
+    """Each deed once for every ``overlap`` of two or more of its blocks. None may be wide."""
+
+    def subset(mask: Column) -> Column:
+        return F.filter("group_ids", lambda _, place: F.getbit(mask, place) == 1)
+
+    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("group_ids")).cast("int") - 1)
+    return (
+        placed.groupBy(*DEED_AND_TYPE, "is_source", "parcel")
+        .agg(F.sort_array(F.collect_list("group_id")).alias("group_ids"))
+        .withColumn("overlap", F.explode(F.transform(masks, subset)))
+        .where(F.size("overlap") > 1)
+    )
+
+
+def _wide_surplus(placed: DataFrame, deeds: DataFrame, is_wide: Column) -> DataFrame:
+    """Negative counts for the pairs with a wide deed that share more than one block."""
     # Wide sources meet all targets of a block, and the other sources meet its wide targets.
     meetings = (
-        F.when(is_source, F.array(is_wide))
+        F.when(F.col("is_source"), F.array(is_wide))
         .when(is_wide, F.lit([True, False]))
         .otherwise(F.lit([True]))
     )
-    their_blocks = materialize(marked.where(is_wide).select(*BLOCK).distinct())
-    concerned = materialize(lookup(marked, their_blocks, BLOCK, "left_semi"))
-    placed = place_deeds(concerned, deeds).withColumn("wide_source", F.explode(meetings))
-    pairs = pair_within_blocks(placed, (*BLOCK, "wide_source"))
-    listed = materialize(pairs.select("group_type", *DEED_PAIR).distinct())
-    is_true = F.col("source_parcel") == F.col("target_parcel")
-    return (
-        with_deed_fields(listed, deeds, ["parcel"], "inner")
-        .groupBy("group_type")
-        .agg(*named(candidate_pairs=F.count("*"), true_candidates=F.count_if(is_true)))
+    meeting = placed.withColumn("wide_source", F.explode(meetings))
+    repeated = materialize(
+        pair_within_blocks(meeting, (*BLOCK, "wide_source"))
+        .groupBy("group_type", *DEED_PAIR)
+        .agg((1 - F.count("*")).alias("candidate_pairs"))
+        .where(F.col("candidate_pairs") < 0)
     )
+    if_true = F.when(F.col("source_parcel") == F.col("target_parcel"), F.col("candidate_pairs"))
+    with_parcels = with_deed_fields(repeated, deeds, ["parcel"], "inner")
+    return with_parcels.select("group_type", "candidate_pairs", if_true.alias("true_candidates"))
 
 
-def _wide_entities(memberships: DataFrame) -> DataFrame:
-    """The entities that are wide in a block type. Only those with many rows can be."""
-
-    def with_many(rows: DataFrame) -> DataFrame:
-        is_wide = (F.count("*") > MAX_COUNTED_BLOCKS).alias("is_wide")
-        return materialize(rows.groupBy(*ENTITY_AND_TYPE).agg(is_wide).where("is_wide"))
-
-    suspects = with_many(memberships)
-    if suspects.isEmpty():
-        return suspects
-    return with_many(lookup(memberships, suspects, ENTITY_AND_TYPE, "left_semi").distinct())
-
-
-def _count_candidates(memberships: DataFrame, deeds: DataFrame) -> DataFrame:
-    wide = _wide_entities(memberships)
-    if wide.isEmpty():
-        return _count_by_overlaps(memberships, deeds)
-    marked = materialize(lookup(memberships, wide, ENTITY_AND_TYPE, "left").fillna(False))
-    counted = _count_by_overlaps(marked.where(~F.col("is_wide")), deeds)
-    return counted.unionByName(_count_by_listing(marked, deeds))
+def _count_candidates(members: DataFrame, deeds: DataFrame) -> DataFrame:
+    """Signed numbers of pairs whose sum per block type counts each candidate once."""
+    placed = materialize(place_deeds(members, deeds))
+    blocks = F.col("blocks")
+    in_several = materialize(
+        placed.groupBy(*DEED_AND_TYPE).agg(F.count("*").alias("blocks")).where(blocks > 1)
+    )
+    most_blocks = in_several.agg(F.max(blocks)).first()[0] or 1
+    counts = _signed_counts(placed.withColumn("overlap", F.array("group_id")))
+    if most_blocks > 1:
+        overlapping = lookup(placed, in_several, DEED_AND_TYPE)
+        is_wide = blocks > MAX_COUNTED_BLOCKS
+        counts = counts.unionByName(_signed_counts(_in_overlaps(overlapping.where(~is_wide))))
+        if most_blocks > MAX_COUNTED_BLOCKS:
+            counts = counts.unionByName(_wide_surplus(overlapping, deeds, is_wide))
+    return counts
 
 
 def _count_true_pairs(deeds: DataFrame) -> int:
@@ -118,25 +111,23 @@ def measure_blocking(deeds: DataFrame, members: DataFrame, spec: LinkageSpec) ->
     """
     # The county's length in front keeps any two counties and parcel numbers apart.
     parcel = F.concat(F.length("county_code"), F.lit(":"), "county_code", trimmed("apn"))
-    deeds = sided_deeds(deeds, spec).withColumn("parcel", parcel)
-    deeds = deeds.select("entity_id", "deed_id", "is_source", "parcel")
-    memberships = membership_keys(members)
+    deeds = sided_deeds(deeds, spec, parcel.alias("parcel"))
     counts, true_pairs = together(
         deeds.sparkSession,
-        lambda: _count_candidates(memberships, deeds),
+        lambda: _count_candidates(members, deeds),
         lambda: _count_true_pairs(deeds),
     )
-    all_types = counts.unionByName(memberships.select("group_type"), allowMissingColumns=True)
-    totals = all_types.groupBy("group_type").agg(
-        *named(
-            candidate_pairs=F.zeroifnull(F.sum("candidate_pairs")),
-            true_pairs=F.lit(true_pairs).cast("long"),
-            true_candidates=F.zeroifnull(F.sum("true_candidates")),
+    all_types = members.where(has_whole_key()).select("group_type")
+    return (
+        counts.unionByName(all_types, allowMissingColumns=True)
+        .groupBy("group_type")
+        .agg(
+            *named(
+                candidate_pairs=F.zeroifnull(F.sum("candidate_pairs")),
+                true_pairs=F.lit(true_pairs).cast("long"),
+                true_candidates=F.zeroifnull(F.sum("true_candidates")),
+            )
         )
-    )
-    return totals.withColumns(
-        {
-            "completeness": ratio("true_candidates", "true_pairs"),
-            "quality": ratio("true_candidates", "candidate_pairs"),
-        }
+        .withColumn("completeness", ratio("true_candidates", "true_pairs"))
+        .withColumn("quality", ratio("true_candidates", "candidate_pairs"))
     )

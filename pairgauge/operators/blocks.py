@@ -16,6 +16,7 @@ TEXTS = ("identity_key", "data_json")
 
 
 def has_whole_key() -> Column:
+    """Whether none of a block row's three key fields is null."""
     group_id, entity_id, group_type = map(F.isnotnull, BLOCK_KEY)
     return group_id & entity_id & group_type
 

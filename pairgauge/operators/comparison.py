@@ -48,6 +48,7 @@ def disagreement(predictions: DataFrame) -> DataFrame:
         prediction=F.col("latest.prediction"),
         right=F.col("latest.prediction") == F.col("latest.label"),
     )
+    # Lists do not shrink by being gathered early, so the verdicts are shuffled as they are.
     panels = (
         predictions.where(is_judged())
         .groupBy("pair_id", "model_name")

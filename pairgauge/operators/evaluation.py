@@ -93,25 +93,25 @@ def per_label(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _count_in(line: Column, prediction: Column) -> Column:
-    return F.coalesce(F.try_element_at(F.map_from_entries(line), prediction), F.lit(0))
+def _matrix_line(line: Column, label_set: Column) -> Column:
+    """A label's counts for each class of the label set as prediction, from its non-empty cells."""
+    zeros = F.map_from_arrays(label_set, F.array_repeat(F.lit(0), F.size(label_set)))
+    merged = F.map_zip_with(zeros, F.map_from_entries(line), lambda _, zero, n: F.coalesce(n, zero))
+    # The merged map lists the label set first, and then any classes that are only predicted.
+    return F.slice(F.map_values(merged), 1, F.size(label_set))
 
 
 def dense_matrix(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each model's matrix over its actual labels, with the empty cells and each cell's place."""
-    label_set = F.sort_array(F.collect_list("label").over(Window.partitionBy(*by)))
+    model, label_set = Window.partitionBy(*by), F.col("label_set")
+    line = F.posexplode(_matrix_line(F.col("line"), label_set)).alias("column_index", "row_count")
     return (
         per_label(cells, by)
-        .withColumn("label_set", label_set)
-        .select("*", F.posexplode("label_set").alias("column_index", "prediction"))
-        .select(
-            *by,
-            "label",
-            "prediction",
-            (F.array_position("label_set", F.col("label")) - 1).cast("int").alias("row_index"),
-            "column_index",
-            _count_in(F.col("line"), F.col("prediction")).alias("row_count"),
-        )
+        .withColumn("label_set", F.sort_array(F.collect_list("label").over(model)))
+        .withColumn("row_index", F.array_position(label_set, F.col("label")).cast("int") - 1)
+        .select("*", line)
+        .withColumn("prediction", label_set[F.col("column_index")])
+        .select(*by, "label", "prediction", "row_index", "column_index", "row_count")
     )
 
 
@@ -168,10 +168,7 @@ def performance_record(model_location: Column | str | None = None) -> Column:
         "labels",
         lambda each: F.format_string("Precision(%.1f) = %.6f ", each["label"], each["precision"]),
     )
-    matrix = F.transform(
-        "labels",
-        lambda each: F.transform("labels.label", lambda other: _count_in(each["line"], other)),
-    )
+    matrix = F.transform("labels", lambda each: _matrix_line(each["line"], F.col("labels.label")))
     return struct_of(
         accuracy=F.col("accuracy"),
         precision=F.col("weighted_precision"),

@@ -152,6 +152,7 @@ class ForestLearner:
         return tally_cells(labelled, quantile_grid(shaping, features, self.max_bins), by)
 
     def fit(self, tally: Tally) -> ForestModel:
+        """Grow the trees on a tally of cells, each weighted by its rows."""
         assembler = VectorAssembler(inputCols=tally.grid.bin_columns, outputCol="features")
         classifier = _ForestClassifier(
             weightCol="weight",

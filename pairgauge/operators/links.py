@@ -11,7 +11,6 @@ from pairgauge.operators.components import connected_components
 from pairgauge.operators.documents import is_eligible
 from pairgauge.operators.pairs import with_deed_fields
 from pairgauge.operators.skew import lookup
-from pairgauge.operators.voting import VotingForest
 from pairgauge.sources.scratch import materialize
 from pairgauge.spec import DEED_PAIR, LinkageSpec
 
@@ -99,12 +98,12 @@ def doubtful_labels(pairs: DataFrame, spec: LinkageSpec) -> DataFrame:
     )
 
 
-def closest_calls(pairs: DataFrame, forest: VotingForest, by: str, size: int) -> DataFrame:
+def closest_calls(voted: DataFrame, trees: int, by: str, size: int) -> DataFrame:
     """Each group's ``size`` pairs on which the trees are most evenly divided, with their ``rank``.
 
     Spark applies the filter on the rank before the shuffle too, so each task sends on only
     ``size`` pairs of a group, however many it has.
     """
-    margin = F.abs(2 * F.col("match_votes") - len(forest.trees))
+    margin = F.abs(2 * F.col("match_votes") - trees)
     rank = F.row_number().over(Window.partitionBy(by).orderBy(margin, "pair_id"))
-    return forest.with_votes(pairs).withColumn("rank", rank).where(F.col("rank") <= size)
+    return voted.withColumn("rank", rank).where(F.col("rank") <= size)

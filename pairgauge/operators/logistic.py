@@ -54,6 +54,7 @@ class LogisticLearner:
         return tally_values(labelled, features, by)
 
     def fit(self, tally: Tally) -> LogisticModel:
+        """Find the weights of least log loss over the tallied rows."""
         if tally.rows.isEmpty():
             raise NoTrainingRows()
         # Spark ML gives no weight to a constant feature, though without an intercept it may need

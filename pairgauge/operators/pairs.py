@@ -46,6 +46,18 @@ def latest_scoring(pairs: DataFrame, columns: Sequence[str], **aggregates: Colum
     )
 
 
+def merge_scorings(current: DataFrame, ledger: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The latest scoring of each deed pair among the current and the fresh rows.
+
+    ``times_scored`` counts its fresh rows and those in the ``ledger`` of ids merged before. Ledger
+    rows have no time, so none of them is ever the latest.
+    """
+    values = fresh.drop(*DEED_PAIR, "pair_id", "scored_at").columns
+    counted = fresh.unionByName(ledger, allowMissingColumns=True).withColumn("counts", F.lit(True))
+    rows = counted.unionByName(current, allowMissingColumns=True)
+    return latest_scoring(rows, values, times_scored=F.count("counts"))
+
+
 def changes_on_rescoring(pairs: DataFrame, characteristics: Sequence[Characteristic]) -> DataFrame:
     """Per characteristic, how the deed pairs that were scored again differ from their first row."""
     values = [number(column.name).alias(column.name) for column in characteristics]

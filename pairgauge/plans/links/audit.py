@@ -39,12 +39,9 @@ def uncertain_pair_queue(
     """
     nodes = read_table(spark, data, SAVED_FORESTS)
     forest = load_forest(nodes, forest_name, DEED_LINKAGE.feature_names)
+    ambiguous = read_table(spark, data, DEED_PAIRS).where(is_ambiguous(DEED_LINKAGE.label))
+    voted = forest.with_votes(fill_features(ambiguous, DEED_LINKAGE))
     verdicts = read_table(spark, data, PAIR_PREDICTIONS).where(number("label").isNotNull())
-    unlabelled = (
-        read_table(spark, data, DEED_PAIRS)
-        .where(is_ambiguous(DEED_LINKAGE.label))
-        .join(verdicts.select("pair_id").distinct(), "pair_id", "left_anti")
-    )
-    filled = fill_features(unlabelled, DEED_LINKAGE)
-    queue = closest_calls(filled, forest, "county_code", per_county)
+    unlabelled = voted.join(verdicts.select("pair_id").distinct(), "pair_id", "left_anti")
+    queue = closest_calls(unlabelled, len(forest.trees), "county_code", per_county)
     return queue.select("county_code", "rank", "pair_id", *DEED_PAIR, "match_votes")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgauge.functions.scores import count_true, names_where
-from pairgauge.operators.pairs import latest_scoring, to_long_form, value_faults
+from pairgauge.operators.pairs import merge_scorings, to_long_form, value_faults
 from pairgauge.session import together
 from pairgauge.sources.reader import Data, read_table
 from pairgauge.sources.schemas import DEED_PAIRS
@@ -62,10 +62,7 @@ def upsert_rescored_pairs(
 
     merged_before = ledger.read()
     fresh = pairs.join(merged_before, "pair_id", "left_anti")
-    scorings = fresh.unionByName(merged_before, allowMissingColumns=True)
-    counted = scorings.withColumn("counts", F.lit(True))
-    rows = counted.unionByName(table.read(), allowMissingColumns=True)
-    current = table.replace(latest_scoring(rows, VALUE_COLUMNS, times_scored=F.count("counts")))
+    current = table.replace(merge_scorings(table.read(), merged_before, fresh))
     ledger.append(fresh)
     return current
 

@@ -49,6 +49,7 @@ class DocumentStore:
         files.make_folder(self._table.spark, self._table.path)
 
     def append(self, documents: DataFrame) -> None:
+        """Add documents to the indexes that they name, creating any that are absent."""
         self._table.append(documents.withColumn("index", F.col("doc_index")))
 
     def append_new(self, documents: DataFrame) -> None:
@@ -64,6 +65,7 @@ class DocumentStore:
         return documents.drop("index")
 
     def of_run(self, run: Run, index: str) -> DataFrame:
+        """A run's document as the store holds it."""
         return self.read(index, since=run).where(F.col("run_id") == run.run_id)
 
 
@@ -134,6 +136,7 @@ class Store:
         return AppendTable(self.spark, f"{self.folder}/{name}.parquet", schema)
 
     def snapshot_table(self, name: str, schema: StructType | None = None) -> SnapshotTable:
+        """A table that each run replaces as a whole."""
         return SnapshotTable(self.spark, f"{self.folder}/{name}", schema)
 
     def keyed_table(
@@ -143,4 +146,5 @@ class Store:
         reduce: Callable[[DataFrame], DataFrame],
         max_deltas: int = 0,
     ) -> KeyedTable:
+        """A table of one row per key, into which each run or batch is merged."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, reduce, max_deltas)

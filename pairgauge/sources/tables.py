@@ -138,6 +138,7 @@ class KeyedTable(SnapshotTable):
         return self.reduce(rows) if len(folders) > 1 else rows
 
     def merge(self, rows: DataFrame) -> None:
+        """Add a batch as a delta, or fold it and all deltas into a new snapshot."""
         folders = self.live_folders()
         if 0 < len(folders) <= self.max_deltas:
             self._write(self.reduce(rows), self.DELTA)

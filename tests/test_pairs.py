@@ -119,6 +119,7 @@ def test_a_spec_with_an_unknown_column_is_refused(spark, tmp_path, data):
 
 def test_sql_parameters_are_bound_as_values(spark, data):
     sql = "SELECT pair_id, :note AS note FROM analysis WHERE apn_lev_ratio_score >= :least"
+    # An injection attempt made up for the test.
     note = "x' OR '1' = '1"
     answer = adhoc_pair_sql(spark, data, sql, {"least": 0.5, "note": note})
     assert_rows(answer, [(2, note), (3, note)])

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgauge.functions.json_values import json_kind
-from pairgauge.functions.literals import named, only_if
+from pairgauge.functions.literals import named
+from pairgauge.functions.scores import names_where
+from pairgauge.operators.filters import filter_in_place
 from pairgauge.operators.json_documents import with_json_object
 from pairgauge.operators.skew import lookup
 from pairgauge.sources.schemas import BLOCK_KEY, BLOCK_MEMBERS, BLOCK_VERSION
@@ -30,21 +32,19 @@ def offending_rows(members: DataFrame) -> DataFrame:
         .where("is_repeated")
     )
     rows = with_json_object(lookup(members, repeated, BLOCK_KEY, "left"), "data_json", "payload")
-    problems = F.array_compact(
-        F.array(
-            F.when(~has_whole_key(), "null_key"),
-            F.when(F.col("is_repeated"), "duplicate_key"),
-            F.when(F.col("data_json").isNotNull() & F.col("payload").isNull(), "bad_json"),
-        )
-    )
-    if_any = only_if(problems, lambda found: F.size(found) > 0)
-    return rows.select(*members.columns, if_any.alias("problems"))
+    problems = {
+        "null_key": ~has_whole_key(),
+        "duplicate_key": F.col("is_repeated"),
+        "bad_json": F.isnotnull("data_json") & F.isnull("payload"),
+    }
+    checked = rows.select(*members.columns, names_where(problems).alias("problems"))
+    return filter_in_place(checked, F.col("problems") != "")
 
 
 def count_problems(offending: DataFrame) -> DataFrame:
     """The number of offending rows per key and problem."""
     return (
-        offending.withColumn("problem", F.explode("problems"))
+        offending.withColumn("problem", F.explode(F.split("problems", ",")))
         .groupBy(*BLOCK_KEY, "problem")
         .agg(F.count("*").alias("row_count"))
     )

@@ -22,12 +22,11 @@ def is_eligible() -> Column:
     return trimmed("apn").isNotNull()
 
 
-def as_documents(rows: DataFrame, run: Run, index: str) -> DataFrame:
+def as_documents(rows: DataFrame, run: Run) -> DataFrame:
     """Complete each row to a document. Fields that it does not bring come from the run."""
     spec = run.spec
     defaults = {
         "run_id": run.run_id,
-        "doc_index": index,
         "linkage_name": spec.name,
         "linkage_version": spec.version,
         "methodology": run.methodology,

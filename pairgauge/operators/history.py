@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairgauge.functions.literals import named, only_if
+from pairgauge.functions.literals import named
 from pairgauge.functions.matrix_text import is_square, parse_matrix
 from pairgauge.functions.scores import number
 from pairgauge.operators.documents import with_characteristic_rows
 from pairgauge.operators.evaluation import evaluate, performance_record
+from pairgauge.operators.filters import filter_in_place
 from pairgauge.operators.ordered import with_previous
 from pairgauge.operators.skew import lookup
 
@@ -86,7 +87,8 @@ def correct_exchanged_roles(documents: DataFrame) -> DataFrame:
     """
     text = F.col("performance.confusion_matrix")
     distinct = documents.where(text != "").dropDuplicates(["run_id"])
-    readable = distinct.withColumn("matrix", only_if(parse_matrix(text), is_square))
+    parsed = distinct.withColumn("matrix", parse_matrix(text))
+    readable = filter_in_place(parsed, is_square(F.col("matrix")))
     cells = (
         readable.select("run_id", F.posexplode("matrix").alias("prediction", "line"))
         .select("run_id", "prediction", F.posexplode("line").alias("label", "row_count"))

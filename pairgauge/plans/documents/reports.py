@@ -25,7 +25,7 @@ from pairgauge.spec import DEED_LINKAGE, DEED_SCORES, LinkageSpec
 
 
 def _store_document(store: Store, run: Run, index: str, content: DataFrame) -> DataFrame:
-    store.documents.append(as_documents(content, run, index))
+    store.documents.append(as_documents(content, run), index)
     return store.documents.of_run(run, index)
 
 

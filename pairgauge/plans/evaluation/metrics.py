@@ -67,7 +67,7 @@ def swapped_role_metrics(spark: SparkSession, data: Data) -> DataFrame:
 def performance_records(spark: SparkSession, data: Data, store_dir: str | None = None) -> DataFrame:
     """Store one metric document per model with its performance, and return what was stored."""
     store, run = Store(spark, store_dir), Run(DEED_LINKAGE)
-    store.documents.append(as_documents(_evaluations(spark, data, run), run, TRIALS_INDEX))
+    store.documents.append(as_documents(_evaluations(spark, data, run), run), TRIALS_INDEX)
     stored = store.documents.read(TRIALS_INDEX, since=run)
     return stored.where(F.col("run_id") == run.id_for("linkage_name")).select(
         F.col("linkage_name").alias("model_name"),
@@ -85,7 +85,7 @@ def evaluation_run_log(spark: SparkSession, data: Data, store_dir: str | None =
     store, run = Store(spark, store_dir), Run(DEED_LINKAGE)
     evaluations = materialize(_evaluations(spark, data, run))
     store.run_log.append(run, log_entries(evaluations, ["run_id", "linkage_name"]))
-    store.documents.append(as_documents(evaluations, run, TRIALS_INDEX))
+    store.documents.append(as_documents(evaluations, run), TRIALS_INDEX)
     logged = store.run_log.read(since=run).where(F.col("run_id") == run.id_for("metric.name"))
     model_name = F.col("metric.name").alias("model_name")
     return logged.select(model_name, "seq", "measure", "label", "value", "message")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pairgauge.operators.features import NullPolicy, Split, label_unambiguous
 from pairgauge.operators.forest import ForestLearner, ForestModel
 from pairgauge.operators.logistic import LogisticLearner
-from pairgauge.operators.trials import Learner, Trial, assess, cross_validate, hold_out
+from pairgauge.operators.trials import Trial, assess, cross_validate, hold_out
 from pairgauge.plans.models.recording import measure, outcome_table, record_trial
 from pairgauge.run import Run
 from pairgauge.session import for_each
@@ -34,21 +34,23 @@ def compare_methodologies(
 ) -> DataFrame:
     """Logistic regression, one tree and the forest, trained and tested on the same 60/40 split.
 
-    Each gets a document in the index ``metrics``. ``is_best`` marks the highest accuracy.
+    Each gets a document in the index ``metrics``, with its name behind that of the linkage.
+    ``is_best`` marks the highest accuracy.
     """
     spec, store = DEED_LINKAGE, Store(spark, store_dir)
     pairs = read_table(spark, data, DEED_PAIRS)
     labelled = label_unambiguous(pairs, spec)
     profiles = measure(pairs, spec.characteristics)
 
-    def attempt(learner: Learner) -> Trial:
-        run = Run(spec, learner.methodology)
+    def attempt(name: str) -> Trial:
+        learner = METHODOLOGIES[name]
+        run = Run(replace(spec, name=f"{spec.name} ({name})"), learner.methodology)
         with store.recording(run):
             trial = hold_out(labelled, spec.feature_names, learner)
             record_trial(store, run, TRIALS_INDEX, trial, profiles, save_model=False)
         return trial
 
-    trials = dict(zip(METHODOLOGIES, for_each(spark, attempt, METHODOLOGIES.values())))
+    trials = dict(zip(METHODOLOGIES, for_each(spark, attempt, METHODOLOGIES)))
     rows = [{"model": name, **trial.figures()} for name, trial in trials.items()]
     most_correct = max(trial.correct_rows for trial in trials.values())
     table = outcome_table(spark, rows, record(model=STRING, labelled_rows=LONG))

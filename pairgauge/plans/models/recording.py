@@ -60,7 +60,7 @@ def record_trial(
     if save_model:
         steps.append(lambda: trial.model.save(location))
     report, *_ = together(store.spark, *steps)
-    store.documents.append(as_documents(report, run, index))
+    store.documents.append(as_documents(report, run), index)
 
 
 def outcome_table(spark: SparkSession, rows: Iterable[Mapping], leading: StructType) -> DataFrame:

@@ -48,12 +48,15 @@ class DocumentStore:
         """Make the store readable as a table even if no document ever arrives."""
         files.make_folder(self._table.spark, self._table.path)
 
-    def append(self, documents: DataFrame) -> None:
-        """Add documents to the indexes that they name, creating any that are absent."""
-        self._table.append(documents.withColumn("index", F.col("doc_index")))
+    def append(self, documents: DataFrame, index: str) -> None:
+        """Add documents to an index, which is created if it is absent."""
+        # Left to the writers, two that finish together could move one new folder into the other.
+        files.make_folder(self._table.spark, f"{self._table.path}/index={index}")
+        name = F.lit(index)
+        self._table.append(documents.withColumns({"doc_index": name, "index": name}))
 
     def append_new(self, documents: DataFrame) -> None:
-        """Store each run's document once, whether it repeats here or is stored already."""
+        """Store each run's document once, in the index that it names, however often it comes."""
         distinct = documents.dropDuplicates(["run_id"])
         self._table.append_new(distinct.withColumn("index", F.col("doc_index")), ["run_id"])
 

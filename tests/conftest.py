@@ -92,11 +92,6 @@ def small_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
-
-
 def _roughened(row: dict, hot: dict, filled: Sequence[str]) -> dict:
     """The row with some hot or null values. Rows that are copies of each other stay so."""
     chance = random.Random(repr(row))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from pairgauge.operators.blocking import TILE_SIDE, pair_within_blocks
 from pairgauge.operators.blocking_counts import MAX_COUNTED_BLOCKS
+from pairgauge.operators.blocks import offending_rows
 from pairgauge.plans.blocks.maintenance import BlockTable, upsert_blocks, validate_blocks
 from pairgauge.plans.blocks.reports import block_payload_fields, blocking_quality
+from pairgauge.sources.reader import read_table
 from pairgauge.sources.schemas import BLOCK_MEMBERS, BLOCK_UPDATES, DEEDS
 from pairgauge.sources.store import Store
-from tests.support import add_rows, assert_rows, day, deed, member, update
+from tests.support import add_rows, assert_rows, day, deed, member, plan_of, update
 
 
 def test_a_key_can_have_two_problems_and_its_rows_are_quarantined(spark, tmp_path, store_dir):
@@ -38,6 +40,11 @@ def test_a_key_can_have_two_problems_and_its_rows_are_quarantined(spark, tmp_pat
     assert Store(spark, store_dir).snapshot_table("quarantined_block_members").read().count() == 5
 
 
+def test_each_payload_is_parsed_only_once(spark, tmp_path):
+    members = read_table(spark, add_rows(tmp_path, BLOCK_MEMBERS, [member("g", 1)]), BLOCK_MEMBERS)
+    assert plan_of(offending_rows(members)).count("parseJson") == 1
+
+
 def test_payload_fields_are_decoded_and_the_last_of_a_name_counts(spark, tmp_path):
     payloads = ['{"a": 1, "\\u0061": "1", "b": null}', '{"A": [], "b": {"c": 1}}', "{}", "7", None]
     members = [member("g", 1, None, data_json=text) for text in [*payloads, '{"b": 1e400}']]

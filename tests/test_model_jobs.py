@@ -1,6 +1,7 @@
 """The jobs that train models: their accuracy on held-out pairs, and what they keep of a run."""
 
 import math
+import random
 from collections import defaultdict
 from pathlib import Path
 
@@ -31,20 +32,50 @@ from pairgauge.sources.store import Store
 from pairgauge.spec import ADDRESS, APN, BUYER, DEED_LINKAGE
 from tests.support import (
     FEATURES,
+    NAN,
     VALUE_COLUMNS,
     add_rows,
     assert_rows,
     best_weights,
     keyed,
     leaf_reached,
+    pair,
     rows_in,
     spec_rows,
 )
 
 
+def made_up_pair(pair_id: int) -> dict:
+    """A pair whose features each tell a little about its label, the address most of all.
+
+    Some have an unclear parcel number, and any value may be missing or impossible.
+    """
+    chance = random.Random(pair_id)
+    is_match = chance.random() < 0.4
+
+    def score(hit_share: float, usual_if_match: float) -> float:
+        if chance.random() < (hit_share if is_match else 0.05):
+            return 0.0
+        return round(chance.triangular(0, 1, usual_if_match if is_match else 1), 2)
+
+    def flag(hit_share: float) -> int:
+        return int(chance.random() < (hit_share if is_match else 0.2))
+
+    apn = chance.choice([float(not is_match)] * 9 + [0.5])
+    scores = [apn, score(0.6, 0), score(0.3, 0.3), score(0.3, 0.5)]
+    scores = [chance.choice([each] * 50 + [None, NAN, -1.0, 1.5]) for each in scores]
+    flags = [chance.choice([each] * 30 + [None, -1]) for each in (flag(0.6), flag(0.4))]
+    return pair(pair_id, *scores, *flags, source_deed_id=pair_id % 1900, target_deed_id=0)
+
+
 @pytest.fixture(scope="module")
-def given(small_tables) -> pd.DataFrame:
-    pairs = pd.DataFrame(rows_in(small_tables, DEED_PAIRS)).set_index("pair_id")
+def data(tmp_path_factory) -> str:
+    return add_rows(tmp_path_factory.mktemp("pairs"), DEED_PAIRS, map(made_up_pair, range(2000)))
+
+
+@pytest.fixture(scope="module")
+def given(data) -> pd.DataFrame:
+    pairs = pd.DataFrame(rows_in(data, DEED_PAIRS)).set_index("pair_id")[VALUE_COLUMNS]
     return pairs.assign(label=(pairs[APN.name] == 0).astype(float))
 
 
@@ -85,8 +116,8 @@ def assert_figures(row, pairs: pd.DataFrame, test_share: float) -> None:
         assert row[name] == pytest.approx(np.average(per_label, weights=actual))
 
 
-def test_the_production_job_keeps_model_log_and_document(spark, small_tables, filled, store_dir):
-    (row,) = forest_model_job(spark, small_tables, store_dir).collect()
+def test_the_production_job_keeps_model_log_and_document(spark, data, filled, store_dir):
+    (row,) = forest_model_job(spark, data, store_dir).collect()
     assert_figures(row, unambiguous(filled), 0.4)
     assert row.accuracy >= best_rule(unambiguous(filled))
     assert Path(row.model_location, "metadata").is_dir()
@@ -108,21 +139,19 @@ def test_the_production_job_keeps_model_log_and_document(spark, small_tables, fi
     assert recovered[1.0].recall == pytest.approx(row.tp / (row.tp + row.fn))
 
 
-def test_a_failed_save_is_logged_and_leaves_no_document(
-    spark, small_tables, store_dir, monkeypatch
-):
+def test_a_failed_save_is_logged_and_leaves_no_document(spark, data, store_dir, monkeypatch):
     def refuse(model, location):
         raise OSError("the disk is full")
 
     monkeypatch.setattr(ForestModel, "save", refuse)
     with pytest.raises(OSError):
-        forest_model_job(spark, small_tables, store_dir, num_trees=2)
+        forest_model_job(spark, data, store_dir, num_trees=2)
     (run,) = unfinished_runs(spark, Source(store_dir, "json")).collect()
     assert (run.stage, run.last_message) == ("storing", "Error running job: the disk is full")
 
 
-def test_the_tree_job_tests_on_a_fifth(spark, small_tables, filled, store_dir):
-    (row,) = single_tree_job(spark, small_tables, store_dir).collect()
+def test_the_tree_job_tests_on_a_fifth(spark, data, filled, store_dir):
+    (row,) = single_tree_job(spark, data, store_dir).collect()
     assert_figures(row, filled, 0.2)
     assert row.node_count % 2 == 1 and row.node_count <= 31
     assert row.accuracy >= best_rule(filled) - 0.02
@@ -130,13 +159,13 @@ def test_the_tree_job_tests_on_a_fifth(spark, small_tables, filled, store_dir):
     assert document.performance.label_performance.startswith("Precision(0.0) = ")
 
 
-def test_a_run_without_test_rows_has_no_rates(spark, small_tables):
-    (row,) = single_tree_job(spark, small_tables, train_share=1.0).collect()
+def test_a_run_without_test_rows_has_no_rates(spark, data):
+    (row,) = single_tree_job(spark, data, train_share=1.0).collect()
     assert row.test_rows == 0 and math.isnan(row.accuracy) and math.isnan(row.weighted_f1)
 
 
-def test_the_logistic_job_comes_close_to_the_least_loss(spark, small_tables, filled, store_dir):
-    (row,) = logistic_model_job(spark, small_tables, store_dir).collect()
+def test_the_logistic_job_comes_close_to_the_least_loss(spark, data, filled, store_dir):
+    (row,) = logistic_model_job(spark, data, store_dir).collect()
     assert_figures(row, filled, 0.4)
     features, labels = filled[FEATURES].to_numpy(), filled.label.to_numpy()
 
@@ -148,15 +177,15 @@ def test_the_logistic_job_comes_close_to_the_least_loss(spark, small_tables, fil
     assert document.methodology == row.methodology == "LogisticRegression"
 
 
-def test_logistic_probabilities_are_those_of_the_optimum(spark, small_tables, filled):
+def test_logistic_probabilities_are_those_of_the_optimum(spark, data, filled):
     features = filled[FEATURES].to_numpy()
     expected = 1 / (1 + np.exp(-features @ best_weights(features, filled.label.to_numpy())))
-    found = keyed(logistic_match_probabilities(spark, small_tables), "pair_id")
+    found = keyed(logistic_match_probabilities(spark, data), "pair_id")
     assert [found[each].probability for each in filled.index] == pytest.approx(expected, rel=1e-3)
 
 
-def test_holdout_scores_beat_every_single_rule(spark, small_tables, filled):
-    scores = forest_holdout_scores(spark, small_tables).toPandas().set_index("pair_id")
+def test_holdout_scores_beat_every_single_rule(spark, data, filled):
+    scores = forest_holdout_scores(spark, data).toPandas().set_index("pair_id")
     assert sorted(scores.index) == sorted(unambiguous(filled).index)
     assert (scores.prediction == (scores.probability > 0.5)).all()
     tested = scores[scores.split == "test"]
@@ -164,8 +193,8 @@ def test_holdout_scores_beat_every_single_rule(spark, small_tables, filled):
     assert (tested.prediction == tested.label).mean() >= best_rule(filled.loc[tested.index])
 
 
-def test_ambiguous_pairs_are_decided_by_the_saved_forest(spark, small_tables, filled, store_dir):
-    result = score_ambiguous_pairs(spark, small_tables, store_dir)
+def test_ambiguous_pairs_are_decided_by_the_saved_forest(spark, data, filled, store_dir):
+    result = score_ambiguous_pairs(spark, data, store_dir)
     scores = result.toPandas().set_index("pair_id")
     labelled = scores.dropna(subset="label")
     assert (len(scores), len(labelled)) == (len(filled), len(unambiguous(filled)))
@@ -175,12 +204,12 @@ def test_ambiguous_pairs_are_decided_by_the_saved_forest(spark, small_tables, fi
     assert stored.count() == len(scores) - len(labelled)
 
     (location,) = Path(store_dir).glob("models/RandomForest/*")
-    again = score_ambiguous_pairs(spark, small_tables, model_location=str(location))
+    again = score_ambiguous_pairs(spark, data, model_location=str(location))
     assert_rows(again, result.collect())
 
 
-def test_the_listed_nodes_are_the_logged_forest(spark, small_tables, filled, store_dir):
-    nodes = trained_forest_nodes(spark, small_tables, store_dir).collect()
+def test_the_listed_nodes_are_the_logged_forest(spark, data, filled, store_dir):
+    nodes = trained_forest_nodes(spark, data, store_dir).collect()
     trees = defaultdict(dict)
     for node in nodes:
         trees[node.tree_no][node.node_no] = node
@@ -197,55 +226,60 @@ def test_the_listed_nodes_are_the_logged_forest(spark, small_tables, filled, sto
     assert questions == {line.strip() for line in entry.message.splitlines() if "If (" in line}
 
 
-def test_stored_nodes_vote_as_the_saved_model_does(spark, small_tables, store_dir):
-    trained_forest_nodes(spark, small_tables, store_dir)
-    source = Source(small_tables, locations={"saved_forests": f"{store_dir}/trained_forest"})
+def test_stored_nodes_vote_as_the_saved_model_does(spark, data, store_dir):
+    trained_forest_nodes(spark, data, store_dir)
+    source = Source(data, locations={"saved_forests": f"{store_dir}/trained_forest"})
     by_nodes = score_with_saved_forest(spark, source, forest_name="trained")
     (location,) = Path(store_dir).glob("models/RandomForest/*")
-    by_model = score_ambiguous_pairs(spark, small_tables, model_location=str(location))
+    by_model = score_ambiguous_pairs(spark, data, model_location=str(location))
     assert_rows(by_nodes.drop("match_votes"), by_model.drop("label").collect())
 
 
-def test_importances_are_ranked_shares(spark, small_tables):
-    ranked = forest_feature_importance(spark, small_tables).toPandas().sort_values("rank")
+def test_importances_are_ranked_shares(spark, data):
+    ranked = forest_feature_importance(spark, data).toPandas().sort_values("rank")
     assert sorted(ranked.feature) == sorted(FEATURES) and ranked.feature.iloc[0] == ADDRESS.name
     assert ranked.importance.sum() == pytest.approx(1) and ranked.importance.is_monotonic_decreasing
 
 
-def test_methodologies_are_tested_on_the_same_pairs(spark, small_tables, filled, store_dir):
-    found = keyed(compare_methodologies(spark, small_tables, store_dir), "model")
+def test_methodologies_are_tested_on_the_same_pairs(spark, data, filled, store_dir):
+    found = keyed(compare_methodologies(spark, data, store_dir), "model")
     assert len({(row.tp + row.fn, row.tn + row.fp) for row in found.values()}) == 1
     highest, rule = max(row.accuracy for row in found.values()), best_rule(unambiguous(filled))
     for model, allowance in {"logistic": 0.08, "tree": 0, "forest": 0}.items():
         assert found[model].accuracy >= rule - allowance
         assert found[model].is_best == (found[model].accuracy == highest)
-    assert Store(spark, store_dir).documents.read("metrics").count() == 3
+    assert len(keyed(Store(spark, store_dir).documents.read("metrics"), "linkage_name")) == 3
 
 
-def test_only_the_drop_policy_loses_rows(spark, small_tables, given):
+def test_only_the_drop_policy_loses_rows(spark, data, given):
     pairs = unambiguous(given)
     complete = pairs.dropna(subset=FEATURES)
-    found = keyed(compare_null_policies(spark, small_tables), "policy")
+    found = keyed(compare_null_policies(spark, data), "policy")
     counts = {policy: row.labelled_rows for policy, row in found.items()}
     assert counts == {"zero": len(pairs), "one": len(pairs), "drop": len(complete)}
     assert found["zero"].accuracy >= best_rule(pairs.fillna(0))
     assert found["drop"].accuracy >= best_rule(complete)
 
 
-def test_cross_validation_chooses_the_most_often_right(spark, small_tables, filled):
-    folds = cross_validate_forest(spark, small_tables, tree_counts=[16], depths=[2, 4]).toPandas()
+def test_cross_validation_chooses_the_most_often_right(spark, data, filled):
+    folds = cross_validate_forest(spark, data, tree_counts=[16], depths=[2, 4]).toPandas()
     settings = folds.groupby("max_depth")[["test_rows", "correct_rows", "is_chosen"]].sum()
     assert len(folds) == 6 and (settings.test_rows == len(unambiguous(filled))).all()
     assert settings.is_chosen.to_dict() == {2: 0, 4: 0} | {settings.correct_rows.idxmax(): 3}
     assert (settings.correct_rows / settings.test_rows).max() >= best_rule(unambiguous(filled))
 
 
-def test_a_restart_trains_only_the_remaining_specs(spark, small_tables, tmp_path, store_dir):
-    data = add_rows(tmp_path, DEED_PAIRS, rows_in(small_tables, DEED_PAIRS))
-    add_rows(tmp_path, LINKAGE_SPECS, spec_rows("one", [(APN.name, 0, 1), (ADDRESS.name, 0, 1)]))
-    before = keyed(train_models_from_specs(spark, data, store_dir), "spec_name")
+def test_a_restart_trains_only_the_remaining_specs(spark, data, filled, tmp_path, store_dir):
+    by_apn = [(each.name, each.hit_score, each.fill_value) for each in DEED_LINKAGE.characteristics]
+    folder = add_rows(tmp_path, DEED_PAIRS, rows_in(data, DEED_PAIRS))
+    add_rows(tmp_path, LINKAGE_SPECS, spec_rows("one", by_apn))
+    (first,) = train_models_from_specs(spark, folder, store_dir).collect()
+    assert (first.feature_count, first.labelled_rows) == (5, len(unambiguous(filled)))
+    assert first.accuracy >= best_rule(unambiguous(filled))
+
     add_rows(tmp_path, LINKAGE_SPECS, spec_rows("two", [(ADDRESS.name, 0, 1), (BUYER.name, 0, 1)]))
-    after = keyed(train_models_from_specs(spark, data, store_dir), "spec_name")
-    assert after["one"] == before["one"]
+    after = keyed(train_models_from_specs(spark, folder, store_dir), "spec_name")
+    assert after["one"] == first
+    assert after["two"].match_rows == (filled[ADDRESS.name] == 0).sum()
     assert set(keyed(Store(spark, store_dir).documents.read(), "linkage_name")) == {"one", "two"}
     assert len(list(Path(store_dir).glob("models/RandomForest/*"))) == 2

@@ -131,11 +131,12 @@ def test_the_extract_takes_the_smallest_ids_without_sorting_the_table(spark, tmp
     assert "TakeOrderedAndProject" in plan_of(extract)
 
 
-def test_the_split_has_its_shares(spark, medium_tables):
-    deed_pairs = train_test_split(spark, medium_tables).drop("pair_id").distinct()
+def test_the_split_has_its_shares_even_among_the_pairs_of_one_deed(spark, tmp_path):
+    rows = [pair(number, source_deed_id=number % 3 - 1) for number in range(30_000)]
+    split = train_test_split(spark, add_rows(tmp_path, DEED_PAIRS, rows))
     shares = [F.avg((F.col(side) == "train").cast("int")) for side in ("split_60", "split_80")]
-    count, *found = deed_pairs.agg(F.count("*"), *shares).first()
-    assert found == pytest.approx([0.6, 0.8], abs=2.5 / math.sqrt(count))
+    for _, count, *found in split.rollup("source_deed_id").agg(F.count("*"), *shares).collect():
+        assert found == pytest.approx([0.6, 0.8], abs=2.5 / math.sqrt(count))
 
 
 def test_a_side_depends_on_nothing_but_the_two_deeds(spark, tmp_path):

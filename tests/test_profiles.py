@@ -139,12 +139,16 @@ def test_estimated_quantiles_are_values_of_nearly_the_right_rank(spark, rough_ta
         assert bisect_right(ordered, estimate) / sample >= percent / 100 - 0.01
 
 
-def test_estimated_populations_are_close_to_the_true_ones(spark, medium_tables):
+def test_estimated_populations_are_close_to_the_true_ones(spark, tmp_path):
     periods = defaultdict(list)
-    for row in rows_in(medium_tables, DEED_PAIRS):
+    for number in range(60_000):
+        apn = (0.0, 0.5, None, NAN, 1.0)[number % 5]
+        month = 12 if number == 1 else 1 + number % 3
+        row = pair(number, apn, source_deed_id=number % 7001, scored_at=day(1, month))
         periods["all"].append(row)
         periods[f"{row['scored_at']:%Y-%m}"].append(row)
-    estimates = keyed(approx_paired_populations(spark, medium_tables), "period")
+    data = add_rows(tmp_path, DEED_PAIRS, periods["all"])
+    estimates = keyed(approx_paired_populations(spark, data), "period")
     assert set(estimates) == set(periods)
     for period, rows in periods.items():
         matches = [row for row in rows if row[APN.name] == 0]

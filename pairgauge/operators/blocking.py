@@ -10,6 +10,7 @@ from pairgauge.functions.similarity import comparable, edit_ratio, within_days
 from pairgauge.operators.blocks import BLOCK, has_whole_key
 from pairgauge.operators.pairs import with_deed_fields
 from pairgauge.operators.skew import lookup
+from pairgauge.session import shuffle_partitions
 from pairgauge.sources.schemas import BLOCK_KEY
 from pairgauge.sources.scratch import materialize
 from pairgauge.spec import (
@@ -58,13 +59,11 @@ def pair_within_blocks(placed: DataFrame, block: Sequence[str] = BLOCK) -> DataF
     The pairs are the result, so none can be left out. But a large block is cut into tiles of
     bounded work, and it adds tasks in proportion to its pairs, not to its members.
     """
-    spark = placed.sparkSession
     placed = materialize(placed.select(*block, "deed_id", "is_source"))
     sizes = placed.groupBy(*block).agg(*side_counts())
     large = materialize(sizes.where(F.greatest("sources", "targets") > TILE_SIDE))
     large_pairs = large.agg(F.sum(F.col("sources").cast("double") * F.col("targets"))).first()[0]
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks += int((large_pairs or 0) / PAIRS_PER_TASK)
+    tasks = shuffle_partitions(placed.sparkSession) + int((large_pairs or 0) / PAIRS_PER_TASK)
     sized = lookup(placed, large, block, "left").fillna(1, ["sources", "targets"])
     tile = [*block, "source_band", "target_band"]
     # Spark sorts fastest when the first key already tells most rows apart.

@@ -112,18 +112,17 @@ def _bootstrap_rows(tally: Tally) -> DataFrame:
 
     Partitioning and order depend only on the rows, so a seeded fit is the same on any cluster.
     """
-    grid, row_count = tally.grid, F.col("row_count")
-    size, total = tally.rows.agg(F.count("*"), F.sum(row_count)).first()
+    cell, row_count = [*tally.grid.bin_columns, "label"], F.col("row_count")
+    cells = tally.grid.locate(tally.rows).groupBy(*cell).agg(F.sum(row_count).alias("row_count"))
+    size, total = cells.agg(F.count("*"), F.sum(row_count)).first()
     if not size:
         raise NoTrainingRows()
     pieces = F.ceil(row_count / math.ceil(total / BOOTSTRAP_UNITS))
-    cell = [*grid.bin_columns, "label"]
     return (
-        grid.locate(tally.rows)
-        .withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
+        cells.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
         .select(*cell, "piece", (row_count / pieces).alias("weight"))
         .repartition(math.ceil(size / ROWS_PER_PARTITION), *cell, "piece")
-        .sortWithinPartitions(*cell, "piece", "weight")
+        .sortWithinPartitions(*cell, "piece")
     )
 
 

@@ -1,18 +1,20 @@
 """Running totals and previous rows within groups of any size.
 
 A window puts a whole group into one task. Here the rows are first cut into slices of about equal
-size along (group, order). Windows run inside a slice, and only one summary row per slice is
-carried over to the next. Group keys must not be null.
+size along (group, order), and windows run inside a slice. A group's rows there follow an *opener*,
+one summary row that stands for all its rows in earlier slices.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pairgauge.session import shuffle_partitions
 from pairgauge.sources.scratch import materialize
 
 SLICE = "_slice"
+IS_OPENER = "_is_opener"
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -21,48 +23,51 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
-def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
-) -> DataFrame:
-    """Add ``<amount>_before``, summed over the group's earlier rows, and ``<amount>_total``."""
-    sliced = _sliced(rows, keys, order)
-    group = Window.partitionBy(*keys)
-    earlier_slices = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = (
-        Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _in_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, SLICE).orderBy(F.desc(IS_OPENER), *order)
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _add_windowed(sliced: DataFrame, openers: DataFrame, column: Column) -> DataFrame:
+    """Add a column that looks back over a slice's rows and openers, with one task per slice."""
+    return (
+        sliced.withColumn(IS_OPENER, F.lit(False))
+        .unionByName(openers.withColumn(IS_OPENER, F.lit(True)), allowMissingColumns=True)
+        .repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+        .select("*", column)
+        .where(~F.col(IS_OPENER))
+        .drop(SLICE, IS_OPENER)
     )
 
-    sums = sliced.groupBy(*keys, SLICE).agg(*[F.sum(name).alias(name) for name in amounts])
-    carried = sums.select(
-        *keys,
-        SLICE,
-        *[F.sum(name).over(earlier_slices).alias(f"{name}_before") for name in amounts],
-        *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
+
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str
+) -> DataFrame:
+    """Add ``<amount>_before``, the sum over the group's earlier rows."""
+    sliced = _sliced(rows, keys, order)
+    earlier_slices = _earlier(Window.partitionBy(*keys).orderBy(SLICE))
+    openers = (
+        sliced.groupBy(*keys, SLICE)
+        .agg(F.sum(amount).alias(amount))
+        .withColumn(amount, F.zeroifnull(F.sum(amount).over(earlier_slices)))
     )
-    before = {
-        f"{name}_before": F.zeroifnull(f"{name}_before")
-        + F.zeroifnull(F.sum(name).over(earlier_rows))
-        for name in amounts
-    }
-    return sliced.join(carried, [*keys, SLICE]).withColumns(before).drop(SLICE)
+    before = F.sum(amount).over(_earlier(_in_slice(keys, order)))
+    return _add_windowed(sliced, openers, before.alias(f"{amount}_before"))
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous_<column>`` from the group's row before; ``order`` must leave no ties."""
-    sliced = _sliced(rows, keys, order)
-    values = F.struct(*columns)
-
-    lasts = sliced.groupBy(*keys, SLICE).agg(F.max_by(values, F.struct(*order)).alias("last"))
-    slice_before = F.lag("last").over(Window.partitionBy(*keys).orderBy(SLICE))
-    carried = lasts.select(*keys, SLICE, slice_before.alias("carried")).dropna(subset="carried")
-
-    row_before = F.lag(values).over(Window.partitionBy(*keys, SLICE).orderBy(*order))
-    return (
-        sliced.join(carried, [*keys, SLICE], "left")
-        .withColumn("previous", F.coalesce(row_before, "carried"))
-        .select(
-            *rows.columns, *[F.col("previous")[name].alias(f"previous_{name}") for name in columns]
-        )
+    passed_on = F.struct(*[F.col(name).alias(f"previous_{name}") for name in columns])
+    sliced = _sliced(rows, keys, order).withColumn("_passed", passed_on)
+    openers = (
+        sliced.groupBy(*keys, SLICE)
+        .agg(F.max_by("_passed", F.struct(*order)).alias("_passed"))
+        .withColumn("_passed", F.lag("_passed").over(Window.partitionBy(*keys).orderBy(SLICE)))
     )
+    previous = F.lag("_passed").over(_in_slice(keys, order)).alias("_previous")
+    return _add_windowed(sliced, openers, previous).select(*rows.columns, "_previous.*")

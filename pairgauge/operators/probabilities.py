@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pairgauge.functions.literals import named
 from pairgauge.functions.rates import precision, ratio
-from pairgauge.operators.ordered import with_running_totals
+from pairgauge.operators.ordered import with_running_total
 
 
 def _usable(scored: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def area_under_roc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     Each distinct probability needs only the running count of the negatives below it.
     """
     counts = _count_labels(scored, [*by, "probability"])
-    ranked = with_running_totals(counts, by, ["probability"], ["negatives"])
+    ranked = with_running_total(counts, by, ["probability"], "negatives")
     wins = F.col("positives") * (F.col("negatives_before") + F.col("negatives") / 2)
     positives, negatives = F.sum("positives"), F.sum("negatives")
     auc = ratio(F.sum(wins), positives.cast("double") * negatives)

@@ -12,14 +12,9 @@ from pyspark.sql import functions as F
 from pairgauge.functions.literals import named, rows_of, struct_of
 from pairgauge.functions.rates import ratio
 from pairgauge.functions.scores import is_hit, is_miss, number
+from pairgauge.operators.medians import profile_with_median
 from pairgauge.operators.pairs import changes_on_rescoring
-from pairgauge.operators.profile import (
-    FIGURES,
-    accumulate_profiles,
-    merge_profiles,
-    profile,
-    profile_with_median,
-)
+from pairgauge.operators.profile import FIGURES, accumulate_profiles, merge_profiles, profile
 from pairgauge.sources.reader import Data, read_table
 from pairgauge.sources.schemas import COUNTIES, DEED_PAIRS, LINKAGE_SPECS
 from pairgauge.sources.specs import load_specs
@@ -103,7 +98,8 @@ def profile_by_label(spark: SparkSession, data: Data) -> DataFrame:
     )
     pairs = read_table(spark, data, DEED_PAIRS).withColumn("label_group", group)
     profiles = profile_with_median(pairs, DEED_LINKAGE.features, ["label_group"])
-    return profiles.withColumnRenamed("characteristic", "feature")
+    figures = ["pairs", "sample", "avg", "median", "stddev", "hits"]
+    return profiles.select("label_group", F.col("characteristic").alias("feature"), *figures)
 
 
 def incremental_score_profile(

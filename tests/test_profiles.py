@@ -82,6 +82,15 @@ def test_the_median_is_exact_for_odd_and_even_counts(spark, tmp_path):
     )
 
 
+def test_the_median_is_exact_among_values_too_close_for_a_histogram(spark, tmp_path):
+    close = [0.5 + math.sin(number) / 1e7 for number in range(400)]
+    beyond = [10 + number % 37 * 1.5 for number in range(400)]
+    rows = [pair(n, 0.0, *values) for n, values in enumerate(zip(close, beyond))]
+    found = keyed(profile_by_label(spark, add_rows(tmp_path, DEED_PAIRS, rows)), "feature")
+    assert found[ADDRESS.name].median == statistics.median(close)
+    assert found[BUYER.name].median == statistics.median(beyond)
+
+
 def test_bins_hold_their_lower_edge_and_the_last_holds_one(spark, tmp_path):
     scores = [0.0, 0.5, math.nextafter(0.5, 0), 1.0, 1.01, -0.01, NAN, math.inf]
     data = add_rows(tmp_path, DEED_PAIRS, [pair(n, score) for n, score in enumerate(scores)])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pairgauge.operators.ordered import with_previous, with_running_totals
+from pairgauge.operators.ordered import with_previous, with_running_total
 from pairgauge.operators.skew import lookup
 from tests.support import assert_rows, largest_task_share, plan_of
 
@@ -37,14 +37,13 @@ def test_a_small_table_is_broadcast_without_salt(skewed, names):
 
 
 def test_running_totals_equal_a_window_over_the_whole_group(skewed, without_coalescing):
-    group = Window.partitionBy("key")
-    before = F.sum("amount").over(group.orderBy("id")) - F.col("amount")
-    totals = with_running_totals(skewed, ["key"], ["id"], ["amount"])
-    expected = skewed.select("id", before, F.sum("amount").over(group))
-    assert_rows(totals.select("id", "amount_before", "amount_total"), expected.collect())
+    before = F.sum("amount").over(Window.partitionBy("key").orderBy("id")) - F.col("amount")
+    totals = with_running_total(skewed, ["key"], ["id"], "amount")
+    assert_rows(totals, skewed.select("*", before).collect())
+    assert largest_task_share(totals) < 0.2
 
 
 def test_previous_rows_equal_a_window_over_the_whole_group(skewed, without_coalescing):
-    rows = skewed.withColumn("amount", F.nullif("amount", F.lit(3)))
+    rows = skewed.replace(3, None, ["amount", "key"])
     expected = rows.select("*", F.lag("amount").over(Window.partitionBy("key").orderBy("id")))
     assert_rows(with_previous(rows, ["key"], ["id"], ["amount"]), expected.collect())

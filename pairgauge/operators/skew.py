@@ -1,27 +1,40 @@
 """A lookup join that stays balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it may hold this share of the rows, so there are at most 200 hot keys.
-HOT_SHARE = 0.005
-SALTS = 1024
+from pairgauge.functions.literals import array_literal
+from pairgauge.session import shuffle_partitions
+
+# The fullest keys are found by a sketch with so many counters, and so many can be salted.
+COUNTERS = 1000
+MAX_HOT_KEYS = 200
 SALT = "_salt"
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark expects; for a table read from files, their size."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's size limit for broadcast joins."""
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return size <= limit
+    return estimated_bytes(table) <= limit
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of all hot keys, and perhaps of a few others, from one pass in fixed memory."""
-    hashes = rows.select(F.xxhash64(*keys).alias("key"))
-    return hashes.freqItems(["key"], HOT_SHARE).first()[0]
+def salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By hash, the keys that would fill over half a task, and into how many halves each must go.
+
+    It takes one pass in fixed memory.
+    """
+    fullest = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {COUNTERS})")
+    counted, total = rows.select(F.xxhash64(*keys).alias("key")).agg(fullest, F.count("*")).first()
+    half_task = total / shuffle_partitions(rows.sparkSession) / 2
+    return {key: math.ceil(count / half_task) for key, count in counted if count > half_task}
 
 
 def lookup(
@@ -34,16 +47,19 @@ def lookup(
     """Join ``rows`` to a ``table`` that has few rows per key; ``how`` is inner or a left join.
 
     A table within the broadcast limit is left to Spark to broadcast. Beyond the limit, the rows
-    of each hot key are dealt out over ``SALTS`` join keys and only those keys' table rows are
-    copied. ``keys_from`` may name a frame with the same keys that is cheaper to read than ``rows``.
+    of each hot key are dealt out over as many join keys as its share calls for, and only those
+    keys' table rows are copied. ``keys_from`` may name a frame with the same keys that is cheaper
+    to read than ``rows``.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table) or not (
+        salts := salts_of_hot_keys(rows if keys_from is None else keys_from, keys)
+    ):
         return rows.join(table, list(keys), how)
-    is_hot = F.xxhash64(*keys).isin(hot_key_hashes(rows if keys_from is None else keys_from, keys))
-    # The partition number separates rows that are exact copies. A retried task repeats its salts.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), SALTS)
-    salted = rows.withColumn(SALT, F.when(is_hot, salt).otherwise(0))
-    copies = table.withColumn(
-        SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+    by_hash = F.map_from_arrays(
+        array_literal(list(salts), "long"), array_literal(list(salts.values()), "int")
     )
+    n_salts = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
+    # The partition number separates rows that are exact copies. A retried task repeats its salts.
+    salted = rows.withColumn(SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), n_salts))
+    copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, SALT], how).drop(SALT)

@@ -29,7 +29,10 @@ ADAM_DECAYS, ADAM_FLOOR = (0.9, 0.999), 1e-6
 
 @dataclass(frozen=True)
 class CnnSettings:
-    """The shape of the network and the course of its training."""
+    """The shape of the network and the course of its training.
+
+    The ``penalty`` on squared weights keeps it from learning mislabelled texts by heart.
+    """
 
     own_embeddings: int = 1 << 15
     dimensions: int = 4
@@ -39,6 +42,7 @@ class CnnSettings:
     batch_size: int = 32
     learning_rate: float = 0.02
     embedding_rate: float = 0.003
+    penalty: float = 0.003
     seed: int = 11
 
 
@@ -171,16 +175,18 @@ class TextCnn:
         """Adam on batches in which both labels are equally likely, at a rate that falls to zero."""
         likelihood = 0.5 / np.bincount(labels)[labels]
         batches = chance.choice(len(texts), (settings.steps, settings.batch_size), p=likelihood)
-        rates = [settings.embedding_rate] + [settings.learning_rate] * 4
+        rates = [settings.embedding_rate, *[settings.learning_rate] * 4]
+        penalties = [settings.penalty, settings.penalty, 0, settings.penalty, 0]
         moments = [np.zeros((2, *weights.shape), weights.dtype) for weights in self._weights()]
         fast, slow = ADAM_DECAYS
         for step, batch in enumerate(batches, 1):
             gradients = self._gradients([texts[row] for row in batch], labels[batch], evidence)
             scale = min(1, 2 - 2 * step / settings.steps) * (1 - slow**step) ** 0.5
             scale /= 1 - fast**step
-            for weights, gradient, rate, (mean, square) in zip(
-                self._weights(), gradients, rates, moments
+            for weights, gradient, rate, penalty, (mean, square) in zip(
+                self._weights(), gradients, rates, penalties, moments
             ):
+                gradient = gradient + penalty * weights
                 mean += (1 - fast) * (gradient - mean)
                 square += (1 - slow) * (gradient**2 - square)
                 weights -= rate * scale * mean / (np.sqrt(square) + ADAM_FLOOR)

@@ -17,11 +17,13 @@ JOB_MODULES = (
     "pairgauge.plans.profiles.summaries",
     "pairgauge.plans.models.experiments",
     "pairgauge.plans.models.outputs",
+    "pairgauge.plans.models.promotion",
     "pairgauge.plans.models.saved",
     "pairgauge.plans.models.training",
     "pairgauge.plans.evaluation.comparison",
     "pairgauge.plans.evaluation.metrics",
     "pairgauge.plans.evaluation.probabilities",
+    "pairgauge.plans.documents.export",
     "pairgauge.plans.documents.history",
     "pairgauge.plans.documents.intake",
     "pairgauge.plans.documents.reports",

@@ -4,8 +4,8 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +33,13 @@ def _parameters_of(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
+def _parser_of(parameter: inspect.Parameter) -> Callable[[str], object]:
+    """Settings such as a forest's are a JSON object of the fields that differ from the default."""
+    if parameter.annotation not in PARSERS and is_dataclass(parameter.default):
+        return lambda text: replace(parameter.default, **json.loads(text))
+    return PARSERS.get(parameter.annotation, json.loads)
+
+
 def _shared_options() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     repeated = {"action": "append", "default": [], "type": _key_and_value, "metavar": "KEY=VALUE"}
@@ -62,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters_of(job):
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=PARSERS.get(parameter.annotation, json.loads),
+                type=_parser_of(parameter),
                 default=parameter.default,
                 help=f"default: {json.dumps(parameter.default, default=asdict)}",
             )

@@ -1,15 +1,17 @@
 """Reading the characteristics of a pair: values, hits and labels."""
 
+import math
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pairgauge.spec import Characteristic
 
-MAX_MAGNITUDE = 1e100
+# What learners, which refuse infinite values, are given in their place.
+NEAR_INFINITY = 1e100
 
 
 def number(name: str) -> Column:
@@ -32,16 +34,16 @@ def is_unambiguous(characteristic: Characteristic) -> Column:
     return F.col(characteristic.name).isin(0, 1)
 
 
-def is_ambiguous(characteristic: Characteristic) -> Column:
-    """Whether the value is missing or lies at neither end of its scale."""
-    return ~is_unambiguous(characteristic).eqNullSafe(True)
-
-
 def is_miss(characteristic: Characteristic) -> Column:
     """Whether the two records disagree wholly."""
     return is_unambiguous(characteristic) & ~is_hit(characteristic)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether some condition holds, in a form that Spark can push down to the scan."""
+    return reduce(or_, conditions)
+
+
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of a row's conditions hold. None of them may be null."""
     return reduce(add, [condition.cast("int") for condition in conditions])
@@ -53,5 +55,6 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 
 
 def finite(name: str) -> Column:
-    """A filled feature held within ``MAX_MAGNITUDE``, because learners refuse infinite values."""
-    return F.greatest(F.least(name, F.lit(MAX_MAGNITUDE)), F.lit(-MAX_MAGNITUDE))
+    """A filled feature with ``NEAR_INFINITY`` for an infinity. Other values stay as they are."""
+    value = F.col(name)
+    return F.when(F.abs(value) == math.inf, F.signum(value) * NEAR_INFINITY).otherwise(value)

@@ -24,6 +24,11 @@ def comparable(name: str) -> Column:
     return F.when(F.octet_length(name) == F.length(name), F.upper(text)).otherwise(letter_by_letter)
 
 
+def parcel_number() -> Column:
+    """A deed's ``apn`` in comparable form and without spaces and dashes; null if that is empty."""
+    return F.nullif(F.replace(F.replace(comparable("apn"), F.lit(" ")), F.lit("-")), F.lit(""))
+
+
 def edit_ratio(left: Column, right: Column) -> Column:
     """Levenshtein distance over the longer length; null if a text is null or both are empty."""
     distance = F.when(left == right, 0).otherwise(F.levenshtein(left, right))

@@ -9,7 +9,7 @@ from pairgauge.functions.literals import named
 from pairgauge.functions.similarity import comparable, edit_ratio, within_days
 from pairgauge.operators.blocks import BLOCK, has_whole_key
 from pairgauge.operators.pairs import with_deed_fields
-from pairgauge.operators.skew import lookup
+from pairgauge.operators.skew import join_many, lookup
 from pairgauge.session import shuffle_partitions
 from pairgauge.sources.schemas import BLOCK_KEY
 from pairgauge.sources.scratch import materialize
@@ -43,8 +43,8 @@ def sided_deeds(deeds: DataFrame, spec: LinkageSpec, *also: Column) -> DataFrame
 
 def place_deeds(members: DataFrame, deeds: DataFrame) -> DataFrame:
     """One row for each deed in each of its blocks, however often the block table says so."""
-    keys = members.where(has_whole_key()).select(*BLOCK_KEY)
-    return lookup(keys.distinct(), deeds, ["entity_id"], keys_from=keys).drop("entity_id")
+    keys = materialize(members.where(has_whole_key()).select(*BLOCK_KEY).distinct())
+    return join_many(keys, deeds, ["entity_id"]).drop("entity_id")
 
 
 def side_counts() -> list[Column]:
@@ -102,20 +102,31 @@ def unknown_pairs(candidates: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def score_candidates(candidates: DataFrame, deeds: DataFrame, spec: LinkageSpec) -> DataFrame:
-    """The six characteristics of each pair of deed ids, and the source deed's county."""
-    prepared = deeds.withColumns({field: comparable(field) for field in COMPARED_FIELDS.values()})
-    fields = [*COMPARED_FIELDS.values(), "sale_date", "county_code"]
-    sources = prepared.where(F.col("provider") == spec.source)
-    targets = prepared.where(F.col("provider") == spec.target)
-    both = with_deed_fields(candidates, sources, fields, "inner", target_deeds=targets)
+def comparable_deeds(deeds: DataFrame) -> DataFrame:
+    """The fields of the deeds that pairs are scored on, in the form in which they are compared."""
+    texts = [comparable(field).alias(field) for field in COMPARED_FIELDS.values()]
+    return deeds.select("deed_id", "county_code", "sale_date", *texts)
+
+
+def computed_characteristics() -> list[Column]:
+    """The six characteristics of a row that has the comparable fields of both its deeds."""
 
     def sides(field: str) -> tuple[Column, Column]:
         return F.col(f"source_{field}"), F.col(f"target_{field}")
 
-    return both.select(
-        *DEED_PAIR,
-        F.col("source_county_code").alias("county_code"),
+    return [
         *[edit_ratio(*sides(field)).alias(score.name) for score, field in COMPARED_FIELDS.items()],
         *[within_days(*sides("sale_date"), n).alias(flag.name) for flag, n in ALLOWED_DAYS.items()],
+    ]
+
+
+def score_candidates(candidates: DataFrame, deeds: DataFrame, spec: LinkageSpec) -> DataFrame:
+    """The six characteristics of each pair of deed ids, and the source deed's county."""
+    sources, targets = (
+        comparable_deeds(deeds.where(F.col("provider") == provider))
+        for provider in (spec.source, spec.target)
     )
+    fields = sources.drop("deed_id").columns
+    both = with_deed_fields(candidates, sources, fields, "inner", target_deeds=targets)
+    county = F.col("source_county_code").alias("county_code")
+    return both.select(*DEED_PAIR, county, *computed_characteristics())

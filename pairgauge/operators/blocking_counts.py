@@ -4,7 +4,7 @@ A block has as many pairs as its sources times its targets, so a huge block cost
 members. That counts a pair once for each block that it shares. The surplus can only arise between
 deeds that are both in several blocks of a type, and is taken off by inclusion and exclusion. As
 that takes about 2^n rows for a deed in n blocks, the surplus of the rare *wide* deed, one in over
-``MAX_COUNTED_BLOCKS``, is found from its pairs instead.
+``MAX_COUNTED_BLOCKS``, is counted between the distinct sets of blocks that deeds have instead.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -61,24 +61,48 @@ def _in_overlaps(placed: DataFrame) -> DataFrame:
     )
 
 
-def _wide_surplus(placed: DataFrame, deeds: DataFrame, is_wide: Column) -> DataFrame:
+def _by_set_of_blocks(placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One stand-in for all deeds of a provider that lie in just the same blocks of a type.
+
+    Returns the stand-ins in their blocks, and each one's number of ``deeds``. There are stand-ins
+    for any deeds, whose ``scope`` is empty, and for those of one parcel, which is their scope.
+    """
+    digests = [F.bit_xor(F.xxhash64(F.lit(lane), "group_id")) for lane in range(2)]
+    sets = placed.groupBy(*DEED_AND_TYPE).agg(F.array(*digests).alias("block_set"))
+    scopes = F.explode(F.array_compact(F.array(F.lit(""), "parcel")))
+    kind = F.to_json(F.struct("group_type", "block_set", "is_source", "scope"))
+    scoped = materialize(
+        lookup(placed, materialize(sets), DEED_AND_TYPE)
+        .withColumn("scope", scopes)
+        .withColumn("deed_id", F.md5(kind))
+        .groupBy(*BLOCK, "scope", "deed_id", "is_source", "blocks")
+        .agg(F.count("*").alias("deeds"))
+    )
+    return scoped, scoped.select("deed_id", "deeds").distinct()
+
+
+def _wide_surplus(placed: DataFrame, is_wide: Column) -> DataFrame:
     """Negative counts for the pairs with a wide deed that share more than one block."""
+    stand_ins, sizes = _by_set_of_blocks(placed)
     # Wide sources meet all targets of a block, and the other sources meet its wide targets.
     meetings = (
         F.when(F.col("is_source"), F.array(is_wide))
         .when(is_wide, F.lit([True, False]))
         .otherwise(F.lit([True]))
     )
-    meeting = placed.withColumn("wide_source", F.explode(meetings))
+    meeting = stand_ins.withColumn("wide_source", F.explode(meetings))
     repeated = materialize(
-        pair_within_blocks(meeting, (*BLOCK, "wide_source"))
-        .groupBy("group_type", *DEED_PAIR)
-        .agg((1 - F.count("*")).alias("candidate_pairs"))
-        .where(F.col("candidate_pairs") < 0)
+        pair_within_blocks(meeting, (*BLOCK, "scope", "wide_source"))
+        .groupBy("group_type", "scope", *DEED_PAIR)
+        .agg((1 - F.count("*")).alias("surplus"))
+        .where(F.col("surplus") < 0)
+    )
+    surplus = F.col("surplus") * F.col("source_deeds") * F.col("target_deeds")
+    of_all = F.col("scope") == ""
+    return with_deed_fields(repeated, sizes, ["deeds"], "inner").select(
+        "group_type",
+        *named(candidate_pairs=F.when(of_all, surplus), true_candidates=F.when(~of_all, surplus)),
     )
-    if_true = F.when(F.col("source_parcel") == F.col("target_parcel"), F.col("candidate_pairs"))
-    with_parcels = with_deed_fields(repeated, deeds, ["parcel"], "inner")
-    return with_parcels.select("group_type", "candidate_pairs", if_true.alias("true_candidates"))
 
 
 def _count_candidates(members: DataFrame, deeds: DataFrame) -> DataFrame:
@@ -95,7 +119,7 @@ def _count_candidates(members: DataFrame, deeds: DataFrame) -> DataFrame:
         is_wide = blocks > MAX_COUNTED_BLOCKS
         counts = counts.unionByName(_signed_counts(_in_overlaps(overlapping.where(~is_wide))))
         if most_blocks > MAX_COUNTED_BLOCKS:
-            counts = counts.unionByName(_wide_surplus(overlapping, deeds, is_wide))
+            counts = counts.unionByName(_wide_surplus(overlapping, is_wide))
     return counts
 
 

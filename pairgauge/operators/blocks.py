@@ -7,7 +7,7 @@ from pairgauge.functions.json_values import json_kind
 from pairgauge.functions.literals import named
 from pairgauge.functions.scores import names_where
 from pairgauge.operators.filters import filter_in_place
-from pairgauge.operators.json_documents import with_json_object
+from pairgauge.operators.json_documents import parsing_json, with_json_object
 from pairgauge.operators.skew import lookup
 from pairgauge.sources.schemas import BLOCK_KEY, BLOCK_MEMBERS, BLOCK_VERSION
 from pairgauge.sources.scratch import materialize
@@ -97,15 +97,16 @@ def payload_fields(members: DataFrame) -> DataFrame:
     by_name = payload.cast("map<string,variant>")
     fields = F.posexplode_outer(by_name).alias("place", "field", "value")
     # An object is counted at its first field, or at the one empty row that it gives without any.
-    counts = materialize(
-        with_json_object(members, "data_json", "payload")
-        .select("group_type", payload.isNotNull().alias("is_object"), fields)
-        .groupBy("group_type", "field", json_kind(F.col("value")).alias("kind"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("is_object") & (F.zeroifnull("place") == 0)).alias("objects"),
+    with parsing_json(members.sparkSession):
+        counts = materialize(
+            with_json_object(members, "data_json", "payload")
+            .select("group_type", payload.isNotNull().alias("is_object"), fields)
+            .groupBy("group_type", "field", json_kind(F.col("value")).alias("kind"))
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_if(F.col("is_object") & (F.zeroifnull("place") == 0)).alias("objects"),
+            )
         )
-    )
     # Inside a struct, the null block type joins like any other.
     counts = counts.withColumn("type_key", F.struct("group_type"))
     totals = counts.groupBy("type_key").agg(F.sum("objects").alias("all_objects"))

@@ -91,28 +91,21 @@ def correlations(pairs: DataFrame, characteristics: Sequence[Characteristic]) ->
 
     It is null where either is constant on those rows.
     """
-    couples = list(combinations([column.name for column in characteristics], 2))
-    values = rows_of(
-        struct_of(couple=index, a=F.col(a), b=F.col(b)) for index, (a, b) in enumerate(couples)
-    )
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    correlation = ratio(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    figures = (
-        as_numbers(pairs, characteristics)
-        .select(values)
-        .dropna()
-        .groupBy("couple")
-        .agg(*named(sample=F.count("*"), correlation=F.when(both_vary, correlation)))
-    )
-    names = small_table(
-        pairs.sparkSession,
-        [
-            {"couple": index, "characteristic_a": a, "characteristic_b": b}
-            for index, (a, b) in enumerate(couples)
-        ],
-        record(couple=INT, characteristic_a=STRING, characteristic_b=STRING),
-    )
-    return names.join(figures, "couple", "left").drop("couple").fillna({"sample": 0})
+
+    def figures(first: str, second: str) -> Column:
+        a, b = F.when(F.isnotnull(second), F.col(first)), F.when(F.isnotnull(first), F.col(second))
+        both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        correlation = ratio(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+        return struct_of(
+            characteristic_a=first,
+            characteristic_b=second,
+            sample=F.count(a),
+            correlation=F.when(both_vary, correlation),
+        )
+
+    couples = combinations([column.name for column in characteristics], 2)
+    summaries = F.array(*[figures(*couple) for couple in couples]).alias("summaries")
+    return as_numbers(pairs, characteristics).agg(summaries).select(F.inline("summaries"))
 
 
 def quantiles(

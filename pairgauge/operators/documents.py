@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pairgauge.functions.literals import conform, named, struct_of
 from pairgauge.functions.similarity import trimmed
 from pairgauge.operators.profile import FIGURES
-from pairgauge.run import Run, time_fields
+from pairgauge.run import Run
 from pairgauge.sources.schemas import CHARACTERISTIC_INFO, METRIC_DOCS, PROVIDER_INFO
 from pairgauge.spec import Characteristic, LinkageSpec
 
@@ -30,11 +30,12 @@ def as_documents(rows: DataFrame, run: Run) -> DataFrame:
         "linkage_name": spec.name,
         "linkage_version": spec.version,
         "methodology": run.methodology,
-        **time_fields(run.started_millis),
+        **run.start_fields,
+        "roles_checked": True,
         "source_info": F.struct(*conform([], PROVIDER_INFO, {"name": spec.source})),
         "target_info": F.struct(*conform([], PROVIDER_INFO, {"name": spec.target})),
     }
-    return rows.select(*conform(rows.columns, METRIC_DOCS.schema, defaults))
+    return rows.select(*conform(rows.columns, METRIC_DOCS.all_columns, defaults))
 
 
 def combine_parts(*parts: DataFrame) -> DataFrame:

@@ -15,8 +15,10 @@ from pairgauge.functions import log_text, rates
 from pairgauge.functions.literals import named, rows_of, struct_of
 from pairgauge.functions.matrix_text import format_matrix
 from pairgauge.functions.scores import number
+from pairgauge.session import shuffle_partitions
 
 OUTCOMES = ("tn", "fp", "fn", "tp")
+BANDS_PER_TASK = 4
 
 
 def is_judged() -> Column:
@@ -66,8 +68,7 @@ def per_label(cells: DataFrame, by: Sequence[str]) -> DataFrame:
         [struct_of(of_class=label, is_actual=True), struct_of(of_class=prediction, is_actual=False)]
     )
     classes = (
-        cells.repartition(*by)
-        .select("*", roles)
+        cells.select("*", roles)
         .groupBy(*by, F.col("of_class").alias("label"))
         .agg(
             *named(
@@ -102,12 +103,25 @@ def _matrix_line(line: Column, label_set: Column) -> Column:
 
 
 def dense_matrix(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each model's matrix over its actual labels, with the empty cells and each cell's place."""
-    model, label_set = Window.partitionBy(*by), F.col("label_set")
+    """Each model's matrix over its actual labels, with the empty cells and each cell's place.
+
+    Only a model's list of labels is in one place; its lines are filled in by many tasks.
+    """
+    label_set, tasks = F.col("label_set"), shuffle_partitions(cells.sparkSession)
+    lines = cells.groupBy(*by, "label").agg(
+        F.collect_list(F.struct("prediction", "row_count")).alias("line")
+    )
+    band = F.pmod(F.xxhash64("label"), F.lit(BANDS_PER_TASK * tasks))
+    label_sets = (
+        lines.groupBy(*by)
+        .agg(*named(label_set=F.sort_array(F.collect_list("label")), band=F.collect_set(band)))
+        .withColumn("band", F.explode("band"))
+    )
     line = F.posexplode(_matrix_line(F.col("line"), label_set)).alias("column_index", "row_count")
     return (
-        per_label(cells, by)
-        .withColumn("label_set", F.sort_array(F.collect_list("label").over(model)))
+        lines.withColumn("band", band)
+        .repartition(tasks, *by, "band")
+        .join(label_sets, [*by, "band"], "left")
         .withColumn("row_index", F.array_position(label_set, F.col("label")).cast("int") - 1)
         .select("*", line)
         .withColumn("prediction", label_set[F.col("column_index")])
@@ -115,18 +129,19 @@ def dense_matrix(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def evaluate(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+def evaluate(cells: DataFrame, by: Sequence[str], with_matrix: bool = True) -> DataFrame:
     """One *evaluation* row per model.
 
     It holds ``test_rows``, ``test_error``, ``accuracy``, the four ``weighted_`` rates, averaged
     over labels by their actual counts, and in ``labels`` the figures of each label, ascending.
+    Only ``with_matrix`` brings a model's cells together too, as ``performance_record`` needs.
     """
     rows, correct = F.sum("actual"), F.sum("tp")
 
     def weighted(rate: str) -> Column:
         return F.sum(F.col(rate) * F.col("actual")) / rows
 
-    label_figures = F.struct("label", *log_text.LABEL_MEASURES, "line")
+    label_figures = F.struct("label", *log_text.LABEL_MEASURES, *["line"] * with_matrix)
     return (
         per_label(cells, by)
         .groupBy(*by)

@@ -4,15 +4,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgauge.functions.literals import named, rows_of, struct_of
-from pairgauge.functions.scores import filled, is_hit, is_unambiguous
+from pairgauge.functions.scores import any_of, filled, finite, is_hit, is_unambiguous
 from pairgauge.operators.profile import as_numbers, profile
 from pairgauge.spec import SEED, Characteristic, LinkageSpec
 
 
+class NoTrainingRows(ValueError):
+    """A model was asked for, but there is nothing to learn from."""
+
+    def __init__(self):
+        super().__init__("There are no labelled rows to train on.")
+
+
 class NullPolicy(StrEnum):
     """What becomes of a missing feature."""
 
@@ -39,6 +47,12 @@ def fill_features(
     )
 
 
+def feature_vector(features: Sequence[str]) -> Column:
+    """Filled features as the vector column ``features`` that Spark ML reads."""
+    size = {"ml_attr": {"num_attrs": len(features)}}
+    return array_to_vector(F.array(*map(finite, features))).alias("features", metadata=size)
+
+
 def label_all(pairs: DataFrame, spec: LinkageSpec, null_policy: str = NullPolicy.ONE) -> DataFrame:
     """Every pair with filled features; ``label`` is 1 if the label characteristic hits, else 0."""
     label = is_hit(spec.label).cast("double")
@@ -66,7 +80,8 @@ def label_by_specs(pairs: DataFrame, specs: Sequence[LinkageSpec]) -> DataFrame:
         )
         for spec in specs
     ]
-    return pairs.select(rows_of(training_rows)).where(F.col("spec_name").isNotNull())
+    usable = pairs.where(any_of(is_unambiguous(spec.label) for spec in specs))
+    return usable.select(rows_of(training_rows)).where(F.col("spec_name").isNotNull())
 
 
 def compare_fills(pairs: DataFrame, spec: LinkageSpec) -> DataFrame:

@@ -1,35 +1,25 @@
-"""Training, saving and listing random forests with Spark ML.
-
-A forest is fitted on the bin numbers of a grid. Its listing and its nodes give the thresholds in
-the features' own units again.
-"""
+"""Training random forests with Spark ML, and taking their trees over as tables of nodes."""
 
 import math
-import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 from typing import ClassVar
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from pairgauge.functions.literals import array_literal, named
-from pairgauge.functions.log_text import FOREST_LISTING
-from pairgauge.operators.grid import Grid
-from pairgauge.operators.tally import NoTrainingRows, Tally, quantile_grid, tally_cells
-from pairgauge.operators.voting import Node, Tree, VotingForest
-from pairgauge.sources.scratch import cached
+from pyspark.sql import DataFrame, SparkSession
+
+from pairgauge.operators.features import NoTrainingRows, draw, feature_vector
+from pairgauge.operators.voting import MAX_NODES, Node, Tree, VotingForest
+from pairgauge.sources.scratch import cached, scratch_folder
+from pairgauge.sources.small import collect_small
 from pairgauge.spec import SEED
 
-# A forest draws whole weighted rows for each tree. No row may weigh more than one part in this
-# many, so that a common cell cannot drop out of a tree's draw.
-BOOTSTRAP_UNITS = 4096
-# Every partition sends statistics for all open nodes, so it should have rows enough to repay that.
-ROWS_PER_PARTITION = 4096
+# Every partition sends statistics for all open nodes, so partitions grow with the table: n rows
+# go into the root of n over this many, until one holds MAX_PARTITION_ROWS.
+PARTITION_SCALE = 1024
+MAX_PARTITION_ROWS = 250_000
 
 # Tells Spark ML that there are two classes, even if the training rows show only one.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -48,87 +38,44 @@ class _ForestClassifier(RandomForestClassifier):
         return _FittedForest(java_model)
 
 
-def _read_tree(rules: str) -> Tree:
-    """A tree from its part of a listing, which gives a node, then its left and its right side."""
-    tree, pending = {}, [1]
-    for feature, threshold, vote in re.findall(r"If \((.+) <= (\S+)\)|Predict: (\S+)", rules):
-        number = pending.pop()
-        if feature:
-            tree[number] = Node(feature, float(threshold))
-            pending += [2 * number + 1, 2 * number]
-        else:
-            tree[number] = Node(node_class=float(vote))
-    return tree
-
-
-class ForestModel:
-    """A fitted forest with its features and bins. It is saved as an ordinary Spark ML pipeline."""
-
-    def __init__(self, pipeline: PipelineModel):
-        self.pipeline = pipeline
-        bucketizer, _, self._forest = pipeline.stages
-        self.grid = Grid.of_bucketizer(bucketizer)
-
-    @classmethod
-    def load(cls, spark: SparkSession, location: str) -> "ForestModel":
-        return cls(PipelineModel.read().session(spark).load(location))
-
-    def save(self, location: str) -> None:
-        """Save the model; it is an error if the location is taken."""
-        self.pipeline.save(location)
-
-    @property
-    def node_count(self) -> int:
-        return self._forest.totalNumNodes
-
-    @property
-    def importances(self) -> dict[str, float]:
-        """Each feature's share in the impurity that the trees' splits remove."""
-        return dict(zip(self.grid.features, self._forest.featureImportances.toArray().tolist()))
-
-    @cached_property
-    def listing(self) -> str:
-        """The trees as indented rules on the features' names and values, for the run log."""
-
-        def in_own_units(question: re.Match) -> str:
-            feature = self.grid.features[int(question[1])]
-            return f"({feature} {question[2]} {self.grid.cuts[feature][int(float(question[3]))]})"
-
-        _, rules = self._forest.toDebugString.split("\n", 1)
-        rules = re.sub(r"\(feature (\d+) (<=|>) (\S+)\)", in_own_units, rules)
-        return f"{FOREST_LISTING}\n{rules}"
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability``, the share of the trees that vote for a match, and ``prediction``.
-
-        These are the votes that the same trees would cast as a table of nodes.
-        """
-        _, *trees = re.split(r"\n *Tree \d+", self.listing)
-        return VotingForest(self.grid.features, dict(enumerate(map(_read_tree, trees)))).score(rows)
-
-
-def _bootstrap_rows(tally: Tally) -> DataFrame:
-    """The tally as bins, ``label`` and ``weight``, with heavy cells cut into equal pieces.
-
-    Partitioning and order depend only on the rows, so a seeded fit is the same on any cluster.
-    """
-    cell, row_count = [*tally.grid.bin_columns, "label"], F.col("row_count")
-    cells = tally.grid.locate(tally.rows).groupBy(*cell).agg(F.sum(row_count).alias("row_count"))
-    size, total = cells.agg(F.count("*"), F.sum(row_count)).first()
-    if not size:
-        raise NoTrainingRows()
-    pieces = F.ceil(row_count / math.ceil(total / BOOTSTRAP_UNITS))
-    return (
-        cells.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
-        .select(*cell, "piece", (row_count / pieces).alias("weight"))
-        .repartition(math.ceil(size / ROWS_PER_PARTITION), *cell, "piece")
-        .sortWithinPartitions(*cell, "piece")
+@dataclass(frozen=True)
+class ForestModel(VotingForest):
+    """A fitted forest, with each feature's share in the impurity that its splits remove."""
+
+    importances: Mapping[str, float]
+
+
+def read_trees(
+    spark: SparkSession, fitted: RandomForestClassificationModel, features: Sequence[str]
+) -> dict[int, Tree]:
+    """The trees of a Spark ML forest, from the node data that it saves."""
+    folder = scratch_folder(spark)
+    fitted.write().session(spark).save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").select(
+        "treeID",
+        *[f"nodeData.{name}" for name in ("id", "prediction", "leftChild", "rightChild")],
+        *[f"nodeData.split.{name}" for name in ("featureIndex", "leftCategoriesOrThreshold")],
     )
+    # Spark ML numbers a tree's nodes from 0, with every parent before its children.
+    trees, numbers = defaultdict(dict), {}
+    for row in sorted(collect_small(nodes, MAX_NODES, "forest nodes")):
+        tree_no, node_id, node_class, left, right, axis, threshold = row
+        number = numbers.get((tree_no, node_id), 1)
+        if left < 0:
+            trees[tree_no][number] = Node(node_class=node_class)
+        else:
+            trees[tree_no][number] = Node(features[axis], threshold[0], node_class)
+            numbers |= {(tree_no, left): 2 * number, (tree_no, right): 2 * number + 1}
+    return dict(trees)
 
 
 @dataclass(frozen=True)
 class ForestLearner:
-    """The settings of a random forest. A forest of one tree sees all rows and all features."""
+    """The settings of a random forest. A forest of one tree sees all rows and all features.
+
+    By default it is fitted on every training row. With ``max_fit_rows``, it is fitted on a
+    repeatable sample of about that many; testing and scoring always use all rows.
+    """
 
     methodology: ClassVar[str] = "RandomForest"
 
@@ -138,23 +85,29 @@ class ForestLearner:
     impurity: str = "gini"
     feature_subset: str = "auto"
     seed: int = SEED
+    max_fit_rows: int | None = None
 
-    def tally(
-        self,
-        labelled: DataFrame,
-        features: Sequence[str],
-        by: Sequence[str] = (),
-        is_training: Column | None = None,
-    ) -> Tally:
-        """Count the rows per cell. With ``is_training``, only those rows shape the cells."""
-        shaping = labelled if is_training is None else labelled.where(is_training)
-        return tally_cells(labelled, quantile_grid(shaping, features, self.max_bins), by)
-
-    def fit(self, tally: Tally) -> ForestModel:
-        """Grow the trees on a tally of cells, each weighted by its rows."""
-        assembler = VectorAssembler(inputCols=tally.grid.bin_columns, outputCol="features")
-        classifier = _ForestClassifier(
-            weightCol="weight",
+    @contextmanager
+    def prepared(self, labelled: DataFrame, features: Sequence[str]) -> Iterator[DataFrame]:
+        """The rows to fit on, as cached vectors.
+
+        Partitions and order follow from ``pair_id`` alone, so a fit is the same on any cluster.
+        """
+        size = labelled.count()
+        if self.max_fit_rows is not None and size > self.max_fit_rows:
+            labelled = labelled.where(draw(["pair_id"], ~self.seed) < self.max_fit_rows / size)
+            size = labelled.count()
+        if not size:
+            raise NoTrainingRows()
+        partitions = math.ceil(max(math.sqrt(size / PARTITION_SCALE), size / MAX_PARTITION_ROWS))
+        ordered = labelled.repartition(partitions, "pair_id").sortWithinPartitions("pair_id")
+        vectors = ordered.select("label", feature_vector(features))
+        with cached(vectors.withMetadata("label", TWO_CLASSES)) as held:
+            yield held
+
+    def grow(self, vectors: DataFrame) -> RandomForestClassificationModel:
+        """Spark ML's forest for prepared rows."""
+        return _ForestClassifier(
             numTrees=self.num_trees,
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
@@ -162,40 +115,15 @@ class ForestLearner:
             featureSubsetStrategy=self.feature_subset,
             bootstrap=self.num_trees > 1,
             seed=self.seed,
-        )
-        vectors = assembler.transform(_bootstrap_rows(tally)).withMetadata("label", TWO_CLASSES)
-        with cached(vectors):
-            forest = classifier.fit(vectors)
-        return ForestModel(PipelineModel([tally.grid.bucketizer(), assembler, forest]))
-
-
-def read_nodes(spark: SparkSession, location: str, grid: Grid) -> DataFrame:
-    """A saved forest as a node table, in which the children of node n are 2n and 2n + 1."""
-
-    def number_children(numbers: Column, node: Column) -> Column:
-        left = 2 * numbers[node["id"]]
-        children = F.create_map(node["leftChild"], left, node["rightChild"], left + 1)
-        return F.when(node["leftChild"] < 0, numbers).otherwise(F.map_concat(numbers, children))
-
-    # Spark ML numbers a tree's nodes from 0 with every parent before its children.
-    root = F.create_map(F.lit(0), F.lit(1)).cast("map<int,int>")
-    node = F.col("node")
-    is_inner, axis = node["leftChild"] >= 0, node["split"]["featureIndex"]
-    last_left_bin = node["split"]["leftCategoriesOrThreshold"][0].cast("int")
-    cuts = array_literal(list(grid.cuts.values()), "array<double>")
-    return (
-        spark.read.parquet(f"{location}/stages/*/data")
-        .groupBy(F.col("treeID").alias("tree_no"))
-        .agg(F.sort_array(F.collect_list("nodeData")).alias("nodes"))
-        .withColumn("numbers", F.aggregate("nodes", root, number_children))
-        .withColumn("node", F.explode("nodes"))
-        .select(
-            "tree_no",
-            *named(
-                node_no=F.col("numbers")[node["id"]],
-                feature=F.when(is_inner, F.lit(grid.features)[axis]),
-                threshold=F.when(is_inner, cuts[axis][last_left_bin]),
-                node_class=node["prediction"],
-            ),
-        )
-    )
+        ).fit(vectors)
+
+    def fit_prepared(self, vectors: DataFrame, features: Sequence[str]) -> ForestModel:
+        fitted = self.grow(vectors)
+        importances = dict(zip(features, fitted.featureImportances.toArray().tolist()))
+        trees = read_trees(vectors.sparkSession, fitted, features)
+        return ForestModel(features, trees, importances)
+
+    def fit(self, labelled: DataFrame, features: Sequence[str]) -> ForestModel:
+        """Fit a forest on rows with ``pair_id``, ``label`` and filled features."""
+        with self.prepared(labelled, features) as vectors:
+            return self.fit_prepared(vectors, features)

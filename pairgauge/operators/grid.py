@@ -37,15 +37,6 @@ class Grid:
                 thresholds[feature].add(threshold)
         return cls({feature: sorted(found or {0.0}) for feature, found in thresholds.items()})
 
-    @classmethod
-    def of_bucketizer(cls, bucketizer: Bucketizer) -> "Grid":
-        """The grid that a ``bucketizer`` was made from."""
-        cuts = [
-            [math.nextafter(edge, -math.inf) for edge in edges[1:-1]]
-            for edges in bucketizer.getSplitsArray()
-        ]
-        return cls(dict(zip(bucketizer.getInputCols(), cuts)))
-
     @property
     def features(self) -> list[str]:
         return list(self.cuts)

@@ -96,6 +96,7 @@ def correct_exchanged_roles(documents: DataFrame) -> DataFrame:
     )
     corrections = {
         "performance": performance_record(F.col("performance.model_location")),
+        "roles_checked": F.lit(True),
         "classes": F.size("matrix"),
         "test_rows": F.round("test_rows").try_cast("long"),
     }

@@ -1,24 +1,32 @@
 """Strict parsing of JSON text, and checking it against a declared schema."""
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pairgauge.functions.json_values import has_type
 from pairgauge.functions.literals import struct_of
+from pairgauge.session import default_settings
 
 FieldPath = tuple[str, ...]
 
 
+def parsing_json(spark: SparkSession) -> AbstractContextManager:
+    """Within this, an object that names a field twice is well-formed, and its last value counts.
+
+    Spark offers that only as a setting of the session, so it is set only for a while.
+    """
+    return default_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
+
+
 def with_json_object(rows: DataFrame, text_column: str, object_column: str) -> DataFrame:
     """Add the text as a variant, or null unless it is exactly one well-formed JSON object.
 
-    If an object names a field twice, the last value counts. Spark offers that only as a setting
-    of the session, which this turns on.
+    Call this, and evaluate its result, within ``parsing_json``.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first value. So the text is parsed as the first element of an
     # array, and is whole only if its own hash, put behind it, turns up as the second.
     text = F.col(text_column)

@@ -11,6 +11,7 @@ from pairgauge.operators.components import connected_components
 from pairgauge.operators.documents import is_eligible
 from pairgauge.operators.pairs import with_deed_fields
 from pairgauge.operators.skew import lookup
+from pairgauge.session import shuffle_partitions
 from pairgauge.sources.scratch import materialize
 from pairgauge.spec import DEED_PAIR, LinkageSpec
 
@@ -62,18 +63,21 @@ def mutual_best(candidates: DataFrame, merit: str) -> DataFrame:
     )
 
 
-def group_deeds(deeds: DataFrame, links: DataFrame) -> DataFrame:
-    """Each deed with the least id, size and number of parcels of the group that links connect.
+def with_component(deeds: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``component``, which deeds share just if a chain of links connects them.
 
     A link to an id that is not among the deeds connects nothing.
     """
     edges = with_deed_fields(links.select(*DEED_PAIR), deeds, [], "left_semi")
     components = connected_components(edges).withColumnRenamed("node", "deed_id")
-    grouped = materialize(
-        deeds.join(components, "deed_id", "left").select(
-            "deed_id", *named(component=F.coalesce("component", "deed_id"), parcel=trimmed("apn"))
-        )
-    )
+    joined = deeds.join(components, "deed_id", "left")
+    return joined.withColumn("component", F.coalesce("component", "deed_id"))
+
+
+def group_deeds(deeds: DataFrame, links: DataFrame) -> DataFrame:
+    """Each deed with the least id, size and number of parcels of the group that links connect."""
+    parcels = deeds.select("deed_id", trimmed("apn").alias("parcel"))
+    grouped = materialize(with_component(parcels, links))
     totals = grouped.groupBy("component").agg(
         *named(
             group_deed_id=F.min("deed_id"),
@@ -101,9 +105,12 @@ def doubtful_labels(pairs: DataFrame, spec: LinkageSpec) -> DataFrame:
 def closest_calls(voted: DataFrame, trees: int, by: str, size: int) -> DataFrame:
     """Each group's ``size`` pairs on which the trees are most evenly divided, with their ``rank``.
 
-    Spark applies the filter on the rank before the shuffle too, so each task sends on only
-    ``size`` pairs of a group, however many it has.
+    A group is ranked in lanes first, so its last task gets at most ``size`` pairs from each lane,
+    however many the group has.
     """
     margin = F.abs(2 * F.col("match_votes") - trees)
-    rank = F.row_number().over(Window.partitionBy(by).orderBy(margin, "pair_id"))
-    return voted.withColumn("rank", rank).where(F.col("rank") <= size)
+    lane = F.pmod(F.xxhash64("pair_id"), F.lit(shuffle_partitions(voted.sparkSession)))
+    for group in ([by, lane], [by]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(margin, "pair_id"))
+        voted = voted.withColumn("rank", rank).where(F.col("rank") <= size)
+    return voted

@@ -5,14 +5,13 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairgauge.functions.literals import named
 from pairgauge.functions.log_text import WEIGHTS_LISTING
 from pairgauge.functions.scores import finite
-from pairgauge.operators.tally import NoTrainingRows, Tally, tally_values
+from pairgauge.operators.features import NoTrainingRows, feature_vector
 
 
 @dataclass(frozen=True)
@@ -38,39 +37,27 @@ class LogisticModel:
 class LogisticLearner:
     """When the search for the weights stops."""
 
-    methodology: ClassVar[str] = "LogisticRegression"
+    methodology: ClassVar[str] = "LogisticRegressionWithLBFGS"
 
     max_iterations: int = 100
     tolerance: float = 1e-6
 
-    def tally(
-        self,
-        labelled: DataFrame,
-        features: Sequence[str],
-        by: Sequence[str] = (),
-        is_training: Column | None = None,
-    ) -> Tally:
-        """Count equal rows together, for the same loss from fewer rows. No row affects another."""
-        return tally_values(labelled, features, by)
-
-    def fit(self, tally: Tally) -> LogisticModel:
-        """Find the weights of least log loss over the tallied rows."""
-        if tally.rows.isEmpty():
+    def fit(self, labelled: DataFrame, features: Sequence[str]) -> LogisticModel:
+        """Find the weights of least log loss over all the rows, without shuffling them."""
+        if labelled.isEmpty():
             raise NoTrainingRows()
         # Spark ML gives no weight to a constant feature, though without an intercept it may need
         # one. A row of zeros keeps features from being constant, and no weights change its loss.
-        origin = tally.rows.sparkSession.range(1, numPartitions=1).select(
-            *named(**dict.fromkeys(tally.features, 0.0), label=1.0, row_count=1)
+        origin = labelled.sparkSession.range(1, numPartitions=1).select(
+            *named(**dict.fromkeys(features, 0.0), label=1.0)
         )
-        rows = tally.rows.select(*origin.columns).unionByName(origin)
-        vector = array_to_vector(F.array(*map(finite, tally.features)))
+        rows = labelled.select(*origin.columns).unionByName(origin)
         regression = LogisticRegression(
-            weightCol="row_count",
             family="binomial",
             fitIntercept=False,
             regParam=0.0,
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        fitted = regression.fit(rows.withColumn("features", vector))
-        return LogisticModel(dict(zip(tally.features, fitted.coefficients.toArray().tolist())))
+        fitted = regression.fit(rows.select("label", feature_vector(features)))
+        return LogisticModel(dict(zip(features, fitted.coefficients.toArray().tolist())))

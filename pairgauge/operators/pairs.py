@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from pairgauge.functions.literals import named, rows_of, struct_of
 from pairgauge.functions.scores import is_hit, number
@@ -27,10 +28,19 @@ def to_long_form(pairs: DataFrame, characteristics: Sequence[Characteristic]) ->
     return pairs.select("pair_id", values).where(F.col("value").isNotNull())
 
 
+def all_values(pairs: DataFrame) -> DataFrame:
+    """The long form of every numeric column but the ids, whether or not a spec declares it."""
+    others = pairs.drop("pair_id", *DEED_PAIR).schema
+    names = [column.name for column in others if isinstance(column.dataType, NumericType)]
+    values = rows_of(struct_of(characteristic=name, value=number(name)) for name in names)
+    return pairs.select("pair_id", values).where(F.col("value").isNotNull())
+
+
 def to_wide_form(values: DataFrame, characteristics: Sequence[Characteristic]) -> DataFrame:
     """The long form with a column per characteristic again, as profiling and training take it."""
     name, value = F.col("characteristic"), F.col("value")
-    return values.groupBy("pair_id").agg(
+    wanted = values.where(name.isin([each.name for each in characteristics]))
+    return wanted.groupBy("pair_id").agg(
         *[F.max(F.when(name == each.name, value)).alias(each.name) for each in characteristics]
     )
 
@@ -46,16 +56,23 @@ def latest_scoring(pairs: DataFrame, columns: Sequence[str], **aggregates: Colum
     )
 
 
-def merge_scorings(current: DataFrame, ledger: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The latest scoring of each deed pair among the current and the fresh rows.
+def as_merge_entries(fresh: DataFrame) -> DataFrame:
+    """Each scoring twice: as its deed pair's candidate for the latest, and as a ``merged_id``."""
+    ledger = fresh.select(*DEED_PAIR, F.col("pair_id").alias("merged_id"))
+    scorings = fresh.withColumn("times_scored", F.lit(1).cast("long"))
+    return scorings.unionByName(ledger, allowMissingColumns=True)
+
+
+def reduce_merge_entries(entries: DataFrame) -> DataFrame:
+    """Each deed pair's latest scoring with its summed ``times_scored``, and all merged ids.
 
-    ``times_scored`` counts its fresh rows and those in the ``ledger`` of ids merged before. Ledger
-    rows have no time, so none of them is ever the latest.
+    The ids are sorted within each file, so that a search for some of them can skip the others.
     """
-    values = fresh.drop(*DEED_PAIR, "pair_id", "scored_at").columns
-    counted = fresh.unionByName(ledger, allowMissingColumns=True).withColumn("counts", F.lit(True))
-    rows = counted.unionByName(current, allowMissingColumns=True)
-    return latest_scoring(rows, values, times_scored=F.count("counts"))
+    is_scoring = F.col("merged_id").isNull()
+    values = entries.drop(*DEED_PAIR, "pair_id", "scored_at", "times_scored", "merged_id").columns
+    latest = latest_scoring(entries.where(is_scoring), values, times_scored=F.sum("times_scored"))
+    ledger = entries.where(~is_scoring).sortWithinPartitions("merged_id")
+    return latest.unionByName(ledger, allowMissingColumns=True)
 
 
 def changes_on_rescoring(pairs: DataFrame, characteristics: Sequence[Characteristic]) -> DataFrame:

@@ -48,6 +48,24 @@ def runs_without_document(lines: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def summarise_runs(lines: DataFrame, documents: DataFrame) -> DataFrame:
+    """One row per run with a document or lines: its start, index, accuracy and size of log."""
+    logged = lines.groupBy("run_id").agg(
+        *named(
+            first_millis=F.min("date_time_millis"),
+            log_lines=F.count("*"),
+            log_chars=F.sum(F.length("message")),
+        )
+    )
+    heads = documents.select("run_id", "date_time_millis", "doc_index", "performance.accuracy")
+    return (
+        heads.distinct()
+        .join(logged, "run_id", "full")
+        .withColumn("start_millis", F.coalesce("date_time_millis", "first_millis"))
+        .fillna(0, ["log_lines", "log_chars"])
+    )
+
+
 def as_progress(lines: DataFrame) -> DataFrame:
     """What each single line says about the progress of its run."""
     return lines.select(

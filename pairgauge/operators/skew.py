@@ -1,9 +1,9 @@
-"""A lookup join that stays balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgauge.functions.literals import array_literal
@@ -12,6 +12,7 @@ from pairgauge.session import shuffle_partitions
 # The fullest keys are found by a sketch with so many counters, and so many can be salted.
 COUNTERS = 1000
 MAX_HOT_KEYS = 200
+PARTS_PER_TASK = 8
 SALT = "_salt"
 
 
@@ -27,14 +28,30 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """By hash, the keys that would fill over half a task, and into how many halves each must go.
+    """By hash, the keys that would fill over half a task, and into how many parts each must go.
 
     It takes one pass in fixed memory.
     """
     fullest = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {COUNTERS})")
     counted, total = rows.select(F.xxhash64(*keys).alias("key")).agg(fullest, F.count("*")).first()
-    half_task = total / shuffle_partitions(rows.sparkSession) / 2
-    return {key: math.ceil(count / half_task) for key, count in counted if count > half_task}
+    task = total / shuffle_partitions(rows.sparkSession)
+    return {key: math.ceil(PARTS_PER_TASK * n / task) for key, n in counted if n > task / 2}
+
+
+def _salt_count(salts: Mapping[int, int], keys: Sequence[str]) -> Column:
+    by_hash = F.map_from_arrays(
+        array_literal(list(salts), "long"), array_literal(list(salts.values()), "int")
+    )
+    return F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
+
+
+def _dealt(rows: DataFrame, salt: str, count: Column) -> DataFrame:
+    # The partition number separates rows that are exact copies. A retried task repeats its salts.
+    return rows.withColumn(salt, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), count))
+
+
+def _copied(rows: DataFrame, salt: str, count: Column) -> DataFrame:
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1)))
 
 
 def lookup(
@@ -51,15 +68,18 @@ def lookup(
     keys' table rows are copied. ``keys_from`` may name a frame with the same keys that is cheaper
     to read than ``rows``.
     """
-    if fits_broadcast(table) or not (
-        salts := salts_of_hot_keys(rows if keys_from is None else keys_from, keys)
-    ):
+    counted = rows if keys_from is None else keys_from
+    if fits_broadcast(table) or not (salts := salts_of_hot_keys(counted, keys)):
         return rows.join(table, list(keys), how)
-    by_hash = F.map_from_arrays(
-        array_literal(list(salts), "long"), array_literal(list(salts.values()), "int")
-    )
-    n_salts = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(1))
-    # The partition number separates rows that are exact copies. A retried task repeats its salts.
-    salted = rows.withColumn(SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), n_salts))
-    copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [*keys, SALT], how).drop(SALT)
+    count = _salt_count(salts, keys)
+    salted = _dealt(rows, SALT, count).join(_copied(table, SALT, count), [*keys, SALT], how)
+    return salted.drop(SALT)
+
+
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    in_left, in_right = (_salt_count(salts_of_hot_keys(side, keys), keys) for side in (left, right))
+    salts = [f"{SALT}_left", f"{SALT}_right"]
+    left = _copied(_dealt(left, salts[0], in_left), salts[1], in_right)
+    right = _copied(_dealt(right, salts[1], in_right), salts[0], in_left)
+    return left.join(right, [*keys, *salts]).drop(*salts)

@@ -1,11 +1,8 @@
-"""Training a model on some labelled pairs and testing it on the others.
-
-The pairs are counted into one tally, apart for each side of the split or each fold. All fitting
-and testing then reads that tally instead of the pairs.
-"""
+"""Training a model on some labelled pairs and testing it on the others."""
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import product
 
@@ -14,22 +11,24 @@ from pyspark.sql import functions as F
 
 from pairgauge.operators.evaluation import OUTCOMES
 from pairgauge.operators.features import Split, fold_number
-from pairgauge.operators.forest import ForestLearner, ForestModel
+from pairgauge.operators.forest import ForestLearner
 from pairgauge.operators.logistic import LogisticLearner, LogisticModel
-from pairgauge.operators.tally import Tally
+from pairgauge.operators.saved_model import MatchModel
+from pairgauge.operators.voting import VotingForest
 from pairgauge.session import for_each
 from pairgauge.sources.schemas import DOUBLE, LONG, record
+from pairgauge.sources.scratch import materialize
 from pairgauge.sources.small import collect_small, small_table
 
 Learner = ForestLearner | LogisticLearner
-Model = ForestModel | LogisticModel
+Model = VotingForest | MatchModel | LogisticModel
 
 
 @dataclass(frozen=True)
 class Trial:
     """A model and how it did: ``cells`` counts its test rows by (label, prediction)."""
 
-    model: Model
+    model: Model | None
     labelled_rows: int
     match_rows: int
     cells: Mapping[tuple[float, float], int]
@@ -63,17 +62,16 @@ class Trial:
         return small_table(spark, rows, schema)
 
 
-def train(labelled: DataFrame, features: Sequence[str], learner: Learner) -> Model:
-    """Train on all the given rows."""
-    return learner.fit(learner.tally(labelled, features))
+# What stands for a trial that had no rows to learn from.
+UNTRAINED = Trial(model=None, labelled_rows=0, match_rows=0, cells={})
 
 
-def assess(model: Model, labelled: DataFrame, is_test: Column, weight: Column | int = 1) -> Trial:
+def assess(model: Model, labelled: DataFrame, is_test: Column) -> Trial:
     """Count the labelled rows and the model's outcomes on the test rows, in one scan."""
     counts = (
         model.score(labelled)
         .groupBy(is_test.alias("is_test"), "label", "prediction")
-        .agg(F.sum(F.lit(weight)).alias("rows"))
+        .agg(F.count("*").alias("rows"))
     )
     labels, cells = Counter(), {}
     for row in collect_small(counts, 2 * len(OUTCOMES), "counts of a binary classifier"):
@@ -83,18 +81,12 @@ def assess(model: Model, labelled: DataFrame, is_test: Column, weight: Column |
     return Trial(model, labels.total(), labels[1], cells)
 
 
-def _try_on(tally: Tally, learner: Learner, is_test: Column) -> Trial:
-    return assess(learner.fit(tally.where(~is_test)), tally.rows, is_test, F.col("row_count"))
-
-
 def hold_out(
     labelled: DataFrame, features: Sequence[str], learner: Learner, split: Split = Split()
 ) -> Trial:
     """Train on one side of the split and test on the other."""
-    sided = labelled.withColumn("is_training", split.is_training())
-    is_training = F.col("is_training")
-    tally = learner.tally(sided, features, ["is_training"], is_training)
-    return _try_on(tally, learner, ~is_training)
+    model = learner.fit(labelled.where(split.is_training()), features)
+    return assess(model, labelled, ~split.is_training())
 
 
 def cross_validate(
@@ -102,16 +94,21 @@ def cross_validate(
 ) -> dict[tuple[ForestLearner, int], Trial]:
     """A trial for each learner and fold, trained on the other folds.
 
-    All share one tally, so the pairs are read twice however many trials there are. Its bins come
-    from the features of all folds; no label has a say in them.
+    The pairs are read once, and each fold's training rows are prepared once for all learners.
     """
-    if len({learner.max_bins for learner in learners}) != 1:
-        raise ValueError("Cross-validation needs learners that agree on the number of bins.")
-    tally = learners[0].tally(labelled.withColumn("fold", fold_number(folds)), features, ["fold"])
+    if len({(learner.max_fit_rows, learner.seed) for learner in learners}) != 1:
+        raise ValueError("Cross-validation needs learners that are fitted on the same rows.")
+    rows = materialize(labelled.select("pair_id", "label", *features))
+    is_test = [fold_number(folds) == fold for fold in range(folds)]
+    with ExitStack() as held:
+        prepared = [
+            held.enter_context(learners[0].prepared(rows.where(~tested), features))
+            for tested in is_test
+        ]
 
-    def attempt(setting: tuple[ForestLearner, int]) -> Trial:
-        learner, fold = setting
-        return _try_on(tally, learner, F.col("fold") == fold)
+        def attempt(setting: tuple[ForestLearner, int]) -> Trial:
+            learner, fold = setting
+            return assess(learner.fit_prepared(prepared[fold], features), rows, is_test[fold])
 
-    settings = list(product(learners, range(folds)))
-    return dict(zip(settings, for_each(labelled.sparkSession, attempt, settings)))
+        settings = list(product(learners, range(folds)))
+        return dict(zip(settings, for_each(rows.sparkSession, attempt, settings)))

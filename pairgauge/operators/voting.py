@@ -10,12 +10,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgauge.functions.literals import array_literal
+from pairgauge.functions.log_text import FOREST_LISTING
 from pairgauge.operators.grid import Grid, Question
-from pairgauge.sources.small import collect_small
+from pairgauge.sources.schemas import SAVED_FORESTS
+from pairgauge.sources.small import collect_small, small_table
 
 MAX_NODES = 1_000_000
 MAX_TABLE_CELLS = 1 << 19
@@ -50,17 +52,41 @@ class VotingForest:
         nodes = [node for tree in self.trees.values() for node in tree.values()]
         return {(node.feature, node.threshold) for node in nodes if not node.is_leaf}
 
+    @property
+    def node_count(self) -> int:
+        return sum(map(len, self.trees.values()))
+
+    @property
+    def listing(self) -> str:
+        """The trees as indented rules, for the run log."""
+        lines = [FOREST_LISTING]
+        for tree_no, tree in sorted(self.trees.items()):
+            lines += [f"  Tree {tree_no}:", *_rules(tree)]
+        return "\n".join(lines)
+
+    def node_table(self, spark: SparkSession, name: str) -> DataFrame:
+        """The nodes as rows of ``saved_forests``."""
+        rows = [
+            {"forest_name": name, "tree_no": tree_no, "node_no": number, **node._asdict()}
+            for tree_no, tree in self.trees.items()
+            for number, node in tree.items()
+        ]
+        return small_table(spark, rows, SAVED_FORESTS.schema)
+
     def with_votes(self, rows: DataFrame) -> DataFrame:
         """Add ``match_votes``, the trees that call a row a match. Its features must be filled.
 
         The votes of every grid cell are tabulated beforehand, so a row costs one lookup instead
-        of a walk through every tree. Only a forest with too many cells for that is walked. Either
-        way there is no shuffle, and it works on a stream.
+        of a walk through every tree. A forest with too many cells for that is compiled to nested
+        conditions. Either way there is no shuffle, and it works on a stream.
         """
         grid = Grid.of_splits(self.features, self.splits)
         if grid.size > MAX_TABLE_CELLS:
-            votes = F.array(*[F.expr(_vote_sql(tree)) for tree in self.trees.values()])
-            return rows.withColumn("match_votes", F.aggregate(votes, F.lit(0), lambda a, b: a + b))
+            # Fused with its stage, the forest would be one method, too long for the JVM to compile.
+            # A higher-order function beside it prevents that, and each tree gets its own methods.
+            unfused = F.aggregate(F.array(self.features[0]), F.lit(0), lambda zero, _: zero)
+            votes = F.expr(_sum_sql([_vote_sql(tree) for tree in self.trees.values()]))
+            return rows.withColumn("match_votes", unfused + votes)
         table = np.zeros(grid.shape, dtype=np.int32)
         for tree in self.trees.values():
             for box in _match_boxes(tree, grid):
@@ -110,6 +136,23 @@ def _vote_sql(tree: Tree, number: int = 1) -> str:
     return f"if(`{column}` <= {threshold}, {left}, {right})"
 
 
+def _sum_sql(terms: Sequence[str]) -> str:
+    """A sum in halves, which keeps the expression shallow."""
+    half = len(terms) // 2
+    return f"({_sum_sql(terms[:half])} + {_sum_sql(terms[half:])})" if half else terms[0]
+
+
+def _rules(tree: Tree, number: int = 1) -> Iterator[str]:
+    node, indent = tree[number], " " * (3 + number.bit_length())
+    if node.is_leaf:
+        yield f"{indent}Predict: {node.node_class}"
+    else:
+        yield f"{indent}If ({node.feature} <= {node.threshold})"
+        yield from _rules(tree, 2 * number)
+        yield f"{indent}Else ({node.feature} > {node.threshold})"
+        yield from _rules(tree, 2 * number + 1)
+
+
 def _faults(tree: Tree, features: Sequence[str]) -> Iterator[str]:
     if 1 not in tree:
         yield "it has no root"

@@ -1,8 +1,12 @@
 """Keeping the block table true to its key: (``group_id``, ``entity_id``, ``group_type``)."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pairgauge.operators.block_building import build_blocks, fits_no_block, require_sound_key
 from pairgauge.operators.blocks import (
+    COUNTERS,
     count_problems,
     has_whole_key,
     offending_rows,
@@ -10,39 +14,72 @@ from pairgauge.operators.blocks import (
     versions_of_members,
     versions_of_updates,
 )
+from pairgauge.operators.json_documents import parsing_json
+from pairgauge.run import now_millis, time_fields
 from pairgauge.session import together
 from pairgauge.sources.reader import Data, read_table
-from pairgauge.sources.schemas import BLOCK_MEMBERS, BLOCK_UPDATES, BLOCK_VERSION
+from pairgauge.sources.schemas import BLOCK_KEY, BLOCK_MEMBERS, BLOCK_UPDATES, BLOCK_VERSION, DEEDS
+from pairgauge.sources.scratch import materialize
 from pairgauge.sources.store import Store
 
 
 class BlockTable:
     """A stored block table with one row per key, and its quarantine for rows without a key."""
 
-    def __init__(self, store: Store, name: str, max_deltas: int = 0):
-        self.rows = store.keyed_table(name, BLOCK_VERSION, reduce_versions, max_deltas)
+    def __init__(self, store: Store, name: str):
+        self.rows = store.keyed_table(name, BLOCK_VERSION, BLOCK_KEY, reduce_versions)
         self.quarantine = store.keyed_table(
-            f"{name}_quarantine", BLOCK_VERSION, lambda rows: rows.distinct(), max_deltas
+            f"{name}_quarantine", BLOCK_VERSION, BLOCK_VERSION.names, lambda rows: rows.distinct()
+        )
+
+    def merge(self, versions: DataFrame, batch_id: int) -> None:
+        """Merge one batch of a stream, whose versions may come in any order and again."""
+        together(
+            versions.sparkSession,
+            lambda: self.rows.merge(versions.where(has_whole_key()), batch_id),
+            lambda: self.quarantine.merge(versions.where(~has_whole_key()), batch_id),
         )
 
-    def merge(self, versions: DataFrame) -> None:
-        """Merge versions in any order. Merging them again changes neither table."""
+    def merge_changes(self, versions: DataFrame) -> None:
+        """Merge versions of which most are known, writing only the keys that differ."""
         together(
             versions.sparkSession,
-            lambda: self.rows.merge(versions.where(has_whole_key())),
-            lambda: self.quarantine.merge(versions.where(~has_whole_key())),
+            lambda: self.rows.merge_changes(versions.where(has_whole_key())),
+            lambda: self.quarantine.merge_changes(versions.where(~has_whole_key())),
         )
 
 
+def build_blocks_job(
+    spark: SparkSession, data: Data, store_dir: str | None = None, batch_time: str | None = None
+) -> DataFrame:
+    """Build the block table from the deeds: by parcel, by street, and by buyer and year.
+
+    All blocks lie within a county. Rows are stamped with ``batch_time``, by default the present
+    in UTC. The table replaces the store's ``built_blocks`` only if its key is sound, and the deeds
+    that fit no block are quarantined.
+    """
+    deeds, store = read_table(spark, data, DEEDS), Store(spark, store_dir)
+    stamp = datetime.fromisoformat(batch_time or time_fields(now_millis())["time_stamp"])
+    members = materialize(build_blocks(deeds, stamp))
+    require_sound_key(members)
+    built, _ = together(
+        spark,
+        lambda: store.snapshot_table("built_blocks").replace(members),
+        lambda: store.snapshot_table("unblocked_deeds").replace(deeds.where(fits_no_block())),
+    )
+    return built.select("group_type", "identity_key", "entity_id", "group_id", *COUNTERS)
+
+
 def validate_blocks(spark: SparkSession, data: Data, store_dir: str | None = None) -> DataFrame:
     """Count the block rows with a ``null_key``, a ``duplicate_key`` or ``bad_json``, per key.
 
     The rows themselves are quarantined. The job fails if a declared column is absent or has
     another type.
     """
-    offending = offending_rows(read_table(spark, data, BLOCK_MEMBERS))
     quarantine = Store(spark, store_dir).snapshot_table("quarantined_block_members")
-    return count_problems(quarantine.replace(offending))
+    with parsing_json(spark):
+        offending = quarantine.replace(offending_rows(read_table(spark, data, BLOCK_MEMBERS)))
+    return count_problems(offending)
 
 
 def upsert_blocks(spark: SparkSession, data: Data, store_dir: str | None = None) -> DataFrame:
@@ -54,5 +91,5 @@ def upsert_blocks(spark: SparkSession, data: Data, store_dir: str | None = None)
     members = versions_of_members(read_table(spark, data, BLOCK_MEMBERS))
     updates = versions_of_updates(read_table(spark, data, BLOCK_UPDATES))
     table = BlockTable(Store(spark, store_dir), "blocks")
-    table.merge(members.unionByName(updates))
+    table.merge_changes(members.unionByName(updates))
     return table.rows.read().drop("update_id")

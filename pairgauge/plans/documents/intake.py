@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pairgauge.functions.literals import named
 from pairgauge.operators.documents import performance_rates, with_characteristic_rows
 from pairgauge.operators.history import correct_exchanged_roles
-from pairgauge.operators.json_documents import check_json
+from pairgauge.operators.id_ranges import among_ids_of
+from pairgauge.operators.json_documents import check_json, parsing_json
 from pairgauge.session import together
 from pairgauge.sources.reader import Data, read_table
 from pairgauge.sources.schemas import (
@@ -18,6 +19,7 @@ from pairgauge.sources.schemas import (
 )
 from pairgauge.sources.scratch import cached
 from pairgauge.sources.store import Store
+from pairgauge.sources.tables import JSON_SINK, Sink
 
 
 class SubmissionIntake:
@@ -32,10 +34,12 @@ class SubmissionIntake:
     def load(self, submissions: DataFrame) -> None:
         """Store each submission once, whether it repeats here or has been loaded before."""
         key = ["submission_id"]
-        checked = check_json(submissions.dropDuplicates(key), "body_json", SUBMISSION_BODY)
-        with cached(checked):
-            least, greatest = checked.agg(F.min(*key), F.max(*key)).first()
-            among = F.col(*key).between(least, greatest)
+        distinct = submissions.dropDuplicates(key)
+        with (
+            parsing_json(submissions.sparkSession),
+            cached(check_json(distinct, "body_json", SUBMISSION_BODY)) as checked,
+        ):
+            among = among_ids_of(checked, *key)
             is_valid = F.size("violations") == 0
             together(
                 submissions.sparkSession,
@@ -47,24 +51,27 @@ class SubmissionIntake:
 def validate_metric_submissions(
     spark: SparkSession, data: Data, store_dir: str | None = None
 ) -> DataFrame:
-    """Check raw documents against their declared schema, and list each violation in quarantine.
+    """Check raw documents against their declared schema, and list each of their violations.
 
     Valid documents go to a typed table; the others are quarantined with their raw text.
     """
     intake = SubmissionIntake(Store(spark, store_dir))
-    intake.load(read_table(spark, data, METRIC_SUBMISSIONS))
-    return intake.quarantine.read().select("submission_id", F.inline("violations"))
+    submissions = read_table(spark, data, METRIC_SUBMISSIONS)
+    intake.load(submissions)
+    given = submissions.select("submission_id").distinct()
+    quarantined = intake.quarantine.read().join(given, "submission_id", "left_semi")
+    return quarantined.select("submission_id", F.inline("violations"))
 
 
 def archive_metric_documents(
-    spark: SparkSession, data: Data, store_dir: str | None = None
+    spark: SparkSession, data: Data, store_dir: str | None = None, sink: Sink = JSON_SINK
 ) -> DataFrame:
     """Add documents to the store, each run's once, and return the store as a flat table.
 
     There is a row for each characteristic of each document; a document without any has one row
     at position -1.
     """
-    documents = Store(spark, store_dir).documents
+    documents = Store(spark, store_dir, sink).documents
     documents.append_new(read_table(spark, data, METRIC_DOCS))
     return with_characteristic_rows(documents.read()).select(
         "run_id",
@@ -85,10 +92,12 @@ def correct_stored_forest_metrics(
     """Repair forest documents that were recorded with label and prediction exchanged.
 
     Their rates are worked out again from the text of their confusion matrix. The repaired
-    documents go to a table of their own, and the originals stay as they are. Documents written
-    by this library have their roles right and must not be put through this job.
+    documents go to a table of their own, and the originals stay as they are. Documents that this
+    library wrote or repaired are marked ``roles_checked``, and are left alone.
     """
-    forests = read_table(spark, data, METRIC_DOCS).where(F.col("methodology") == "RandomForest")
+    is_suspect = (F.col("methodology") == "RandomForest") & ~F.col("roles_checked").eqNullSafe(True)
+    documents = read_table(spark, data, METRIC_DOCS).select(*METRIC_DOCS.all_columns.names)
+    forests = documents.where(is_suspect)
     table = Store(spark, store_dir).snapshot_table("corrected_metric_docs")
     corrected = table.replace(correct_exchanged_roles(forests))
     figures = corrected.select("run_id", "classes", "test_rows", *performance_rates())

@@ -17,41 +17,53 @@ from pairgauge.operators.documents import (
 )
 from pairgauge.operators.evaluation import count_cells, evaluate, performance_record
 from pairgauge.operators.profile import profile
-from pairgauge.run import Run
+from pairgauge.run import UTC, Run
 from pairgauge.sources.reader import Data, read_table
 from pairgauge.sources.schemas import DEED_PAIRS, DEEDS, PAIR_PREDICTIONS
 from pairgauge.sources.store import PROFILES_INDEX, REGISTRATIONS_INDEX, Store
+from pairgauge.sources.tables import JSON_SINK, Sink
 from pairgauge.spec import DEED_LINKAGE, DEED_SCORES, LinkageSpec
 
 
 def _store_document(store: Store, run: Run, index: str, content: DataFrame) -> DataFrame:
-    store.documents.append(as_documents(content, run), index)
+    store.documents.append(run, as_documents(content, run), index)
     return store.documents.of_run(run, index)
 
 
 def score_profile_job(
-    spark: SparkSession, data: Data, store_dir: str | None = None, spec: LinkageSpec = DEED_SCORES
+    spark: SparkSession,
+    data: Data,
+    store_dir: str | None = None,
+    spec: LinkageSpec = DEED_SCORES,
+    sink: Sink = JSON_SINK,
+    time_zone: str = UTC,
 ) -> DataFrame:
     """Profile the four similarity scores over all pairs, into the index ``linkage_metrics``."""
     profiles = profile(read_table(spark, data, DEED_PAIRS), spec.characteristics)
     content = characteristics_part(profiles, spec.characteristics)
-    document = _store_document(Store(spark, store_dir), Run(spec), PROFILES_INDEX, content)
+    run = Run(spec, time_zone=time_zone)
+    document = _store_document(Store(spark, store_dir, sink), run, PROFILES_INDEX, content)
     figures = ["hit_score", "sample", "min", "max", "avg", "mean", "stddev", "hits"]
     listed = document.select(F.inline("characteristic_list"))
     return listed.select(F.col("name").alias("characteristic"), *figures)
 
 
 def linkage_registration_job(
-    spark: SparkSession, data: Data, store_dir: str | None = None, spec: LinkageSpec = DEED_LINKAGE
+    spark: SparkSession,
+    data: Data,
+    store_dir: str | None = None,
+    spec: LinkageSpec = DEED_LINKAGE,
+    sink: Sink = JSON_SINK,
+    time_zone: str = UTC,
 ) -> DataFrame:
     """Register the linkage in the index ``metric_test``, with the populations of both providers.
 
     A deed is eligible if it has a parcel number, by which its pairs can be labelled.
     """
-    run = Run(spec)
+    run = Run(spec, time_zone=time_zone)
     populations = populations_part(read_table(spark, data, DEEDS), spec)
     content = populations.withColumn("characteristic_list", F.array(declared_info(spec.label)))
-    document = _store_document(Store(spark, store_dir), run, REGISTRATIONS_INDEX, content)
+    document = _store_document(Store(spark, store_dir, sink), run, REGISTRATIONS_INDEX, content)
 
     sides = [struct_of(side=side, info=F.col(f"{side}_info")) for side in ("source", "target")]
     label = F.col("characteristic_list")[0]
@@ -73,12 +85,14 @@ def full_metric_document(
     store_dir: str | None = None,
     spec: LinkageSpec = DEED_LINKAGE,
     model_name: str = "forest_live",
+    sink: Sink = JSON_SINK,
+    time_zone: str = UTC,
 ) -> DataFrame:
     """Store one complete report: populations, all six profiles and the live model's performance.
 
     The result has a row for each characteristic, with the report's main figures beside it.
     """
-    run = Run(spec)
+    run = Run(spec, time_zone=time_zone)
     profiles = profile(read_table(spark, data, DEED_PAIRS), spec.characteristics)
     predictions = read_table(spark, data, PAIR_PREDICTIONS).where(F.col("model_name") == model_name)
     evaluation = evaluate(count_cells(predictions, ["model_name"]), ["model_name"])
@@ -87,7 +101,7 @@ def full_metric_document(
         characteristics_part(profiles, spec.characteristics, spec.label),
         evaluation.select(performance_record()),
     )
-    document = _store_document(Store(spark, store_dir), run, PROFILES_INDEX, content)
+    document = _store_document(Store(spark, store_dir, sink), run, PROFILES_INDEX, content)
 
     name = F.col("info.name")
     return with_characteristic_rows(document).select(

@@ -19,11 +19,12 @@ from pairgauge.operators.evaluation import (
     performance_record,
     with_both_roles,
 )
-from pairgauge.run import Run
+from pairgauge.run import UTC, Run
 from pairgauge.sources.reader import Data, read_table
 from pairgauge.sources.schemas import PAIR_PREDICTIONS
 from pairgauge.sources.scratch import materialize
 from pairgauge.sources.store import TRIALS_INDEX, Store
+from pairgauge.sources.tables import JSON_SINK, Sink
 from pairgauge.spec import DEED_LINKAGE
 
 MODEL = ["model_name"]
@@ -60,15 +61,22 @@ def swapped_role_metrics(spark: SparkSession, data: Data) -> DataFrame:
 
     Older forest documents hold the exchanged figures; this makes them comparable with new ones.
     """
-    evaluations = evaluate(with_both_roles(_cells(spark, data)), [*MODEL, "roles"])
+    cells = with_both_roles(_cells(spark, data))
+    evaluations = evaluate(cells, [*MODEL, "roles"], with_matrix=False)
     return evaluations.select(*MODEL, "roles", F.size("labels").alias("labels"), *WEIGHTED_MEASURES)
 
 
-def performance_records(spark: SparkSession, data: Data, store_dir: str | None = None) -> DataFrame:
+def performance_records(
+    spark: SparkSession,
+    data: Data,
+    store_dir: str | None = None,
+    sink: Sink = JSON_SINK,
+    time_zone: str = UTC,
+) -> DataFrame:
     """Store one metric document per model with its performance, and return what was stored."""
-    store, run = Store(spark, store_dir), Run(DEED_LINKAGE)
-    store.documents.append(as_documents(_evaluations(spark, data, run), run), TRIALS_INDEX)
-    stored = store.documents.read(TRIALS_INDEX, since=run)
+    store, run = Store(spark, store_dir, sink), Run(DEED_LINKAGE, time_zone=time_zone)
+    store.documents.append(run, as_documents(_evaluations(spark, data, run), run), TRIALS_INDEX)
+    stored = store.documents.read(TRIALS_INDEX, month_of=run)
     return stored.where(F.col("run_id") == run.id_for("linkage_name")).select(
         F.col("linkage_name").alias("model_name"),
         *performance_rates(),
@@ -77,15 +85,21 @@ def performance_records(spark: SparkSession, data: Data, store_dir: str | None =
     )
 
 
-def evaluation_run_log(spark: SparkSession, data: Data, store_dir: str | None = None) -> DataFrame:
+def evaluation_run_log(
+    spark: SparkSession,
+    data: Data,
+    store_dir: str | None = None,
+    sink: Sink = JSON_SINK,
+    time_zone: str = UTC,
+) -> DataFrame:
     """Log every figure of every model, as a training run does, and return the new entries.
 
     Each model also gets a metric document, to which its entries point by ``run_id``.
     """
-    store, run = Store(spark, store_dir), Run(DEED_LINKAGE)
+    store, run = Store(spark, store_dir, sink), Run(DEED_LINKAGE, time_zone=time_zone)
     evaluations = materialize(_evaluations(spark, data, run))
     store.run_log.append(run, log_entries(evaluations, ["run_id", "linkage_name"]))
-    store.documents.append(as_documents(evaluations, run), TRIALS_INDEX)
-    logged = store.run_log.read(since=run).where(F.col("run_id") == run.id_for("metric.name"))
+    store.documents.append(run, as_documents(evaluations, run), TRIALS_INDEX)
+    logged = store.run_log.read(month_of=run).where(F.col("run_id") == run.id_for("metric.name"))
     model_name = F.col("metric.name").alias("model_name")
     return logged.select(model_name, "seq", "measure", "label", "value", "message")

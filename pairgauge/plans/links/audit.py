@@ -1,11 +1,14 @@
 """Checking the linkage: what it has reached, and which pairs a person should look at."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pairgauge.functions.scores import is_ambiguous, number
+from pairgauge.functions.scores import is_hit, is_unambiguous, number
 from pairgauge.operators.features import fill_features
 from pairgauge.operators.links import closest_calls, coverage, doubtful_labels
-from pairgauge.operators.pairs import with_deed_fields
+from pairgauge.operators.near_parcels import near_parcel_deeds
+from pairgauge.operators.pairs import latest_scoring, with_deed_fields
+from pairgauge.operators.verdicts import judge_methods
 from pairgauge.operators.voting import load_forest
 from pairgauge.sources.reader import Data, read_table
 from pairgauge.sources.schemas import DEED_PAIRS, DEEDS, PAIR_PREDICTIONS, SAVED_FORESTS
@@ -34,14 +37,40 @@ def uncertain_pair_queue(
 ) -> DataFrame:
     """Each county's unlabelled pairs on which a saved forest is least sure, to be judged by hand.
 
-    A pair is unlabelled if its parcel numbers give no clear answer and ``pair_predictions`` holds
-    no verdict on it. A verdict on such a pair teaches the next model the most.
+    A deed pair counts once, by its latest scoring. It is unlabelled if none of its scorings has a
+    clear answer from the parcel numbers or a verdict in ``pair_predictions``. A verdict on such a
+    pair teaches the next model the most.
     """
-    nodes = read_table(spark, data, SAVED_FORESTS)
-    forest = load_forest(nodes, forest_name, DEED_LINKAGE.feature_names)
-    ambiguous = read_table(spark, data, DEED_PAIRS).where(is_ambiguous(DEED_LINKAGE.label))
-    voted = forest.with_votes(fill_features(ambiguous, DEED_LINKAGE))
+    features = DEED_LINKAGE.feature_names
+    forest = load_forest(read_table(spark, data, SAVED_FORESTS), forest_name, features)
     verdicts = read_table(spark, data, PAIR_PREDICTIONS).where(number("label").isNotNull())
-    unlabelled = voted.join(verdicts.select("pair_id").distinct(), "pair_id", "left_anti")
-    queue = closest_calls(unlabelled, len(forest.trees), "county_code", per_county)
+    judged = verdicts.select("pair_id", F.lit(True).alias("has_verdict")).distinct()
+    scorings = read_table(spark, data, DEED_PAIRS).join(judged, "pair_id", "left")
+    labels = F.count_if(F.col("has_verdict") | is_unambiguous(DEED_LINKAGE.label))
+    latest = latest_scoring(scorings, ["county_code", *features], labels=labels)
+    voted = forest.with_votes(fill_features(latest.where("labels = 0"), DEED_LINKAGE))
+    queue = closest_calls(voted, len(forest.trees), "county_code", per_county)
     return queue.select("county_code", "rank", "pair_id", *DEED_PAIR, "match_votes")
+
+
+def links_against_verdicts(spark: SparkSession, data: Data) -> DataFrame:
+    """Precision and recall of parcel numbers, links and linked groups, by verdicts given by hand.
+
+    A deed pair is judged once, by its latest verdict of 0 or 1 under any of its ids. It matches by
+    ``parcel_number`` if that hits in any of its scorings, by ``link`` if that or the address does,
+    and by ``group`` if a chain of links, judged or not, connects its deeds.
+    """
+    predictions = read_table(spark, data, PAIR_PREDICTIONS)
+    return judge_methods(read_table(spark, data, DEED_PAIRS), predictions)
+
+
+def near_parcel_pairs(spark: SparkSession, data: Data) -> DataFrame:
+    """The source and target deeds of a county whose parcel numbers are at most one typo apart.
+
+    Blocks play no part, so this finds what they missed. A pair's ``status`` is ``unpaired`` if it
+    was never scored, ``matched`` if its parcel numbers hit in some scoring, and else ``unmatched``.
+    """
+    near = near_parcel_deeds(read_table(spark, data, DEEDS), DEED_LINKAGE)
+    status = F.when(F.bool_or(is_hit(DEED_LINKAGE.label)), "matched").otherwise("unmatched")
+    scored = read_table(spark, data, DEED_PAIRS).groupBy(*DEED_PAIR).agg(status.alias("status"))
+    return near.join(scored, list(DEED_PAIR), "left").fillna({"status": "unpaired"})

@@ -8,13 +8,14 @@ from pairgauge.operators.blocking import candidate_pairs, score_candidates, unkn
 from pairgauge.operators.features import fill_features
 from pairgauge.operators.links import group_deeds, mutual_best
 from pairgauge.operators.pairs import latest_scoring
+from pairgauge.operators.sales import merge_sales
 from pairgauge.operators.voting import load_forest
 from pairgauge.run import now_millis, time_fields
 from pairgauge.sources.reader import Data, read_table
 from pairgauge.sources.schemas import BLOCK_MEMBERS, DEED_PAIRS, DEEDS, SAVED_FORESTS
 from pairgauge.sources.scratch import materialize
 from pairgauge.sources.store import Store
-from pairgauge.spec import ADDRESS, APN, DEED_LINKAGE, DEED_PAIR
+from pairgauge.spec import ADDRESS, APN, BUYER, DATE_INTERVAL, DEED_LINKAGE, DEED_PAIR
 
 
 def score_new_candidates(
@@ -23,23 +24,25 @@ def score_new_candidates(
     """Score the source and target deeds that share a block but are not yet in the pair table.
 
     They are appended to the store's own ``deed_pairs``, so the store's folder can be given as
-    input to the profile and training jobs. Their ids run down from -1, away from the usual
-    positive ones. A rerun adds no pair twice. The result is all pairs added so far.
+    input to the profile and training jobs. Their ids are negative and below all known ones. A rerun
+    adds no pair twice. The result is the added pairs that the input still lacks.
     """
     deeds = read_table(spark, data, DEEDS)
     table = Store(spark, store_dir).append_table(DEED_PAIRS.name, DEED_PAIRS.schema)
-    added = table.read()
-    known = read_table(spark, data, DEED_PAIRS).unionByName(added, allowMissingColumns=True)
+    given, added = read_table(spark, data, DEED_PAIRS), table.read()
     candidates = candidate_pairs(deeds, read_table(spark, data, BLOCK_MEMBERS), DEED_LINKAGE)
-    new = materialize(unknown_pairs(candidates, known))
+    lacking = materialize(unknown_pairs(candidates, given))
+    new = lacking.join(added, list(DEED_PAIR), "left_anti")
 
-    next_id = (added.agg(F.min("pair_id")).first()[0] or 0) - 1
+    ids = given.select("pair_id").union(added.select("pair_id"))
+    next_id = min(ids.agg(F.min("pair_id")).first()[0] or 0, 0) - 1
     stamps = {
         "pair_id": next_id - F.monotonically_increasing_id(),
         "scored_at": F.lit(time_fields(now_millis())["time_stamp"]).cast("timestamp_ntz"),
     }
     table.append(score_candidates(new, deeds, DEED_LINKAGE).withColumns(stamps))
-    return table.read().select(*DEED_PAIR, *[each.name for each in DEED_LINKAGE.characteristics])
+    stored = table.read().join(lacking, list(DEED_PAIR), "left_semi")
+    return stored.select(*DEED_PAIR, *[each.name for each in DEED_LINKAGE.characteristics])
 
 
 def one_to_one_links(
@@ -65,3 +68,18 @@ def linked_deed_groups(spark: SparkSession, data: Data) -> DataFrame:
     """
     links = read_table(spark, data, DEED_PAIRS).where(is_hit(APN) | is_hit(ADDRESS))
     return group_deeds(read_table(spark, data, DEEDS), links)
+
+
+def merge_linked_deeds(spark: SparkSession, data: Data, store_dir: str | None = None) -> DataFrame:
+    """Replace the table of sales: one merged record for all deeds that links connect.
+
+    A deed pair links by its latest scoring, if the dates are close and either the parcel numbers
+    or both addresses and buyers are equal. Each text field takes its most frequent value, and
+    ``disputed_fields`` counts those on which the deeds differ.
+    """
+    names = [column.name for column in (APN, ADDRESS, BUYER, DATE_INTERVAL)]
+    latest = latest_scoring(read_table(spark, data, DEED_PAIRS), names)
+    is_link = is_hit(DATE_INTERVAL) & (is_hit(APN) | is_hit(ADDRESS) & is_hit(BUYER))
+    links = materialize(latest.where(is_link).select(*DEED_PAIR))
+    sales = merge_sales(read_table(spark, data, DEEDS), links)
+    return Store(spark, store_dir).snapshot_table("merged_sales").replace(sales)

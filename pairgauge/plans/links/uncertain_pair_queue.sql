@@ -14,8 +14,12 @@ pairs AS (
         coalesce(date_interval_match, 0),
         coalesce(date_exact_match, 0)] AS features
     FROM deed_pairs
-    WHERE coalesce(apn_lev_ratio_score NOT IN (0, 1), true)
-      AND pair_id NOT IN (SELECT pair_id FROM pair_predictions WHERE NOT isnan(label))
+    WINDOW deed_pair AS (PARTITION BY source_deed_id, target_deed_id)
+    QUALIFY row_number() OVER (deed_pair ORDER BY scored_at DESC, pair_id DESC) = 1
+        AND NOT bool_or(
+            coalesce(apn_lev_ratio_score IN (0, 1), false)
+            OR pair_id IN (SELECT pair_id FROM pair_predictions WHERE NOT isnan(label))
+        ) OVER deed_pair
 ),
 depth_0 AS (
     SELECT pair_id, features, forest_name, tree_no, node_no FROM pairs JOIN nodes ON node_no = 1

@@ -1,6 +1,7 @@
 """Jobs that train several models side by side, to choose between them or to serve many linkages."""
 
 import hashlib
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
@@ -8,62 +9,83 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgauge.operators.features import NullPolicy, Split, label_unambiguous
-from pairgauge.operators.forest import ForestLearner, ForestModel
+from pairgauge.operators.features import NoTrainingRows, NullPolicy, Split, label_unambiguous
+from pairgauge.operators.forest import ForestLearner
 from pairgauge.operators.logistic import LogisticLearner
-from pairgauge.operators.trials import Trial, assess, cross_validate, hold_out
+from pairgauge.operators.saved_model import MatchModel
+from pairgauge.operators.trials import UNTRAINED, Trial, assess, cross_validate, hold_out
 from pairgauge.plans.models.recording import measure, outcome_table, record_trial
-from pairgauge.run import Run
+from pairgauge.run import UTC, Run
 from pairgauge.session import for_each
 from pairgauge.sources.reader import Data, read_table
 from pairgauge.sources.schemas import BOOLEAN, DEED_PAIRS, INT, LINKAGE_SPECS, LONG, STRING, record
 from pairgauge.sources.small import collect_small, small_table
 from pairgauge.sources.specs import load_specs
 from pairgauge.sources.store import MODELS_INDEX, TRIALS_INDEX, Store
+from pairgauge.sources.tables import JSON_SINK, Sink
 from pairgauge.spec import DEED_LINKAGE, LinkageSpec, distinct_characteristics
 
-METHODOLOGIES = {
-    "logistic": LogisticLearner(),
-    "tree": ForestLearner(num_trees=1),
-    "forest": ForestLearner(),
-}
+logger = logging.getLogger(__name__)
+
+
+def _untrained(name: str, labelled: DataFrame) -> Trial:
+    """The outcome for one of several models that has nothing to learn from."""
+    logger.warning("No model for %s: none of its labelled rows is a training row.", name)
+    rows, matches = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    return replace(UNTRAINED, labelled_rows=rows, match_rows=matches)
 
 
 def compare_methodologies(
-    spark: SparkSession, data: Data, store_dir: str | None = None
+    spark: SparkSession,
+    data: Data,
+    store_dir: str | None = None,
+    forest: ForestLearner = ForestLearner(),
+    split: Split = Split(),
+    sink: Sink = JSON_SINK,
+    time_zone: str = UTC,
 ) -> DataFrame:
     """Logistic regression, one tree and the forest, trained and tested on the same 60/40 split.
 
     Each gets a document in the index ``metrics``, with its name behind that of the linkage.
     ``is_best`` marks the highest accuracy.
     """
-    spec, store = DEED_LINKAGE, Store(spark, store_dir)
+    spec, store = DEED_LINKAGE, Store(spark, store_dir, sink)
+    tree = replace(forest, num_trees=1)
+    learners = {"logistic": LogisticLearner(), "tree": tree, "forest": forest}
     pairs = read_table(spark, data, DEED_PAIRS)
     labelled = label_unambiguous(pairs, spec)
     profiles = measure(pairs, spec.characteristics)
 
     def attempt(name: str) -> Trial:
-        learner = METHODOLOGIES[name]
-        run = Run(replace(spec, name=f"{spec.name} ({name})"), learner.methodology)
+        learner = learners[name]
+        run = Run(replace(spec, name=f"{spec.name} ({name})"), learner.methodology, time_zone)
         with store.recording(run):
-            trial = hold_out(labelled, spec.feature_names, learner)
-            record_trial(store, run, TRIALS_INDEX, trial, profiles, save_model=False)
+            trial = hold_out(labelled, spec.feature_names, learner, split)
+            record_trial(store, run, TRIALS_INDEX, trial, profiles)
         return trial
 
-    trials = dict(zip(METHODOLOGIES, for_each(spark, attempt, METHODOLOGIES)))
+    trials = dict(zip(learners, for_each(spark, attempt, learners)))
     rows = [{"model": name, **trial.figures()} for name, trial in trials.items()]
     most_correct = max(trial.correct_rows for trial in trials.values())
     table = outcome_table(spark, rows, record(model=STRING, labelled_rows=LONG))
     return table.withColumn("is_best", F.col("tn") + F.col("tp") == most_correct)
 
 
-def compare_null_policies(spark: SparkSession, data: Data) -> DataFrame:
-    """The forest under each null policy: what it costs to read a missing score as agreement."""
+def compare_null_policies(
+    spark: SparkSession, data: Data, forest: ForestLearner = ForestLearner(), split: Split = Split()
+) -> DataFrame:
+    """The forest under each null policy: what it costs to read a missing score as agreement.
+
+    A policy that leaves no training rows has zero test counts and an accuracy of NaN.
+    """
     pairs = read_table(spark, data, DEED_PAIRS)
 
     def attempt(policy: NullPolicy) -> dict:
         labelled = label_unambiguous(pairs, DEED_LINKAGE, policy)
-        trial = hold_out(labelled, DEED_LINKAGE.feature_names, ForestLearner())
+        try:
+            trial = hold_out(labelled, DEED_LINKAGE.feature_names, forest, split)
+        except NoTrainingRows:
+            trial = _untrained(f"policy {policy}", labelled)
         return {"policy": policy.value, **trial.figures()}
 
     leading = record(policy=STRING, labelled_rows=LONG, match_rows=LONG)
@@ -76,6 +98,7 @@ def cross_validate_forest(
     tree_counts: Sequence[int] = (16, 256),
     depths: Sequence[int] = (2, 4),
     folds: int = 3,
+    forest: ForestLearner = ForestLearner(),
 ) -> DataFrame:
     """Right predictions per fold for every size and depth of the forest.
 
@@ -83,7 +106,10 @@ def cross_validate_forest(
     trees, then the shallower.
     """
     labelled = label_unambiguous(read_table(spark, data, DEED_PAIRS), DEED_LINKAGE)
-    learners = [ForestLearner(*setting) for setting in product(sorted(tree_counts), sorted(depths))]
+    learners = [
+        replace(forest, num_trees=trees, max_depth=depth)
+        for trees, depth in product(sorted(tree_counts), sorted(depths))
+    ]
     trials = cross_validate(labelled, DEED_LINKAGE.feature_names, learners, folds)
 
     def correct_rows(learner: ForestLearner) -> int:
@@ -106,25 +132,33 @@ def cross_validate_forest(
     return small_table(spark, rows, schema)
 
 
-def _run_of(spec: LinkageSpec) -> Run:
+def _run_of(spec: LinkageSpec, time_zone: str) -> Run:
     """A run whose id follows from the spec and its version, so that a restart finds it again."""
     digest = hashlib.sha256(repr(spec).encode()).digest()
-    return Run(spec, ForestLearner.methodology, run_id=int.from_bytes(digest[:8], "big") >> 1)
+    return Run(spec, ForestLearner.methodology, time_zone, int.from_bytes(digest[:8], "big") >> 1)
 
 
 def train_models_from_specs(
-    spark: SparkSession, data: Data, store_dir: str | None = None, version: str = "1"
+    spark: SparkSession,
+    data: Data,
+    store_dir: str | None = None,
+    version: str = "1",
+    forest: ForestLearner = ForestLearner(),
+    split: Split = Split(),
+    sink: Sink = JSON_SINK,
+    time_zone: str = UTC,
 ) -> DataFrame:
     """Train, test and keep one forest for each linkage definition in ``linkage_specs``.
 
     A definition that already has a document of this ``version`` in the store is not trained or
     stored again; its saved model is tested instead. So after a stop the job finishes what is
-    left, and a new ``version`` trains everything afresh.
+    left, and a new ``version`` trains everything afresh. A definition without training rows is
+    logged as failed, and has zero test counts and an accuracy of NaN.
     """
-    store = Store(spark, store_dir)
+    store = Store(spark, store_dir, sink)
     pairs = read_table(spark, data, DEED_PAIRS)
     specs = load_specs(read_table(spark, data, LINKAGE_SPECS), pairs)
-    runs = [_run_of(replace(spec, version=str(version))) for spec in specs]
+    runs = [_run_of(replace(spec, version=str(version)), time_zone) for spec in specs]
     finished = (
         store.documents.read(MODELS_INDEX)
         .where(F.col("run_id").isin([run.run_id for run in runs]))
@@ -132,17 +166,20 @@ def train_models_from_specs(
     )
     locations = dict(collect_small(finished, len(runs), "documents, one for each spec"))
     profiles = measure(pairs, distinct_characteristics(specs))
-    split = Split()
 
     def attempt(run: Run) -> dict:
         spec, labelled = run.spec, label_unambiguous(pairs, run.spec)
         if run.run_id in locations:
-            model = ForestModel.load(spark, locations[run.run_id])
+            model = MatchModel.load(spark, locations[run.run_id])
             trial = assess(model, labelled, ~split.is_training())
         else:
-            with store.recording(run):
-                trial = hold_out(labelled, spec.feature_names, ForestLearner(), split)
-                record_trial(store, run, MODELS_INDEX, trial, profiles, save_model=True)
+            try:
+                with store.recording(run):
+                    trial = hold_out(labelled, spec.feature_names, forest, split)
+                    model = MatchModel(trial.model, spec)
+                    record_trial(store, run, MODELS_INDEX, trial, profiles, model)
+            except NoTrainingRows:
+                trial = _untrained(f"spec {spec.name}", labelled)
         return {"spec_name": spec.name, "feature_count": len(spec.features), **trial.figures()}
 
     leading = record(spec_name=STRING, feature_count=INT, labelled_rows=LONG, match_rows=LONG)

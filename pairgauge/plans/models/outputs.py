@@ -3,56 +3,63 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgauge.functions.scores import is_unambiguous
+from pairgauge.functions.literals import conform
+from pairgauge.functions.scores import is_hit, is_unambiguous
+from pairgauge.operators.documents import as_documents
 from pairgauge.operators.features import Split, label_all, label_unambiguous
-from pairgauge.operators.forest import ForestLearner, ForestModel, read_nodes
+from pairgauge.operators.forest import ForestLearner, ForestModel
 from pairgauge.operators.logistic import LogisticLearner
-from pairgauge.operators.trials import train
-from pairgauge.run import Run
+from pairgauge.operators.saved_model import MatchModel
+from pairgauge.run import UTC, Run
 from pairgauge.session import together
 from pairgauge.sources.reader import Data, read_table
-from pairgauge.sources.schemas import DEED_PAIRS, DOUBLE, INT, STRING, record
+from pairgauge.sources.schemas import DEED_PAIRS, DOUBLE, INT, PERFORMANCE, STRING, record
 from pairgauge.sources.small import small_table
-from pairgauge.sources.store import Store
+from pairgauge.sources.store import TRIALS_INDEX, Store
+from pairgauge.sources.tables import JSON_SINK, Sink
 from pairgauge.spec import DEED_LINKAGE
 
 FEATURES = DEED_LINKAGE.feature_names
 TO_CONVERGENCE = LogisticLearner(max_iterations=500, tolerance=1e-12)
 
 
-def _fit_forest(pairs: DataFrame) -> ForestModel:
-    """The production forest, trained on all unambiguous pairs."""
-    return train(label_unambiguous(pairs, DEED_LINKAGE), FEATURES, ForestLearner())
+def _fit_on_all(forest: ForestLearner, pairs: DataFrame) -> ForestModel:
+    return forest.fit(label_unambiguous(pairs, DEED_LINKAGE), FEATURES)
 
 
-def forest_holdout_scores(spark: SparkSession, data: Data, train_share: float = 0.6) -> DataFrame:
+def forest_holdout_scores(
+    spark: SparkSession, data: Data, forest: ForestLearner = ForestLearner(), split: Split = Split()
+) -> DataFrame:
     """The forest's match probability for each unambiguous pair, marked as training or test row."""
     labelled = label_unambiguous(read_table(spark, data, DEED_PAIRS), DEED_LINKAGE)
-    split = Split(train_share)
-    model = train(labelled.where(split.is_training()), FEATURES, ForestLearner())
+    model = forest.fit(labelled.where(split.is_training()), FEATURES)
     side = split.side().alias("split")
     return model.score(labelled).select("pair_id", "label", side, "probability", "prediction")
 
 
 def score_ambiguous_pairs(
-    spark: SparkSession, data: Data, store_dir: str | None = None, model_location: str | None = None
+    spark: SparkSession,
+    data: Data,
+    store_dir: str | None = None,
+    model_location: str | None = None,
+    forest: ForestLearner = ForestLearner(),
 ) -> DataFrame:
     """Decide the pairs whose parcel numbers give no clear answer, by a forest trained on the rest.
 
     The forest is saved and loaded again, so the scores are those that its later users will get.
-    With a ``model_location`` nothing is trained, and the forest saved there decides instead.
-    All pairs are returned, the ambiguous ones with a null ``label``; those are also stored.
+    With a ``model_location`` nothing is trained, and the model saved there decides instead, by its
+    own spec and null policy. All pairs are returned, the ambiguous ones with a null ``label``;
+    those are also stored.
     """
     pairs = read_table(spark, data, DEED_PAIRS)
     store = Store(spark, store_dir)
     if model_location is None:
-        model_location = store.model_location(Run(DEED_LINKAGE, ForestLearner.methodology))
-        _fit_forest(pairs).save(model_location)
-    model = ForestModel.load(spark, model_location)
+        model_location = store.model_location(Run(DEED_LINKAGE, forest.methodology))
+        MatchModel(_fit_on_all(forest, pairs), DEED_LINKAGE).save(spark, model_location)
+    model = MatchModel.load(spark, model_location)
 
-    label = F.when(is_unambiguous(DEED_LINKAGE.label), F.col("label"))
-    scored = model.score(label_all(pairs, DEED_LINKAGE))
-    scored = scored.select("pair_id", label.alias("label"), "probability", "prediction")
+    label = F.when(is_unambiguous(model.spec.label), is_hit(model.spec.label).cast("double"))
+    scored = model.score(pairs).select("pair_id", label.alias("label"), "probability", "prediction")
     ambiguous, labelled = scored.where(F.isnull("label")), scored.where(F.isnotnull("label"))
     return store.snapshot_table("scored_ambiguous_pairs").replace(ambiguous).unionByName(labelled)
 
@@ -60,28 +67,45 @@ def score_ambiguous_pairs(
 def logistic_match_probabilities(spark: SparkSession, data: Data) -> DataFrame:
     """Each pair's match probability by a logistic regression fitted to convergence on all pairs."""
     labelled = label_all(read_table(spark, data, DEED_PAIRS), DEED_LINKAGE)
-    model = train(labelled, FEATURES, TO_CONVERGENCE)
+    model = TO_CONVERGENCE.fit(labelled, FEATURES)
     return model.score(labelled).select("pair_id", "label", "probability")
 
 
 def trained_forest_nodes(
-    spark: SparkSession, data: Data, store_dir: str | None = None, forest_name: str = "trained"
+    spark: SparkSession,
+    data: Data,
+    store_dir: str | None = None,
+    forest_name: str = "trained",
+    forest: ForestLearner = ForestLearner(),
+    sink: Sink = JSON_SINK,
+    time_zone: str = UTC,
 ) -> DataFrame:
     """Train the forest and list it as nodes. The same rules go to the run log as indented text.
 
     The nodes are kept as the table ``trained_forest``, which can stand in for ``saved_forests``.
+    The run's document, in the index ``metrics``, names the saved model and has no test figures.
     """
-    store, run = Store(spark, store_dir), Run(DEED_LINKAGE, ForestLearner.methodology)
-    model = _fit_forest(read_table(spark, data, DEED_PAIRS))
-    location = store.model_location(run)
-    together(spark, lambda: store.run_log.note(run, model.listing), lambda: model.save(location))
-    nodes = read_nodes(spark, location, model.grid).withColumn("forest_name", F.lit(forest_name))
-    return store.snapshot_table("trained_forest").replace(nodes).drop("forest_name")
-
-
-def forest_feature_importance(spark: SparkSession, data: Data) -> DataFrame:
+    store, run = Store(spark, store_dir, sink), Run(DEED_LINKAGE, forest.methodology, time_zone)
+    location, table = store.model_location(run), store.snapshot_table("trained_forest")
+    with store.recording(run):
+        model = _fit_on_all(forest, read_table(spark, data, DEED_PAIRS))
+        nodes, *_ = together(
+            spark,
+            lambda: table.replace(model.node_table(spark, forest_name)),
+            lambda: store.run_log.note(run, model.listing, seq=1),
+            lambda: MatchModel(model, DEED_LINKAGE).save(spark, location),
+        )
+        performance = F.struct(*conform([], PERFORMANCE, {"model_location": location}))
+        content = spark.range(1, numPartitions=1).select(performance.alias("performance"))
+        store.documents.append(run, as_documents(content, run), TRIALS_INDEX)
+    return nodes.drop("forest_name")
+
+
+def forest_feature_importance(
+    spark: SparkSession, data: Data, forest: ForestLearner = ForestLearner()
+) -> DataFrame:
     """The features ranked by their share in the impurity that the trained forest removes."""
-    importances = _fit_forest(read_table(spark, data, DEED_PAIRS)).importances
+    importances = _fit_on_all(forest, read_table(spark, data, DEED_PAIRS)).importances
     ranked = [
         {"feature": feature, "importance": importances[feature], "rank": rank}
         for rank, feature in enumerate(sorted(importances, key=importances.get, reverse=True), 1)

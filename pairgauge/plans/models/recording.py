@@ -1,6 +1,6 @@
 """What every training job keeps of a trial: log entries, the model and a metric document."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,11 @@ from pairgauge.operators.evaluation import (
     log_entries,
     performance_record,
 )
+from pairgauge.operators.features import NullPolicy, Split, label_unambiguous
 from pairgauge.operators.profile import profile
-from pairgauge.operators.trials import Trial
+from pairgauge.operators.saved_model import MatchModel
+from pairgauge.operators.trials import Learner, Trial, hold_out
+from pairgauge.operators.voting import VotingForest
 from pairgauge.run import Run
 from pairgauge.session import together
 from pairgauge.sources.schemas import DOUBLE, LONG, record
@@ -34,7 +37,9 @@ def _log_report(
     store: Store, run: Run, trial: Trial, profiles: DataFrame, location: str | None
 ) -> DataFrame:
     """Work out the fields of the trial's document, log its figures and return them as one row."""
-    evaluation = evaluate(trial.cell_table(store.spark, run.run_id), ["run_id"]).drop("run_id")
+    # Four cells and a few profile rows need no shuffle, and in one partition they get none.
+    cells, profiles = trial.cell_table(store.spark, run.run_id).coalesce(1), profiles.coalesce(1)
+    evaluation = evaluate(cells, ["run_id"]).drop("run_id")
     characteristics = characteristics_part(profiles, run.spec.characteristics, run.spec.label)
     report = fill_untested(combine_parts(evaluation, characteristics))
     report = hold(report.select("*", performance_record(location)), 1, "report")
@@ -49,18 +54,50 @@ def _log_report(
 
 
 def record_trial(
-    store: Store, run: Run, index: str, trial: Trial, profiles: DataFrame, save_model: bool
+    store: Store,
+    run: Run,
+    index: str,
+    trial: Trial,
+    profiles: DataFrame,
+    model: MatchModel | None = None,
 ) -> None:
-    """Log the trial's figures, save its model and then store its document.
+    """Log the trial's figures, save the ``model`` if one is given, and then store the document.
 
     The document comes last, so that none ever points to a model that is not there.
     """
-    location = store.model_location(run) if save_model else None
+    location = store.model_location(run) if model else None
     steps = [lambda: _log_report(store, run, trial, profiles, location)]
-    if save_model:
-        steps.append(lambda: trial.model.save(location))
+    if model:
+        steps.append(lambda: model.save(store.spark, location))
     report, *_ = together(store.spark, *steps)
-    store.documents.append(as_documents(report, run), index)
+    store.documents.append(run, as_documents(report, run), index)
+
+
+def train_and_record(
+    store: Store,
+    run: Run,
+    read_pairs: Callable[[], DataFrame],
+    *,
+    learner: Learner,
+    split: Split,
+    index: str,
+    labelling: Callable[..., DataFrame] = label_unambiguous,
+    null_policy: str = NullPolicy.ONE,
+) -> Trial:
+    """Profile, train, test and record one run. A forest is saved, and a failure logged."""
+    spec = run.spec
+    with store.recording(run):
+        pairs = read_pairs()
+        labelled = labelling(pairs, spec, null_policy)
+        trial, profiles = together(
+            store.spark,
+            lambda: hold_out(labelled, spec.feature_names, learner, split),
+            lambda: measure(pairs, spec.characteristics),
+        )
+        is_forest = isinstance(trial.model, VotingForest)
+        model = MatchModel(trial.model, spec, null_policy) if is_forest else None
+        record_trial(store, run, index, trial, profiles, model)
+    return trial
 
 
 def outcome_table(spark: SparkSession, rows: Iterable[Mapping], leading: StructType) -> DataFrame:

@@ -1,28 +1,30 @@
 """The training jobs: learn a match model, test it on held-out pairs and keep a record of the run.
 
-Each returns one row. Its counts are those of the trial, with label 1 as positive, and its rates
-are read back from the stored document.
+Their counts are those of the trial, with label 1 as positive, and their rates are read back from
+the stored document. Document and log go to the ``sink``, stamped in the ``time_zone``.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgauge.functions.log_text import WEIGHTED_MEASURES
-from pairgauge.operators.documents import performance_rates
+from pairgauge.operators.documents import performance_rates, with_characteristic_rows
 from pairgauge.operators.evaluation import OUTCOMES
-from pairgauge.operators.features import NullPolicy, Split, label_all, label_unambiguous
+from pairgauge.operators.features import NullPolicy, Split, label_all
 from pairgauge.operators.forest import ForestLearner
 from pairgauge.operators.logistic import LogisticLearner
-from pairgauge.operators.trials import Learner, Model, hold_out
-from pairgauge.plans.models.recording import measure, record_trial
-from pairgauge.run import Run
-from pairgauge.session import together
-from pairgauge.sources.reader import Data, read_table
-from pairgauge.sources.schemas import DEED_PAIRS
+from pairgauge.operators.pairs import all_values, to_wide_form
+from pairgauge.operators.trials import Trial
+from pairgauge.plans.models.recording import train_and_record
+from pairgauge.run import UTC, Run
+from pairgauge.sources.reader import Data, Source, read_table
+from pairgauge.sources.schemas import DEED_PAIRS, LINKAGE_SPECS, PAIR_VALUES
+from pairgauge.sources.scratch import materialize
+from pairgauge.sources.specs import load_spec
 from pairgauge.sources.store import MODELS_INDEX, PROFILES_INDEX, TRIALS_INDEX, Store
+from pairgauge.sources.tables import JSON_SINK, Sink
 from pairgauge.spec import DEED_LINKAGE, LinkageSpec
 
 TRAINING_COUNTS = ("labelled_rows", "match_rows")
@@ -31,33 +33,11 @@ HEAD = ("methodology", *TRAINING_COUNTS)
 TEST_FIGURES = (*TEST_COUNTS, "accuracy", *WEIGHTED_MEASURES)
 
 
-def _run_training(
-    store: Store,
-    data: Data,
-    spec: LinkageSpec,
-    *,
-    labelling: Callable[[DataFrame, LinkageSpec], DataFrame],
-    learner: Learner,
-    split: Split,
-    index: str,
-    save_model: bool,
-) -> tuple[Model, DataFrame]:
-    """Profile, train, test and record one run; return the model and its row of figures."""
-    run = Run(spec, learner.methodology)
-    with store.recording(run):
-        pairs = read_table(store.spark, data, DEED_PAIRS)
-        trial, profiles = together(
-            store.spark,
-            lambda: hold_out(labelling(pairs, spec), spec.feature_names, learner, split),
-            lambda: measure(pairs, spec.characteristics),
-        )
-        record_trial(store, run, index, trial, profiles, save_model)
-
+def _stored_figures(store: Store, run: Run, index: str, trial: Trial) -> DataFrame:
+    """The run's document as read back, with its rates and the trial's counts as columns."""
     figures, counted = trial.figures(), TRAINING_COUNTS + TEST_COUNTS
     counts = [F.lit(figures[name]).cast("long").alias(name) for name in counted]
-    document = store.documents.of_run(run, index)
-    location = F.col("performance.model_location")
-    return trial.model, document.select("methodology", *counts, *performance_rates(), location)
+    return store.documents.of_run(run, index).select("*", *counts, *performance_rates())
 
 
 def forest_model_job(
@@ -65,10 +45,11 @@ def forest_model_job(
     data: Data,
     store_dir: str | None = None,
     spec: LinkageSpec = DEED_LINKAGE,
-    num_trees: int = 256,
-    max_depth: int = 4,
-    train_share: float = 0.6,
+    forest: ForestLearner = ForestLearner(),
+    split: Split = Split(),
     null_policy: str = NullPolicy.ONE,
+    sink: Sink = JSON_SINK,
+    time_zone: str = UTC,
 ) -> DataFrame:
     """Train the production forest on the unambiguous pairs; keep its model, log and document.
 
@@ -76,17 +57,18 @@ def forest_model_job(
     location. Once the model is saved there, the document goes to the index ``linkage_models``.
     A failure is logged and raised.
     """
-    _, figures = _run_training(
-        Store(spark, store_dir),
-        data,
-        spec,
-        labelling=partial(label_unambiguous, null_policy=null_policy),
-        learner=ForestLearner(num_trees, max_depth),
-        split=Split(train_share),
+    store, run = Store(spark, store_dir, sink), Run(spec, forest.methodology, time_zone)
+    trial = train_and_record(
+        store,
+        run,
+        partial(read_table, spark, data, DEED_PAIRS),
+        learner=forest,
+        split=split,
         index=MODELS_INDEX,
-        save_model=True,
+        null_policy=null_policy,
     )
-    return figures.select(*HEAD, *TEST_FIGURES, "model_location")
+    figures = _stored_figures(store, run, MODELS_INDEX, trial)
+    return figures.select(*HEAD, *TEST_FIGURES, "performance.model_location")
 
 
 def logistic_model_job(
@@ -94,26 +76,29 @@ def logistic_model_job(
     data: Data,
     store_dir: str | None = None,
     spec: LinkageSpec = DEED_LINKAGE,
-    train_share: float = 0.6,
+    split: Split = Split(),
     null_policy: str = NullPolicy.ONE,
+    sink: Sink = JSON_SINK,
+    time_zone: str = UTC,
 ) -> DataFrame:
     """Train a logistic regression on all pairs; keep its log and document.
 
     The model is its ``weights``, one per feature. They are logged with the confusion matrix and
     the per-label figures, and the document goes to the index ``linkage_metrics``.
     """
-    model, figures = _run_training(
-        Store(spark, store_dir),
-        data,
-        spec,
-        labelling=partial(label_all, null_policy=null_policy),
+    store, run = Store(spark, store_dir, sink), Run(spec, LogisticLearner.methodology, time_zone)
+    trial = train_and_record(
+        store,
+        run,
+        partial(read_table, spark, data, DEED_PAIRS),
         learner=LogisticLearner(),
-        split=Split(train_share),
+        split=split,
         index=PROFILES_INDEX,
-        save_model=False,
+        labelling=label_all,
+        null_policy=null_policy,
     )
-    weights = F.lit(list(model.weights.values())).alias("weights")
-    return figures.select(*HEAD, weights, *TEST_FIGURES)
+    weights = F.lit(list(trial.model.weights.values())).alias("weights")
+    return _stored_figures(store, run, PROFILES_INDEX, trial).select(*HEAD, weights, *TEST_FIGURES)
 
 
 def single_tree_job(
@@ -121,22 +106,69 @@ def single_tree_job(
     data: Data,
     store_dir: str | None = None,
     spec: LinkageSpec = DEED_LINKAGE,
-    max_depth: int = 4,
-    train_share: float = 0.8,
+    forest: ForestLearner = ForestLearner(num_trees=1),
+    split: Split = Split(train_share=0.8),
     null_policy: str = NullPolicy.ONE,
+    sink: Sink = JSON_SINK,
+    time_zone: str = UTC,
 ) -> DataFrame:
     """Train one readable decision tree on all pairs; keep its model, log and document.
 
     The run is recorded like that of the production forest, but in the index ``metrics``.
     """
-    model, figures = _run_training(
-        Store(spark, store_dir),
-        data,
-        spec,
-        labelling=partial(label_all, null_policy=null_policy),
-        learner=ForestLearner(num_trees=1, max_depth=max_depth),
-        split=Split(train_share),
+    store, run = Store(spark, store_dir, sink), Run(spec, forest.methodology, time_zone)
+    trial = train_and_record(
+        store,
+        run,
+        partial(read_table, spark, data, DEED_PAIRS),
+        learner=forest,
+        split=split,
         index=TRIALS_INDEX,
-        save_model=True,
+        labelling=label_all,
+        null_policy=null_policy,
+    )
+    size = F.lit(trial.model.node_count).alias("node_count")
+    return _stored_figures(store, run, TRIALS_INDEX, trial).select(*HEAD, size, *TEST_FIGURES)
+
+
+def generic_table_model_job(
+    spark: SparkSession,
+    data: Data,
+    store_dir: str | None = None,
+    spec_name: str = "scores_and_dates",
+    values_path: str | None = None,
+    forest: ForestLearner = ForestLearner(),
+    split: Split = Split(),
+    sink: Sink = JSON_SINK,
+    time_zone: str = UTC,
+) -> DataFrame:
+    """Profile and train from the generic table of (``pair_id``, ``characteristic``, ``value``).
+
+    That table is made from every score and flag column of the pairs and stored, unless
+    ``values_path`` names one. Which characteristics count is up to the named spec in
+    ``linkage_specs`` alone, so a new one needs no change here. The run is recorded like that of
+    the production forest. The result has a row per characteristic, with the test beside it.
+    """
+    spec = load_spec(read_table(spark, data, LINKAGE_SPECS), spec_name)
+    store, run = Store(spark, store_dir, sink), Run(spec, forest.methodology, time_zone)
+
+    def read_pairs() -> DataFrame:
+        if values_path:
+            source = Source(locations={PAIR_VALUES.name: values_path})
+            values = read_table(spark, source, PAIR_VALUES)
+        else:
+            wide = read_table(spark, data, DEED_PAIRS)
+            values = store.snapshot_table("generic_pair_values").replace(all_values(wide))
+        return materialize(to_wide_form(values, spec.characteristics))
+
+    trial = train_and_record(
+        store, run, read_pairs, learner=forest, split=split, index=MODELS_INDEX
+    )
+    return with_characteristic_rows(_stored_figures(store, run, MODELS_INDEX, trial)).select(
+        (len(spec.features) - F.col("position")).alias("ordinal"),
+        F.col("info.name").alias("characteristic"),
+        *["info.sample", "info.avg", "info.hits"],
+        *TRAINING_COUNTS,
+        *OUTCOMES,
+        "accuracy",
     )
-    return figures.select(*HEAD, F.lit(model.node_count).alias("node_count"), *TEST_FIGURES)

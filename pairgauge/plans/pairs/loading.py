@@ -1,13 +1,21 @@
-"""Loading the pair table into the store: checked, current, or in long form."""
+"""Loading the pair table into the store: checked, current, repaired, or in long form."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgauge.functions.scores import count_true, names_where
-from pairgauge.operators.pairs import merge_scorings, to_long_form, value_faults
+from pairgauge.operators.id_ranges import among_ids_of
+from pairgauge.operators.pairs import (
+    as_merge_entries,
+    reduce_merge_entries,
+    to_long_form,
+    value_faults,
+)
+from pairgauge.operators.repair import discrepancies, with_recomputed
 from pairgauge.session import together
 from pairgauge.sources.reader import Data, read_table
-from pairgauge.sources.schemas import DEED_PAIRS
+from pairgauge.sources.schemas import DEED_PAIRS, DEEDS
+from pairgauge.sources.scratch import materialize
 from pairgauge.sources.store import Store
 from pairgauge.spec import DEED_LINKAGE, DEED_PAIR
 
@@ -49,22 +57,40 @@ def upsert_rescored_pairs(
 ) -> DataFrame:
     """Merge pairs into the table of each deed pair's latest scores, and return that table.
 
-    ``times_scored`` counts the distinct rows ever merged for a deed pair. A ledger of their ids
-    is kept beside the table, so rows that come again change nothing. The ledger is written last:
-    after a stop in between, running the job again gives the same table.
+    ``times_scored`` counts the distinct rows ever merged for a deed pair. The table also holds a
+    ledger of their ids, so rows that come again change nothing. A batch's scores and ids are one
+    commit of the batch's size, so a stop leaves both or neither.
     """
     pairs = read_table(spark, data, DEED_PAIRS)
     pairs = pairs.select(*DEED_PAIR, "pair_id", "scored_at", *VALUE_COLUMNS)
-    ids = pairs.select("pair_id", *DEED_PAIR)
-    store = Store(spark, store_dir)
-    ledger = store.append_table("merged_pair_ids", ids.schema)
-    table = store.snapshot_table("current_pairs", pairs.schema)
+    schema, keys = as_merge_entries(pairs).schema, [*DEED_PAIR, "merged_id"]
+    table = Store(spark, store_dir).keyed_table("merged_pairs", schema, keys, reduce_merge_entries)
+
+    if table.live_folders():
+        ledger = table.unreduced().select(F.col("merged_id").alias("pair_id"))
+        pairs = pairs.join(ledger.where(among_ids_of(pairs, "pair_id")), "pair_id", "left_anti")
+    table.merge(as_merge_entries(pairs))
+    return table.read().where(F.isnull("merged_id")).drop("merged_id")
+
+
+def repair_pair_scores(spark: SparkSession, data: Data, store_dir: str | None = None) -> DataFrame:
+    """Recompute every pair's characteristics from its deeds, and list those stored wrongly.
 
-    merged_before = ledger.read()
-    fresh = pairs.join(merged_before, "pair_id", "left_anti")
-    current = table.replace(merge_scorings(table.read(), merged_before, fresh))
-    ledger.append(fresh)
-    return current
+    The pairs with their recomputed values replace the store's ``repaired_pairs``, which other jobs
+    can take as their ``deed_pairs``. Pairs with a deed that is not known are quarantined.
+    ``changes_label`` marks a parcel-number score that gave, or now gives, a training label.
+    """
+    pairs, store = read_table(spark, data, DEED_PAIRS), Store(spark, store_dir)
+    recomputed = materialize(with_recomputed(pairs, read_table(spark, data, DEEDS)))
+    founded = recomputed.where(F.isnotnull("computed"))
+    orphans = recomputed.where(F.isnull("computed")).drop("computed")
+    repaired = founded.withColumns({name: F.col("computed")[name] for name in VALUE_COLUMNS})
+    together(
+        spark,
+        lambda: store.snapshot_table("repaired_pairs").replace(repaired.drop("computed")),
+        lambda: store.snapshot_table("pairs_without_deeds").replace(orphans),
+    )
+    return discrepancies(founded)
 
 
 def pairs_long_form(spark: SparkSession, data: Data, store_dir: str | None = None) -> DataFrame:

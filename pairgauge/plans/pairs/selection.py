@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairgauge.functions.literals import named
-from pairgauge.functions.scores import count_true, is_hit, names_where
+from pairgauge.functions.scores import any_of, count_true, is_hit, names_where
 from pairgauge.sources.reader import PAIR_VIEW, Data, offer_pair_view, read_table
 from pairgauge.sources.schemas import DEED_PAIRS
 from pairgauge.spec import DEED_LINKAGE, DEED_PAIR
@@ -60,4 +60,5 @@ def pairs_with_hits(spark: SparkSession, data: Data) -> DataFrame:
     hits = {column.name: is_hit(column) for column in DEED_LINKAGE.characteristics}
     found = named(hit_count=count_true(hits.values()), hit_columns=names_where(hits))
     pairs = read_table(spark, data, DEED_PAIRS)
-    return pairs.select("pair_id", *DEED_PAIR, *found).where(F.col("hit_count") > 0)
+    has_hit = any_of(F.col(each.name) == each.hit_score for each in DEED_LINKAGE.characteristics)
+    return pairs.where(has_hit).select("pair_id", *DEED_PAIR, *found)

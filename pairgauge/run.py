@@ -3,7 +3,8 @@
 import secrets
 import time
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,18 +12,19 @@ from pyspark.sql import functions as F
 from pairgauge.spec import LinkageSpec
 
 TIME_STAMP_FORMAT = "%Y-%m-%dT%H:%M:%S"
+UTC = "UTC"
 
 
 def now_millis() -> int:
     return time.time_ns() // 1_000_000
 
 
-def time_fields(millis: int) -> dict[str, str | int]:
+def time_fields(millis: int, zone: str = UTC) -> dict[str, str | int]:
     """A moment in the three forms that documents and log entries carry."""
-    moment = datetime.fromtimestamp(millis // 1000, timezone.utc)
+    moment = datetime.fromtimestamp(millis // 1000, ZoneInfo(zone))
     return {
         "time_stamp": moment.strftime(TIME_STAMP_FORMAT),
-        "time_zone": "UTC",
+        "time_zone": moment.tzname(),
         "date_time_millis": millis,
     }
 
@@ -33,9 +35,19 @@ class Run:
 
     spec: LinkageSpec
     methodology: str | None = None
+    time_zone: str = UTC
     run_id: int = field(default_factory=lambda: secrets.randbits(63))
     started_millis: int = field(default_factory=now_millis)
 
+    @property
+    def start_fields(self) -> dict[str, str | int]:
+        return time_fields(self.started_millis, self.time_zone)
+
+    @property
+    def utc_month(self) -> str:
+        """The month under which a store files the run."""
+        return f"{datetime.fromtimestamp(self.started_millis // 1000, ZoneInfo(UTC)):%Y-%m}"
+
     def id_for(self, subject: str) -> Column:
         """For a run that stores several documents, the id of the one about a column's value."""
         return F.xxhash64(F.lit(self.run_id), subject)

@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names in a folder that fit a glob pattern, ascending; none if the folder is absent."""
     file_system, children = _resolve(spark, f"{folder}/{pattern}")

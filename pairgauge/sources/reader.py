@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pairgauge.sources import files
@@ -79,7 +80,7 @@ def _load(spark: SparkSession, source: Source, table: Table) -> DataFrame:
         return spark.read.parquet(*stored)
     reader = spark.read.format(source.format).options(**source.options_of(table))
     if source.format in TEXT_FORMAT_OPTIONS:
-        reader = reader.schema(table.schema)
+        reader = reader.schema(table.all_columns)
     return reader.load(path)
 
 
@@ -91,7 +92,8 @@ def read_table(spark: SparkSession, data: Data, table: Table) -> DataFrame:
     """
     rows = _load(spark, _source(data), table)
     check_schema(rows.schema, table)
-    return rows
+    absent = [column for column in table.optional if column.name not in rows.columns]
+    return rows.withColumns({each.name: F.lit(None).cast(each.dataType) for each in absent})
 
 
 def read_stream(spark: SparkSession, data: Data, table: Table) -> DataFrame:

@@ -1,6 +1,6 @@
 """The declared form of every input table and of the documents that are sent in."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
@@ -15,10 +15,15 @@ TIMESTAMP = T.TimestampNTZType()
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and the columns that it must have."""
+    """A table's name, the columns that it must have, and those that are null if it lacks them."""
 
     name: str
     schema: T.StructType
+    optional: T.StructType = field(default_factory=T.StructType)
+
+    @property
+    def all_columns(self) -> T.StructType:
+        return T.StructType([*self.schema, *self.optional])
 
 
 def record(**fields: T.DataType) -> T.StructType:
@@ -48,6 +53,8 @@ DEED_PAIRS = Table(
     ),
 )
 
+PAIR_VALUES = Table("pair_values", record(pair_id=LONG, characteristic=STRING, value=DOUBLE))
+
 DEEDS = Table(
     "deeds",
     record(
@@ -163,6 +170,8 @@ METRIC_DOCS = Table(
         characteristic_list=T.ArrayType(CHARACTERISTIC_INFO),
         performance=PERFORMANCE,
     ),
+    # True in documents that are known to have label and prediction in their proper roles.
+    optional=record(roles_checked=BOOLEAN),
 )
 
 RUN_LOGS = Table(

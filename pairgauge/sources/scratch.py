@@ -33,6 +33,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/pairgauge/{purpose}/{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path for an intermediate result, which ``discard_scratch`` will remove."""
+    path = fresh_folder(spark, "scratch")
+    _own_tables.append(path)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows once and read them back.
 
@@ -40,14 +47,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     choose how to join it.
     """
     spark = rows.sparkSession
-    path = fresh_folder(spark, "scratch")
+    path = scratch_folder(spark)
     rows.write.parquet(path)
-    _own_tables.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove the tables that ``materialize`` wrote in this process.
+    """Remove the intermediate results that this process has written.
 
     A job's result may still read them, so call this once all results have been used.
     """

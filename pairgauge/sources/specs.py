@@ -11,19 +11,13 @@ from pairgauge.spec import Characteristic, LinkageSpec
 MAX_SPEC_ROWS = 10_000
 
 
-def load_specs(spec_rows: DataFrame, pairs: DataFrame) -> list[LinkageSpec]:
-    """The declared linkages by name, each checked against the columns of the pair table.
-
-    A spec's row with ordinal 0 gives its label; its other rows, ascending, give its features.
-    """
+def _declared_specs(spec_rows: DataFrame) -> list[LinkageSpec]:
+    """A spec's row with ordinal 0 gives its label; its other rows, ascending, give its features."""
     rows = collect_small(spec_rows, MAX_SPEC_ROWS, "rows of linkage specs")
     rows.sort(key=lambda row: (row.spec_name, row.ordinal != 0, row.ordinal))
     specs = []
     for name, group in groupby(rows, key=lambda row: row.spec_name):
         members = list(group)
-        unknown = [row.characteristic for row in members if row.characteristic not in pairs.columns]
-        if unknown:
-            raise SchemaError(f"Spec {name} names columns that the pair table lacks: {unknown}.")
         if members[0].ordinal != 0 or len(members) < 2:
             raise ValueError(f"Spec {name} needs a label at ordinal 0 and at least one feature.")
         label, *features = [
@@ -31,3 +25,23 @@ def load_specs(spec_rows: DataFrame, pairs: DataFrame) -> list[LinkageSpec]:
         ]
         specs.append(LinkageSpec(name, label, tuple(features)))
     return specs
+
+
+def load_specs(spec_rows: DataFrame, pairs: DataFrame) -> list[LinkageSpec]:
+    """The declared linkages by name, each checked against the columns of the pair table."""
+    specs = _declared_specs(spec_rows)
+    for spec in specs:
+        unknown = [each.name for each in spec.characteristics if each.name not in pairs.columns]
+        if unknown:
+            raise SchemaError(
+                f"Spec {spec.name} names columns that the pair table lacks: {unknown}."
+            )
+    return specs
+
+
+def load_spec(spec_rows: DataFrame, name: str) -> LinkageSpec:
+    """One declared linkage."""
+    specs = _declared_specs(spec_rows.where(spec_rows["spec_name"] == name))
+    if not specs:
+        raise ValueError(f"There is no linkage spec named {name}.")
+    return specs[0]

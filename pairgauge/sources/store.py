@@ -1,7 +1,7 @@
 """The store: one folder that holds the documents, run log, models and tables of the jobs."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,12 @@ from pyspark.sql.types import StructType
 
 from pairgauge.functions import log_text
 from pairgauge.functions.literals import conform, named
-from pairgauge.run import Run, now_millis, time_fields
+from pairgauge.functions.times import MONTH_PATTERN, in_zone
+from pairgauge.run import UTC, Run, now_millis, time_fields
 from pairgauge.sources import files
 from pairgauge.sources.schemas import LOG_ENTRY, METRIC_DOCS, RUN_LOGS, STRING, record
 from pairgauge.sources.scratch import fresh_folder
-from pairgauge.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from pairgauge.sources.tables import JSON_SINK, AppendTable, KeyedTable, Sink, SnapshotTable
 
 logger = logging.getLogger(__name__)
 
@@ -24,63 +25,62 @@ PROFILES_INDEX = "linkage_metrics"
 TRIALS_INDEX = "metrics"
 REGISTRATIONS_INDEX = "metric_test"
 
-# The clock of the store's file system may be this far behind that of a run.
-CLOCK_SLACK_MILLIS = 24 * 60 * 60 * 1000
 
-
-def _files_since(run: Run | None) -> dict[str, str]:
-    """Reader options that skip the files which are too old to hold anything of the run."""
-    if run is None:
-        return {}
-    earliest = time_fields(run.started_millis - CLOCK_SLACK_MILLIS)
-    return {"modifiedAfter": earliest["time_stamp"], "timeZone": earliest["time_zone"]}
+def _in_month_of(rows: DataFrame, run: Run | None) -> DataFrame:
+    """Without their folder's name, the rows of all months or of the one in which a run began."""
+    chosen = rows if run is None else rows.where(F.col("run_month") == run.utc_month)
+    return chosen.drop("run_month")
 
 
 class DocumentStore:
-    """Whole nested metric documents as JSON lines, in one folder per index."""
+    """Whole nested metric documents, in one folder per index and month of their runs' start."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, sink: Sink):
         # A folder name cannot tell empty text from null, so documents keep their own doc_index.
-        schema = StructType([*METRIC_DOCS.schema, *record(index=STRING)])
-        self._table = AppendTable(spark, path, schema, "json", partition_by=["index"])
+        folders = record(index=STRING, run_month=STRING)
+        schema = StructType([*METRIC_DOCS.all_columns, *folders])
+        self._table = AppendTable(spark, path, schema, sink, folders.names)
 
     def create(self) -> None:
         """Make the store readable as a table even if no document ever arrives."""
         files.make_folder(self._table.spark, self._table.path)
 
-    def append(self, documents: DataFrame, index: str) -> None:
-        """Add documents to an index, which is created if it is absent."""
+    def append(self, run: Run, documents: DataFrame, index: str) -> None:
+        """Add a run's documents to an index, which is created if it is absent."""
         # Left to the writers, two that finish together could move one new folder into the other.
-        files.make_folder(self._table.spark, f"{self._table.path}/index={index}")
-        name = F.lit(index)
-        self._table.append(documents.withColumns({"doc_index": name, "index": name}))
+        folder = f"{self._table.path}/index={index}/run_month={run.utc_month}"
+        files.make_folder(self._table.spark, folder)
+        place = named(doc_index=index, index=index, run_month=run.utc_month)
+        self._table.append(documents.drop("doc_index").select("*", *place))
 
     def append_new(self, documents: DataFrame) -> None:
         """Store each run's document once, in the index that it names, however often it comes."""
-        distinct = documents.dropDuplicates(["run_id"])
-        self._table.append_new(distinct.withColumn("index", F.col("doc_index")), ["run_id"])
+        month = in_zone("date_time_millis", UTC, MONTH_PATTERN)
+        placed = documents.withColumns({"index": F.col("doc_index"), "run_month": month})
+        self._table.append_new(placed.dropDuplicates(["run_id"]), ["run_id"])
 
-    def read(self, index: str | None = None, since: Run | None = None) -> DataFrame:
-        """The documents of one index, or of all. ``since`` spares reading much older ones."""
-        documents = self._table.read(**_files_since(since))
+    def read(self, index: str | None = None, month_of: Run | None = None) -> DataFrame:
+        """The documents of one index, or of all; with ``month_of``, from that run's folder only."""
+        documents = _in_month_of(self._table.read(), month_of)
         if index is not None:
             documents = documents.where(F.col("index") == index)
         return documents.drop("index")
 
     def of_run(self, run: Run, index: str) -> DataFrame:
         """A run's document as the store holds it."""
-        return self.read(index, since=run).where(F.col("run_id") == run.run_id)
+        return self.read(index, month_of=run).where(F.col("run_id") == run.run_id)
 
 
 class RunLog:
-    """The messages of all runs. An entry points to its run's document by ``run_id``."""
+    """The messages of all runs, by month of their start. ``run_id`` leads to a run's document."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = AppendTable(spark, path, LOG_ENTRY, "json")
+    def __init__(self, spark: SparkSession, path: str, sink: Sink):
+        schema = StructType([*LOG_ENTRY, *record(run_month=STRING)])
+        self._table = AppendTable(spark, path, schema, sink, ["run_month"])
 
-    def read(self, since: Run | None = None) -> DataFrame:
-        """The entries of all runs. ``since`` spares reading much older ones."""
-        return self._table.read(**_files_since(since))
+    def read(self, month_of: Run | None = None) -> DataFrame:
+        """The entries of all runs; with ``month_of``, from that run's folder only."""
+        return _in_month_of(self._table.read(), month_of)
 
     def append(self, run: Run, entries: DataFrame) -> None:
         """Stamp entries with the time and their run, and add them in one write.
@@ -91,8 +91,10 @@ class RunLog:
         head = F.struct(
             name, F.lit(run.spec.version), F.lit(run.methodology), F.lit(run.started_millis)
         )
-        stamp = {"run_id": run.run_id, "metric": head, **time_fields(now_millis())}
-        self._table.append(entries.select(*conform(entries.columns, LOG_ENTRY, stamp)))
+        stamp = {"run_id": run.run_id, "metric": head, "run_month": run.utc_month}
+        stamp |= time_fields(now_millis(), run.time_zone)
+        files.make_folder(self._table.spark, f"{self._table.path}/run_month={run.utc_month}")
+        self._table.append(entries.select(*conform(entries.columns, self._table.schema, stamp)))
 
     def note(self, run: Run, message: str, seq: int | None = None) -> None:
         """Add a single message."""
@@ -104,22 +106,25 @@ class Store:
     """Everything that jobs keep, under one folder that all executors share.
 
     Jobs that are given the same folder build on each other's results. Without one, a job gets a
-    new store in the cluster's shared folder. Read as ``Source(folder, "json")``, a store offers
-    its documents and its log as the tables ``metric_docs`` and ``run_logs``.
+    new store in the cluster's shared folder. Read as ``Source(folder, "json")``, or in the format
+    of another ``sink``, a store offers its documents and log as ``metric_docs`` and ``run_logs``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, sink: Sink = JSON_SINK):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else fresh_folder(spark, "stores")
-        self.documents = DocumentStore(spark, f"{self.folder}/{METRIC_DOCS.name}.json")
-        self.run_log = RunLog(spark, f"{self.folder}/{RUN_LOGS.name}.json")
+        self.documents = DocumentStore(spark, self._path(METRIC_DOCS.name, sink), sink)
+        self.run_log = RunLog(spark, self._path(RUN_LOGS.name, sink), sink)
         logger.info("Using the store at %s", self.folder)
 
+    def _path(self, name: str, sink: Sink) -> str:
+        return f"{self.folder}/{name}.{sink.format}"
+
     @contextmanager
     def recording(self, run: Run) -> Iterator[None]:
         """Log a run's start at once, and its failure before the error is passed on."""
         self.documents.create()
-        self.run_log.note(run, log_text.STARTED.format(**time_fields(run.started_millis)), seq=0)
+        self.run_log.note(run, log_text.STARTED.format(**run.start_fields), seq=0)
         try:
             yield
         except Exception as error:
@@ -134,9 +139,11 @@ class Store:
     def checkpoint_location(self, stream_name: str) -> str:
         return f"{self.folder}/checkpoints/{stream_name}"
 
-    def append_table(self, name: str, schema: StructType) -> AppendTable:
+    def append_table(
+        self, name: str, schema: StructType, sink: Sink = Sink(), partition_by: Sequence[str] = ()
+    ) -> AppendTable:
         """A growing table, laid out like an input table so that the store can serve as a source."""
-        return AppendTable(self.spark, f"{self.folder}/{name}.parquet", schema)
+        return AppendTable(self.spark, self._path(name, sink), schema, sink, partition_by)
 
     def snapshot_table(self, name: str, schema: StructType | None = None) -> SnapshotTable:
         """A table that each run replaces as a whole."""
@@ -146,8 +153,13 @@ class Store:
         self,
         name: str,
         schema: StructType,
+        keys: Sequence[str],
         reduce: Callable[[DataFrame], DataFrame],
-        max_deltas: int = 0,
     ) -> KeyedTable:
         """A table of one row per key, into which each run or batch is merged."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, reduce, max_deltas)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, reduce)
+
+    def superseded_folders(self) -> list[str]:
+        """The old snapshots and deltas of all tables. Deleting them is left to their owner."""
+        tables = map(self.snapshot_table, files.child_names(self.spark, self.folder, "*"))
+        return [folder for table in tables for folder in table.superseded_folders()]

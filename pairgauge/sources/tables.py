@@ -1,19 +1,52 @@
 """Output tables on plain files that a stopped job cannot damage.
 
-Nothing here overwrites or removes a file. A table is either appended to, or it gains a new
+Nothing here overwrites or removes stored rows. A table is either appended to, or it gains a new
 numbered folder that readers see only once Spark has marked it complete.
 """
 
 import re
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from pairgauge.sources import files
 from pairgauge.sources.small import small_table
 
+# Formats without nested or exact types. They hold each row as one JSON text, and these options
+# make that text come back unchanged.
+FLAT_FORMAT_OPTIONS = {"csv": {"escape": '"'}, "text": {}}
+
+# A layer of a keyed table is rewritten once the layers above it have this share of its size.
+COMPACTION_SHARE = 0.5
+
+
+@dataclass(frozen=True)
+class Sink:
+    """A file format of Spark's, and the options with which it is written and read."""
+
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+
+JSON_SINK = Sink("json")
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """A value that two rows share just if they are equal in the columns, nulls included."""
+    text = F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.unhex(F.sha2(text, 256))
+
+
+def without_rows(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that no stored row equals in the columns. Of stored rows only digests travel."""
+    digested, known = (each.withColumn("_digest", row_digest(columns)) for each in (rows, stored))
+    return digested.join(known.select("_digest"), "_digest", "left_anti").drop("_digest")
+
 
 class AppendTable:
     """A folder of files that only grows. The first append creates it."""
@@ -23,30 +56,48 @@ class AppendTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        file_format: str = "parquet",
+        sink: Sink = Sink(),
         partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.file_format = file_format
+        self.file_format = sink.format
+        self.options = {**FLAT_FORMAT_OPTIONS.get(sink.format, {}), **sink.options}
         self.partition_by = partition_by
 
-    def read(self, **options: str) -> DataFrame:
-        if not files.exists(self.spark, self.path):
+    def _load(self, schema: StructType) -> DataFrame:
+        return self.spark.read.load(self.path, self.file_format, schema, **self.options)
+
+    def _in_files(self) -> StructType:
+        return StructType([each for each in self.schema if each.name not in self.partition_by])
+
+    def read(self) -> DataFrame:
+        if not files.child_names(self.spark, self.path, "[^_.]*"):
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.load(self.path, self.file_format, self.schema, **options)
+        if self.file_format not in FLAT_FORMAT_OPTIONS:
+            return self._load(self.schema)
+        in_names = StructType([self.schema[name] for name in self.partition_by])
+        lines = self._load(in_names.add("value", StringType()))
+        parsed = F.from_json("value", self._in_files(), {"mode": "FAILFAST"})
+        return lines.withColumn("value", parsed).select("value.*", *self.partition_by)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Several jobs may append at the same time."""
+        rows = rows.select(*self.schema.names)
+        if self.file_format in FLAT_FORMAT_OPTIONS:
+            line = F.to_json(F.struct(*self._in_files().names)).alias("value")
+            rows = rows.select(line, *self.partition_by)
         # Writers to one folder share a staging directory that the first to finish clears, unless
-        # each takes an attempt number of its own and leaves the directory in place.
+        # each takes an attempt number of its own and clears only the part of that number.
+        attempt = secrets.randbits(31)
         own_staging = {
-            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+            "mapreduce.job.application.attempt.id": attempt,
             "mapreduce.fileoutputcommitter.cleanup.skipped": True,
         }
-        writer = rows.select(*self.schema.names).write.mode("append").options(**own_staging)
+        writer = rows.write.mode("append").options(**self.options, **own_staging)
         writer.format(self.file_format).partitionBy(*self.partition_by).save(self.path)
+        files.remove(self.spark, f"{self.path}/_temporary/{attempt}")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> None:
         """Add the rows whose key is not stored yet, so that a repeated write adds nothing.
@@ -57,45 +108,67 @@ class AppendTable:
         self.append(rows.join(stored.select(*keys), list(keys), "left_anti"))
 
 
+class Layer(NamedTuple):
+    """A table's folder, which holds all that was written from number ``first`` to its own."""
+
+    path: str
+    number: int
+    first: int
+    batch_id: int | None
+
+
 class SnapshotTable:
     """A Parquet table that is replaced as a whole: the newest complete folder is the table.
 
     It takes one writer at a time. Without a ``schema`` it cannot be read before it is written.
     """
 
-    FULL = "full"
-    DELTA = "delta"
-    FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{DELTA})")
+    FOLDER_NAME = re.compile(r"(\d+)-(full|delta)(?:-from-(\d+))?(?:-batch-(\d+))?")
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
 
-    def live_folders(self) -> list[str]:
-        """The newest complete snapshot and the deltas after it. Older folders may be retired."""
+    def _layers(self) -> list[Layer]:
+        layers = []
+        for name in files.child_names(self.spark, self.path, "[0-9]*-*"):
+            if parts := self.FOLDER_NAME.fullmatch(name):
+                number, kind, first, batch_id = parts.groups()
+                first = 0 if kind == "full" else int(first or number)
+                path = f"{self.path}/{name}"
+                layers.append(Layer(path, int(number), first, batch_id and int(batch_id)))
+        return layers
+
+    def _live_layers(self) -> list[Layer]:
         live = []
-        for name in reversed(self._folder_names()):
-            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                live.insert(0, f"{self.path}/{name}")
-                if name.endswith(self.FULL):
-                    break
+        for layer in reversed(self._layers()):
+            is_covered = live and layer.number >= live[0].first
+            if not is_covered and files.exists(self.spark, f"{layer.path}/_SUCCESS"):
+                live.insert(0, layer)
         return live
 
+    def live_folders(self) -> list[str]:
+        """The newest complete snapshot and the deltas above it, oldest first."""
+        return [layer.path for layer in self._live_layers()]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader will open; they can be retired once old ones are done."""
+        live = self._live_layers()
+        older = [layer for layer in self._layers() if live and layer.number < live[-1].number]
+        return [layer.path for layer in older if layer not in live]
+
     def read(self) -> DataFrame:
         return self._load(self.live_folders())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's content, and return them as read back."""
-        return self._load([self._write(rows, self.FULL)])
+        return self._load([self._write(rows, "full")])
 
-    def _folder_names(self) -> list[str]:
-        names = files.child_names(self.spark, self.path, "[0-9]*-*")
-        return list(filter(self.FOLDER_NAME.fullmatch, names))
-
-    def _write(self, rows: DataFrame, kind: str) -> str:
-        taken = [int(self.FOLDER_NAME.fullmatch(name)[1]) for name in self._folder_names()]
-        folder = f"{self.path}/{max(taken, default=0) + 1:010d}-{kind}"
+    def _write(self, rows: DataFrame, kind: str, batch_id: int | None = None) -> str:
+        number = max((layer.number for layer in self._layers()), default=0) + 1
+        batch = "" if batch_id is None else f"-batch-{batch_id}"
+        folder = f"{self.path}/{number:010d}-{kind}{batch}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         self.schema = rows.schema
         return folder
@@ -110,14 +183,12 @@ class SnapshotTable:
 
 
 class KeyedTable(SnapshotTable):
-    """A table of one row per key, into which batches are merged.
-
-    ``reduce`` turns any number of rows per key into one. It must give the same result however
-    its input is split, and if the last batch is repeated, as least and greatest do. Then a batch
-    that comes late, or again after a stop, does no harm.
+    """A table of one row per value of ``keys``, into which batches are merged.
 
-    Up to ``max_deltas`` batches are kept beside the last snapshot and folded in on reading, so
-    that a small batch does not rewrite a large table.
+    ``reduce`` turns any number of rows per key into one, with the same result however they are
+    split. A batch is committed as one delta of its own size. A layer is rewritten only when those
+    above it have grown to a share of it, so there are few layers, and a row is rewritten a
+    logarithmic number of times.
     """
 
     def __init__(
@@ -125,23 +196,54 @@ class KeyedTable(SnapshotTable):
         spark: SparkSession,
         path: str,
         schema: StructType,
+        keys: Sequence[str],
         reduce: Callable[[DataFrame], DataFrame],
-        max_deltas: int = 0,
     ):
         super().__init__(spark, path, schema)
+        self.keys = keys
         self.reduce = reduce
-        self.max_deltas = max_deltas
+
+    def _fold(self, folders: list[str]) -> DataFrame:
+        """The layers as one. Of the lowest, only rows whose key recurs above are reduced."""
+        lowest = self._load(folders[:1])
+        if not folders[1:]:
+            return lowest
+        above, key = self._load(folders[1:]), F.xxhash64(*self.keys).alias("_key")
+        keyed, changed = lowest.select("*", key), above.select(key).distinct()
+        touched, others = (
+            keyed.join(changed, "_key", how).drop("_key") for how in ("left_semi", "left_anti")
+        )
+        return others.unionByName(self.reduce(touched.unionByName(above)))
 
     def read(self) -> DataFrame:
-        folders = self.live_folders()
-        rows = self._load(folders)
-        return self.reduce(rows) if len(folders) > 1 else rows
-
-    def merge(self, rows: DataFrame) -> None:
-        """Add a batch as a delta, or fold it and all deltas into a new snapshot."""
-        folders = self.live_folders()
-        if 0 < len(folders) <= self.max_deltas:
-            self._write(self.reduce(rows), self.DELTA)
+        return self._fold(self.live_folders())
+
+    def unreduced(self) -> DataFrame:
+        """The rows of all layers as a plain scan; a key may have one in each."""
+        return super().read()
+
+    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add a batch, unless its ``batch_id`` says that it is the last one again."""
+        layers = self._live_layers()
+        if batch_id is not None and layers and layers[-1].batch_id == batch_id:
+            # A stream moves its own state on only if the batch is evaluated.
+            rows.write.format("noop").mode("overwrite").save()
         else:
-            everything = rows.unionByName(self._load(folders)) if folders else rows
-            self._write(self.reduce(everything), self.FULL)
+            self._write(self.reduce(rows), "delta" if layers else "full", batch_id)
+        self._compact()
+
+    def merge_changes(self, rows: DataFrame) -> None:
+        """Merge rows of which most are stored already. ``reduce`` must be blind to repeats."""
+        if self.live_folders():
+            rows = without_rows(self.reduce(rows), self.read(), self.schema.names)
+        self.merge(rows)
+
+    def _compact(self) -> None:
+        layers = self._live_layers()
+        sizes = [files.size(self.spark, layer.path) for layer in layers]
+        for place, layer in enumerate(layers[:-1]):
+            if sum(sizes[place + 1 :]) >= COMPACTION_SHARE * sizes[place]:
+                folded = self._fold([each.path for each in layers[place:]])
+                kind = f"delta-from-{layer.first}" if place else "full"
+                self._write(folded.hint("rebalance"), kind, layers[-1].batch_id)
+                return

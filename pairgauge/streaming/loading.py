@@ -18,7 +18,7 @@ from pairgauge.sources.schemas import (
 )
 from pairgauge.sources.store import Store
 from pairgauge.spec import DEED_LINKAGE, DEED_PAIR
-from pairgauge.streaming.runner import MAX_DELTAS, each_batch, run_stream
+from pairgauge.streaming.runner import each_batch, run_stream
 
 
 def stream_match_pairs(
@@ -55,7 +55,7 @@ def stream_upsert_blocks(
     """
     versions = versions_of_updates(read_stream(spark, data, BLOCK_UPDATES))
     store, name = Store(spark, store_dir), "live_blocks"
-    table = BlockTable(store, name, MAX_DELTAS)
+    table = BlockTable(store, name)
     run_stream(each_batch(versions, table.merge), store, name, interval)
     return table.rows.read()
 
@@ -70,7 +70,8 @@ def stream_load_metric_submissions(
     store = Store(spark, store_dir)
     intake = SubmissionIntake(store)
     submissions = read_stream(spark, data, METRIC_SUBMISSIONS)
-    run_stream(each_batch(submissions, intake.load), store, METRIC_SUBMISSIONS.name, interval)
+    writer = each_batch(submissions, lambda batch, _: intake.load(batch))
+    run_stream(writer, store, METRIC_SUBMISSIONS.name, interval)
 
     document = F.col("document")
     measured = document["characteristics"]

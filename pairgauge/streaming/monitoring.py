@@ -12,8 +12,7 @@ from pairgauge.sources.reader import Data, read_stream
 from pairgauge.sources.schemas import DEED_PAIRS, PAIR_PREDICTIONS, RUN_LOGS
 from pairgauge.sources.store import Store
 from pairgauge.spec import DEED_LINKAGE
-from pairgauge.streaming.counting import BATCH_TIME, add_up_batches, first_arrivals
-from pairgauge.streaming.runner import MAX_DELTAS, each_batch, run_stream
+from pairgauge.streaming.runner import each_batch, first_arrivals, run_stream
 
 
 def stream_score_profile(
@@ -35,7 +34,7 @@ def stream_score_profile(
         return rows.groupBy(*keys).agg(fullest).select(*keys, "fullest.*")
 
     store, name = Store(spark, store_dir), "live_county_profile"
-    table = store.keyed_table(name, profiles.schema, newest, MAX_DELTAS)
+    table = store.keyed_table(name, profiles.schema, keys, newest)
     run_stream(each_batch(profiles, table.merge), store, name, interval)
     return table.read().drop("pairs")
 
@@ -49,16 +48,20 @@ def stream_daily_confusion(
     """
     cell = ["model_name", F.to_date("predicted_at").alias("day"), "label", "prediction"]
     judged = read_stream(spark, data, PAIR_PREDICTIONS).where(is_judged())
-    arrivals = first_arrivals(judged.select("prediction_id", *cell))
+    arrivals = first_arrivals(judged.select("prediction_id", *cell), "prediction_id")
+    keys = arrivals.drop("prediction_id").columns
 
     def count(rows: DataFrame) -> DataFrame:
-        return count_cells(rows, ["model_name", "day", BATCH_TIME])
+        return count_cells(rows, ["model_name", "day"])
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*keys).agg(F.sum("row_count").alias("row_count"))
 
     store, name = Store(spark, store_dir), "daily_confusion"
-    table = store.keyed_table(name, count(arrivals).schema, add_up_batches, MAX_DELTAS)
-    writer = each_batch(arrivals, lambda batch: table.merge(count(batch)))
+    table = store.keyed_table(name, count(arrivals).schema, keys, add_up)
+    writer = each_batch(arrivals, lambda batch, batch_id: table.merge(count(batch), batch_id))
     run_stream(writer, store, name, interval, large_state=True)
-    return table.read().drop(BATCH_TIME)
+    return table.read()
 
 
 def stream_run_progress(
@@ -70,7 +73,7 @@ def stream_run_progress(
     """
     progress = as_progress(read_stream(spark, data, RUN_LOGS))
     store, name = Store(spark, store_dir), "run_progress"
-    table = store.keyed_table(name, progress.schema, reduce_progress, MAX_DELTAS)
+    table = store.keyed_table(name, progress.schema, ["run_id"], reduce_progress)
     run_stream(each_batch(progress, table.merge), store, name, interval)
     return table.read().select(
         "run_id",

@@ -3,13 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pairgauge.session import default_settings
 from pairgauge.sources.store import Store
 
-# A stream's table is rewritten after this many batches; until then they are kept beside it.
-MAX_DELTAS = 16
+THINNING_LANES = 256
 
 # These keep a query's state on the executors' disks, and save only its changes after a batch.
 STATE_ON_DISK = {
@@ -21,12 +21,19 @@ STATE_ON_DISK = {
 }
 
 
-def each_batch(changes: DataFrame, take: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """A writer that hands each batch's new or changed rows to ``take``.
+def each_batch(changes: DataFrame, take: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands each batch's new or changed rows to ``take``, with the batch's id.
 
-    After a stop Spark may deliver the last batch again, so ``take`` must be idempotent.
+    After a stop Spark may deliver the last batch again, under the same id.
     """
-    return changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: take(batch))
+    return changes.writeStream.outputMode("update").foreachBatch(take)
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each key. Copies are thinned in lanes first, so no task gets them all."""
+    lane = F.pmod(F.spark_partition_id(), F.lit(THINNING_LANES))
+    thinned = stream.withColumn("_lane", lane).dropDuplicates([key, "_lane"]).drop("_lane")
+    return thinned.dropDuplicates([key])
 
 
 def run_stream(

@@ -1,15 +1,23 @@
 """Checking and merging the block table, and the pairs that its blocks lead to."""
 
 import random
+from datetime import date
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from pairgauge.operators import blocking_counts
+from pairgauge.operators.block_building import require_sound_key
 from pairgauge.operators.blocking import TILE_SIDE, pair_within_blocks
 from pairgauge.operators.blocking_counts import MAX_COUNTED_BLOCKS
 from pairgauge.operators.blocks import offending_rows
-from pairgauge.plans.blocks.maintenance import BlockTable, upsert_blocks, validate_blocks
+from pairgauge.plans.blocks.maintenance import (
+    BlockTable,
+    build_blocks_job,
+    upsert_blocks,
+    validate_blocks,
+)
 from pairgauge.plans.blocks.reports import block_payload_fields, blocking_quality
 from pairgauge.sources.reader import read_table
 from pairgauge.sources.schemas import BLOCK_MEMBERS, BLOCK_UPDATES, DEEDS
@@ -103,3 +111,58 @@ def test_counted_candidates_equal_the_listed_ones(spark, tmp_path, most_blocks):
     street = ("street", len(candidates), len(true), len(candidates & true))
     counts = blocking_quality(spark, data).drop("completeness", "quality")
     assert_rows(counts, [street, ("unused", 0, len(true), 0)])
+
+
+def test_many_deeds_in_the_same_eight_blocks_are_counted_without_their_pairs(
+    spark, tmp_path, monkeypatch
+):
+    def few_pairs(*arguments):
+        pairs = pair_within_blocks(*arguments)
+        assert pairs.count() < 1000
+        return pairs
+
+    monkeypatch.setattr(blocking_counts, "pair_within_blocks", few_pairs)
+    sides = ["source", "target"]
+    deeds = [deed(n, sides[n % 2], county_code="c", apn=str(n % 5)) for n in range(20_000)]
+    add_rows(tmp_path, DEEDS, deeds)
+    members = [member(block, number) for number in range(20_000) for block in "abcdefgh"]
+    counts = blocking_quality(spark, add_rows(tmp_path, BLOCK_MEMBERS, members))
+    assert_rows(counts, [("street", 10**8, 2 * 10**7, 2 * 10**7, 1.0, 0.2)])
+
+
+def test_a_second_merge_writes_only_the_keys_that_changed(spark, tmp_path, store_dir):
+    add_rows(tmp_path, BLOCK_MEMBERS, [member("g", number) for number in range(5000)])
+    data = add_rows(tmp_path, BLOCK_UPDATES, [update(1, 5)])
+    upsert_blocks(spark, data, store_dir)
+    add_rows(tmp_path, BLOCK_UPDATES, [update(2, 6, num_records=3)])
+    assert upsert_blocks(spark, data, store_dir).count() == 5000
+    _, delta = BlockTable(Store(spark, store_dir), "blocks").rows.live_folders()
+    assert_rows(spark.read.parquet(delta).select("entity_id", "num_records"), [("e1", 3)])
+
+
+def test_blocks_are_built_from_deeds_and_the_rest_is_set_aside(spark, tmp_path, store_dir):
+    sold = {"county_code": "c", "sale_date": date(2024, 5, 1)}
+    deeds = [
+        deed(1, apn="ab-1", address=" 1  elm st", buyer_name="éva x", **sold),
+        deed(2, apn=" AB 1", address="2 Elm", entity_id="e1", **sold),
+        deed(3, apn="zz", address="3 ELM", buyer_name="bo", county_code="c"),
+        deed(4, apn=" - ", address="nowhere ", buyer_name=" ", **sold),
+        deed(5, apn="ab1", address="1 elm", county_code=""),
+    ]
+    data = add_rows(tmp_path, DEEDS, deeds)
+    built = build_blocks_job(spark, data, store_dir, batch_time="2024-01-03T12:00:00")
+    expected = [
+        ("parcel", "c|AB1", "e1", 2, 1, 1),
+        ("parcel", "c|ZZ", "e3", 1, 1, 0),
+        ("street", "c|ELM", "e1", 3, 2, 1),
+        ("street", "c|ELM", "e3", 3, 2, 1),
+        ("buyer", "c|éVA|2024", "e1", 1, 1, 0),
+    ]
+    assert_rows(built.drop("group_id"), expected)
+    store = Store(spark, store_dir)
+    stored = store.snapshot_table("built_blocks").read()
+    assert stored.schema.simpleString() == BLOCK_MEMBERS.schema.simpleString()
+    assert_rows(stored.select("created_at", "modified_at").distinct(), [(day(3), day(3))])
+    assert_rows(store.snapshot_table("unblocked_deeds").read().select("deed_id"), [(4,), (5,)])
+    with pytest.raises(ValueError, match="null or repeated"):
+        require_sound_key(stored.union(stored))

@@ -30,7 +30,7 @@ def test_the_help_and_the_readme_name_every_job(capsys):
 
 
 def test_the_production_job_runs_from_the_command_line(spark, small_tables, store_dir, capsys):
-    options = ["--data", small_tables, "--store-dir", store_dir, "--num-trees", "3"]
+    options = ["--data", small_tables, "--store-dir", store_dir, "--forest", '{"num_trees": 3}']
     address = {"name": "addr_lev_ratio_score", "hit_score": 0, "fill_value": 1}
     spec = json.dumps({"version": "2", "features": [address]})
     assert main(["forest_model_job", *options, "--spec", spec]) == 0

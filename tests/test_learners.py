@@ -1,4 +1,4 @@
-"""The learners and their tallies, on small rows with a known answer."""
+"""The learners, on small rows with a known answer."""
 
 import math
 import random
@@ -6,17 +6,19 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from pairgauge.operators.features import Split, fold_number
-from pairgauge.operators.forest import ForestLearner, ForestModel
+from pairgauge.operators.features import NoTrainingRows, Split, draw, feature_vector, fold_number
+from pairgauge.operators.forest import ForestLearner
 from pairgauge.operators.logistic import LogisticLearner
-from pairgauge.operators.tally import NoTrainingRows, quantile_grid, tally_cells
-from pairgauge.operators.trials import assess, cross_validate, hold_out, train
+from pairgauge.operators.saved_model import MatchModel
+from pairgauge.operators.trials import assess, cross_validate, hold_out
 from pairgauge.sources.schemas import DOUBLE, LONG, record
 from pairgauge.sources.scratch import materialize
 from pairgauge.sources.small import small_table
+from pairgauge.spec import Characteristic, LinkageSpec
 from tests.support import assert_rows, best_weights
 
 FEATURES = ["near", "flag", "constant"]
@@ -40,30 +42,42 @@ def trial(labelled):
     return hold_out(labelled, FEATURES, SMALL_FOREST)
 
 
-def test_bins_are_even_and_set_a_frequent_value_apart(labelled):
-    grid = quantile_grid(labelled, FEATURES, max_bins=8)
-    assert grid.shape == (8, 2, 2)
-    values = [row.near for row in labelled.collect()]
-    zeros, *others = np.bincount(np.searchsorted(grid.cuts["near"], values))
-    assert zeros == values.count(0.0)
-    assert max(others) < 1.05 * len(values) / 8
+@pytest.mark.parametrize(("least", "greatest"), [(0.9001, 0.9005), (5_000, 105_000)])
+def test_a_feature_is_split_however_narrow_or_large_its_values(spark, least, greatest):
+    share = F.col("pair_id") * 7919 % 3000 / 3000
+    columns = {"value": least + share * (greatest - least), "label": (share > 0.5).cast("double")}
+    rows = spark.range(3000).toDF("pair_id").withColumns(columns)
+    assert hold_out(rows, ["value"], ForestLearner(num_trees=1)).figures()["accuracy"] > 0.95
 
 
-def test_a_tally_counts_every_row_even_with_infinite_values(labelled):
-    wild = F.when(F.col("pair_id") < 500, math.inf).when(F.col("pair_id") < 1000, -math.inf)
+def test_infinite_values_are_learnt_from_and_scored(labelled):
+    wild = F.when(F.col("label") == 1, math.inf).when(F.col("pair_id") < 1000, -math.inf)
     rows = labelled.withColumn("near", wild.otherwise(F.col("near")))
-    grid = quantile_grid(rows, FEATURES, max_bins=8)
-    cells = tally_cells(rows, grid).rows.collect()
-    assert len(cells) <= 2 * grid.size
-    assert sum(cell.row_count for cell in cells) == 3000
+    figures = hold_out(rows, FEATURES, ForestLearner(num_trees=1)).figures()
+    assert figures["labelled_rows"] == 3000 and figures["accuracy"] > 0.97
 
 
-def test_a_forest_learns_the_rule(trial):
-    assert trial.figures()["accuracy"] > 0.92
+def test_on_many_rows_a_forest_is_within_a_point_of_spark_mls_plain_one(spark):
+    values = {name: draw(["pair_id"], seed) for seed, name in enumerate(FEATURES)}
+    is_match = values["near"] + values["flag"] / 2 + draw(["pair_id"], 9) / 2 > 1
+    columns = {**values, "label": is_match.cast("double")}
+    rows = materialize(spark.range(90_000).toDF("pair_id").withColumns(columns))
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
+    plain = RandomForestClassifier(numTrees=24, maxDepth=4, seed=1)
+    tested = plain.fit(vectors.where(Split().is_training())).transform(vectors)
+    is_right = (F.col("label") == F.col("prediction")).cast("int")
+    expected = tested.where(~Split().is_training()).agg(F.avg(is_right)).first()[0]
+
+    whole = hold_out(rows, FEATURES, ForestLearner(num_trees=24))
+    assert whole.figures()["accuracy"] == pytest.approx(expected, abs=0.01)
+    bounded = ForestLearner(num_trees=24, max_fit_rows=5000)
+    with bounded.prepared(rows, FEATURES) as fitted_on:
+        assert fitted_on.count() == pytest.approx(5000, rel=0.06)
+    assert hold_out(rows, FEATURES, bounded).test_rows == whole.test_rows
 
 
-def test_testing_on_the_tally_equals_testing_on_the_rows(labelled, trial):
-    assert assess(trial.model, labelled, ~Split().is_training()) == trial
+def test_a_forest_learns_the_rule(trial):
+    assert trial.figures()["accuracy"] > 0.92
 
 
 def test_a_fit_depends_neither_on_partitioning_nor_on_the_test_rows(labelled, trial):
@@ -74,8 +88,9 @@ def test_a_fit_depends_neither_on_partitioning_nor_on_the_test_rows(labelled, tr
 
 
 def test_the_votes_are_those_of_spark_mls_own_trees(labelled, trial):
-    *preparation, forest = trial.model.pipeline.stages
-    vectors = PipelineModel(preparation).transform(labelled)
+    with SMALL_FOREST.prepared(labelled.where(Split().is_training()), FEATURES) as training:
+        forest = SMALL_FOREST.grow(training)
+    vectors = labelled.select("pair_id", feature_vector(FEATURES))
     votes = Counter()
     for tree in forest.trees:
         votes.update(dict(tree.transform(vectors).select("pair_id", "prediction").collect()))
@@ -83,14 +98,15 @@ def test_the_votes_are_those_of_spark_mls_own_trees(labelled, trial):
     assert_rows(trial.model.score(labelled).select("pair_id", "probability"), expected)
 
 
-def test_a_saved_forest_scores_the_same_and_is_never_overwritten(spark, labelled, trial, tmp_path):
-    location = str(tmp_path / "model")
-    trial.model.save(location)
-    loaded = ForestModel.load(spark, location)
-    assert loaded.grid == trial.model.grid
+def test_a_saved_forest_is_the_same_and_is_never_overwritten(spark, labelled, trial, tmp_path):
+    label, *features = [Characteristic(name, 1.0, 0.0) for name in ["label", *FEATURES]]
+    model = MatchModel(trial.model, LinkageSpec("made up", label, tuple(features)))
+    model.save(spark, location := str(tmp_path / "model"))
+    loaded = MatchModel.load(spark, location)
+    assert (loaded.spec, loaded.forest.trees) == (model.spec, trial.model.trees)
     assert_rows(loaded.score(labelled), trial.model.score(labelled).collect())
     with pytest.raises(Exception, match="already exists"):
-        trial.model.save(location)
+        model.save(spark, location)
 
 
 def test_every_row_is_tested_in_exactly_one_fold(labelled):
@@ -102,12 +118,12 @@ def test_every_row_is_tested_in_exactly_one_fold(labelled):
 
 @pytest.mark.parametrize("label", [0.0, 1.0])
 def test_rows_of_one_class_give_a_forest_that_always_says_so(labelled, label):
-    model = train(labelled.withColumn("label", F.lit(label)), FEATURES, SMALL_FOREST)
+    model = SMALL_FOREST.fit(labelled.withColumn("label", F.lit(label)), FEATURES)
     assert_rows(model.score(labelled).select("prediction").distinct(), [(label,)])
 
 
 def test_logistic_weights_minimise_the_log_loss_even_for_a_constant_feature(labelled):
-    model = train(labelled, FEATURES, LogisticLearner(max_iterations=500, tolerance=1e-12))
+    model = LogisticLearner(max_iterations=500, tolerance=1e-12).fit(labelled, FEATURES)
     table = np.array(labelled.select(*FEATURES, "label").collect())
     expected = best_weights(table[:, :-1], table[:, -1])
     assert list(model.weights.values()) == pytest.approx(expected, rel=1e-4)

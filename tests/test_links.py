@@ -7,15 +7,27 @@ from datetime import date
 import pytest
 
 from pairgauge.operators.components import connected_components
-from pairgauge.plans.links.audit import uncertain_pair_queue
-from pairgauge.plans.links.linking import linked_deed_groups, one_to_one_links, score_new_candidates
+from pairgauge.plans.links.audit import (
+    links_against_verdicts,
+    near_parcel_pairs,
+    uncertain_pair_queue,
+)
+from pairgauge.plans.links.linking import (
+    linked_deed_groups,
+    merge_linked_deeds,
+    one_to_one_links,
+    score_new_candidates,
+)
+from pairgauge.plans.pairs.loading import repair_pair_scores
 from pairgauge.plans.pairs.training_sets import floor_label_features
 from pairgauge.sources import schemas
+from pairgauge.sources.reader import Source
 from pairgauge.sources.schemas import BLOCK_MEMBERS, DEED_PAIRS, DEEDS, SAVED_FORESTS
 from pairgauge.sources.small import small_table
 from pairgauge.sources.store import Store
-from pairgauge.spec import ADDRESS
+from pairgauge.spec import ADDRESS, APN, BUYER, DATE_EXACT
 from tests.support import (
+    NAN,
     add_rows,
     assert_rows,
     day,
@@ -109,3 +121,100 @@ def test_the_queue_holds_the_closest_unlabelled_pairs(spark, tmp_path, forest):
     queue = uncertain_pair_queue(spark, data, forest, per_county=3)
     assert_rows(queue.select("rank", "pair_id", "match_votes"), [(1, 1, 1), (2, 4, 2), (3, 0, 0)])
     assert "row_number(), 3, Partial" in plan_of(queue)
+
+
+def test_the_queue_goes_by_deed_pair_and_its_latest_scoring(spark, tmp_path, forest):
+    later = {"scored_at": day(2)}
+    pairs = [link(1, 1, 1, 0.5, 0.3), link(2, 1, 1, 0.5, 0.9, **later)]
+    pairs += [link(3, 2, 2, 0.5, 0.3), link(4, 2, 2, 0.5, 0.3, **later)]
+    pairs += [link(5, 3, 3, 1.0, 0.3), link(6, 3, 3, 0.5, 0.3, **later)]
+    add_rows(tmp_path, DEED_PAIRS, pairs)
+    data = add_rows(tmp_path, schemas.PAIR_PREDICTIONS, predictions("a", [(0, 1)], first_id=3))
+    assert_rows(uncertain_pair_queue(spark, data, forest).select("rank", "pair_id"), [(1, 2)])
+
+
+def test_new_pairs_reuse_no_id_and_leave_out_what_the_input_has_gained(spark, tmp_path, store_dir):
+    add_rows(tmp_path, DEEDS, [deed(1), *(deed(number, "target") for number in (2, 3, 4))])
+    add_rows(tmp_path, DEED_PAIRS, [link(-1, 1, 2)])
+    data = add_rows(tmp_path, BLOCK_MEMBERS, [member("g", number) for number in (1, 2, 3, 4)])
+    assert score_new_candidates(spark, data, store_dir).count() == 2
+    assert max(keyed(floor_label_features(spark, store_dir), "pair_id")) < -1
+    add_rows(tmp_path, DEED_PAIRS, [link(8, 1, 3)])
+    assert_rows(score_new_candidates(spark, data, store_dir).select("target_deed_id"), [(4,)])
+
+
+def test_wrong_scores_are_listed_and_the_repaired_table_has_none(spark, tmp_path, store_dir):
+    sold = {"sale_date": date(2024, 1, 1)}
+    deeds = [deed(1, apn="a1", address="é1", **sold), deed(2, apn=" A1", address="e1", **sold)]
+    add_rows(tmp_path, DEEDS, deeds)
+    pairs = [link(1, 1, 2, 0.5, NAN, 0.2, None, 1, 0)]
+    pairs += [link(2, 2, 1, 0, 0.5 + 1e-12, None, None, 1, 1)]
+    data = add_rows(tmp_path, DEED_PAIRS, [*pairs, link(3, 1, 99, 0.0)])
+    expected = [
+        (1, APN.name, "wrong", 0.5, 0.0, True),
+        (1, ADDRESS.name, "missing", None, 0.5, False),
+        (1, BUYER.name, "unfounded", 0.2, None, False),
+        (1, DATE_EXACT.name, "wrong", 0.0, 1.0, False),
+    ]
+    assert_rows(repair_pair_scores(spark, data, store_dir), expected)
+    orphans = Store(spark, store_dir).snapshot_table("pairs_without_deeds").read()
+    assert_rows(orphans.select("pair_id"), [(3,)])
+    repaired = Source(data, locations={"deed_pairs": f"{store_dir}/repaired_pairs"})
+    assert repair_pair_scores(spark, repaired).isEmpty()
+    assert floor_label_features(spark, repaired).count() == 2
+
+
+def test_a_sale_takes_the_commonest_then_latest_then_least_value(spark, tmp_path):
+    deeds = [
+        deed(1, apn="x", address="b", buyer_name="old", sale_date=date(2024, 2, 1)),
+        deed(2, apn=" X ", address="a", seller_name=" ", sale_date=date(2024, 1, 1)),
+        deed(3, apn="y", buyer_name="young", loaded_at=day(2)),
+        deed(4),
+    ]
+    add_rows(tmp_path, DEEDS, deeds)
+    by_parcel, by_names, long_apart = (0, 1, 1, 1, 1), (1, 0, 0, 1, 1), (0, 0, 0, 0, 0)
+    pairs = [link(1, 1, 2, *by_parcel), link(2, 3, 2, *by_names), link(3, 3, 4, *by_parcel)]
+    pairs += [link(4, 3, 4, *long_apart), link(5, 4, 9, *by_parcel), link(6, 1, 9, *by_parcel)]
+    expected = [
+        (1, [1, 2, 3], None, "X", "A", "YOUNG", None, date(2024, 1, 1), 3),
+        (4, [4], *[None] * 6, 0),
+    ]
+    assert_rows(merge_linked_deeds(spark, add_rows(tmp_path, DEED_PAIRS, pairs)), expected)
+
+
+def test_each_method_is_judged_by_the_latest_verdict_under_any_id(spark, tmp_path):
+    pairs = [link(0, 1, 2, 0.0), link(1, 1, 2, 1.0), link(2, 3, 2, 1.0, 0.0), link(3, 1, 4, 1.0)]
+    add_rows(tmp_path, DEED_PAIRS, [*pairs, link(4, 5, 6, 1.0), link(5, 3, 4, 0.0)])
+    verdicts = predictions("a", [(0, 0), (1, 0), (0, 0), (1, 0), (0, 0), (2, 0)])
+    data = add_rows(tmp_path, schemas.PAIR_PREDICTIONS, verdicts)
+    expected = [
+        ("parcel_number", 1, 0, 1, 2, 1.0, 0.5),
+        ("link", 1, 1, 1, 1, 0.5, 0.5),
+        ("group", 2, 1, 0, 1, 2 / 3, 1.0),
+    ]
+    assert_rows(links_against_verdicts(spark, data), expected)
+
+
+def test_near_parcels_equal_a_comparison_of_all(spark, tmp_path, without_broadcast):
+    def one_edit_away(text: str) -> set[str]:
+        cuts = [(text[:at], text[at + taken :]) for at in range(len(text) + 1) for taken in (0, 1)]
+        return {before + put + after for before, after in cuts for put in ("", "A", "1", "😀")}
+
+    chance = random.Random(3)
+    apns = ["".join(chance.choices("aA1😀 -", k=chance.randint(0, 6))) for _ in range(160)]
+    counties = [chance.choice(["c", "d", None]) for _ in apns]
+    sides = ["source", "target"]
+    deeds = [deed(n, sides[n % 2], apn=apns[n], county_code=counties[n]) for n in range(160)]
+    parcels = [apn.upper().replace(" ", "").replace("-", "") for apn in apns]
+    near = [
+        (a, b, counties[a], int(parcels[a] != parcels[b]))
+        for a in range(0, 160, 2)
+        for b in range(1, 160, 2)
+        if counties[a] and counties[a] == counties[b] and parcels[a] and parcels[b]
+        if parcels[b] in one_edit_away(parcels[a])
+    ]
+    add_rows(tmp_path, DEEDS, deeds)
+    pairs = [link(1, *near[0][:2], 0.0), link(2, *near[0][:2], 0.5), link(3, *near[1][:2], None)]
+    statuses = ["matched", "unmatched", *["unpaired"] * len(near)]
+    found = near_parcel_pairs(spark, add_rows(tmp_path, DEED_PAIRS, pairs))
+    assert_rows(found, [(*each, status) for each, status in zip(near, statuses)])

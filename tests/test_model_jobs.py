@@ -2,15 +2,21 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from dataclasses import astuple
+from datetime import date, datetime
 from pathlib import Path
+from zoneinfo import ZoneInfo
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from pairgauge.operators.forest import ForestModel
+from pairgauge.operators.features import Split
+from pairgauge.operators.forest import ForestLearner
+from pairgauge.operators.saved_model import MatchModel
 from pairgauge.plans.documents.history import logged_label_metrics, unfinished_runs
+from pairgauge.plans.documents.intake import archive_metric_documents, correct_stored_forest_metrics
 from pairgauge.plans.models.experiments import (
     compare_methodologies,
     compare_null_policies,
@@ -24,12 +30,26 @@ from pairgauge.plans.models.outputs import (
     score_ambiguous_pairs,
     trained_forest_nodes,
 )
+from pairgauge.plans.models.promotion import retrain_and_promote_job, score_with_live_model
 from pairgauge.plans.models.saved import score_with_saved_forest
-from pairgauge.plans.models.training import forest_model_job, logistic_model_job, single_tree_job
+from pairgauge.plans.models.training import (
+    forest_model_job,
+    generic_table_model_job,
+    logistic_model_job,
+    single_tree_job,
+)
+from pairgauge.plans.pairs.training_sets import train_test_split
 from pairgauge.sources.reader import Source
-from pairgauge.sources.schemas import DEED_PAIRS, LINKAGE_SPECS
-from pairgauge.sources.store import Store
-from pairgauge.spec import ADDRESS, APN, BUYER, DEED_LINKAGE
+from pairgauge.sources.schemas import (
+    DEED_PAIRS,
+    LINKAGE_SPECS,
+    METRIC_DOCS,
+    PAIR_VALUES,
+    SAVED_FORESTS,
+)
+from pairgauge.sources.store import DocumentStore, Store
+from pairgauge.sources.tables import Sink
+from pairgauge.spec import ADDRESS, APN, BUYER, DEED_LINKAGE, DEED_PAIR
 from tests.support import (
     FEATURES,
     NAN,
@@ -37,6 +57,7 @@ from tests.support import (
     add_rows,
     assert_rows,
     best_weights,
+    day,
     keyed,
     leaf_reached,
     pair,
@@ -44,6 +65,8 @@ from tests.support import (
     spec_rows,
 )
 
+SMALL_FOREST = ForestLearner(num_trees=15)
+
 
 def made_up_pair(pair_id: int) -> dict:
     """A pair whose features each tell a little about its label, the address most of all.
@@ -140,12 +163,12 @@ def test_the_production_job_keeps_model_log_and_document(spark, data, filled, st
 
 
 def test_a_failed_save_is_logged_and_leaves_no_document(spark, data, store_dir, monkeypatch):
-    def refuse(model, location):
+    def refuse(model, spark, location):
         raise OSError("the disk is full")
 
-    monkeypatch.setattr(ForestModel, "save", refuse)
+    monkeypatch.setattr(MatchModel, "save", refuse)
     with pytest.raises(OSError):
-        forest_model_job(spark, data, store_dir, num_trees=2)
+        forest_model_job(spark, data, store_dir, forest=SMALL_FOREST)
     (run,) = unfinished_runs(spark, Source(store_dir, "json")).collect()
     assert (run.stage, run.last_message) == ("storing", "Error running job: the disk is full")
 
@@ -160,7 +183,7 @@ def test_the_tree_job_tests_on_a_fifth(spark, data, filled, store_dir):
 
 
 def test_a_run_without_test_rows_has_no_rates(spark, data):
-    (row,) = single_tree_job(spark, data, train_share=1.0).collect()
+    (row,) = single_tree_job(spark, data, split=Split(train_share=1.0)).collect()
     assert row.test_rows == 0 and math.isnan(row.accuracy) and math.isnan(row.weighted_f1)
 
 
@@ -174,7 +197,7 @@ def test_the_logistic_job_comes_close_to_the_least_loss(spark, data, filled, sto
 
     assert loss(row.weights) <= loss(best_weights(features, labels)) + 0.002 + 100 / len(labels)
     (document,) = Store(spark, store_dir).documents.read("linkage_metrics").collect()
-    assert document.methodology == row.methodology == "LogisticRegression"
+    assert document.methodology == row.methodology == "LogisticRegressionWithLBFGS"
 
 
 def test_logistic_probabilities_are_those_of_the_optimum(spark, data, filled):
@@ -221,7 +244,7 @@ def test_the_listed_nodes_are_the_logged_forest(spark, data, filled, store_dir):
         for row in pairs.to_dict("records")
     ]
     assert ((np.array(votes) > 128) == pairs.label).mean() >= best_rule(pairs)
-    (entry,) = Store(spark, store_dir).run_log.read().collect()
+    _, entry = Store(spark, store_dir).run_log.read().orderBy("seq").collect()
     questions = {f"If ({node.feature} <= {node.threshold})" for node in nodes if node.feature}
     assert questions == {line.strip() for line in entry.message.splitlines() if "If (" in line}
 
@@ -283,3 +306,133 @@ def test_a_restart_trains_only_the_remaining_specs(spark, data, filled, tmp_path
     assert after["two"].match_rows == (filled[ADDRESS.name] == 0).sum()
     assert set(keyed(Store(spark, store_dir).documents.read(), "linkage_name")) == {"one", "two"}
     assert len(list(Path(store_dir).glob("models/RandomForest/*"))) == 2
+
+
+def outcomes(scored) -> tuple[int, ...]:
+    cells = Counter((row.label, row.prediction) for row in scored.collect())
+    return tuple(cells[divmod(place, 2)] for place in range(4))
+
+
+@pytest.mark.parametrize("policy", ["zero", "one", "drop"])
+def test_a_saved_model_scores_raw_pairs_as_in_its_test(spark, data, given, policy):
+    (row,) = forest_model_job(spark, data, forest=SMALL_FOREST, null_policy=policy).collect()
+    scored = score_ambiguous_pairs(spark, data, model_location=row.model_location)
+    assert outcomes(scored.where(~Split().is_training())) == (row.tn, row.fp, row.fn, row.tp)
+    incomplete = given[FEATURES].isna().any(axis=1).sum()
+    assert scored.where("prediction IS NULL").count() == (incomplete if policy == "drop" else 0)
+
+
+def test_training_can_use_the_published_split(spark, data):
+    scores = forest_holdout_scores(spark, data, SMALL_FOREST, Split(keys=DEED_PAIR))
+    sides = scores.join(train_test_split(spark, data), "pair_id").select("split", "split_60")
+    assert_rows(sides.distinct(), [("train", "train"), ("test", "test")])
+
+
+def test_a_policy_or_spec_without_rows_does_not_stop_the_others(spark, data, tmp_path, store_dir):
+    pairs = [row | {BUYER.name: None} for row in rows_in(data, DEED_PAIRS)]
+    folder = add_rows(tmp_path, DEED_PAIRS, pairs)
+    add_rows(tmp_path, LINKAGE_SPECS, spec_rows("sound", [(APN.name, 0, 1), (ADDRESS.name, 0, 1)]))
+    add_rows(tmp_path, LINKAGE_SPECS, spec_rows("void", [(BUYER.name, 0, 1), (APN.name, 0, 1)]))
+    policies = keyed(compare_null_policies(spark, folder, SMALL_FOREST), "policy")
+    trained = train_models_from_specs(spark, folder, store_dir, forest=SMALL_FOREST)
+    specs = keyed(trained, "spec_name")
+    for empty, other in [(policies["drop"], policies["one"]), (specs["void"], specs["sound"])]:
+        assert (empty.labelled_rows, empty.tp) == (0, 0) and math.isnan(empty.accuracy)
+        assert other.accuracy > 0.7
+
+
+def test_training_archive_and_repair_agree_on_one_store(spark, data, small_tables, store_dir):
+    forest_model_job(spark, data, store_dir, forest=SMALL_FOREST)
+    trained_forest_nodes(spark, data, store_dir, forest=SMALL_FOREST)
+    archive_metric_documents(spark, small_tables, store_dir)
+    store = Source(store_dir, "json")
+    assert unfinished_runs(spark, store).isEmpty()
+    old_ones = correct_stored_forest_metrics(spark, small_tables).collect()
+    assert_rows(correct_stored_forest_metrics(spark, store, store_dir), old_ones)
+    repaired = Source(locations={METRIC_DOCS.name: f"{store_dir}/corrected_metric_docs"})
+    assert old_ones and correct_stored_forest_metrics(spark, repaired).isEmpty()
+
+
+@pytest.mark.parametrize("sink", [Sink("orc"), Sink("csv", {"sep": ";"})])
+def test_the_generic_table_gives_the_profile_and_test_of_the_wide_one(
+    spark, data, given, tmp_path, store_dir, sink
+):
+    columns = list(map(astuple, DEED_LINKAGE.characteristics))
+    folder = add_rows(tmp_path, DEED_PAIRS, rows_in(data, DEED_PAIRS))
+    add_rows(tmp_path, LINKAGE_SPECS, spec_rows("scores_and_dates", columns))
+    forest = ForestLearner(9, max_depth=3, max_bins=8, impurity="entropy", feature_subset="all")
+    found = generic_table_model_job(
+        spark, folder, store_dir, forest=forest, sink=sink, time_zone="Asia/Tokyo"
+    )
+    test = forest_model_job(spark, data, forest=forest).select(*found.columns[5:]).first()
+    expected = [
+        (ordinal, name, int(given[name].count()), float(given[name].mean()))
+        + (int((given[name] == hit_score).sum()), *test)
+        for ordinal, (name, hit_score, _) in enumerate(columns)
+    ]
+    assert_rows(found, expected)
+
+    store = Store(spark, store_dir, sink)
+    for row in [*store.documents.read().collect(), *store.run_log.read().collect()]:
+        local = datetime.fromtimestamp(row.date_time_millis // 1000, ZoneInfo("Asia/Tokyo"))
+        assert (row.time_stamp, row.time_zone) == (f"{local:%Y-%m-%dT%H:%M:%S}", "JST")
+
+
+def test_a_new_characteristic_needs_only_rows_in_table_and_spec(spark, tmp_path):
+    values = [
+        {"pair_id": number, "characteristic": name, "value": float(number % 2)}
+        for number in range(200)
+        for name in ("parcel", "price_match")
+    ]
+    folder = add_rows(tmp_path, PAIR_VALUES, values)
+    add_rows(tmp_path, LINKAGE_SPECS, spec_rows("new", [("parcel", 0, 1), ("price_match", 1, 0)]))
+    path = f"{folder}/pair_values.parquet"
+    found = generic_table_model_job(spark, folder, None, "new", path, SMALL_FOREST)
+    expected = [("parcel", 100, 1.0), ("price_match", 100, 1.0)]
+    assert_rows(found.select("characteristic", "hits", "accuracy"), expected)
+
+
+def contest(folder: Path, incumbent_threshold: float, months: tuple[int, ...] = (1, 2, 3)) -> str:
+    """Forty pairs a month that match just if the addresses do, and a stump in production."""
+    pairs = [
+        pair(100 * month + number, number % 2, number % 2, scored_at=day(9, month))
+        for month in months
+        for number in range(40)
+    ]
+    # This pair was a match once, but its latest scoring is unclear.
+    rescored = {"source_deed_id": 7, "target_deed_id": 7}
+    pairs += [pair(1, 0, 0, scored_at=day(1, 4), **rescored)]
+    pairs += [pair(2, 0.5, 0, scored_at=day(2, 4), **rescored)]
+    stump = [(1, ADDRESS.name, incumbent_threshold, 0), (2, None, None, 1), (3, None, None, 0)]
+    nodes = [dict(zip(SAVED_FORESTS.schema.names, ("production", 0, *node))) for node in stump]
+    add_rows(folder, SAVED_FORESTS, nodes)
+    return add_rows(folder, DEED_PAIRS, pairs)
+
+
+def test_a_better_model_goes_live_unless_the_job_stops(spark, tmp_path, store_dir, monkeypatch):
+    folder, tree = contest(tmp_path, incumbent_threshold=-1.0), ForestLearner(num_trees=1)
+
+    def matches() -> int:
+        return score_with_live_model(spark, folder, store_dir).where("prediction = 1").count()
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DocumentStore, "append", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            retrain_and_promote_job(spark, folder, store_dir, forest=tree)
+    assert matches() == 0
+
+    march = date(2024, 3, 1)
+    expected = [
+        ("incumbent", march, 80, 20, 0, 20, 0, 0.5, False),
+        ("challenger", march, 80, 20, 0, 0, 20, 1.0, True),
+    ]
+    assert_rows(retrain_and_promote_job(spark, folder, store_dir, forest=tree), expected)
+    assert matches() == 62 and Store(spark, store_dir).documents.read().count() == 2
+
+
+@pytest.mark.parametrize(("months", "accuracy"), [((1, 2), 1.0), ((2,), NAN)])
+def test_the_incumbent_stays_on_a_tie_or_without_a_challenger(spark, tmp_path, months, accuracy):
+    folder = contest(tmp_path, incumbent_threshold=0.5, months=months)
+    found = retrain_and_promote_job(spark, folder, forest=ForestLearner(num_trees=1))
+    expected = [("incumbent", 1.0, True), ("challenger", accuracy, False)]
+    assert_rows(found.select("model", "accuracy", "is_live"), expected)

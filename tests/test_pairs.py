@@ -18,6 +18,7 @@ from pairgauge.plans.pairs.training_sets import (
 from pairgauge.sources.reader import SchemaError
 from pairgauge.sources.schemas import DEED_PAIRS, LINKAGE_SPECS
 from pairgauge.sources.store import Store
+from pairgauge.sources.tables import KeyedTable
 from pairgauge.spec import DEED_LINKAGE
 from tests.support import NAN, add_rows, assert_rows, day, keyed, pair, plan_of, spec_rows
 
@@ -66,6 +67,24 @@ def test_the_latest_scoring_wins_whatever_arrives_later_or_again(spark, tmp_path
     assert_rows(merge("newer", scoring(0, NAN, 6)), [(0, NAN, 4)])
 
 
+@pytest.mark.parametrize("commits_before_stop", [0, 1])
+def test_a_stop_at_any_commit_keeps_the_count_of_scorings_right(
+    spark, tmp_path, store_dir, monkeypatch, commits_before_stop
+):
+    def merge(pair_id: int, deed: int):
+        row = pair(pair_id, source_deed_id=deed, target_deed_id=0)
+        folder = add_rows(tmp_path / str(pair_id), DEED_PAIRS, [row])
+        return upsert_rescored_pairs(spark, folder, store_dir).select("pair_id", "times_scored")
+
+    writes = iter([KeyedTable._write] * commits_before_stop)
+    merge(1, deed=1)
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_write", lambda *arguments: next(writes)(*arguments))
+        with pytest.raises(StopIteration):
+            merge(2, deed=1)
+    assert_rows(merge(3, deed=2), [(1 + commits_before_stop, 1 + commits_before_stop), (3, 1)])
+
+
 def test_the_long_form_turns_wide_again(spark, data):
     assert_rows(
         to_wide_form(pairs_long_form(spark, data), DEED_LINKAGE.characteristics),

@@ -10,6 +10,8 @@ STATED = [name for name, job in JOBS.items() if plain_sql(job)]
 # The jobs that take another way when a table is too large to broadcast.
 WITH_LOOKUPS = [
     "block_payload_fields",
+    "build_blocks_job",
+    "export_run_history",
     "label_conflicts",
     "linked_deed_groups",
     "model_location_collisions",

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pairgauge.operators.blocking import place_deeds
+from pairgauge.operators.evaluation import dense_matrix
 from pairgauge.operators.ordered import with_previous, with_running_total
-from pairgauge.operators.skew import lookup
+from pairgauge.operators.skew import join_many, lookup
 from tests.support import assert_rows, largest_task_share, plan_of
 
 
@@ -47,3 +49,35 @@ def test_previous_rows_equal_a_window_over_the_whole_group(skewed, without_coale
     rows = skewed.replace(3, None, ["amount", "key"])
     expected = rows.select("*", F.lag("amount").over(Window.partitionBy("key").orderBy("id")))
     assert_rows(with_previous(rows, ["key"], ["id"], ["amount"]), expected.collect())
+
+
+def task_share(result) -> float:
+    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_whole_and_spread(
+    skewed, without_broadcast, without_coalescing
+):
+    others = skewed.where("id < 900").select("key", F.col("id").alias("other"))
+    joined = join_many(skewed, others, ["key"])
+    checksum = F.count("*"), F.sum(F.col("id") * F.col("other"))
+    assert joined.agg(*checksum).first() == skewed.join(others, "key").agg(*checksum).first()
+    assert task_share(joined) < 0.3
+
+
+def test_deeds_that_share_an_entity_are_placed_by_many_tasks(
+    skewed, names, without_broadcast, without_coalescing
+):
+    members = names.selectExpr("name AS group_id", "key AS entity_id", "'street' AS group_type")
+    placed = place_deeds(members, skewed.selectExpr("id AS deed_id", "key AS entity_id"))
+    assert placed.count() == skewed.where("key < 400").count() and task_share(placed) < 0.3
+
+
+def test_the_matrix_of_two_thousand_labels_is_filled_by_many_tasks(spark):
+    cells = spark.range(2000).selectExpr(
+        "'m' AS model", "1d * id AS label", "7d * id % 2000 AS prediction", "1L AS row_count"
+    )
+    matrix = dense_matrix(cells, ["model"])
+    assert tuple(matrix.agg(F.count("*"), F.sum("row_count")).first()) == (2000 * 2000, 2000)
+    assert task_share(matrix) < 0.3

@@ -1,5 +1,6 @@
 """The output tables and the shared folder: what survives reruns, stops and concurrent writers."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,12 +8,17 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from pairgauge.operators.documents import as_documents
+from pairgauge.operators.id_ranges import among_ids_of
+from pairgauge.run import Run
 from pairgauge.session import for_each
 from pairgauge.sources.schemas import LONG, record
 from pairgauge.sources.scratch import discard_scratch, materialize, shared_folder
 from pairgauge.sources.small import collect_small, small_table
 from pairgauge.sources.store import Store
-from tests.support import assert_rows
+from pairgauge.sources.tables import KeyedTable
+from pairgauge.spec import DEED_LINKAGE
+from tests.support import assert_rows, plan_of
 
 SCHEMA = record(key=LONG, value=LONG)
 
@@ -57,18 +63,63 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, store):
     assert_rows(table.read(), [(2, 20)])
 
 
-def test_a_keyed_table_folds_its_deltas_and_compacts_them(spark, store):
-    def greatest(versions):
-        return versions.groupBy("key").agg(F.max("value").alias("value"))
+def summed(store: Store) -> KeyedTable:
+    def add_up(counts):
+        return counts.groupBy("key").agg(F.sum("value").alias("value"))
 
-    table = store.keyed_table("greatest", SCHEMA, greatest, max_deltas=2)
-    for batch in ([(1, 5), (2, 5)], [(1, 9)], [(1, 7), (3, 1)]):
+    return store.keyed_table("sums", SCHEMA, ["key"], add_up)
+
+
+def test_a_keyed_table_folds_its_batches_and_compacts_them(spark, store):
+    table = summed(store)
+    for batch in ([(1, 5), (2, 5), (None, 1)], [(1, 9)], [(1, 7), (3, 1), (None, 1)]):
         table.merge(rows(spark, *batch))
-    assert len(table.live_folders()) == 3
-    assert_rows(table.read(), [(1, 9), (2, 5), (3, 1)])
-    table.merge(rows(spark, (2, 6)))
     assert len(table.live_folders()) == 1
-    assert_rows(table.read(), [(1, 9), (2, 6), (3, 1)])
+    assert_rows(table.read(), [(1, 21), (2, 5), (3, 1), (None, 2)])
+    everything = {str(folder) for folder in Path(table.path).iterdir()}
+    assert set(store.superseded_folders()) == everything - set(table.live_folders())
+
+
+def test_small_batches_leave_a_large_table_untouched_and_unshuffled(spark, store):
+    table = summed(store)
+    table.merge(spark.range(50_000).select(F.col("id").alias("key"), F.col("id").alias("value")))
+    (base,) = table.live_folders()
+    for key in (1, 2, 1, -1):
+        table.merge(rows(spark, (key, 100)))
+    assert table.live_folders()[0] == base and len(table.live_folders()) == 2
+    merged = table.read().where("key < 4")
+    assert_rows(merged, [(-1, 100), (0, 0), (1, 201), (2, 102), (3, 3)])
+    assert "SortMergeJoin" not in plan_of(merged)
+
+
+def test_a_repeated_batch_adds_nothing_before_or_after_compaction(spark, store):
+    table = summed(store)
+    for batch_id, count in [(0, 5), (0, 5), (1, 7), (1, 7), (2, 1)]:
+        table.merge(rows(spark, (1, count)), batch_id)
+    assert_rows(table.read(), [(1, 13)])
+
+
+def test_an_append_leaves_no_staging_folder(spark, store):
+    table = store.append_table("log", SCHEMA)
+    table.append(rows(spark, (1, 1)))
+    assert list(Path(table.path).glob("_temporary/*")) == []
+
+
+def test_a_run_finds_its_document_whatever_the_file_times(spark, store):
+    run = Run(DEED_LINKAGE)
+    store.documents.append(run, as_documents(spark.range(1), run), "metrics")
+    for file in Path(store.folder).rglob("*"):
+        os.utime(file, (0, 0))
+    assert store.documents.of_run(run, "metrics").count() == 1
+
+
+def test_a_stray_id_adds_a_range_and_widens_none(spark):
+    batch = rows(spark, (17, 0), *[(key, 0) for key in range(90_000, 90_100)])
+    stored = spark.range(100_000).toDF("key")
+    assert stored.where(among_ids_of(batch, "key")).count() == 101
+    assert stored.where(among_ids_of(batch.limit(0), "key")).isEmpty()
+    extremes = rows(spark, (-(2**63), 0), (2**63 - 1, 0))
+    assert extremes.where(among_ids_of(extremes, "key")).count() == 2
 
 
 def test_discarding_scratch_spares_the_stores_in_the_shared_folder(spark):

@@ -10,9 +10,7 @@ from pairgauge.catalog import JOBS, plain_sql
 from pairgauge.plans.blocks.maintenance import BlockTable
 from pairgauge.sources import schemas
 from pairgauge.sources.reader import Source
-from pairgauge.sources.small import small_table
 from pairgauge.sources.store import Store
-from pairgauge.streaming.counting import add_up_batches
 from pairgauge.streaming.loading import stream_upsert_blocks
 from pairgauge.streaming.monitoring import stream_run_progress
 from tests.support import add_rows, assert_matches_sql, assert_rows, day, log_line, rows_in, update
@@ -71,15 +69,6 @@ def test_a_table_that_is_a_single_file_can_be_followed(spark, small_tables):
     assert_matches_sql(result, plain_sql(stream_run_progress), small_tables)
 
 
-def test_a_repeated_batch_adds_nothing_before_or_after_compaction(spark, store_dir):
-    schema = schemas.record(key=schemas.STRING, batch_time=schemas.LONG, row_count=schemas.LONG)
-    table = Store(spark, store_dir).keyed_table("counts", schema, add_up_batches, max_deltas=1)
-    for batch_time, row_count in [(1, 5), (1, 5), (2, 7), (2, 7), (3, 1)]:
-        batch = [{"key": "a", "batch_time": batch_time, "row_count": row_count}]
-        table.merge(small_table(spark, batch, schema))
-    assert_rows(table.read(), [("a", 3, 13)])
-
-
 def test_with_an_interval_a_job_takes_new_files_until_it_is_stopped(spark, tmp_path, store_dir):
     data = add_rows(tmp_path, schemas.RUN_LOGS, [log_line(1, 20, "started")])
     staged = add_rows(tmp_path / "staged", schemas.RUN_LOGS, [log_line(1, 50, "Test Error")])

@@ -5,7 +5,7 @@ embedded words, each keeps its greatest response in the whole text, and a logist
 those. One telling word or phrase thus counts in a text of any length.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,6 +52,22 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([words.hashes(), words.hashes(STEM_BYTES) + GOLDEN_STEP]), words.offsets
 
 
+def _hashes_by_text(texts: pa.Array) -> Iterator[np.ndarray]:
+    for portion in text_portions([texts], PORTION_BYTES):
+        hashes, offsets = _word_hashes(portion)
+        yield from np.split(hashes, offsets[1:-1], axis=1)
+
+
+def _holders(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes, and how many positive texts and how many in all hold each."""
+    held = [pd.unique(hashes.ravel()) for hashes in _hashes_by_text(texts)]
+    hashes, total = np.unique(np.concatenate(held), return_counts=True)
+    positive = np.zeros_like(total)
+    for text in np.flatnonzero(labels):
+        positive[np.searchsorted(hashes, held[text])] += 1
+    return hashes, positive, total
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * values))
 
@@ -72,24 +88,19 @@ class TextCnn:
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, settings: CnnSettings = CnnSettings()):
         chance = np.random.default_rng(settings.seed)
-        hashed = []
-        for portion in text_portions([texts], PORTION_BYTES):
-            hashes, offsets = _word_hashes(portion)
-            hashed += np.split(hashes, offsets[1:-1], axis=1)
-        evidence = self._choose_hashes(hashed, labels, settings.own_embeddings)
+        evidence = self._choose_hashes(*_holders(texts, labels), settings.own_embeddings)
         self._start_weights(settings, chance)
-        self._train([self._rows(hashes) for hashes in hashed], labels, evidence, settings, chance)
+        rows = [self._rows(hashes) for hashes in _hashes_by_text(texts)]
+        self._train(rows, labels, evidence, settings, chance)
         self.embeddings[0] = evidence[-1]
 
-    def _choose_hashes(self, hashed: list[np.ndarray], labels: np.ndarray, most: int) -> np.ndarray:
+    def _choose_hashes(
+        self, hashes: np.ndarray, positive: np.ndarray, total: np.ndarray, most: int
+    ) -> np.ndarray:
         """Give rows to the most telling hashes.
 
         Returns each row's evidence without one negative text, without one positive text, and whole.
         """
-        held = [np.unique(hashes) for hashes in hashed]
-        numbers, hashes = pd.factorize(np.concatenate(held))
-        total = np.bincount(numbers)
-        positive = np.bincount(numbers, np.repeat(labels, [len(each) for each in held]))
         share = (positive.sum() + 1) / (total.sum() + 2)
         telling = np.abs(_evidence(positive, total, share)) * np.sqrt(total)
         # A hash of one text is never chosen, since having a row would give that text's label away.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pairgauge.functions.literals import named, rows_of, struct_of
 from pairgauge.operators.skew import lookup
-from pairgauge.sources.scratch import materialize
+from pairgauge.sources.scratch import materialize, release
 
 # Keeping an order for a few steps finishes small groups at once; changing it breaks up chains.
 STEPS_PER_ORDER = 3
@@ -47,14 +47,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named by one of its nodes. Each step is written to the shared folder, so a
     lost executor costs at most one step.
     """
-    edges = _simple(edges, *edges.columns)
-    levels = [_elect_leaders(edges, order=0)]
-    while not (edges := _contract(edges, levels[-1])).isEmpty():
+    edges, levels = _simple(edges, *edges.columns), []
+    while not levels or not edges.isEmpty():
         levels.append(_elect_leaders(edges, order=len(levels) // STEPS_PER_ORDER))
+        edges, done = _contract(edges, levels[-1]), edges
+        release(done)
 
     components = levels.pop().toDF("node", "component")
     for leaders in reversed(levels):
         followed = lookup(leaders, components.toDF("leader", "component"), ["leader"], "left")
         component = F.coalesce("component", "leader").alias("component")
-        components = materialize(followed.select("node", component))
+        components, done = materialize(followed.select("node", component)), components
+        release(done, leaders)
     return components

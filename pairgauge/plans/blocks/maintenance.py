@@ -82,14 +82,19 @@ def validate_blocks(spark: SparkSession, data: Data, store_dir: str | None = Non
     return count_problems(offending)
 
 
-def upsert_blocks(spark: SparkSession, data: Data, store_dir: str | None = None) -> DataFrame:
+def upsert_blocks(
+    spark: SparkSession, data: Data, store_dir: str | None = None, compact: bool = False
+) -> DataFrame:
     """Merge the block rows and their changes into the stored block table, and return it.
 
     The latest version of a key wins whole. ``modified_at`` is its time and ``created_at`` the
-    earliest time of the key. Rows with a null key field are quarantined.
+    earliest time of the key. Rows with a null key field are quarantined. Only changed keys are
+    written, unless ``compact`` asks for one snapshot, which other jobs can take as their input.
     """
     members = versions_of_members(read_table(spark, data, BLOCK_MEMBERS))
     updates = versions_of_updates(read_table(spark, data, BLOCK_UPDATES))
     table = BlockTable(Store(spark, store_dir), "blocks")
     table.merge_changes(members.unionByName(updates))
+    if compact:
+        table.rows.compact(share=0)
     return table.rows.read().drop("update_id")

@@ -52,6 +52,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        folders = {file.split("/")[-2] for file in table.inputFiles()}
+        for path in [path for path in _own_tables if path.split("/")[-1] in folders]:
+            _own_tables.remove(path)
+            files.remove(table.sparkSession, path)
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the intermediate results that this process has written.
 

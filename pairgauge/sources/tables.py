@@ -230,7 +230,7 @@ class KeyedTable(SnapshotTable):
             rows.write.format("noop").mode("overwrite").save()
         else:
             self._write(self.reduce(rows), "delta" if layers else "full", batch_id)
-        self._compact()
+        self.compact()
 
     def merge_changes(self, rows: DataFrame) -> None:
         """Merge rows of which most are stored already. ``reduce`` must be blind to repeats."""
@@ -238,11 +238,12 @@ class KeyedTable(SnapshotTable):
             rows = without_rows(self.reduce(rows), self.read(), self.schema.names)
         self.merge(rows)
 
-    def _compact(self) -> None:
+    def compact(self, share: float = COMPACTION_SHARE) -> None:
+        """Fold the lowest layer that has ``share`` of its size above it; with 0, fold all."""
         layers = self._live_layers()
         sizes = [files.size(self.spark, layer.path) for layer in layers]
         for place, layer in enumerate(layers[:-1]):
-            if sum(sizes[place + 1 :]) >= COMPACTION_SHARE * sizes[place]:
+            if sum(sizes[place + 1 :]) >= share * sizes[place]:
                 folded = self._fold([each.path for each in layers[place:]])
                 kind = f"delta-from-{layer.first}" if place else "full"
                 self._write(folded.hint("rebalance"), kind, layers[-1].batch_id)

@@ -19,7 +19,7 @@ from pairgauge.plans.blocks.maintenance import (
     validate_blocks,
 )
 from pairgauge.plans.blocks.reports import block_payload_fields, blocking_quality
-from pairgauge.sources.reader import read_table
+from pairgauge.sources.reader import Source, read_table
 from pairgauge.sources.schemas import BLOCK_MEMBERS, BLOCK_UPDATES, DEEDS
 from pairgauge.sources.store import Store
 from tests.support import add_rows, assert_rows, day, deed, member, plan_of, update
@@ -138,6 +138,9 @@ def test_a_second_merge_writes_only_the_keys_that_changed(spark, tmp_path, store
     assert upsert_blocks(spark, data, store_dir).count() == 5000
     _, delta = BlockTable(Store(spark, store_dir), "blocks").rows.live_folders()
     assert_rows(spark.read.parquet(delta).select("entity_id", "num_records"), [("e1", 3)])
+    upsert_blocks(spark, data, store_dir, compact=True)
+    stored = Source(locations={BLOCK_MEMBERS.name: f"{store_dir}/blocks"})
+    assert read_table(spark, stored, BLOCK_MEMBERS).count() == 5000
 
 
 def test_blocks_are_built_from_deeds_and_the_rest_is_set_aside(spark, tmp_path, store_dir):

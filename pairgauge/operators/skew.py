@@ -35,7 +35,8 @@ def salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     fullest = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {COUNTERS})")
     counted, total = rows.select(F.xxhash64(*keys).alias("key")).agg(fullest, F.count("*")).first()
     task = total / shuffle_partitions(rows.sparkSession)
-    return {key: math.ceil(PARTS_PER_TASK * n / task) for key, n in counted if n > task / 2}
+    hot = {key: count for key, count in counted if count > task / 2}
+    return {key: min(count, math.ceil(PARTS_PER_TASK * count / task)) for key, count in hot.items()}
 
 
 def _salt_count(salts: Mapping[int, int], keys: Sequence[str]) -> Column:

@@ -1,10 +1,8 @@
 """Storing metric documents, checking submitted ones, and questioning documents and logs."""
 
 import math
-import os
 from datetime import UTC, datetime
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
@@ -85,11 +83,12 @@ def test_stored_profiles_can_be_followed_from_run_to_run(spark, tmp_path, store_
     assert_rows(rates, [(APN.name, 1.0, None), (APN.name, 0.5, 1.0)])
 
 
-def test_reading_a_document_back_skips_old_files(spark, small_tables, store_dir):
-    (old_file,) = score_profile_job(spark, small_tables, store_dir).inputFiles()
-    os.utime(urlparse(old_file).path, (0, 0))
-    (file,) = score_profile_job(spark, small_tables, store_dir).inputFiles()
-    assert file != old_file
+def test_reading_a_document_back_skips_other_months(spark, small_tables, store_dir):
+    # The damaged file of an earlier month is made up for the test; opening it would fail.
+    old_month = Path(store_dir, "metric_docs.json/index=linkage_metrics/run_month=2001-01")
+    old_month.mkdir(parents=True)
+    (old_month / "part-0.json.gz").write_text("not compressed")
+    assert len(score_profile_job(spark, small_tables, store_dir).collect()) == 4
 
 
 def test_a_report_on_empty_tables_is_complete(spark, tmp_path):

@@ -9,8 +9,10 @@ no pair of documents is ever listed:
    itself. That joins a family of any size in linear time.
 3. A bucket is still *open* if it spans several classes and blocks. A document leaves it if too many
    of its shingles occur in no other class, as with texts that merely share a long passage.
-4. What is left is put in blocks again, and two blocks meet if they share an open bucket and are not
-   of one class. This step alone is quadratic, in texts that are nearly but not quite alike.
+4. What is left is put in blocks again. If these are many, each first meets one block of each of its
+   buckets, which joins in linear time the parts of a family that had several homes.
+5. Two blocks meet if they share an open bucket and are not of one class. This step alone is
+   quadratic, in texts that are nearly but not quite alike.
 """
 
 from collections.abc import Sequence
@@ -22,7 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairgauge.functions.literals import named
-from pairgauge.llm.common.rows import attach, id_and, one_row_per_id, readable_text, settle
+from pairgauge.llm.common.rows import (
+    attach,
+    growing,
+    id_and,
+    one_row_per_id,
+    readable_text,
+    settle,
+)
 from pairgauge.llm.common.shared_keys import sift_shared
 from pairgauge.llm.dedup.likeness import ROUNDING, SKETCH_SCHEMA, Likeness
 from pairgauge.operators.components import connected_components
@@ -30,6 +39,8 @@ from pairgauge.operators.skew import lookup
 
 # In filling a block, a document counts once, and once more for every so many shingles.
 SHINGLES_PER_PLACE = 1024
+# Up to so many blocks can all meet each other for less than it costs to join families first.
+FEW_BLOCKS = 64
 PLACED_SCHEMA = (
     "doc_id long, n_shingles long, keys array<long>, centre long, load double, block long, "
     "class_id long"
@@ -123,12 +134,17 @@ def _hopeful(suspects: DataFrame, n_shingles: int, likeness: Likeness) -> DataFr
     return suspects.join(shared, "doc_id").where(F.col("n_shared") >= needed).drop("n_shared")
 
 
-def _meetings(blocked: DataFrame) -> DataFrame:
-    """The pairs of blocks, ``first`` and ``second``, that may hold an unknown link."""
+def _meetings(blocked: DataFrame, one_host: bool) -> DataFrame:
+    """The pairs of blocks, ``first`` and ``second``, that may hold an unknown link.
+
+    With ``one_host``, a bucket's blocks meet only one of them.
+    """
     is_other = F.bool_or(F.col("class_id") != F.col("main_class"))
     entries = _open_entries(blocked.drop("text"))
     present = settle(entries.groupBy("key", "new_block").agg(is_other.alias("is_other")))
     others = present.where("is_other").select("key", F.col("new_block").alias("other"))
+    if one_host:
+        others = others.groupBy("key").agg(F.min("other").alias("other"))
     ends = named(first=F.least("new_block", "other"), second=F.greatest("new_block", "other"))
     return lookup(present, others, ["key"]).select(*ends).distinct()
 
@@ -143,17 +159,34 @@ def _links_between_blocks(likeness: Likeness, blocks: pa.Table) -> pa.Table:
     return pa.table({"class_id": links[:, 0], "joined": links[:, 1]})
 
 
-def _links_between_classes(hopeful: DataFrame, likeness: Likeness, block_size: int) -> DataFrame:
+def _joined_classes(
+    hopeful: DataFrame, likeness: Likeness, block_size: int, one_host: bool = False
+) -> DataFrame:
+    """The ``component`` of each ``class_id`` that meetings of blocks link with another."""
     sided = hopeful.drop("load").withColumn("is_main", F.col("class_id") == F.col("centre"))
     sliced = _sliced(sided, ["centre", "is_main"], block_size)
     blocked = settle(sliced.withColumn("new_block", F.xxhash64("centre", "is_main", "slice")))
     members = F.collect_list(F.struct("class_id", "keys", "text"))
     blocks = blocked.groupBy("new_block").agg(members.alias("members"))
     attending = F.explode(F.array_distinct(F.array("first", "second")))
-    seats = settle(_meetings(blocked)).withColumn("new_block", attending).join(blocks, "new_block")
-    return seats.groupBy("first", "second").applyInArrow(
+    seats = settle(_meetings(blocked, one_host)).withColumn("new_block", attending)
+    meetings = lookup(seats, growing(blocks), ["new_block"]).groupBy("first", "second")
+    links = meetings.applyInArrow(
         lambda met: _links_between_blocks(likeness, met), "class_id long, joined long"
     )
+    return connected_components(links).toDF("class_id", "component")
+
+
+def _renamed(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    merged = lookup(rows, joined, ["class_id"], "left")
+    return merged.withColumn("class_id", F.coalesce("component", "class_id")).drop("component")
+
+
+def _with_own_centres(hopeful: DataFrame, block_size: int) -> DataFrame:
+    """Make each class that fills a block its own centre, so that its blocks hold nothing else."""
+    large = settle(hopeful.groupBy("class_id").count().where(F.col("count") >= block_size))
+    centre = F.when(F.isnotnull("count"), F.col("class_id")).otherwise(F.col("centre"))
+    return lookup(hopeful, large, ["class_id"], "left").withColumn("centre", centre).drop("count")
 
 
 def _classes(candidates: DataFrame, likeness: Likeness, block_size: int) -> DataFrame:
@@ -163,11 +196,16 @@ def _classes(candidates: DataFrame, likeness: Likeness, block_size: int) -> Data
     in_open_buckets = placed.join(_open_entries(placed), "doc_id", "left_semi")
     suspects = settle(in_open_buckets.join(candidates.select("doc_id", "text"), "doc_id"))
     n_shingles = suspects.agg(F.sum("n_shingles")).first()[0]
-    if not n_shingles or (hopeful := settle(_hopeful(suspects, n_shingles, likeness))).isEmpty():
+    if not n_shingles:
+        return classes
+    hopeful = settle(_hopeful(suspects, n_shingles, likeness))
+    if not (n_hopeful := hopeful.count()):
         return classes
-    joined = connected_components(_links_between_classes(hopeful, likeness, block_size))
-    merged = lookup(classes, joined.toDF("class_id", "component"), ["class_id"], "left")
-    return merged.select("doc_id", F.coalesce("component", "class_id").alias("class_id"))
+    if n_hopeful > FEW_BLOCKS * block_size:
+        joined = _joined_classes(hopeful, likeness, block_size, one_host=True)
+        classes = _renamed(classes, joined)
+        hopeful = settle(_with_own_centres(_renamed(hopeful, joined), block_size))
+    return _renamed(classes, _joined_classes(hopeful, likeness, block_size))
 
 
 def _members(classes: DataFrame, copies: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from pairgauge.llm.dedup import near
 from pairgauge.llm.dedup.alignment import banded_distance, within_edits
 from pairgauge.llm.dedup.near import group_near_copies
 from pairgauge.llm.dedup.order_minhash import label_occurrences, shingles, sketches
@@ -68,7 +69,8 @@ def test_sketches_notice_the_order_of_equal_content(chance):
 
 
 @pytest.mark.parametrize("block_size", [512, 4])
-def test_classes_equal_brute_force(spark, chance, without_broadcast, block_size):
+def test_classes_equal_brute_force(spark, chance, without_broadcast, monkeypatch, block_size):
+    monkeypatch.setattr(near, "FEW_BLOCKS", 2)
     base, passage, chain = prose(chance, 90), prose(chance, 60), [prose(chance, 90)]
     for _ in range(15):
         chain.append(edited(chance, chain[-1], 2))

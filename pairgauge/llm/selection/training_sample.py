@@ -16,10 +16,15 @@ MAX_LABELS = 32
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most documents, and bytes of text, that a fit reads. Each label gets an equal part."""
+    """The most documents, and bytes of text, that a fit reads. Each label gets an equal part.
+
+    A text over ``max_text_bytes`` is not drawn, since every step that met it would be slow. It is
+    scored whole like any other.
+    """
 
     max_rows: int = 6000
     max_bytes: int = 48 << 20
+    max_text_bytes: int = 64 << 10
     seed: int = 11
 
 
@@ -58,9 +63,9 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
     counts = dict(collect_small(labelled.groupBy("label").count(), MAX_LABELS, "distinct labels"))
     drawn: dict[int, tuple[int, float]] = {}
     for label, count in counts.items():
-        shuffled = labelled.where(F.col("label") == label).orderBy(
-            F.xxhash64(F.lit(bound.seed), "doc_id"), "doc_id"
-        )
+        drawable = (F.col("label") == label) & (F.col("size") <= bound.max_text_bytes)
+        turn = F.xxhash64(F.lit(bound.seed), "doc_id")
+        shuffled = labelled.where(drawable).orderBy(turn, "doc_id")
         first = shuffled.limit(bound.max_rows // len(counts)).toArrow()
         rows = _fitting(first["size"].to_numpy(), bound.max_bytes // len(counts))
         drawn |= {first["doc_id"][row].as_py(): (label, count / len(rows)) for row in rows}

@@ -83,6 +83,14 @@ def test_a_sample_keeps_its_bounds_and_weighs_what_it_leaves_out(spark):
     assert np.bincount(sample.labels, sample.weights) == pytest.approx([195, 5])
 
 
+def test_a_very_long_labelled_text_is_scored_but_not_trained_on(spark, chance):
+    texts, labels = rude_and_polite(chance, 200)
+    docs = documents(spark, [*texts, "word " * 400_000 + "blorp quux"], lang=["en"] * 201)
+    known = spark.createDataFrame(list(enumerate([*labels, 1])), "doc_id long, toxic int")
+    assert len(draw_sample(docs, one_label_each(known, "toxic"), SampleBound()).texts) == 200
+    assert not in_order(score_toxicity(docs, known), "kept")[-1]
+
+
 def test_the_ordinal_fit_recovers_weights_and_thresholds():
     chance = np.random.default_rng(5)
     features, weights, cuts = chance.normal(1, 1, (20_000, 3)), [1.5, -1, 0], [-1, 0.5, 2.5]

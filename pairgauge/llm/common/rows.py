@@ -9,7 +9,11 @@ from pairgauge.sources.scratch import materialize
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITESPACE = " \t\n\v\f\r"
 
-FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A step frees its shuffle files when it ends, and hands texts to Python in small batches.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+}
 
 
 def whole_text() -> Column:
@@ -48,7 +52,7 @@ def attach(rows: DataFrame, results: DataFrame, key: str = "doc_id") -> DataFram
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder and free the shuffle files that led to it."""
-    with default_settings(rows.sparkSession, FREE_SHUFFLE_FILES):
+    with default_settings(rows.sparkSession, STEP_SETTINGS):
         return materialize(rows)
 
 

@@ -67,7 +67,8 @@ def write_codes(
     chunk_bits: Sequence[int] = CHUNK_BITS,
 ) -> None:
     """Write documents, given as all their token ids and the offsets of each document's."""
-    counts = np.bincount(ids)
+    counts = np.zeros(ids.max() + 1, np.int64)
+    np.add.at(counts, ids, 1)
     symbols = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
     number_of = np.zeros(len(counts), np.uint32)
     number_of[symbols] = np.arange(len(symbols))

@@ -6,10 +6,12 @@ worst a file that nobody reads. The folder may be on any file system that Spark
 """
 
 import math
+import os
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,12 @@ from pairgauge.llm.common.arrays import (
     as_binaries,
     as_lists,
     batch_portions,
+    flat_bytes,
     flat_lists,
     gathered,
     portions,
 )
-from pairgauge.llm.common.rows import id_and, one_row_per_id, readable_text, settle
+from pairgauge.llm.common.rows import WHITESPACE, id_and, one_row_per_id, readable_text, settle
 from pairgauge.llm.tokens.direct_codes import CHUNK_BITS, CodeFile, check_chunk_bits, write_codes
 from pairgauge.llm.tokens.vocabulary import LOOKUP_BYTES, WordCache
 from pairgauge.operators.ordered import with_running_total
@@ -43,15 +46,16 @@ FILE_SCHEMA = "file string, first_doc_id long, n_documents long, n_tokens long"
 TASK_BYTES = 48 << 20
 # Positions and files are matched by their page of so many tokens.
 PAGE_TOKENS = 1 << 20
-SPACING_PROBE = " One  two,\tthree's\nfour 56 "
+CLOSING_MARKS = ".,;:!?"
+SPACING_PROBE = " One  two,\tthree's\nfour: 56. Why? It is; so be it!! U.S."
 
 
 @dataclass(frozen=True)
 class Encoding:
     """A tokenizer of the tokenizers library as JSON, and the id that ends every document.
 
-    ``by_word`` is for tokenizers that split at white space and drop it. It gives the same ids
-    several times faster, by encoding each distinct word once.
+    ``by_word`` is for tokenizers that drop white space and end a word at it and at punctuation. It
+    gives the same ids several times faster, by encoding each distinct word once.
     """
 
     definition: bytes
@@ -66,25 +70,43 @@ class Encoding:
 
     def __post_init__(self):
         if self.by_word:
-            whole, *words = _ids(self._tokenizer(), [SPACING_PROBE, *SPACING_PROBE.split()])
-            if whole.as_py() != [token for word in words for token in word.as_py()]:
-                raise ValueError("This tokenizer encodes white space, so it cannot go by word.")
+            tokenizer = self._tokenizer()
+            added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+            probe = [" ".join([SPACING_PROBE, *added])]
+            words = _words(pa.array(probe))[0].cast(pa.string()).to_pylist()
+            if _ids(tokenizer, words).values != _ids(tokenizer, probe).values:
+                raise ValueError("This tokenizer encodes white space or joins marks to words.")
 
     def encode(self, batches: Batches) -> Batches:
         """Each document's ``ids``, ended by the end id."""
+        # A task has one core, on which the library's own threads would only cost time and memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         cache = None
         for batch in batch_portions(batches, "text", LOOKUP_BYTES):
             cache = cache or WordCache(partial(_ids, self._tokenizer()))
-            units, offsets = batch["text"], np.arange(len(batch) + 1)
-            if self.by_word:
-                words = pc.ascii_split_whitespace(units)
-                units, offsets = words.values, words.offsets.to_numpy()
-            ids, offsets = flat_lists(cache.encode(units, offsets))
+            texts = batch["text"]
+            units = _words(texts) if self.by_word else (texts, np.arange(len(texts) + 1))
+            ids, offsets = flat_lists(cache.encode(*units))
             ended = np.insert(ids, offsets[1:], self.end_id)
             lists = as_lists(ended, offsets + np.arange(len(offsets)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Split at white space, and between a letter and a closing mark; also give texts' offsets."""
+    data, borders = flat_bytes(texts)
+    kinds = np.zeros(256, np.uint8)
+    for kind, characters in enumerate([WHITESPACE, ascii_letters, CLOSING_MARKS], 1):
+        kinds[list(characters.encode())] = kind
+    kind = np.frombuffer(data.tobytes().translate(kinds.tobytes()), np.uint8)
+    is_space, is_letter, is_mark = (np.pad(kind == number, 1) for number in (1, 2, 3))
+    opens = (is_space[:-1] != is_space[1:]) | is_letter[:-1] & is_mark[1:]
+    opens[borders] = True
+    cuts = np.flatnonzero(opens)
+    is_word = ~is_space[cuts[:-1] + 1]
+    return as_binaries(data, cuts).filter(is_word), np.searchsorted(cuts[:-1][is_word], borders)
+
+
 def _ids(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
     encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
     return pa.array([each.ids for each in encoded], pa.list_(pa.int32()))

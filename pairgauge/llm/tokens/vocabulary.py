@@ -13,7 +13,7 @@ from pairgauge.llm.common.arrays import as_lists, text_portions
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # So much text is split into words and looked up at once.
 LOOKUP_BYTES = 4 << 20
-ENCODED_BYTES = 1 << 18
+ENCODED_BYTES = 1 << 17
 MAX_CACHE_BYTES = 64 << 20
 
 
@@ -42,6 +42,8 @@ class WordCache:
         coded = words.dictionary_encode()
         distinct = coded.dictionary.cast(pa.large_string())
         places = pc.index_in(distinct, self.words).fill_null(-1).to_numpy().copy()
+        # Arrow would hold on to the memory of both hash tables.
+        pa.default_memory_pool().release_unused()
         new = distinct.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new))
         found = [self.encode_words(few.to_pylist()) for few in text_portions([new], ENCODED_BYTES)]

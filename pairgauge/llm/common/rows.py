@@ -44,10 +44,18 @@ def id_and(docs: DataFrame, **columns: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), *named)
 
 
+def growing(results: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus, so that it is joined the same way at any size.
+
+    Spark would broadcast it by the size of its files, which says little about packed arrays.
+    """
+    return results.hint("merge")
+
+
 def attach(rows: DataFrame, results: DataFrame, key: str = "doc_id") -> DataFrame:
     """Add the columns of at most one result per id, in place of any columns of the same names."""
     added = [name for name in results.columns if name != key]
-    return rows.drop(*added).join(results, key, "left")
+    return rows.drop(*added).join(growing(results), key, "left")
 
 
 def settle(rows: DataFrame) -> DataFrame:

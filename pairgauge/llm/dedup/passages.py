@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pairgauge.llm.common.rows import (
     attach,
     byte_chunks,
+    growing,
     id_and,
     one_row_per_id,
     settle,
@@ -45,7 +46,7 @@ def _unfinished_passages(texts: DataFrame, length: int) -> DataFrame:
         expected_records=2 * n_bytes // (length - segments.gram_bytes(length) + 2),
     )
     spans = settle(spans_by_document(shared, "spans"))
-    cut = texts.join(spans, "doc_id").select("doc_id", "data", F.inline("spans"))
+    cut = texts.join(growing(spans), "doc_id").select("doc_id", "data", F.inline("spans"))
     start = F.col("start")
     stretches = cut.withColumn("data", F.substring("data", start + 1, F.col("end") - start))
     return byte_chunks(stretches, CHUNK_BYTES, overlap=length - 1).select(

@@ -2,7 +2,8 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -50,5 +51,5 @@ def summary(job: Job) -> str:
 
 def plain_sql(job: Job) -> str | None:
     """The DuckDB statement of a job's result over the input tables, if it has one."""
-    file = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -19,6 +19,7 @@ from pairgauge.llm.common.rows import (
     WHITESPACE,
     attach,
     byte_chunks,
+    growing,
     id_and,
     one_row_per_id,
     settle,
@@ -105,7 +106,8 @@ def _claims(prints: DataFrame) -> DataFrame:
 
 def _refuted(docs: DataFrame, claims: DataFrame, chunk_bytes: int) -> DataFrame:
     """The ids of the documents that differ in some chunk from the one they claim to equal."""
-    texts = id_and(docs, text=whole_text()).join(claims.select("doc_id", "keep_id"), "doc_id")
+    claimed = growing(claims.select("doc_id", "keep_id"))
+    texts = id_and(docs, text=whole_text()).join(claimed, "doc_id")
     # One byte of overlap shows whether a text goes on, so a mere prefix differs in its last chunk.
     compared = texts.withColumn("data", without_whitespace(F.col("text")).cast("binary"))
     chunks = settle(byte_chunks(compared.drop("text"), chunk_bytes, overlap=1))

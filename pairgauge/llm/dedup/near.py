@@ -36,9 +36,11 @@ from pairgauge.llm.common.shared_keys import sift_shared
 from pairgauge.llm.dedup.likeness import ROUNDING, SKETCH_SCHEMA, Likeness
 from pairgauge.operators.components import connected_components
 from pairgauge.operators.skew import lookup
+from pairgauge.session import shuffle_partitions
 
 # In filling a block, a document counts once, and once more for every so many shingles.
 SHINGLES_PER_PLACE = 1024
+SMALL_BLOCK = 64
 # Up to so many blocks can all meet each other for less than it costs to join families first.
 FEW_BLOCKS = 64
 PLACED_SCHEMA = (
@@ -72,7 +74,12 @@ def _candidates(sketched: DataFrame) -> DataFrame:
 
 
 def _sliced(rows: DataFrame, group: Sequence[str], block_size: int, **summaries) -> DataFrame:
-    """Add each row's ``slice`` among its group's ``n_slices``, with the group's ``load``."""
+    """Add each row's ``slice`` among its group's ``n_slices``, with the group's ``load``.
+
+    Slices are smaller than ``block_size`` if that would give one task more than its share.
+    """
+    share = rows.count() // shuffle_partitions(rows.sparkSession)
+    block_size = min(block_size, max(share, SMALL_BLOCK))
     load = F.count("*") + F.sum("n_shingles") / SHINGLES_PER_PLACE
     n_slices = F.least(F.ceil(load / block_size), F.count("*"))
     groups = rows.groupBy(*group).agg(*named(load=load, n_slices=n_slices, **summaries))
@@ -102,7 +109,9 @@ def _home_classes(candidates: DataFrame, likeness: Likeness, block_size: int) ->
             "is_own": F.col("visited") == F.col("slice"),
         }
     )
-    return dealt.groupBy("block").applyInArrow(
+    # Blocks are few bytes but much work, so they are spread instead of left to be coalesced.
+    spread = dealt.repartition(shuffle_partitions(dealt.sparkSession), "block")
+    return spread.groupBy("block").applyInArrow(
         lambda block: _classes_in_block(likeness, block), PLACED_SCHEMA
     )
 

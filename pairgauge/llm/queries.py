@@ -18,7 +18,7 @@ from pairgauge.llm.selection.mixing import mix_to_targets, with_size_and_topic
 from pairgauge.llm.selection.quality import fit_quality, grade_quality
 from pairgauge.llm.selection.toxicity import score_toxicity
 from pairgauge.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS
-from pairgauge.llm.tokens.pieces import decode_pieces, encode_pieces
+from pairgauge.llm.tokens.pieces import encode_pieces
 from pairgauge.llm.tokens.token_files import Encoding, read_token_files, write_token_files
 from pairgauge.llm.tokens.vocabulary import read_tokenizer_file
 from pairgauge.sources.reader import Data, read_table
@@ -121,10 +121,8 @@ def quality_grades(spark: SparkSession, data: Data) -> DataFrame:
 def checked_piece_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ``ids``, and whether they decode to just its text."""
     model = read_tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    round_trip = decode_pieces(F.col("ids"), model) == whole_text()
-    return encode_pieces(docs, model).select(
-        "doc_id", "ids", *named(n_tokens=F.size("ids").cast("long"), round_trip=round_trip)
-    )
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encode_pieces(docs, model, check=True).select("doc_id", "ids", n_tokens, "round_trip")
 
 
 def piece_ids(spark: SparkSession, data: Data, tokenizer_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,10 @@ import pandas as pd
 import pyarrow as pa
 
 from pairgauge.llm.common.arrays import offsets_of
-from pairgauge.llm.tokens.piece_model import NO_PIECE, PIECE_BITS, SPACE, WORD_START, PieceModel
+from pairgauge.llm.tokens.piece_model import NO_PIECE, PIECE_BITS, PieceModel
+
+# A code point that Unicode leaves unassigned for ever; every path has borders around it.
+IN_NO_PIECE = "\U0010ffff"
 
 
 class Paths(NamedTuple):
@@ -109,12 +112,14 @@ class Lattice:
         beyond, before = np.nonzero(np.triu(nearby >= 0))
         return States(nearby[beyond, before], cut + beyond - before - 1, cut + beyond)
 
-    def _without_inner_words(self, chunk: str) -> str:
-        """Every path passes each word's start, so whole inner words add the same to all paths."""
+    def _without_middle(self, chunk: str) -> str:
+        """What lies between two borders that all paths have adds the same to each, and can go."""
         margin = self.model.longest
-        first = WORD_START.search(chunk, margin)
-        last = len(chunk[: chunk.rfind(SPACE, 0, len(chunk) - margin) + 1].rstrip(SPACE))
-        return chunk[: first.start()] + chunk[last:] if first and first.start() < last else chunk
+        parts, _ = self.model.split(pa.array([chunk[margin:-margin]]))
+        if len(parts) < 3:
+            return chunk
+        head, tail = (parts[place].as_py().decode() for place in (0, -1))
+        return chunk[:margin] + head + IN_NO_PIECE + tail + chunk[-margin:]
 
     def transfer(self, before: str, chunk: str, after: str) -> tuple[np.ndarray, np.ndarray]:
         """A chunk's matrix, but for a constant, and how far each state at its end juts out.
@@ -122,7 +127,7 @@ class Lattice:
         The chunk must be twice as long as the longest piece, and come with a piece's length of
         the text around it.
         """
-        chunk = self._without_inner_words(chunk)
+        chunk = self._without_middle(chunk)
         text, end = before + chunk + after, len(before) + len(chunk)
         table = self._pieces_ending(text, np.array([0, len(text)]))
         entering, leaving = self._states(table, len(before)), self._states(table, end)

@@ -8,24 +8,31 @@ A character that is no piece counts as the piece ``size`` plus its code point, a
 ids of its bytes.
 """
 
-import re
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from pairgauge.llm.common.arrays import as_binaries, as_lists, flat_bytes, flat_lists
+from pairgauge.llm.common.arrays import (
+    GOLDEN_STEP,
+    as_binaries,
+    as_lists,
+    flat_bytes,
+    offsets_of,
+    portions,
+)
 
 SPACE = "▁"
-WORD_START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
 NO_PIECE = -1
 # Pieces and code points fit in so many bits.
 PIECE_BITS = 22
 # SentencePiece scores an unknown character so much below the rarest piece.
 UNKNOWN_PENALTY = 10.0
-MAX_KNOWN_PAIRS = 1 << 19
+# Verdicts on pairs of pieces are remembered in a table of 2**PAIR_SLOT_BITS slots, by hash.
+PAIR_SLOT_BITS = 21
+DECODED_AT_ONCE = 1 << 17
 
 
 class PieceModel:
@@ -59,7 +66,7 @@ class PieceModel:
         proto.normalizer_spec.add_dummy_prefix = False
         proto.normalizer_spec.remove_extra_whitespaces = False
         self.verbatim = SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.pair_weights: dict[int, float] = {}
+        self.known_pairs = np.zeros(1 << PAIR_SLOT_BITS, np.int64)
 
     def normalise(self, text: str) -> str:
         """The text as the model sees it, with ``SPACE`` for its spaces."""
@@ -75,21 +82,49 @@ class PieceModel:
             return [piece]
         return [self.byte_ids[byte] for byte in self._text(piece).encode()]
 
+    def _stay_apart(self, keys: np.ndarray) -> np.ndarray:
+        """For pairs of pieces, whether BPE encodes their joined text as just those two."""
+        pairs = [divmod(key, 1 << PIECE_BITS) for key in keys.tolist()]
+        joined = [self._text(a) + self._text(b) for a, b in pairs]
+        encoded = zip(pairs, self.verbatim.encode(joined, num_threads=1))
+        return np.array([ids == self._spelling(a) + self._spelling(b) for (a, b), ids in encoded])
+
     def weights(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """The weight of each piece where it follows the piece ``before``, or ``NO_PIECE``."""
         if not self.is_bpe:
             return self.scores[np.minimum(pieces, self.size)]
-        if len(self.pair_weights) > MAX_KNOWN_PAIRS:
-            self.pair_weights.clear()
-        numbers, distinct = pd.factorize(before.astype(np.int64) << PIECE_BITS | pieces)
-        keys = distinct.tolist()
-        if new := [key for key in keys if key not in self.pair_weights]:
-            pairs = [divmod(key, 1 << PIECE_BITS) for key in new]
-            joined = [self._text(a) + self._text(b) for a, b in pairs]
-            for key, (a, b), ids in zip(new, pairs, self.verbatim.encode(joined, num_threads=1)):
-                stays_apart = ids == self._spelling(a) + self._spelling(b)
-                self.pair_weights[key] = 0.0 if stays_apart else -np.inf
-        return np.fromiter(map(self.pair_weights.get, keys), float, len(keys))[numbers]
+        keys = before.astype(np.int64) << PIECE_BITS | pieces
+        slots = (keys.view(np.uint64) * GOLDEN_STEP >> 64 - PAIR_SLOT_BITS).view(np.int64)
+        # A slot holds a pair's key, a bit that marks it as filled, and the verdict.
+        known = self.known_pairs[slots]
+        if len(new := np.flatnonzero(known >> 1 != keys << 1 | 1)):
+            numbers, distinct = pd.factorize(keys[new])
+            known[new] = (distinct << 2 | 2 | self._stay_apart(distinct))[numbers]
+            self.known_pairs[slots[new]] = known[new]
+        return np.where(known & 1, 0.0, -np.inf)
+
+    @cached_property
+    def _is_gap(self) -> np.ndarray:
+        """By two bytes as one number, whether no character and no piece holds them side by side."""
+        data, borders = flat_bytes(pa.array(list(self.ids)))
+        is_gap = np.ones((256, 256), bool)
+        is_gap[:, 0x80:0xC0] = False
+        inner = np.setdiff1d(np.arange(len(data)), borders)
+        is_gap[data[inner - 1], data[inner]] = False
+        return is_gap.ravel()
+
+    def split(self, normalised: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut texts where every path has a border; give the parts and each text's offsets."""
+        data, borders = flat_bytes(normalised)
+        first, second, third = SPACE.encode()
+        is_space = np.zeros(len(data) + 1, bool)
+        is_space[:-3] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+        opens = is_space.copy()
+        opens[3:] &= ~is_space[:-3]
+        opens[1:-1] |= self._is_gap[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        opens[borders] = True
+        cuts = np.flatnonzero(opens)
+        return as_binaries(data, cuts), np.searchsorted(cuts, borders)
 
     def spell(self, pieces: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Lists of pieces as lists of ids."""
@@ -117,12 +152,17 @@ class PieceDecoder:
         self.is_silent = np.array([not surface for surface in surfaces])
         self.size, self.unknown = model.size, model.processor.unk_id()
 
-    def decode(self, lists: pa.Array) -> pa.Array:
-        ids, offsets = flat_lists(as_lists(pc.fill_null(lists.values, -1), lists.offsets))
+    def _bytes(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         ids = np.where((ids >= 0) & (ids < self.size), ids, self.unknown)
         sounding = np.append(np.flatnonzero(~self.is_silent[ids]), len(ids))
         firsts = sounding[np.searchsorted(sounding, offsets[:-1])]
         ids[firsts[firsts < offsets[1:]]] += self.size
         data, borders = flat_bytes(self.surfaces.take(ids))
-        texts = as_binaries(data, borders[offsets]).to_pylist()
+        return as_binaries(data, borders[offsets]).to_pylist()
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        sizes, texts = lists.value_lengths().fill_null(0).to_numpy(), []
+        for rows in portions(sizes, DECODED_AT_ONCE):
+            ids = lists[rows].flatten().fill_null(NO_PIECE).to_numpy()
+            texts += self._bytes(ids, offsets_of(sizes[rows]))
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())

@@ -7,21 +7,16 @@ states are known, so it goes straight to that last step and is never shuffled.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairgauge.llm.common.arrays import (
-    as_binaries,
-    batch_portions,
-    flat_bytes,
-    portions,
-    text_portions,
-)
+from pairgauge.llm.common.arrays import batch_portions, text_portions
 from pairgauge.llm.common.rows import (
     attach,
     id_and,
@@ -31,7 +26,7 @@ from pairgauge.llm.common.rows import (
     whole_text,
 )
 from pairgauge.llm.tokens.lattice import Lattice, best_states
-from pairgauge.llm.tokens.piece_model import SPACE, PieceDecoder, PieceModel
+from pairgauge.llm.tokens.piece_model import PieceDecoder, PieceModel
 from pairgauge.llm.tokens.vocabulary import LOOKUP_BYTES, WordCache
 
 Batches = Iterator[pa.RecordBatch]
@@ -39,7 +34,6 @@ Batches = Iterator[pa.RecordBatch]
 CHUNK = ["doc_id", "number"]
 CHUNK_SCHEMA = "doc_id long, number long, before string, chunk string, after string"
 MATRIX_SCHEMA = "doc_id long, number long, matrix array<array<double>>, juts array<long>"
-DECODED_AT_ONCE = 1 << 19
 
 
 def _cut(serialised: bytes, size: int, batches: Batches) -> Batches:
@@ -65,11 +59,12 @@ def _cut(serialised: bytes, size: int, batches: Batches) -> Batches:
 
 
 def _transfer_matrices(serialised: bytes, batches: Batches) -> Batches:
-    lattice = None
+    transfer = None
     for batch in batch_portions(batches, "chunk", LOOKUP_BYTES):
-        lattice = lattice or Lattice(PieceModel(serialised))
+        # The chunks of a long run of one pattern are the costliest, and they repeat.
+        transfer = transfer or lru_cache(Lattice(PieceModel(serialised)).transfer)
         texts = zip(*(batch[name].to_pylist() for name in ("before", "chunk", "after")))
-        matrices, juts = zip(*(lattice.transfer(*parts) for parts in texts))
+        matrices, juts = zip(*(transfer(*parts) for parts in texts))
         yield (
             batch.select(CHUNK)
             .append_column("matrix", pa.array([matrix.tolist() for matrix in matrices]))
@@ -86,33 +81,27 @@ def _scan(chunks: pa.Table) -> pa.Table:
     return chunks.select(CHUNK).append_column("into", [into]).append_column("out", [juts])
 
 
-def _words(normalised: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each run of spaces. No piece crosses there, so words are traced apart."""
-    data, borders = flat_bytes(normalised)
-    first, second, third = SPACE.encode()
-    is_space = np.zeros(len(data) + 1, bool)
-    is_space[:-3] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
-    opens = is_space.copy()
-    opens[3:] &= ~is_space[:-3]
-    opens[borders] = True
-    cuts = np.flatnonzero(opens)
-    return as_binaries(data, cuts), np.searchsorted(cuts, borders)
-
+def _traced(serialised: bytes, text: Column, is_chunk: bool, check: bool = False) -> Column:
+    """The ``ids`` of a raw text, or of a normalised chunk that starts and ends with a piece.
 
-def _traced(serialised: bytes, text: Column, is_normalised: bool) -> Column:
-    """The ids of a text that starts and ends at borders of pieces."""
+    With ``check``, ``round_trip`` says whether they decode to the text.
+    """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, round_trip boolean")
     def trace(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = cache = None
+        model = cache = decoder = None
         for texts in text_portions(arrays, LOOKUP_BYTES):
             model = model or PieceModel(serialised)
             cache = cache or WordCache(Lattice(model).encode)
-            if not is_normalised:
-                texts = pa.array(map(model.normalise, texts.to_pylist()), pa.large_string())
-            yield cache.encode(*_words(texts))
-
-    # Spark would otherwise trace a text again for each function of its ids.
+            normalised = texts if is_chunk else pa.array(map(model.normalise, texts.to_pylist()))
+            ids = cache.encode(*model.split(normalised))
+            round_trip = pa.nulls(len(texts), pa.bool_())
+            if check:
+                decoder = decoder or PieceDecoder(model)
+                round_trip = pc.equal(decoder.decode(ids), texts)
+            yield pa.StructArray.from_arrays([ids, round_trip], ["ids", "round_trip"])
+
+    # Spark would otherwise trace a text again for each use of the result.
     return trace.asNondeterministic()(text)
 
 
@@ -130,27 +119,34 @@ def _ids_by_scan(giants: DataFrame, serialised: bytes, chunk_size: int) -> DataF
     into, out = F.zeroifnull("into"), F.zeroifnull("out")
     own = F.substr(F.concat("chunk", "after"), into + 1, F.length("chunk") - into + out)
     traced = chunks.join(settle(borders), CHUNK, "left").select(
-        *CHUNK, _traced(serialised, own, is_normalised=True).alias("ids")
+        *CHUNK, _traced(serialised, own, is_chunk=True)["ids"].alias("ids")
     )
     in_order = F.sort_array(F.collect_list(F.struct("number", "ids")))
     return traced.groupBy("doc_id").agg(F.flatten(in_order["ids"]).alias("ids"))
 
 
-def encode_pieces(docs: DataFrame, model: bytes, chunk_size: int = 1 << 14) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: bytes, chunk_size: int = 1 << 14, check: bool = False
+) -> DataFrame:
     """Add the ``ids`` that a serialised SentencePiece model gives each whole text.
 
     They equal those of the SentencePiece library, for unigram and BPE models with byte fallback;
     of unigram paths with just the same weight, either may be taken. A text of at least twice
     ``chunk_size`` characters is shared among tasks. A null or empty text has no ids. Document ids,
     further columns and empty tables are treated as the package describes.
+
+    With ``check``, the ids are decoded again, and ``round_trip`` says whether that gives the text.
     """
     if chunk_size < (least := 2 * PieceModel(model).longest):
         raise ValueError(f"chunk_size must be at least {least} for this model.")
-    docs = one_row_per_id(docs).drop("ids")
-    is_giant = F.length(whole_text()) >= 2 * chunk_size
-    giants = docs.where(is_giant)
-    others = docs.where(~is_giant).withColumn("ids", _traced(model, readable_text(), False))
-    return others.unionByName(attach(giants, _ids_by_scan(giants, model, chunk_size)))
+    added = ["ids", "round_trip"] if check else ["ids"]
+    docs = one_row_per_id(docs).drop(*added)
+    text, is_giant = readable_text(), F.length(whole_text()) >= 2 * chunk_size
+    giants = attach(docs.where(is_giant), _ids_by_scan(docs.where(is_giant), model, chunk_size))
+    if check:
+        giants = giants.withColumn("round_trip", decode_pieces(F.col("ids"), model) == text)
+    others = docs.where(~is_giant).withColumn("ids", _traced(model, text, False, check))
+    return others.withColumns({name: F.col("ids")[name] for name in added}).unionByName(giants)
 
 
 def decode_pieces(ids: Column, model: bytes) -> Column:
@@ -165,7 +161,6 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
         decoder = None
         for lists in arrays:
             decoder = decoder or PieceDecoder(PieceModel(model))
-            for rows in portions(np.diff(lists.offsets.to_numpy()), DECODED_AT_ONCE):
-                yield decoder.decode(lists[rows])
+            yield decoder.decode(lists)
 
     return decode(ids)

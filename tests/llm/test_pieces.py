@@ -54,6 +54,12 @@ def test_bpe_ids_equal_the_librarys_and_decode_to_the_text(spark, chance, chunk_
     assert in_order(decoded, "ids", "again") == expected
 
 
+def test_the_check_notices_a_text_that_does_not_come_back(spark):
+    texts = [None, "a b", "a▁b", "a b " * 30, "a▁b " * 30]
+    checked = encode_pieces(documents(spark, texts), bpe_model(), chunk_size=32, check=True)
+    assert in_order(checked, "round_trip") == [True, True, False, True, False]
+
+
 def test_unigram_paths_weigh_as_much_as_the_librarys(spark, chance):
     model = unigram_model()
     library = SentencePieceProcessor(model_proto=model)

@@ -81,9 +81,10 @@ def link_similar_vectors(
     of passes follows from the table's size, so that a pair just on the threshold is found with
     the chance ``recall`` and closer pairs more surely. ``stretch`` changes no result.
 
-    A vector that is null, empty or zero, or holds a null, NaN or infinity, links with nothing,
-    and nor do vectors of different lengths. Equal vectors are compared once and counted each.
-    Ids, further columns and empty tables are treated as the package describes for documents.
+    A vector that is null, empty or zero, or holds a null, NaN or infinity, links with nothing, and
+    nor do vectors of different lengths. Equal vectors are compared once and counted each. Rows
+    without an id are left out, and one row stands for a repeated id. Other columns are passed on
+    unless a result takes their name. An empty table gives an empty result.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1.")

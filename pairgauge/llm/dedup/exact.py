@@ -135,8 +135,9 @@ def group_exact_copies(
     """Group the documents whose texts are identical but for ASCII white space.
 
     Adds ``keep_id``, the group's document with the most code points and then the smallest id,
-    ``group_size`` and ``kept``. Null, empty and blank texts form one group. Ids, further columns
-    and empty tables are treated as the package describes.
+    ``group_size`` and ``kept``. Null, empty and blank texts form one group. Rows without an id are
+    left out, and one row stands for a repeated id. Other columns are passed on unless a result
+    takes their name. An empty table gives an empty result.
 
     The result is exact for any ``primes`` from 3 to 2**31; smaller or fewer ones only cost more
     comparisons. A group of any size is compared by many tasks, ``chunk_bytes`` at a time.

@@ -60,7 +60,8 @@ def drop_repeated_lines(
 
     Adds ``n_lines`` (before), ``n_dropped`` and ``dropped_lines`` (positions from 0). A null or
     empty text is one empty line, and a document that loses every line stays with an empty text.
-    Ids, further columns and empty tables are treated as the package describes.
+    Rows without an id are left out, and one row stands for a repeated id. Other columns are passed
+    on unless a result takes their name. An empty table gives an empty result.
 
     Only hashes and positions are counted and joined; the texts are shuffled once.
     """

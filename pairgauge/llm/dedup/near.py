@@ -234,7 +234,8 @@ def group_near_copies(
     Adds ``class_id``, the smallest id in the class, ``class_size`` and ``kept``, true for that
     document. Case, ASCII punctuation and spacing do not count. A text shorter than a shingle is
     near only to texts of the same words, and a text without words only to equal ones; null is
-    empty. Ids, further columns and empty tables are treated as the package describes.
+    empty. Rows without an id are left out, and one row stands for a repeated id. Other columns are
+    passed on unless a result takes their name. An empty table gives an empty result.
 
     ``block_size`` is about how many documents a task compares at once. It changes no result.
     """

@@ -92,10 +92,11 @@ def remove_repeated_passages(
     Texts are taken as UTF-8, matches never cross documents, and all are judged on the input.
     A passage that recurs only within its first document stays.
 
-    Adds ``removed_spans`` (maximal, as ``start`` and exclusive ``end``), ``n_bytes``,
-    ``n_removed`` and ``kept_bytes``. A span may end within a character, so decode the kept bytes
-    leniently. A null, empty or shorter text loses nothing. Ids, further columns and empty tables
-    are treated as the package describes.
+    Adds ``removed_spans`` (maximal, as ``start`` and exclusive ``end``), ``n_bytes``, ``n_removed``
+    and ``kept_bytes``. A span may end within a character, so decode the kept bytes leniently. A
+    null, empty or shorter text loses nothing. Rows without an id are left out, and one row stands
+    for a repeated id. Other columns are passed on unless a result takes their name. An empty table
+    gives an empty result.
 
     The result is exact. ``bucket_size`` only says from how many segments on a bucket is split.
     """

@@ -94,8 +94,9 @@ def mix_to_targets(
     No document is drawn twice: a category with too few tokens is taken whole, and the others make
     up for it. If the margins still conflict, the last is favoured and a warning is logged. Null is
     a category of its own, one that explicit weights leave out is never drawn, and null or negative
-    sizes count as 0. From a corpus without tokens nothing is drawn. Ids, further columns and empty
-    tables are treated as the package describes.
+    sizes count as 0. From a corpus without tokens nothing is drawn. Rows without an id are left
+    out, and one row stands for a repeated id. Other columns are passed on unless a result takes
+    their name. An empty table gives an empty result.
     """
     if not targets or not 0 < token_share <= 1:
         raise ValueError("Give at least one target, and a token_share above 0 and at most 1.")

@@ -43,8 +43,9 @@ def grade_quality(
     """Add each text's ``expected_grade`` and its ``tail_probability`` of ``min_grade`` or more.
 
     ``kept`` is true if that is at least ``min_probability``. Nothing is shuffled. A null or empty
-    text is graded as one without features. Ids, further columns and empty tables are treated as
-    the package describes.
+    text is graded as one without features. Rows without an id are left out, and one row stands for
+    a repeated id. Other columns are passed on unless a result takes their name. An empty table
+    gives an empty result.
     """
 
     @F.arrow_udf("expected double, tail double")

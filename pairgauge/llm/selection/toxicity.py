@@ -68,8 +68,9 @@ def score_toxicity(
 
     A null or empty text is scored as one without words. A null or unlabelled language has the
     default threshold. Null labels are ignored, and of conflicting ones toxic wins. With no labels
-    every score is 0, and with one label only it is that label. Ids, further columns and empty
-    tables are treated as the package describes.
+    every score is 0, and with one label only it is that label. Rows without an id are left out, and
+    one row stands for a repeated id. Other columns are passed on unless a result takes their name.
+    An empty table gives an empty result.
     """
     docs = one_row_per_id(docs)
     verdicts = one_label_each(id_and(labels, toxic=F.col("toxic").cast("boolean")), "toxic")

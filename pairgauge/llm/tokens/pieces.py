@@ -130,10 +130,11 @@ def encode_pieces(
 ) -> DataFrame:
     """Add the ``ids`` that a serialised SentencePiece model gives each whole text.
 
-    They equal those of the SentencePiece library, for unigram and BPE models with byte fallback;
-    of unigram paths with just the same weight, either may be taken. A text of at least twice
-    ``chunk_size`` characters is shared among tasks. A null or empty text has no ids. Document ids,
-    further columns and empty tables are treated as the package describes.
+    They equal those of the SentencePiece library, for unigram and BPE models with byte fallback; of
+    unigram paths with just the same weight, either may be taken. A text of at least twice
+    ``chunk_size`` characters is shared among tasks. A null or empty text has no ids. Rows without
+    an id are left out, and one row stands for a repeated id. Other columns are passed on unless a
+    result takes their name. An empty table gives an empty result.
 
     With ``check``, the ids are decoded again, and ``round_trip`` says whether that gives the text.
     """

@@ -146,10 +146,11 @@ def write_token_files(
 ) -> DataFrame:
     """Encode all texts and write their ids, in ascending order of ``doc_id``, to a new folder.
 
-    Returns the manifest: each ``file`` with its ``first_doc_id``, ``n_documents``, ``n_tokens``
-    and ``start``, the number of tokens before it. A file holds whole documents and is closed once
-    it has about ``file_tokens``. A null or empty text is just the end id, and an empty table gives
-    an empty manifest. Ids are treated as the package describes; further columns are not stored.
+    Returns the manifest: each ``file`` with its ``first_doc_id``, ``n_documents``, ``n_tokens`` and
+    ``start``, the number of tokens before it. A file holds whole documents and is closed once it
+    has about ``file_tokens``. A null or empty text is just the end id, and an empty table gives an
+    empty manifest. Rows without an id are left out, one row stands for a repeated id, and other
+    columns are not stored.
     """
     check_chunk_bits(chunk_bits)
     spark = docs.sparkSession

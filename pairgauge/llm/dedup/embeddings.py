@@ -4,6 +4,9 @@ Each pass sorts all vectors by a string of random-hyperplane bits, and compares
 of the next ones. Where more vectors share the leading bits than a window holds, it is widened to
 the end of that run, so a large group loses no link. The order is cut into stretches, and a task
 compares one stretch with one other.
+
+The passes move signatures of 32 bytes, not vectors. Vectors are fetched once for each pair that the
+signatures leave, and once per tile for the members of dense crowds, whose pairs are never listed.
 """
 
 import math
@@ -13,12 +16,20 @@ from pyspark.sql import functions as F
 
 from pairgauge.functions.literals import named
 from pairgauge.llm.common.rows import attach, one_row_per_id, settle
-from pairgauge.llm.dedup.projections import CODE_BITS, CODE_SCHEMA, LINK_SCHEMA, Projections
+from pairgauge.llm.dedup.projections import (
+    CODE_BITS,
+    CODE_SCHEMA,
+    LINK_SCHEMA,
+    SIGNATURE_SCHEMA,
+    SUSPECT_SCHEMA,
+    Projections,
+)
 from pairgauge.operators.components import connected_components
 from pairgauge.operators.ordered import with_running_total
 from pairgauge.operators.skew import lookup
 
 ONE_ORDER = ["dimension", "pass"]
+ONE_TILE = [*ONE_ORDER, "first", "second"]
 
 
 def _has_direction(vector: Column) -> Column:
@@ -44,17 +55,35 @@ def _windows(distinct: DataFrame, projections: Projections, window: int) -> Data
     )
 
 
-def _links(distinct: DataFrame, projections: Projections, window: int, stretch: int) -> DataFrame:
+def _suspects(
+    distinct: DataFrame, projections: Projections, window: int, stretch: int
+) -> DataFrame:
+    """The pairs and crowds, in all windows of all passes, that signatures do not rule out."""
     own, earliest, latest = (F.expr(f"{name} div {stretch}") for name in ("rank", "back", "reach"))
-    placed = _windows(distinct, projections, window).join(distinct, "vec_id")
+    signatures = distinct.mapInArrow(projections.sign_rows, SIGNATURE_SCHEMA)
+    placed = _windows(distinct, projections, window).join(settle(signatures), "vec_id")
     tiles = placed.withColumn("met", F.explode(F.sequence(earliest, latest))).select(
         *ONE_ORDER,
         *named(stretch=own, first=F.least(own, "met"), second=F.greatest(own, "met")),
-        *["vec_id", "rank", "reach", "copies", "embedding"],
+        *["vec_id", "rank", "reach", "signature"],
+    )
+    return tiles.groupBy(*ONE_TILE).applyInArrow(
+        lambda tile: projections.screen_tile(tile), SUSPECT_SCHEMA
     )
-    return tiles.groupBy(*ONE_ORDER, "first", "second").applyInArrow(
-        lambda tile: projections.link_tile(tile), LINK_SCHEMA
+
+
+def _links(suspects: DataFrame, distinct: DataFrame, projections: Projections) -> DataFrame:
+    """Verify the suspects by the cosines of their vectors."""
+    listed = suspects.where(F.isnotnull("other_id"))
+    pairs = listed.groupBy("vec_id", "other_id").agg(F.collect_set("pass").alias("passes"))
+    others = distinct.withColumnsRenamed(
+        {"vec_id": "other_id", "embedding": "other_embedding", "copies": "other_copies"}
     )
+    for end, table in {"vec_id": distinct, "other_id": others}.items():
+        pairs = lookup(pairs, table, [end], keys_from=listed)
+    crowds = lookup(suspects.where(F.isnull("other_id")), distinct, ["vec_id"]).groupBy(*ONE_TILE)
+    in_crowds = crowds.applyInArrow(lambda tile: projections.link_tile(tile), LINK_SCHEMA)
+    return pairs.mapInArrow(projections.link_pairs, LINK_SCHEMA).unionByName(in_crowds)
 
 
 def _linked(links: DataFrame) -> DataFrame:
@@ -79,7 +108,7 @@ def link_similar_vectors(
     Adds ``n_links``, the vectors linked directly, ``component_id``, the smallest id that links
     lead to, and ``kept``, true for that vector. No pair below the threshold is linked. The number
     of passes follows from the table's size, so that a pair just on the threshold is found with
-    the chance ``recall`` and closer pairs more surely. ``stretch`` changes no result.
+    the chance ``recall`` and closer pairs more surely. ``stretch`` bounds the side of a tile.
 
     A vector that is null, empty or zero, or holds a null, NaN or infinity, links with nothing, and
     nor do vectors of different lengths. Equal vectors are compared once and counted each. Rows
@@ -96,7 +125,8 @@ def link_similar_vectors(
         usable.groupBy("embedding").agg(*named(vec_id=F.min("vec_id"), copies=F.count("*")))
     )
     projections = Projections.planned(distinct.count(), threshold, window, recall, seed)
-    linked = _linked(settle(_links(distinct, projections, window, stretch)))
+    suspects = settle(_suspects(distinct, projections, window, stretch))
+    linked = _linked(settle(_links(suspects, distinct, projections)))
     outcomes = distinct.join(linked, "vec_id", "left").select(
         "embedding",
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),

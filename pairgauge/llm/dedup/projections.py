@@ -1,16 +1,26 @@
 """Orders of vectors by the sides of random hyperplanes, and comparisons along such an order."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 
-from pairgauge.llm.common.arrays import flat_lists
+from pairgauge.llm.common.arrays import as_binaries, flat_bytes, flat_lists, list_numbers
+
+Batches = Iterator[pa.RecordBatch]
 
 CODE_BITS = 48
 CODE_SCHEMA = "vec_id long, dimension int, pass int, code long"
+SIGNATURE_BITS = 256
+SIGNATURE_SCHEMA = "vec_id long, signature binary"
+# A seat is a vector's place in a tile. With an ``other_id`` it stands for that one pair.
+SEAT = ["dimension", "pass", "first", "second", "stretch", "vec_id", "rank", "reach"]
+SUSPECT_SCHEMA = (
+    "dimension int, pass int, first long, second long, stretch long, vec_id long, rank long, "
+    "reach long, other_id long"
+)
 # ``n_links`` counts partners of ``vec_id``, and ``other_id`` is a vector connected with it.
 LINK_SCHEMA = "vec_id long, other_id long, n_links long, is_stray boolean"
 
@@ -18,6 +28,10 @@ LINK_SCHEMA = "vec_id long, other_id long, n_links long, is_stray boolean"
 # every machine finds a vector on the same side of a plane.
 GRID_STEPS = 1 << 16
 CODED_AT_ONCE = 1024
+# Of the misses that the recall allows, this share may be due to signatures.
+SIGNATURE_MISSES = 0.001
+# A vector with more likely partners than this in one tile is part of a crowd.
+FEW_PARTNERS = 4
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -27,6 +41,39 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _by_dimension(batches: Batches) -> Batches:
+    """The rows in small batches, in each of which ``embedding`` has one length."""
+    for batch in batches:
+        dimensions = batch["embedding"].value_lengths().to_numpy()
+        for dimension in np.unique(dimensions):
+            alike = batch.filter(dimensions == dimension)
+            for first in range(0, len(alike), CODED_AT_ONCE):
+                yield alike[first : first + CODED_AT_ONCE]
+
+
+def _most_flips(flip: float, miss: float) -> int:
+    """The fewest differing signature bits that are exceeded with a chance of at most ``miss``."""
+    tail = 0.0
+    for n in range(SIGNATURE_BITS, 0, -1):
+        tail += math.comb(SIGNATURE_BITS, n) * flip**n * (1 - flip) ** (SIGNATURE_BITS - n)
+        if tail > miss:
+            return n
+    return 0
+
+
+def _window_pairs(
+    tile: pa.Table, are_close: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the first stretch and of the second that are within reach and close enough."""
+    stretch, ranks, reach = (tile[name].to_numpy() for name in ("stretch", "rank", "reach"))
+    left = np.flatnonzero(stretch == tile["first"][0].as_py())
+    right = np.flatnonzero(stretch == tile["second"][0].as_py())
+    a, b = np.nonzero(are_close(left, right))
+    a, b = left[a], right[b]
+    in_window = (ranks[a] < ranks[b]) & (ranks[b] <= reach[a])
+    return a[in_window], b[in_window]
+
+
 def _least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes, the least node that the edges (a, b) connect it with."""
     least = np.arange(size)
@@ -40,11 +87,16 @@ def _least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Projections:
-    """The passes over a table. In each, vectors that agree in the first ``run_bits`` are a run."""
+    """The passes over a table. In each, vectors that agree in the first ``run_bits`` are a run.
+
+    A vector's *signature* is its sides of further planes. Neighbours whose signatures differ in
+    over ``most_flips`` bits are not compared.
+    """
 
     threshold: float
     n_passes: int
     run_bits: int
+    most_flips: int
     seed: int
     _planes: dict[int, np.ndarray] = field(default_factory=dict, repr=False, compare=False)
 
@@ -54,54 +106,97 @@ class Projections:
     ) -> "Projections":
         """Runs of about half a window, and enough passes to find a pair just on the threshold."""
         run_bits = min(CODE_BITS, math.ceil(math.log2(max(1, 2 * n_vectors / window))))
-        same_run = (1 - math.acos(threshold) / math.pi) ** run_bits
-        n_passes = 1 if same_run >= recall else math.log1p(-recall) / math.log1p(-same_run)
-        return cls(threshold, math.ceil(n_passes), run_bits, seed)
-
-    def _codes(self, units: np.ndarray, n_bits: int) -> np.ndarray:
-        """For each vector and pass, its sides of the first ``n_bits`` planes as one number."""
+        flip = math.acos(threshold) / math.pi
+        same_run = (1 - flip) ** run_bits
+        miss = (1 - recall) * (1 - SIGNATURE_MISSES)
+        n_passes = 1 if 1 - same_run <= miss else math.log(miss) / math.log1p(-same_run)
+        most_flips = _most_flips(flip, (1 - recall) * SIGNATURE_MISSES)
+        return cls(threshold, math.ceil(n_passes), run_bits, most_flips, seed)
+
+    def _sides(self, units: np.ndarray, planes: slice) -> np.ndarray:
+        """Each vector's side of the given planes. Those of the signature come last."""
         dimension = units.shape[1]
         if dimension not in self._planes:
             chance = np.random.default_rng([self.seed, dimension])
-            normals = chance.standard_normal((CODE_BITS * self.n_passes, dimension))
-            self._planes[dimension] = np.rint(normals * GRID_STEPS)
-        planes = self._planes[dimension][: n_bits * self.n_passes]
-        sides = np.rint(units * GRID_STEPS) @ planes.T > 0
+            shape = CODE_BITS * self.n_passes + SIGNATURE_BITS, dimension
+            self._planes[dimension] = np.rint(chance.standard_normal(shape) * GRID_STEPS)
+        return np.rint(units * GRID_STEPS) @ self._planes[dimension][planes].T > 0
+
+    def _codes(self, units: np.ndarray, n_bits: int) -> np.ndarray:
+        """For each vector and pass, its sides of the first ``n_bits`` planes as one number."""
+        sides = self._sides(units, slice(n_bits * self.n_passes))
         codes = np.zeros((len(units), self.n_passes), np.int64)
         for bit in range(n_bits):
             codes = codes << 1 | sides[:, bit * self.n_passes : (bit + 1) * self.n_passes]
         return codes
 
-    def code_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def code_rows(self, batches: Batches) -> Batches:
         """Each vector's sort key in each pass."""
-        for batch in batches:
-            dimensions = batch["embedding"].value_lengths().to_numpy()
-            for dimension in np.unique(dimensions):
-                alike = batch.filter(dimensions == dimension)
-                for first in range(0, len(alike), CODED_AT_ONCE):
-                    rows = alike[first : first + CODED_AT_ONCE]
-                    codes = self._codes(_unit_rows(rows["embedding"]), CODE_BITS)
-                    yield pa.record_batch(
-                        {
-                            "vec_id": np.repeat(rows["vec_id"].to_numpy(), self.n_passes),
-                            "dimension": np.full(codes.size, dimension, np.int32),
-                            "pass": np.tile(np.arange(self.n_passes, dtype=np.int32), len(rows)),
-                            "code": codes.ravel(),
-                        }
-                    )
-
-    def _close_pairs(self, tile: pa.Table, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of the first stretch and of the second that are within reach and close enough."""
-        stretch, ranks, reach = (tile[name].to_numpy() for name in ("stretch", "rank", "reach"))
-        left = np.flatnonzero(stretch == tile["first"][0].as_py())
-        right = np.flatnonzero(stretch == tile["second"][0].as_py())
-        a, b = np.nonzero(units[left] @ units[right].T >= self.threshold)
-        a, b = left[a], right[b]
-        in_window = (ranks[a] < ranks[b]) & (ranks[b] <= reach[a])
-        return a[in_window], b[in_window]
+        for rows in _by_dimension(batches):
+            units = _unit_rows(rows["embedding"])
+            codes = self._codes(units, CODE_BITS)
+            yield pa.record_batch(
+                {
+                    "vec_id": np.repeat(rows["vec_id"].to_numpy(), self.n_passes),
+                    "dimension": np.full(codes.size, units.shape[1], np.int32),
+                    "pass": np.tile(np.arange(self.n_passes, dtype=np.int32), len(rows)),
+                    "code": codes.ravel(),
+                }
+            )
+
+    def sign_rows(self, batches: Batches) -> Batches:
+        """Each vector's signature."""
+        for rows in _by_dimension(batches):
+            sides = self._sides(_unit_rows(rows["embedding"]), slice(-SIGNATURE_BITS, None))
+            offsets = np.arange(len(rows) + 1) * (SIGNATURE_BITS // 8)
+            signatures = as_binaries(np.packbits(sides), offsets).cast(pa.binary())
+            yield pa.record_batch({"vec_id": rows["vec_id"], "signature": signatures})
+
+    def screen_tile(self, tile: pa.Table) -> pa.Table:
+        """What the signatures leave to be verified: single pairs, and the seats of a crowd.
+
+        A likely pair is listed unless both its vectors are in the crowd, so the result is at most
+        a few rows per seat.
+        """
+        packed = flat_bytes(tile["signature"].combine_chunks())[0]
+        words = packed.view(np.uint64).reshape(len(tile), -1).T
+
+        def are_likely(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            flips = np.zeros((len(left), len(right)), np.int16)
+            for word in words:
+                flips += np.bitwise_count(word[left, None] ^ word[right])
+            return flips <= self.most_flips
+
+        a, b = _window_pairs(tile, are_likely)
+        in_crowd = np.bincount(np.append(a, b), minlength=len(tile)) > FEW_PARTNERS
+        single, crowd = ~(in_crowd[a] & in_crowd[b]), np.flatnonzero(in_crowd)
+        partners = pa.array(tile["vec_id"].to_numpy()[b[single]])
+        others = pa.concat_arrays([partners, pa.nulls(len(crowd), pa.int64())])
+        return tile.select(SEAT).take(np.append(a[single], crowd)).append_column("other_id", others)
+
+    def link_pairs(self, batches: Batches) -> Batches:
+        """The links among single pairs, each of which comes once with the ``passes`` that list it.
+
+        As in ``link_tile``, a pair belongs to the first pass that has it in one run. If that pass
+        does not list it, it is counted there in a crowd.
+        """
+        for pairs in _by_dimension(batches):
+            units, others = _unit_rows(pairs["embedding"]), _unit_rows(pairs["other_embedding"])
+            together = self._codes(units, self.run_bits) == self._codes(others, self.run_bits)
+            passes, offsets = flat_lists(pairs["passes"])
+            rows = list_numbers(offsets)
+            is_own = np.bincount(rows, passes == together.argmax(axis=1)[rows]) > 0
+            is_stray = ~together.any(axis=1)
+            is_link = (is_own | is_stray) & ((units * others).sum(axis=1) >= self.threshold)
+            links = pairs.drop_columns(["embedding", "other_embedding"]).filter(is_link)
+            for ends in (["vec_id", "other_id", "other_copies"], ["other_id", "vec_id", "copies"]):
+                yield pa.record_batch(
+                    [*links.select(ends).columns, is_stray[is_link]],
+                    ["vec_id", "other_id", "n_links", "is_stray"],
+                )
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
-        """Summarise the links between two stretches of one pass's order, or within one.
+        """Summarise a crowd's links between two stretches of one pass's order, or within one.
 
         A pair is counted in the first pass that has it in one run, so dense groups need no list
         of pairs. A *stray* pair is in no common run; it is listed, since other passes may find
@@ -109,7 +204,7 @@ class Projections:
         """
         ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
         units = _unit_rows(tile["embedding"].combine_chunks())
-        a, b = self._close_pairs(tile, units)
+        a, b = _window_pairs(tile, lambda one, other: units[one] @ units[other].T >= self.threshold)
         paired = np.bincount(np.append(a, b), minlength=len(ids)) > 0
         runs = np.zeros((self.n_passes, len(ids)), np.int64)
         runs[:, paired] = self._codes(units[paired], self.run_bits).T

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pairgauge.llm.dedup.embeddings import link_similar_vectors
@@ -35,6 +36,28 @@ def test_links_equal_brute_force_in_groups_far_wider_than_the_window(spark, with
     assert linked(spark, vectors.tolist(), window=4, stretch=32) == brute_force(vectors)
 
 
+def test_a_pair_that_is_single_in_some_passes_and_crowded_in_others_counts_once(spark):
+    chance = np.random.default_rng(5)
+    centres = np.repeat(chance.normal(size=(36, 24)), np.tile(np.arange(1, 13), 3), axis=0)
+    near = centres + chance.normal(0, 0.12, centres.shape)
+    vectors = chance.permutation(np.vstack([near, near[::9]]))
+    assert linked(spark, vectors.tolist(), window=4, stretch=16) == brute_force(vectors)
+
+
+def test_signatures_pass_pairs_on_the_threshold_and_stop_distant_ones():
+    plan = Projections.planned(10**6, 0.95, window=32, recall=0.999, seed=1)
+    planes = np.linalg.qr(np.random.default_rng(6).normal(size=(5000, 48, 2)))[0]
+
+    def bits(cosine: float) -> np.ndarray:
+        vectors = cosine * planes[..., 0] + math.sqrt(1 - cosine**2) * planes[..., 1]
+        rows = pa.record_batch({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})
+        signed = pa.Table.from_batches(plan.sign_rows([rows]))["signature"].to_pylist()
+        return np.unpackbits([np.frombuffer(each, np.uint8) for each in signed], axis=1)
+
+    assert (bits(1) != bits(0.95)).sum(axis=1).max() <= plan.most_flips
+    assert (bits(1) != bits(0.4)).sum(axis=1).min() > plan.most_flips
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     planes = np.linalg.qr(np.random.default_rng(4).normal(size=(600, 48, 2)))[0]
     cosines = np.repeat([0.9501, 0.9499], 300)[:, None]

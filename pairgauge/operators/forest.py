@@ -117,13 +117,10 @@ class ForestLearner:
             seed=self.seed,
         ).fit(vectors)
 
-    def fit_prepared(self, vectors: DataFrame, features: Sequence[str]) -> ForestModel:
-        fitted = self.grow(vectors)
-        importances = dict(zip(features, fitted.featureImportances.toArray().tolist()))
-        trees = read_trees(vectors.sparkSession, fitted, features)
-        return ForestModel(features, trees, importances)
-
     def fit(self, labelled: DataFrame, features: Sequence[str]) -> ForestModel:
         """Fit a forest on rows with ``pair_id``, ``label`` and filled features."""
         with self.prepared(labelled, features) as vectors:
-            return self.fit_prepared(vectors, features)
+            fitted = self.grow(vectors)
+        importances = dict(zip(features, fitted.featureImportances.toArray().tolist()))
+        trees = read_trees(labelled.sparkSession, fitted, features)
+        return ForestModel(features, trees, importances)

@@ -1,9 +1,8 @@
 """Training a model on some labelled pairs and testing it on the others."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,26 +88,46 @@ def hold_out(
     return assess(model, labelled, ~split.is_training())
 
 
+def _enclosing(learner: ForestLearner, learners: Sequence[ForestLearner]) -> ForestLearner:
+    """The forest from which all learners that differ from this one only in size can be pruned.
+
+    A single tree is no part of a larger forest, because it sees all rows and all features.
+    """
+
+    def kind(each: ForestLearner) -> ForestLearner:
+        return replace(each, num_trees=min(each.num_trees, 2), max_depth=0)
+
+    alike = [each for each in learners if kind(each) == kind(learner)]
+    return replace(
+        learner,
+        num_trees=max(each.num_trees for each in alike),
+        max_depth=max(each.max_depth for each in alike),
+    )
+
+
 def cross_validate(
     labelled: DataFrame, features: Sequence[str], learners: Sequence[ForestLearner], folds: int
 ) -> dict[tuple[ForestLearner, int], Trial]:
     """A trial for each learner and fold, trained on the other folds.
 
-    The pairs are read once, and each fold's training rows are prepared once for all learners.
+    Trees grow independently and from the root down, so the first trees of a forest, cut at some
+    depth, are a random forest of that size and depth. One fit per fold thus serves all sizes.
     """
-    if len({(learner.max_fit_rows, learner.seed) for learner in learners}) != 1:
-        raise ValueError("Cross-validation needs learners that are fitted on the same rows.")
     rows = materialize(labelled.select("pair_id", "label", *features))
     is_test = [fold_number(folds) == fold for fold in range(folds)]
-    with ExitStack() as held:
-        prepared = [
-            held.enter_context(learners[0].prepared(rows.where(~tested), features))
-            for tested in is_test
-        ]
+    enclosing = {learner: _enclosing(learner, learners) for learner in learners}
+
+    def in_each_fold(step: Callable, chosen: Iterable[ForestLearner]) -> dict:
+        settings = list(product(dict.fromkeys(chosen), range(folds)))
+        return dict(zip(settings, for_each(rows.sparkSession, lambda each: step(*each), settings)))
+
+    def fit(learner: ForestLearner, fold: int) -> VotingForest:
+        return learner.fit(rows.where(~is_test[fold]), features)
+
+    grown = in_each_fold(fit, enclosing.values())
 
-        def attempt(setting: tuple[ForestLearner, int]) -> Trial:
-            learner, fold = setting
-            return assess(learner.fit_prepared(prepared[fold], features), rows, is_test[fold])
+    def attempt(learner: ForestLearner, fold: int) -> Trial:
+        model = grown[enclosing[learner], fold].pruned(learner.num_trees, learner.max_depth)
+        return assess(model, rows, is_test[fold])
 
-        settings = list(product(learners, range(folds)))
-        return dict(zip(settings, for_each(rows.sparkSession, attempt, settings)))
+    return in_each_fold(attempt, learners)

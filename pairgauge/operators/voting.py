@@ -64,6 +64,18 @@ class VotingForest:
             lines += [f"  Tree {tree_no}:", *_rules(tree)]
         return "\n".join(lines)
 
+    def pruned(self, num_trees: int, max_depth: int) -> "VotingForest":
+        """The first trees, in which the nodes at ``max_depth`` vote instead of asking on."""
+        trees = {
+            tree_no: {
+                number: Node(node_class=node.node_class) if number >> max_depth else node
+                for number, node in tree.items()
+                if number >> max_depth <= 1
+            }
+            for tree_no, tree in sorted(self.trees.items())[:num_trees]
+        }
+        return VotingForest(self.features, trees)
+
     def node_table(self, spark: SparkSession, name: str) -> DataFrame:
         """The nodes as rows of ``saved_forests``."""
         rows = [

@@ -116,6 +116,24 @@ def test_every_row_is_tested_in_exactly_one_fold(labelled):
     assert assess(trials[learner, 1].model, labelled, fold_number(3) == 1) == trials[learner, 1]
 
 
+@pytest.mark.parametrize("depth", [1, 2])
+def test_a_pruned_tree_predicts_as_one_grown_to_that_depth(labelled, depth):
+    pruned = ForestLearner(num_trees=1).fit(labelled, FEATURES).pruned(1, depth)
+    grown = ForestLearner(num_trees=1, max_depth=depth).fit(labelled, FEATURES)
+    assert_rows(pruned.score(labelled), grown.score(labelled).collect())
+
+
+def test_forests_of_all_sizes_share_a_fit_but_a_single_tree_has_its_own(labelled):
+    tree, stumps = ForestLearner(num_trees=1), ForestLearner(num_trees=3, max_depth=1)
+    trials = cross_validate(labelled, FEATURES, [tree, stumps, SMALL_FOREST], folds=2)
+    training = labelled.where(fold_number(2) != 0)
+    for learner in (tree, SMALL_FOREST):
+        assert trials[learner, 0].model.trees == learner.fit(training, FEATURES).trees
+    cut = trials[stumps, 0].model.trees
+    assert len(cut) == 3 and max(map(max, cut.values())) <= 3
+    assert all(cut[no][1] == trials[SMALL_FOREST, 0].model.trees[no][1] for no in cut)
+
+
 @pytest.mark.parametrize("label", [0.0, 1.0])
 def test_rows_of_one_class_give_a_forest_that_always_says_so(labelled, label):
     model = SMALL_FOREST.fit(labelled.withColumn("label", F.lit(label)), FEATURES)

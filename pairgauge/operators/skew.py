@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgauge.functions.literals import array_literal
-from pairgauge.session import shuffle_partitions
+from pairgauge.session import for_each, shuffle_partitions
 
 # The fullest keys are found by a sketch with so many counters, and so many can be salted.
 COUNTERS = 1000
@@ -79,7 +79,10 @@ def lookup(
 
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both."""
-    in_left, in_right = (_salt_count(salts_of_hot_keys(side, keys), keys) for side in (left, right))
+    hot = for_each(left.sparkSession, lambda side: salts_of_hot_keys(side, keys), (left, right))
+    if not any(hot):
+        return left.join(right, list(keys))
+    in_left, in_right = (_salt_count(of_side, keys) for of_side in hot)
     salts = [f"{SALT}_left", f"{SALT}_right"]
     left = _copied(_dealt(left, salts[0], in_left), salts[1], in_right)
     right = _copied(_dealt(right, salts[1], in_right), salts[0], in_left)

@@ -11,6 +11,7 @@ from pairgauge.operators.pairs import latest_scoring
 from pairgauge.operators.sales import merge_sales
 from pairgauge.operators.voting import load_forest
 from pairgauge.run import now_millis, time_fields
+from pairgauge.session import together
 from pairgauge.sources.reader import Data, read_table
 from pairgauge.sources.schemas import BLOCK_MEMBERS, DEED_PAIRS, DEEDS, SAVED_FORESTS
 from pairgauge.sources.scratch import materialize
@@ -30,18 +31,24 @@ def score_new_candidates(
     deeds = read_table(spark, data, DEEDS)
     table = Store(spark, store_dir).append_table(DEED_PAIRS.name, DEED_PAIRS.schema)
     given, added = read_table(spark, data, DEED_PAIRS), table.read()
-    candidates = candidate_pairs(deeds, read_table(spark, data, BLOCK_MEMBERS), DEED_LINKAGE)
-    lacking = materialize(unknown_pairs(candidates, given))
-    new = lacking.join(added, list(DEED_PAIR), "left_anti")
-
+    members = read_table(spark, data, BLOCK_MEMBERS)
     ids = given.select("pair_id").union(added.select("pair_id"))
-    next_id = min(ids.agg(F.min("pair_id")).first()[0] or 0, 0) - 1
+    lacking, least_id = together(
+        spark,
+        lambda: materialize(unknown_pairs(candidate_pairs(deeds, members, DEED_LINKAGE), given)),
+        lambda: ids.where("pair_id < 0").agg(F.min("pair_id")).first()[0] or 0,
+    )
+    new = lacking.join(added, list(DEED_PAIR), "left_anti")
     stamps = {
-        "pair_id": next_id - F.monotonically_increasing_id(),
+        "pair_id": least_id - 1 - F.monotonically_increasing_id(),
         "scored_at": F.lit(time_fields(now_millis())["time_stamp"]).cast("timestamp_ntz"),
     }
     table.append(score_candidates(new, deeds, DEED_LINKAGE).withColumns(stamps))
-    stored = table.read().join(lacking, list(DEED_PAIR), "left_semi")
+
+    # This run's pairs are known by their ids, so only those of earlier runs need a join.
+    is_fresh = F.col("pair_id") < least_id
+    earlier = added.where(~is_fresh).join(lacking, list(DEED_PAIR), "left_semi")
+    stored = table.read().where(is_fresh).unionByName(earlier)
     return stored.select(*DEED_PAIR, *[each.name for each in DEED_LINKAGE.characteristics])
 
 

@@ -1,12 +1,15 @@
 """A convolutional text classifier in numpy (after Kim, 2014).
 
 A word is embedded by the hashes of itself and of its stem. Filters of several widths slide over the
-embedded words, each keeps its greatest response in the whole text, and a logistic layer weighs
-those. One telling word or phrase thus counts in a text of any length.
+embedded words, each keeps its few greatest responses in the whole text (k-max pooling, after
+Kalchbrenner, Grefenstette and Blunsom, 2014), and a logistic layer weighs those. A telling word or
+phrase thus counts in a text of any length, and one stray use can be told from several.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,8 +23,10 @@ HASHES_PER_WORD = 2
 # Hashes without an embedding of their own share so many. The table's last row is the padding.
 SHARED_ROWS = 64
 PADDING = -1
-# A hash's share of positive texts is drawn to the overall share as if by so many more texts.
-PRIOR_TEXTS = 4.0
+# Of one text's uses of a hash at most so many count, so that no text outweighs the rest.
+MAX_USES = 3
+# A hash's share of uses in positive texts is drawn to the overall share as if by so many more.
+PRIOR_USES = 4.0
 WORDS_AT_ONCE = 1 << 13
 # The decay rates and the floor of the Adam optimiser.
 ADAM_DECAYS, ADAM_FLOOR = (0.9, 0.999), 1e-6
@@ -31,13 +36,15 @@ ADAM_DECAYS, ADAM_FLOOR = (0.9, 0.999), 1e-6
 class CnnSettings:
     """The shape of the network and the course of its training.
 
-    The ``penalty`` on squared weights keeps it from learning mislabelled texts by heart.
+    Each filter passes on its ``n_maxima`` greatest responses. The ``penalty`` on squared weights
+    keeps the network from learning mislabelled texts by heart.
     """
 
     own_embeddings: int = 1 << 15
     dimensions: int = 4
     widths: Sequence[int] = (1, 2, 3)
     filters_per_width: int = 8
+    n_maxima: int = 3
     steps: int = 400
     batch_size: int = 32
     learning_rate: float = 0.02
@@ -46,6 +53,13 @@ class CnnSettings:
     seed: int = 11
 
 
+class _Example(NamedTuple):
+    """A training text as rows of the embedding table, with the evidence of the other texts."""
+
+    rows: np.ndarray
+    evidence: np.ndarray
+
+
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of words and of their stems, as two rows, and the offsets of the texts."""
     words = find_words(texts)
@@ -58,14 +72,16 @@ def _hashes_by_text(texts: pa.Array) -> Iterator[np.ndarray]:
         yield from np.split(hashes, offsets[1:-1], axis=1)
 
 
-def _holders(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct hashes, and how many positive texts and how many in all hold each."""
+def _uses(texts: pa.Array, labels: np.ndarray) -> pd.DataFrame:
+    """By hash, its ``total`` uses, those in ``positive`` texts, and the ``n_texts`` that use it."""
     held = [pd.unique(hashes.ravel()) for hashes in _hashes_by_text(texts)]
-    hashes, total = np.unique(np.concatenate(held), return_counts=True)
-    positive = np.zeros_like(total)
-    for text in np.flatnonzero(labels):
-        positive[np.searchsorted(hashes, held[text])] += 1
-    return hashes, positive, total
+    distinct, n_texts = np.unique(np.concatenate(held), return_counts=True)
+    by_label = np.zeros((2, len(distinct)), np.int32)
+    for label, hashes in zip(labels, _hashes_by_text(texts)):
+        used, counts = np.unique(hashes, return_counts=True)
+        by_label[label, np.searchsorted(distinct, used)] += np.minimum(counts, MAX_USES)
+    columns = {"positive": by_label[1], "total": by_label.sum(axis=0), "n_texts": n_texts}
+    return pd.DataFrame(columns, distinct, copy=False)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -74,44 +90,46 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 def _evidence(positive: np.ndarray, total: np.ndarray, share: float) -> np.ndarray:
     """By how much a hash raises the log odds of a positive text."""
-    odds = (positive + PRIOR_TEXTS * share) / (total - positive + PRIOR_TEXTS * (1 - share))
+    odds = (positive + PRIOR_USES * share) / (total - positive + PRIOR_USES * (1 - share))
     return np.log(odds * (1 - share) / share)
 
 
+def _most_telling(uses: pd.DataFrame, share: float, most: int) -> pd.DataFrame:
+    """The hashes that get rows of their own. Those of a single text take what room is left."""
+    telling = np.abs(_evidence(uses["positive"], uses["total"], share)) * np.sqrt(uses["total"])
+    return uses.iloc[np.lexsort([-telling, uses["n_texts"] == 1])[:most]]
+
+
 class TextCnn:
     """A network fitted on texts with labels 0 and 1, both of which must occur.
 
     The first dimension of an embedding is not trained but counted: the evidence of its hash. Max
-    pooling passes a gradient to one place per text, and would otherwise take long to hit on the
-    rare words that matter. In training, a text's own label is left out of that count.
+    pooling passes a gradient to few places per text, and would otherwise take long to hit on the
+    rare words that matter. In training, a text's own uses are left out of that count.
     """
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, settings: CnnSettings = CnnSettings()):
+        uses = _uses(texts, labels)
+        share = (uses["positive"].sum() + 1) / (uses["total"].sum() + 2)
+        uses = _most_telling(uses, share, settings.own_embeddings)
+        self.hashes, self.n_maxima = uses.index, settings.n_maxima
+        positive, total, n_texts = np.pad(uses.to_numpy(), [(0, SHARED_ROWS + 1), (0, 0)]).T
+        # A row that a single text uses would give its label away, so a shared one is trained.
+        trained_row = np.arange(len(total), dtype=np.int32)
+        trained_row[n_texts == 1] = self._shared_rows(uses.index[uses["n_texts"] == 1].to_numpy())
+
+        def example(hashes: np.ndarray, label: int) -> _Example:
+            rows = trained_row[self._rows(hashes)]
+            _, places, counts = np.unique(rows, return_inverse=True, return_counts=True)
+            own = np.minimum(counts[places], MAX_USES) * (total[rows] > 0)
+            others = _evidence(positive[rows] - label * own, total[rows] - own, share)
+            return _Example(rows, others.astype(np.float16))
+
         chance = np.random.default_rng(settings.seed)
-        evidence = self._choose_hashes(*_holders(texts, labels), settings.own_embeddings)
         self._start_weights(settings, chance)
-        rows = [self._rows(hashes) for hashes in _hashes_by_text(texts)]
-        self._train(rows, labels, evidence, settings, chance)
-        self.embeddings[0] = evidence[-1]
-
-    def _choose_hashes(
-        self, hashes: np.ndarray, positive: np.ndarray, total: np.ndarray, most: int
-    ) -> np.ndarray:
-        """Give rows to the most telling hashes.
-
-        Returns each row's evidence without one negative text, without one positive text, and whole.
-        """
-        share = (positive.sum() + 1) / (total.sum() + 2)
-        telling = np.abs(_evidence(positive, total, share)) * np.sqrt(total)
-        # A hash of one text is never chosen, since having a row would give that text's label away.
-        chosen = np.argsort(-telling * (total > 1), kind="stable")[: min(most, (total > 1).sum())]
-        self.hashes, positive, total = pd.Index(hashes[chosen]), positive[chosen], total[chosen]
-        evidence = [
-            _evidence(np.minimum(positive, total - 1), total - 1, share),
-            _evidence(np.maximum(positive - 1, 0), total - 1, share),
-            _evidence(positive, total, share),
-        ]
-        return np.pad(evidence, [(0, 0), (0, SHARED_ROWS + 1)]).astype(np.float32)
+        self._train(list(map(example, _hashes_by_text(texts), labels)), labels, settings, chance)
+        self.embeddings = self.embeddings.take(trained_row, axis=1)
+        self.embeddings[0] = _evidence(positive, total, share)
 
     def _start_weights(self, settings: CnnSettings, chance: np.random.Generator) -> None:
         widths = np.repeat(settings.widths, settings.filters_per_width)
@@ -125,19 +143,22 @@ class TextCnn:
         n_rows = len(self.hashes) + SHARED_ROWS + 1
         self.embeddings = chance.normal(0, 0.02, (settings.dimensions, n_rows)).astype(np.float32)
         self.embeddings[:, PADDING] = 0
-        self.output, self.intercept = chance.normal(0, 0.1, len(widths)), np.zeros(1)
+        self.output = chance.normal(0, 0.1, (self.n_maxima, len(widths)))
+        self.intercept = np.zeros(1)
+
+    def _shared_rows(self, hashes: np.ndarray) -> np.ndarray:
+        return len(self.hashes) + (hashes.view(np.int64) & SHARED_ROWS - 1)
 
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
         own = self.hashes.get_indexer(hashes.ravel()).reshape(hashes.shape)
-        shared = len(self.hashes) + (hashes.view(np.int64) & SHARED_ROWS - 1)
-        return np.where(own >= 0, own, shared).astype(np.int32)
+        return np.where(own >= 0, own, self._shared_rows(hashes)).astype(np.int32)
 
     def _padded(self, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows with a filter's width of padding after each text, and where the texts begin."""
-        begins = offsets_of(counts + self.span)
-        padded = np.full((HASHES_PER_WORD, begins[-1]), PADDING, np.int32)
-        padded[:, ranges(begins[:-1], counts)] = rows
-        return padded, begins[:-1]
+        """The rows and offsets of texts, padded so that even an empty one has all its maxima."""
+        offsets = offsets_of(counts + self.span + self.n_maxima - 1)
+        padded = np.full((HASHES_PER_WORD, offsets[-1]), PADDING, np.int32)
+        padded[:, ranges(offsets[:-1], counts)] = rows
+        return padded, offsets
 
     def _windows(self, embedded: np.ndarray) -> np.ndarray:
         """One column per place of a filter, with the embeddings of all words under it."""
@@ -145,53 +166,62 @@ class TextCnn:
         places = flat.shape[1] - self.span + 1
         return np.concatenate([flat[:, shift : shift + places] for shift in range(self.span)])
 
-    def _gradients(
-        self, texts: list[np.ndarray], labels: np.ndarray, evidence: np.ndarray
-    ) -> list[np.ndarray]:
+    def _best_places(self, responses: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """By text, rank and filter, where the greatest responses are."""
+        left, filters = responses.copy(), np.arange(len(self.filters))
+        best = np.empty((len(offsets) - 1, self.n_maxima, len(filters)), np.int64)
+        for text, (begin, end) in enumerate(pairwise(offsets)):
+            for rank in range(self.n_maxima):
+                best[text, rank] = begin + left[:, begin : end - self.span + 1].argmax(axis=1)
+                left[filters, best[text, rank]] = -np.inf
+        return best
+
+    def _chances(self, pooled: np.ndarray) -> np.ndarray:
+        return sigmoid(np.tensordot(pooled, self.output) + self.intercept)
+
+    def _gradients(self, examples: list[_Example], labels: np.ndarray) -> list[np.ndarray]:
         """The gradients of the mean log loss, in the order of ``_weights``."""
-        counts = np.array([rows.shape[1] for rows in texts])
-        rows, begins = self._padded(np.concatenate(texts, axis=1), counts)
+        counts = np.array([each.rows.shape[1] for each in examples])
+        rows, offsets = self._padded(np.hstack([each.rows for each in examples]), counts)
         embedded = self.embeddings.take(rows, axis=1)
-        embedded[0] = evidence[np.repeat(labels, counts + self.span), rows]
+        embedded[0][rows != PADDING] = np.hstack([each.evidence for each in examples]).ravel()
         windows = self._windows(embedded)
         responses = self.filters @ windows
-        best = np.array(
-            [at + responses[:, at : at + n + 1].argmax(axis=1) for at, n in zip(begins, counts)]
-        )
+        best = self._best_places(responses, offsets)
         pooled = np.maximum(responses[np.arange(len(self.filters)), best] + self.biases, 0)
 
-        errors = (sigmoid(pooled @ self.output + self.intercept) - labels) / len(labels)
-        at_pooled = np.outer(errors, self.output) * (pooled > 0)
-        at_filters = np.einsum("tf,wtf->fw", at_pooled, windows[:, best]) * self.filter_mask
+        errors = (self._chances(pooled) - labels) / len(labels)
+        at_output = np.tensordot(errors, pooled, 1)
+        at_pooled = errors[:, None, None] * self.output * (pooled > 0)
+        at_filters = np.einsum("trf,wtrf->fw", at_pooled, windows[:, best]) * self.filter_mask
         taps = self.filters.reshape(len(self.filters), self.span, -1, HASHES_PER_WORD)
-        at_words = np.einsum("tf,fsdh->dhtfs", at_pooled, taps)
-        under = rows[:, best[:, :, None] + np.arange(self.span)]
+        at_words = np.einsum("trf,fsdh->dhtrfs", at_pooled, taps)
+        under = rows[:, best[..., None] + np.arange(self.span)]
         at_embeddings = np.zeros(self.embeddings.shape)
         for dimension in range(1, len(at_embeddings)):
             np.add.at(at_embeddings[dimension], under.ravel(), at_words[dimension].ravel())
         at_embeddings[:, PADDING] = 0
-        return [at_embeddings, at_filters, at_pooled.sum(axis=0), errors @ pooled, errors.sum()]
+        return [at_embeddings, at_filters, at_pooled.sum(axis=(0, 1)), at_output, errors.sum()]
 
     def _weights(self) -> list[np.ndarray]:
         return [self.embeddings, self.filters, self.biases, self.output, self.intercept]
 
     def _train(
         self,
-        texts: list[np.ndarray],
+        examples: list[_Example],
         labels: np.ndarray,
-        evidence: np.ndarray,
         settings: CnnSettings,
         chance: np.random.Generator,
     ) -> None:
         """Adam on batches in which both labels are equally likely, at a rate that falls to zero."""
         likelihood = 0.5 / np.bincount(labels)[labels]
-        batches = chance.choice(len(texts), (settings.steps, settings.batch_size), p=likelihood)
+        batches = chance.choice(len(labels), (settings.steps, settings.batch_size), p=likelihood)
         rates = [settings.embedding_rate, *[settings.learning_rate] * 4]
         penalties = [settings.penalty, settings.penalty, 0, settings.penalty, 0]
         moments = [np.zeros((2, *weights.shape), weights.dtype) for weights in self._weights()]
         fast, slow = ADAM_DECAYS
         for step, batch in enumerate(batches, 1):
-            gradients = self._gradients([texts[row] for row in batch], labels[batch], evidence)
+            gradients = self._gradients([examples[row] for row in batch], labels[batch])
             scale = min(1, 2 - 2 * step / settings.steps) * (1 - slow**step) ** 0.5
             scale /= 1 - fast**step
             for weights, gradient, rate, penalty, (mean, square) in zip(
@@ -202,19 +232,19 @@ class TextCnn:
                 square += (1 - slow) * (gradient**2 - square)
                 weights -= rate * scale * mean / (np.sqrt(square) + ADAM_FLOOR)
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """For each whole text, the chance of label 1 if both labels were equally common."""
-        hashes, offsets = _word_hashes(texts)
-        rows, begins = self._padded(self._rows(hashes), np.diff(offsets))
-        # A filter that starts in the padding just before a text belongs to neither text.
-        astride = ranges(begins[1:] - self.span + 1, np.full(len(begins) - 1, self.span - 1))
-        pooled = np.full((len(self.filters), len(texts)), -np.inf, np.float32)
+    def _maxima(self, rows: np.ndarray) -> np.ndarray:
+        """By rank and filter, the greatest responses in one padded text, in bounded memory."""
+        greatest = np.empty((len(self.filters), 0), np.float32)
         for first in range(0, rows.shape[1] - self.span + 1, WORDS_AT_ONCE):
             part = rows[:, first : first + WORDS_AT_ONCE + self.span - 1]
             responses = self.filters @ self._windows(self.embeddings.take(part, axis=1))
-            stop = first + responses.shape[1]
-            responses[:, astride[(astride >= first) & (astride < stop)] - first] = -np.inf
-            met = slice(np.searchsorted(begins, first, "right") - 1, np.searchsorted(begins, stop))
-            greatest = np.maximum.reduceat(responses, np.maximum(begins[met] - first, 0), axis=1)
-            pooled[:, met] = np.maximum(pooled[:, met], greatest)
-        return sigmoid(np.maximum(pooled.T + self.biases, 0) @ self.output + self.intercept)
+            ranked = np.partition(np.hstack([greatest, responses]), -self.n_maxima)
+            greatest = ranked[:, -self.n_maxima :]
+        return np.sort(greatest).T[::-1]
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """For each whole text, the chance of label 1 if both labels were equally common."""
+        hashes, offsets = _word_hashes(texts)
+        rows, offsets = self._padded(self._rows(hashes), np.diff(offsets))
+        maxima = np.array([self._maxima(rows[:, begin:end]) for begin, end in pairwise(offsets)])
+        return self._chances(np.maximum(maxima + self.biases, 0))

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pairgauge.llm.selection import text_cnn
 from pairgauge.llm.selection.ordinal import fit_ordinal, text_features
 from pairgauge.llm.selection.quality import fit_quality, grade_quality
 from pairgauge.llm.selection.text_cnn import CnnSettings, TextCnn
@@ -50,6 +51,27 @@ def test_wider_filters_learn_a_phrase_of_harmless_words(chance):
     assert ((model.score(texts[1200:]) > 0.5) == labels[1200:]).mean() > 0.9
 
 
+def test_one_stray_use_of_a_word_is_told_from_several(chance):
+    labels = np.arange(900) % 2
+    phrases = [["blorp"] * (3 if label else chance.randint(0, 1)) for label in labels]
+    texts = pa.array([with_phrases(chance, prose(chance, 80), each) for each in phrases])
+    model = TextCnn(texts[:600], labels[:600])
+    assert ((model.score(texts[600:]) > 0.5) == labels[600:]).mean() > 0.98
+
+
+def test_a_score_does_not_depend_on_how_a_text_is_cut(chance, monkeypatch):
+    texts, labels = rude_and_polite(chance, 200)
+    model = TextCnn(pa.array(texts), np.array(labels), CnnSettings(steps=30))
+    whole = model.score(pa.array(texts))
+    monkeypatch.setattr(text_cnn, "WORDS_AT_ONCE", 7)
+    assert model.score(pa.array(texts)) == pytest.approx(whole, abs=1e-5)
+
+
+def test_texts_without_words_can_be_trained_on():
+    model = TextCnn(pa.array(["", "?!"]), np.array([0, 1]), CnnSettings(steps=30))
+    assert model.score(pa.array(["", "a word"])) == pytest.approx([0.5, 0.5], abs=0.1)
+
+
 def test_a_score_does_not_depend_on_the_neighbouring_texts(chance):
     texts, labels = rude_and_polite(chance, 200)
     model = TextCnn(pa.array(texts), np.array(labels), CnnSettings(steps=30))

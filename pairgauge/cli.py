@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, is_dataclass, replace
 
 from pyspark.sql import SparkSession
@@ -53,12 +53,12 @@ def _shared_options() -> argparse.ArgumentParser:
     return shared
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job and one option per parameter of the job."""
-    parser = argparse.ArgumentParser("pairgauge", description="Record linkage quality on Spark.")
+    parser = argparse.ArgumentParser("pairgauge", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     shared = _shared_options()
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(
             name,
             parents=[shared],
@@ -76,8 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = JOBS[arguments.job]
+def _run(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> None:
     source = Source(arguments.data, arguments.format, dict(arguments.option), dict(arguments.table))
     values = {each.name: getattr(arguments, each.name) for each in _parameters_of(job)}
     try:
@@ -90,13 +89,14 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         discard_scratch(spark)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status: 0 if it succeeded, 1 if it failed."""
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
+    """Run one of the jobs and return the exit status: 0 if it succeeded, 1 if it failed."""
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pairgauge").setLevel(logging.INFO)
     try:
-        _run(build_session(f"pairgauge {arguments.job}", dict(arguments.conf)), arguments)
+        spark = build_session(f"pairgauge {arguments.job}", dict(arguments.conf))
+        _run(spark, jobs[arguments.job], arguments)
     except Exception:
         logger.exception("Job %s failed.", arguments.job)
         return 1

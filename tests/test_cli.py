@@ -46,6 +46,16 @@ def test_a_result_is_written_where_asked(spark, small_tables, tmp_path):
     assert_rows(spark.read.parquet(output), [(True,)])
 
 
+def test_other_jobs_can_be_given_the_same_command_line(spark, tmp_path):
+    def count_up(spark, data, stop: int = 1):
+        """The numbers below ``stop``."""
+        return spark.range(stop)
+
+    output = str(tmp_path / "numbers")
+    assert main(["count_up", "--stop", "2", "--output", output], {"count_up": count_up}) == 0
+    assert_rows(spark.read.parquet(output), [(0,), (1,)])
+
+
 def test_a_failure_is_reported_and_ends_with_an_error(spark, tmp_path, store_dir, caplog):
     assert main(["single_tree_job", "--data", str(tmp_path), "--store-dir", store_dir]) == 1
     assert "Job single_tree_job failed" in caplog.text

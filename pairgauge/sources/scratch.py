@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The intermediate tables that this process has written, and so may remove.
 _own_tables: list[str] = []
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +39,7 @@ def scratch_folder(spark: SparkSession) -> str:
     """A new path for an intermediate result, which ``discard_scratch`` will remove."""
     path = fresh_folder(spark, "scratch")
     _own_tables.append(path)
+    _made_in_scope.get([]).append(path)
     return path
 
 
@@ -70,6 +73,20 @@ def discard_scratch(spark: SparkSession) -> None:
         files.remove(spark, _own_tables.pop())
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the intermediate tables that this thread has written in it."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in set(made).intersection(_own_tables):
+            _own_tables.remove(path)
+            files.remove(spark, path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while several actions read them."""

@@ -13,7 +13,7 @@ from pairgauge.operators.id_ranges import among_ids_of
 from pairgauge.run import Run
 from pairgauge.session import for_each
 from pairgauge.sources.schemas import LONG, record
-from pairgauge.sources.scratch import discard_scratch, materialize, shared_folder
+from pairgauge.sources.scratch import discard_scratch, materialize, scratch_scope, shared_folder
 from pairgauge.sources.small import collect_small, small_table
 from pairgauge.sources.store import Store
 from pairgauge.sources.tables import KeyedTable
@@ -130,6 +130,15 @@ def test_discarding_scratch_spares_the_stores_in_the_shared_folder(spark):
     assert_rows(kept, [(1, 1)])
 
 
+def test_a_scope_removes_its_own_tables_and_no_others_even_after_an_error(spark):
+    before = materialize(rows(spark, (1, 1)))
+    with pytest.raises(ZeroDivisionError), scratch_scope(spark):
+        (file,) = materialize(before.coalesce(1)).inputFiles()
+        raise ZeroDivisionError
+    assert not Path(urlparse(file).path).parent.exists()
+    assert_rows(before, [(1, 1)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})

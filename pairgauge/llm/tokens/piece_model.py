@@ -5,10 +5,12 @@ their text just if every two neighbours are the encoding of theirs. There a piec
 such a neighbour and minus infinity after any other, which leaves exactly one path.
 
 A character that is no piece counts as the piece ``size`` plus its code point, and is spelt as the
-ids of its bytes.
+ids of its bytes. Without byte fallback each of those is the unknown id, of which an encoding keeps
+only the first of a run.
 """
 
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -36,7 +38,7 @@ DECODED_AT_ONCE = 1 << 17
 
 
 class PieceModel:
-    """The pieces of a serialised model. It must have byte fallback and keep words apart."""
+    """The pieces of a serialised model. It must keep words apart."""
 
     def __init__(self, serialised: bytes):
         proto = sentencepiece_model_pb2.ModelProto.FromString(serialised)
@@ -46,21 +48,21 @@ class PieceModel:
         self.ids = {text: n for n, (text, kind, _) in enumerate(entries) if kind == kinds.NORMAL}
         if (
             trainer.model_type not in (trainer.UNIGRAM, trainer.BPE)
-            or not trainer.byte_fallback
             or any(kind in (kinds.USER_DEFINED, kinds.UNUSED) for _, kind, _ in entries)
             or any(SPACE in text.lstrip(SPACE) for text in self.ids)
         ):
             raise ValueError(
-                "Only unigram and BPE models with byte fallback are supported, without "
-                "user-defined or unused pieces and without pieces that span words."
+                "Only unigram and BPE models are supported, without user-defined or unused "
+                "pieces and without pieces that span words."
             )
-        self.is_bpe = trainer.model_type == trainer.BPE
+        self.is_bpe, self.has_bytes = trainer.model_type == trainer.BPE, trainer.byte_fallback
         self.longest = max(map(len, self.ids))
         scores = np.array([score for _, _, score in entries])
         self.scores = np.append(scores, scores.min() - UNKNOWN_PENALTY)
 
         self.adds_space = proto.normalizer_spec.add_dummy_prefix
         self.processor = SentencePieceProcessor(model_proto=serialised)
+        self.unknown = self.processor.unk_id()
         self.byte_ids = [self.processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         proto.normalizer_spec.Clear()
         proto.normalizer_spec.add_dummy_prefix = False
@@ -82,12 +84,18 @@ class PieceModel:
             return [piece]
         return [self.byte_ids[byte] for byte in self._text(piece).encode()]
 
+    def _pair_spelling(self, first: int, second: int) -> list[int]:
+        ids = self._spelling(first) + self._spelling(second)
+        if self.has_bytes:
+            return ids
+        return [each for before, each in pairwise([None, *ids]) if {before, each} != {self.unknown}]
+
     def _stay_apart(self, keys: np.ndarray) -> np.ndarray:
         """For pairs of pieces, whether BPE encodes their joined text as just those two."""
         pairs = [divmod(key, 1 << PIECE_BITS) for key in keys.tolist()]
         joined = [self._text(a) + self._text(b) for a, b in pairs]
         encoded = zip(pairs, self.verbatim.encode(joined, num_threads=1))
-        return np.array([ids == self._spelling(a) + self._spelling(b) for (a, b), ids in encoded])
+        return np.array([ids == self._pair_spelling(*pair) for pair, ids in encoded])
 
     def weights(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """The weight of each piece where it follows the piece ``before``, or ``NO_PIECE``."""
@@ -141,7 +149,7 @@ class PieceDecoder:
         surfaces = [text.replace(SPACE, " ").encode() for text in model.texts]
         for number in set(range(model.size)).difference(model.ids.values()):
             surfaces[number] = model.processor.decode([number]).encode()
-        for byte, number in enumerate(model.byte_ids):
+        for byte, number in enumerate(model.byte_ids if model.has_bytes else []):
             surfaces[number] = bytes([byte])
         # A second set of surfaces serves a text's first piece, which loses the added space.
         openers = [
@@ -150,7 +158,7 @@ class PieceDecoder:
         ]
         self.surfaces = pa.array(surfaces + openers, pa.large_binary())
         self.is_silent = np.array([not surface for surface in surfaces])
-        self.size, self.unknown = model.size, model.processor.unk_id()
+        self.size, self.unknown = model.size, model.unknown
 
     def _bytes(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         ids = np.where((ids >= 0) & (ids < self.size), ids, self.unknown)

@@ -125,20 +125,27 @@ def _ids_by_scan(giants: DataFrame, serialised: bytes, chunk_size: int) -> DataF
     return traced.groupBy("doc_id").agg(F.flatten(in_order["ids"]).alias("ids"))
 
 
+def _without_repeats(ids: Column, unknown: int) -> Column:
+    """The ids with one unknown id for each run of them, also where it spans words or chunks."""
+    return F.filter(ids, lambda each, at: (each != unknown) | ~F.get(ids, at - 1).eqNullSafe(each))
+
+
 def encode_pieces(
     docs: DataFrame, model: bytes, chunk_size: int = 1 << 14, check: bool = False
 ) -> DataFrame:
     """Add the ``ids`` that a serialised SentencePiece model gives each whole text.
 
-    They equal those of the SentencePiece library, for unigram and BPE models with byte fallback; of
-    unigram paths with just the same weight, either may be taken. A text of at least twice
-    ``chunk_size`` characters is shared among tasks. A null or empty text has no ids. Rows without
-    an id are left out, and one row stands for a repeated id. Other columns are passed on unless a
-    result takes their name. An empty table gives an empty result.
+    They equal those of the SentencePiece library, for unigram and BPE models; of unigram paths with
+    just the same weight, either may be taken. Characters that a model lacks become their bytes, or
+    without byte fallback one unknown id per run. A text of at least twice ``chunk_size`` characters
+    is shared among tasks. A null or empty text has no ids. Rows without an id are left out, and one
+    row stands for a repeated id. Other columns are passed on unless a result takes their name. An
+    empty table gives an empty result.
 
     With ``check``, the ids are decoded again, and ``round_trip`` says whether that gives the text.
     """
-    if chunk_size < (least := 2 * PieceModel(model).longest):
+    pieces = PieceModel(model)
+    if chunk_size < (least := 2 * pieces.longest):
         raise ValueError(f"chunk_size must be at least {least} for this model.")
     added = ["ids", "round_trip"] if check else ["ids"]
     docs = one_row_per_id(docs).drop(*added)
@@ -147,7 +154,10 @@ def encode_pieces(
     if check:
         giants = giants.withColumn("round_trip", decode_pieces(F.col("ids"), model) == text)
     others = docs.where(~is_giant).withColumn("ids", _traced(model, text, False, check))
-    return others.withColumns({name: F.col("ids")[name] for name in added}).unionByName(giants)
+    encoded = others.withColumns({name: F.col("ids")[name] for name in added}).unionByName(giants)
+    if pieces.has_bytes:
+        return encoded
+    return encoded.withColumn("ids", _without_repeats(F.col("ids"), pieces.unknown))
 
 
 def decode_pieces(ids: Column, model: bytes) -> Column:

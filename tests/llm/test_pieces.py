@@ -18,6 +18,15 @@ def bpe_model() -> bytes:
     return read_tokenizer_file("piece_bpe_32k.model")
 
 
+def bpe_model_without_bytes() -> bytes:
+    model = sentencepiece_model_pb2.ModelProto.FromString(bpe_model())
+    kinds = [piece.type for piece in model.pieces]
+    first = kinds.index(model.SentencePiece.BYTE)
+    del model.pieces[first : first + 256]
+    model.trainer_spec.byte_fallback = False
+    return model.SerializeToString()
+
+
 def unigram_model(byte_fallback: bool = True) -> bytes:
     """A model over three letters, with scores that are made up for the test."""
     model, chance = sentencepiece_model_pb2.ModelProto(), random.Random(2)
@@ -54,14 +63,29 @@ def test_bpe_ids_equal_the_librarys_and_decode_to_the_text(spark, chance, chunk_
     assert in_order(decoded, "ids", "again") == expected
 
 
+@pytest.mark.parametrize("chunk_size", [37, 1 << 14])
+def test_without_byte_fallback_a_run_of_unknown_characters_is_one_id(spark, chance, chunk_size):
+    model = bpe_model_without_bytes()
+    known = ["", "plain words " * 20]
+    unknown = ["𝔘", "𝔘𝔙 a𝔘\n𝔙b 𝔘", "𝔘𝔙" * 100, "".join(chance.choices("the 𝔘𝔙\n", k=900))]
+    encoded = encode_pieces(documents(spark, known + unknown), model, chunk_size, check=True)
+    library = SentencePieceProcessor(model_proto=model)
+    expected = [(library.encode(text), text in known) for text in known + unknown]
+    decoded = encoded.withColumn("again", decode_pieces(F.col("ids"), model))
+    assert in_order(decoded, "ids", "round_trip", "again") == [
+        (ids, round_trip, library.decode(ids)) for ids, round_trip in expected
+    ]
+
+
 def test_the_check_notices_a_text_that_does_not_come_back(spark):
     texts = [None, "a b", "a▁b", "a b " * 30, "a▁b " * 30]
     checked = encode_pieces(documents(spark, texts), bpe_model(), chunk_size=32, check=True)
     assert in_order(checked, "round_trip") == [True, True, False, True, False]
 
 
-def test_unigram_paths_weigh_as_much_as_the_librarys(spark, chance):
-    model = unigram_model()
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_unigram_paths_weigh_as_much_as_the_librarys(spark, chance, byte_fallback):
+    model = unigram_model(byte_fallback)
     library = SentencePieceProcessor(model_proto=model)
     texts = ["".join(chance.choices("aaabbbccc é", k=size)) for size in range(0, 300, 7)]
     texts += ["".join(chance.choices("abc", k=500)), " " * 40, "a" + " " * 40]
@@ -84,7 +108,9 @@ def test_control_ids_stray_bytes_and_foreign_ids_decode(spark):
 
 def test_unsupported_models_and_tiny_chunks_are_refused(spark):
     docs = documents(spark, ["a"])
-    with pytest.raises(ValueError, match="byte fallback"):
-        encode_pieces(docs, unigram_model(byte_fallback=False))
+    model = sentencepiece_model_pb2.ModelProto.FromString(unigram_model())
+    model.pieces.add(piece="<sep>", type=model.SentencePiece.USER_DEFINED)
+    with pytest.raises(ValueError, match="user-defined"):
+        encode_pieces(docs, model.SerializeToString())
     with pytest.raises(ValueError, match="chunk_size"):
         encode_pieces(docs, bpe_model(), chunk_size=8)

@@ -3,47 +3,53 @@
 Each stage takes a session, the documents that the stage before has kept, and the folder of the
 input tables. All but the last return the columns of ``documents``, with one row per id. Null texts
 count as empty, and an empty table passes through as one; ``pairgauge.llm`` has the details.
+
+From the command line: ``python corpus_pipeline.py run --data FOLDER --store-dir FOLDER``.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgauge.llm.common.rows import settle
+from pairgauge.cli import main
 from pairgauge.llm.dedup.lines import drop_repeated_lines
 from pairgauge.llm.dedup.near import group_near_copies
 from pairgauge.llm.queries import MIX_TARGETS, TOXIC_FROM, checked_piece_ids, training_labels
 from pairgauge.llm.selection.mixing import mix_to_targets, with_size_and_topic
 from pairgauge.llm.selection.toxicity import score_toxicity
-from pairgauge.llm.tables import DOCUMENTS
-from pairgauge.sources.reader import read_table
+from pairgauge.llm.stages import content_digest, run_stages
+from pairgauge.llm.tables import DOCUMENTS, LABELS
+from pairgauge.sources.reader import Data, read_table
+from pairgauge.sources.scratch import scratch_folder
 
 
 def _kept(judged: DataFrame) -> DataFrame:
     return judged.where("kept").select(*DOCUMENTS.schema.names)
 
 
-def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: Data) -> DataFrame:
     """Drop the documents whose toxicity reaches the threshold of their language."""
     return _kept(score_toxicity(docs, training_labels(spark, sf_dir), TOXIC_FROM))
 
 
-def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: Data) -> DataFrame:
     """Take out the lines that an earlier document holds. Every document stays, if only empty."""
     cleaned = drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.select(*DOCUMENTS.schema.names)
 
 
-def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: Data) -> DataFrame:
     """Keep the first document of each class of near copies."""
     return _kept(group_near_copies(docs))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: Data) -> DataFrame:
     """Sample half the tokens, with evener shares of sources, languages and topics."""
     return _kept(mix_to_targets(with_size_and_topic(docs), MIX_TARGETS))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: Data) -> DataFrame:
     """Give each document's SentencePiece ids, and whether they decode to its text."""
     return checked_piece_ids(docs)
 
@@ -57,9 +63,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, DOCUMENTS)
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: Data, store_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read again.
+
+    With ``store_dir`` the results are kept there, under a digest of the documents and labels. A
+    later run on the same content goes on after the last complete stage, so name another folder
+    once you have changed a stage.
+    """
+    docs = read_table(spark, sf_dir, DOCUMENTS).select(*DOCUMENTS.schema.names)
+    if not store_dir:
+        return run_stages(docs, sf_dir, STAGES, scratch_folder(spark))
+    labels = read_table(spark, sf_dir, LABELS).select(*LABELS.schema.names)
+    return run_stages(docs, sf_dir, STAGES, f"{store_dir}/corpus/{content_digest(docs, labels)}")
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))

@@ -128,3 +128,20 @@ def checked_piece_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 def piece_ids(spark: SparkSession, data: Data, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with SentencePiece, and decode it again as a check."""
     return checked_piece_ids(read_table(spark, data, DOCUMENTS), tokenizer_dir)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        line_dedup,
+        exact_dedup,
+        near_dedup,
+        passage_dedup,
+        embedding_dedup,
+        toxicity_scores,
+        quality_grades,
+        source_mix,
+        piece_ids,
+        token_export,
+    )
+}

@@ -1,15 +1,16 @@
-"""Training random forests with Spark ML, and taking their trees over as tables of nodes."""
+"""Training random forests, with Spark ML or from counted rows, as tables of nodes."""
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 
+from pairgauge.operators import counted_forest
 from pairgauge.operators.features import NoTrainingRows, draw, feature_vector
 from pairgauge.operators.voting import MAX_NODES, Node, Tree, VotingForest
 from pairgauge.sources.scratch import cached, scratch_folder
@@ -69,12 +70,26 @@ def read_trees(
     return dict(trees)
 
 
+def _cached_vectors(
+    labelled: DataFrame, size: int, features: Sequence[str]
+) -> AbstractContextManager[DataFrame]:
+    partitions = math.ceil(max(math.sqrt(size / PARTITION_SCALE), size / MAX_PARTITION_ROWS))
+    ordered = labelled.repartition(partitions, "pair_id").sortWithinPartitions("pair_id")
+    vectors = ordered.select("label", feature_vector(features))
+    return cached(vectors.withMetadata("label", TWO_CLASSES))
+
+
 @dataclass(frozen=True)
 class ForestLearner:
     """The settings of a random forest. A forest of one tree sees all rows and all features.
 
     By default it is fitted on every training row. With ``max_fit_rows``, it is fitted on a
     repeatable sample of about that many; testing and scoring always use all rows.
+
+    Spark ML keeps a draw for each row and tree, and walks them all at every level. Where those
+    would be more than ``max_row_draws``, the forest is grown from counts of the same rows instead.
+    It follows the same rules, and differs as it would under another seed. With ``None``, Spark ML
+    fits tables of any size.
     """
 
     methodology: ClassVar[str] = "RandomForest"
@@ -86,24 +101,25 @@ class ForestLearner:
     feature_subset: str = "auto"
     seed: int = SEED
     max_fit_rows: int | None = None
+    max_row_draws: int | None = 1 << 25
 
-    @contextmanager
-    def prepared(self, labelled: DataFrame, features: Sequence[str]) -> Iterator[DataFrame]:
-        """The rows to fit on, as cached vectors.
-
-        Partitions and order follow from ``pair_id`` alone, so a fit is the same on any cluster.
-        """
+    def _rows_to_fit(self, labelled: DataFrame) -> tuple[DataFrame, int]:
         size = labelled.count()
         if self.max_fit_rows is not None and size > self.max_fit_rows:
             labelled = labelled.where(draw(["pair_id"], ~self.seed) < self.max_fit_rows / size)
             size = labelled.count()
         if not size:
             raise NoTrainingRows()
-        partitions = math.ceil(max(math.sqrt(size / PARTITION_SCALE), size / MAX_PARTITION_ROWS))
-        ordered = labelled.repartition(partitions, "pair_id").sortWithinPartitions("pair_id")
-        vectors = ordered.select("label", feature_vector(features))
-        with cached(vectors.withMetadata("label", TWO_CLASSES)) as held:
-            yield held
+        return labelled, size
+
+    def prepared(
+        self, labelled: DataFrame, features: Sequence[str]
+    ) -> AbstractContextManager[DataFrame]:
+        """The rows to fit on, as cached vectors.
+
+        Partitions and order follow from ``pair_id`` alone, so a fit is the same on any cluster.
+        """
+        return _cached_vectors(*self._rows_to_fit(labelled), features)
 
     def grow(self, vectors: DataFrame) -> RandomForestClassificationModel:
         """Spark ML's forest for prepared rows."""
@@ -117,9 +133,31 @@ class ForestLearner:
             seed=self.seed,
         ).fit(vectors)
 
+    def _fit_counted(self, labelled: DataFrame, size: int, features: Sequence[str]) -> ForestModel:
+        if self.max_bins < 2 or not 0 <= self.max_depth <= 30:
+            raise ValueError("A forest needs two or more bins and a depth from 0 to 30.")
+        grid = counted_forest.binning(labelled, features, size, self.max_bins, self.seed)
+        splits = counted_forest.find_splits(
+            counted_forest.count_cells(labelled, grid),
+            grid,
+            num_trees=self.num_trees,
+            max_depth=self.max_depth,
+            impurity=self.impurity,
+            feature_subset=self.feature_subset,
+            seed=self.seed,
+        )
+        trees = {
+            tree_no: counted_forest.tree_of(of_tree, grid, self.max_depth)
+            for tree_no, of_tree in enumerate(splits)
+        }
+        return ForestModel(features, trees, counted_forest.importances_of(trees, splits, features))
+
     def fit(self, labelled: DataFrame, features: Sequence[str]) -> ForestModel:
         """Fit a forest on rows with ``pair_id``, ``label`` and filled features."""
-        with self.prepared(labelled, features) as vectors:
+        labelled, size = self._rows_to_fit(labelled)
+        if self.max_row_draws is not None and size * self.num_trees > self.max_row_draws:
+            return self._fit_counted(labelled, size, features)
+        with _cached_vectors(labelled, size, features) as vectors:
             fitted = self.grow(vectors)
         importances = dict(zip(features, fitted.featureImportances.toArray().tolist()))
         trees = read_trees(labelled.sparkSession, fitted, features)

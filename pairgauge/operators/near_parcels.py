@@ -1,35 +1,52 @@
 """Finding the parcel numbers of a county that are at most one typo apart, without comparing all.
 
-A *pattern* is a parcel number with a gap: in place of one character, or between two. Two numbers
-share a pattern just if they are at most one edit apart, so a join on patterns finds every such
-pair and hardly another.
+A number's *patterns* are itself and what is left without one of its characters. Two numbers that
+are one edit apart share exactly one pattern, so only the numbers of a pattern are compared. Those
+are few however large the county is: at most one for each place and character of the alphabet.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairgauge.functions.literals import named
 from pairgauge.functions.similarity import parcel_number
-from pairgauge.operators.blocking import pair_within_blocks, sided_deeds
+from pairgauge.operators.blocking import pair_within_blocks, side_counts, sided_deeds
 from pairgauge.operators.skew import lookup
+from pairgauge.session import shuffle_partitions
 from pairgauge.sources.scratch import materialize
 from pairgauge.spec import DEED_PAIR, LinkageSpec
 
 PARCEL = ("county_code", "parcel")
 NEIGHBOURS = ("county_code", "source_parcel", "target_parcel", "distance")
 
+# Tasks are added as the patterns grow, so that each can group its share in memory.
+PATTERNS_PER_TASK = 1_000_000
 
-def _patterns(deeds: DataFrame, side: str) -> DataFrame:
-    """The hashes of the patterns of each distinct parcel number of the deeds."""
-    parcel, gap = F.col("parcel"), F.col("gap")
-    # An even gap lies between two characters, and an odd one on a character.
-    before = F.left(parcel, F.shiftright(gap, 1))
-    after = F.substr(parcel, F.shiftright(gap + 1, 1) + 1)
+
+def _one_edit_apart(numbers: DataFrame) -> DataFrame:
+    """The ``NEIGHBOURS`` at distance 1, from distinct numbers with their ``side_counts``."""
+    parcel, gap, one = F.col("parcel"), F.col("gap"), F.lit(1)
+    past_end = F.length(parcel) + 1
+    patterns = numbers.agg(F.sum(past_end)).first()[0] or 0
+    tasks = shuffle_partitions(numbers.sparkSession) + patterns // PATTERNS_PER_TASK
+    # All characters of a run leave the same pattern, so the last stands for them.
+    ends_run = F.substr(parcel, gap, one) != F.substr(parcel, gap + 1, one)
+    pattern = F.concat(F.left(parcel, gap - 1), F.substr(parcel, gap + 1))
+    on_side = {side: F.col(side) > 0 for side in ("sources", "targets")}
     return (
-        deeds.select(*PARCEL)
-        .distinct()
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), 2 * F.length(parcel))))
-        .withColumn("pattern", F.xxhash64(before, after))
-        .select("county_code", "pattern", parcel.alias(f"{side}_parcel"))
+        numbers.withColumns(on_side)
+        .withColumn("gap", F.explode(F.sequence(one, past_end)))
+        .where(ends_run | (gap == past_end))
+        # The pattern is worked out on both sides of the shuffle, instead of being sent through it.
+        .repartition(tasks, pattern, "county_code")
+        .groupBy(pattern.alias("pattern"), "county_code")
+        .agg(*[F.collect_list(F.when(F.col(side), parcel)).alias(side) for side in on_side])
+        .withColumn("source_parcel", F.explode("sources"))
+        .withColumn("target_parcel", F.explode("targets"))
+        .where(F.col("source_parcel") != F.col("target_parcel"))
+        .withColumn("distance", F.levenshtein("source_parcel", "target_parcel", threshold=1))
+        .where(F.col("distance") == 1)
+        .select(*NEIGHBOURS)
     )
 
 
@@ -42,14 +59,10 @@ def near_parcel_deeds(deeds: DataFrame, spec: LinkageSpec) -> DataFrame:
     sided = sided_deeds(deeds, spec, F.col("county_code"), parcel_number().alias("parcel"))
     usable = materialize(sided.drop("entity_id").dropna())
     sides = {"source": usable.where("is_source"), "target": usable.where("not is_source")}
-    sources, targets = (_patterns(rows, side) for side, rows in sides.items())
-    neighbours = materialize(
-        sources.join(targets, ["pattern", "county_code"])
-        .drop("pattern")
-        .distinct()
-        .withColumn("distance", F.levenshtein("source_parcel", "target_parcel", threshold=1))
-        .where(F.col("distance") >= 0)
-    )
+    numbers = materialize(usable.groupBy(*PARCEL).agg(*side_counts()))
+    itself = named(source_parcel=F.col("parcel"), target_parcel=F.col("parcel"), distance=0)
+    equal = numbers.where("sources > 0 and targets > 0").select("county_code", *itself)
+    neighbours = materialize(equal.unionByName(_one_edit_apart(numbers)))
     sources, targets = (
         lookup(rows, neighbours.withColumn("parcel", F.col(f"{side}_parcel")), PARCEL)
         for side, rows in sides.items()

@@ -1,11 +1,13 @@
 """New candidate pairs, the crosswalk, groups of linked deeds and the pairs to look at by hand."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import date
 
 import pytest
 
+from pairgauge.operators import near_parcels
 from pairgauge.operators.components import connected_components
 from pairgauge.plans.links.audit import (
     links_against_verdicts,
@@ -23,9 +25,10 @@ from pairgauge.plans.pairs.training_sets import floor_label_features
 from pairgauge.sources import schemas
 from pairgauge.sources.reader import Source
 from pairgauge.sources.schemas import BLOCK_MEMBERS, DEED_PAIRS, DEEDS, SAVED_FORESTS
+from pairgauge.sources.scratch import materialize
 from pairgauge.sources.small import small_table
 from pairgauge.sources.store import Store
-from pairgauge.spec import ADDRESS, APN, BUYER, DATE_EXACT
+from pairgauge.spec import ADDRESS, APN, BUYER, DATE_EXACT, DEED_LINKAGE
 from tests.support import (
     NAN,
     add_rows,
@@ -218,3 +221,22 @@ def test_near_parcels_equal_a_comparison_of_all(spark, tmp_path, without_broadca
     statuses = ["matched", "unmatched", *["unpaired"] * len(near)]
     found = near_parcel_pairs(spark, add_rows(tmp_path, DEED_PAIRS, pairs))
     assert_rows(found, [(*each, status) for each, status in zip(near, statuses)])
+
+
+def test_a_parcel_number_is_shuffled_about_once_per_character(
+    spark, without_broadcast, monkeypatch, capsys
+):
+    def explained(rows):
+        rows.collect()
+        rows.explain("formatted")
+        return materialize(rows)
+
+    monkeypatch.setattr(near_parcels, "materialize", explained)
+    # Parcel numbers made up for the test: nine digits, and any two differ in at least three.
+    apns = [f"{number:03}" * 3 for number in range(500)]
+    sides = ["source", "target"]
+    deeds = [deed(n, sides[n % 2], apn=apns[n // 2], county_code="c") for n in range(1000)]
+    found = near_parcels.near_parcel_deeds(small_table(spark, deeds, DEEDS.schema), DEED_LINKAGE)
+    assert_rows(found, [(n, n + 1, "c", 0) for n in range(0, 1000, 2)])
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert len(apns) < sum(map(float, shuffled)) <= 12 * len(apns)

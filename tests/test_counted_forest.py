@@ -100,3 +100,9 @@ def test_nodes_choose_among_as_many_features_as_in_spark_ml():
 def test_specs_on_many_pairs_need_no_draw_per_row(spark, many_pairs, without_row_draws, store_dir):
     (row,) = experiments.train_models_from_specs(spark, many_pairs, store_dir).collect()
     assert (row.labelled_rows, row.match_rows, row.accuracy) == (MANY, MANY // 3, 1)
+
+
+def test_folds_of_many_pairs_need_no_draw_per_row(spark, many_pairs, without_row_draws):
+    rows = experiments.cross_validate_forest(spark, many_pairs).collect()
+    assert len(rows) == 12 and sum(row.test_rows for row in rows) == 4 * MANY
+    assert sum(row.correct_rows for row in rows if row.is_chosen) == MANY

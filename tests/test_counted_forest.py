@@ -16,7 +16,7 @@ from pairgauge.operators.trials import hold_out
 from pairgauge.plans.models import experiments
 from pairgauge.sources.schemas import DEED_PAIRS, LINKAGE_SPECS
 from pairgauge.sources.scratch import materialize
-from pairgauge.spec import ADDRESS, APN, BUYER
+from pairgauge.spec import ADDRESS, APN, BUYER, DEED_LINKAGE
 from tests.support import add_rows, keyed, spec_rows
 
 FEATURES = ["near", "steps", "wild"]
@@ -42,7 +42,8 @@ def many_pairs(spark, tmp_path_factory):
     """Pairs made up for the tests. Every third matches, as its address shows."""
     folder, pair_id = tmp_path_factory.mktemp("many"), F.col("id")
     score = F.when(pair_id % 3 == 0, 0).otherwise(1)
-    given = {"pair_id": pair_id, APN.name: score, ADDRESS.name: score}
+    given = dict.fromkeys(DEED_LINKAGE.feature_names, 0)
+    given |= {"pair_id": pair_id, APN.name: score, ADDRESS.name: score}
     given[BUYER.name] = F.when(pair_id % 10 > 0, score)
     columns = [
         F.lit(given.get(field.name)).cast(field.dataType).alias(field.name)
@@ -106,3 +107,9 @@ def test_folds_of_many_pairs_need_no_draw_per_row(spark, many_pairs, without_row
     rows = experiments.cross_validate_forest(spark, many_pairs).collect()
     assert len(rows) == 12 and sum(row.test_rows for row in rows) == 4 * MANY
     assert sum(row.correct_rows for row in rows if row.is_chosen) == MANY
+
+
+def test_policies_on_many_pairs_need_no_draw_per_row(spark, many_pairs, without_row_draws):
+    found = keyed(experiments.compare_null_policies(spark, many_pairs), "policy")
+    figures = {policy: (row.labelled_rows, row.accuracy) for policy, row in found.items()}
+    assert figures == {"zero": (MANY, 1), "one": (MANY, 1), "drop": (MANY * 9 // 10, 1)}

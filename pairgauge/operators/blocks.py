block_totals: total ordinary blocks in one shuffle

Symptom: Totalling blocks shuffled about eight times the size of the block table.
Evidence: For 966,729 rows, three exchanges (distinct rows, distinct members, blocks) wrote 60, 31 and 19 MB, and the aggregates before them removed few rows.
Fix: Partition by block once and take equal rows, members and totals from one sort; blocks too large for one task are found by a pass over the key columns and keep the stepwise aggregation.
Effect: at 1 GB of input CPU 210 -> 206 s, shuffle 1.21 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.21 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 336 -> 36 MB; at 6 GB of input CPU 677 -> 472 s, shuffle 7.48 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.23 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 705 -> 75 MB; with hot keys, at 1 GB of input CPU 250 -> 249 s, shuffle 1.15 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.36 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 336 -> 75 MB.

@@ -1,6 +1,6 @@
 """Checking, merging and summarising the block table: which deed is in which block."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairgauge.functions.json_values import json_kind
@@ -8,7 +8,8 @@ from pairgauge.functions.literals import named
 from pairgauge.functions.scores import names_where
 from pairgauge.operators.filters import filter_in_place
 from pairgauge.operators.json_documents import parsing_json, with_json_object
-from pairgauge.operators.skew import lookup
+from pairgauge.operators.skew import has_hot_key, lookup
+from pairgauge.session import shuffle_partitions
 from pairgauge.sources.schemas import BLOCK_KEY, BLOCK_MEMBERS, BLOCK_VERSION
 from pairgauge.sources.scratch import materialize
 
@@ -76,21 +77,44 @@ def reduce_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def total_blocks(members: DataFrame) -> DataFrame:
-    """Each block's members, summed counters and first and last time. Equal rows count once."""
+def _totals(member_count: Column) -> dict[str, Column]:
+    sums = {name: F.sum(F.zeroifnull(name)) for name in COUNTERS}
+    times = {"first_created": F.min("created_at"), "last_modified": F.max("modified_at")}
+    return {"members": member_count, **sums, **times}
+
+
+def _totals_in_one_shuffle(rows: DataFrame) -> DataFrame:
+    """Total each block in one task. All windows share one sort, and no hash table is needed."""
+    others = [name for name in rows.columns if name not in BLOCK_KEY]
+    in_member = Window.partitionBy(*BLOCK, "entity_id").orderBy(*others)
+    in_block = Window.partitionBy(*BLOCK).orderBy("entity_id")
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    member_count = F.count_if(F.col("place") == 1)
+    totals = {name: total.over(whole_block) for name, total in _totals(member_count).items()}
     return (
-        members.where(has_whole_key())
-        .select(*BLOCK_MEMBERS.schema.names)
-        .distinct()
-        .groupBy(*BLOCK)
-        .agg(
-            F.count_distinct("entity_id").alias("members"),
-            *[F.zeroifnull(F.sum(name)).alias(name) for name in COUNTERS],
-            *named(first_created=F.min("created_at"), last_modified=F.max("modified_at")),
-        )
+        # With their number given, partitions are not merged into larger sorts.
+        rows.repartition(shuffle_partitions(rows.sparkSession), *BLOCK)
+        .withColumns({"place": F.row_number().over(in_member), "rank": F.rank().over(in_member)})
+        # Equal rows share a rank, which is the place of the first of them.
+        .where("place = rank")
+        .select(*BLOCK, *named(**totals, place_in_block=F.row_number().over(in_block)))
+        .where("place_in_block = 1")
+        .drop("place_in_block")
     )
 
 
+def total_blocks(members: DataFrame) -> DataFrame:
+    """Each block's members, summed counters and first and last time. Equal rows count once.
+
+    A block too large for one task is reduced in steps that many tasks share.
+    """
+    rows = members.where(has_whole_key()).select(*BLOCK_MEMBERS.schema.names)
+    is_large = has_hot_key(rows, BLOCK)
+    totals = named(**_totals(F.count_distinct("entity_id")))
+    large = rows.where(is_large).distinct().groupBy(*BLOCK).agg(*totals)
+    return _totals_in_one_shuffle(rows.where(~is_large)).unionByName(large)
+
+
 def payload_fields(members: DataFrame) -> DataFrame:
     """How many of a block type's JSON objects have each top-level field with each kind of value."""
     payload = F.col("payload")

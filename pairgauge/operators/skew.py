@@ -39,6 +39,11 @@ def salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: min(count, math.ceil(PARTS_PER_TASK * count / task)) for key, count in hot.items()}
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key would fill over half a task. The keys are read once to find out."""
+    return F.xxhash64(*keys).isin(*salts_of_hot_keys(rows, keys))
+
+
 def _salt_count(salts: Mapping[int, int], keys: Sequence[str]) -> Column:
     by_hash = F.map_from_arrays(
         array_literal(list(salts), "long"), array_literal(list(salts.values()), "int")

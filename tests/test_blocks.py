@@ -2,27 +2,39 @@
 
 import random
 from datetime import date
+from hashlib import sha256
 from itertools import product
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from pairgauge.catalog import plain_sql
 from pairgauge.operators import blocking_counts
 from pairgauge.operators.block_building import require_sound_key
 from pairgauge.operators.blocking import TILE_SIDE, pair_within_blocks
 from pairgauge.operators.blocking_counts import MAX_COUNTED_BLOCKS
-from pairgauge.operators.blocks import offending_rows
+from pairgauge.operators.blocks import _totals_in_one_shuffle, offending_rows
 from pairgauge.plans.blocks.maintenance import (
     BlockTable,
     build_blocks_job,
     upsert_blocks,
     validate_blocks,
 )
-from pairgauge.plans.blocks.reports import block_payload_fields, blocking_quality
+from pairgauge.plans.blocks.reports import block_payload_fields, block_totals, blocking_quality
 from pairgauge.sources.reader import Source, read_table
 from pairgauge.sources.schemas import BLOCK_MEMBERS, BLOCK_UPDATES, DEEDS
 from pairgauge.sources.store import Store
-from tests.support import add_rows, assert_rows, day, deed, member, plan_of, update
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    assert_rows,
+    day,
+    deed,
+    member,
+    plan_of,
+    update,
+)
 
 
 def test_a_key_can_have_two_problems_and_its_rows_are_quarantined(spark, tmp_path, store_dir):
@@ -169,3 +181,46 @@ def test_blocks_are_built_from_deeds_and_the_rest_is_set_aside(spark, tmp_path,
     assert_rows(store.snapshot_table("unblocked_deeds").read().select("deed_id"), [(4,), (5,)])
     with pytest.raises(ValueError, match="null or repeated"):
         require_sound_key(stored.union(stored))
+
+
+def small_blocks() -> list[dict]:
+    return [member(f"small {number % 200}", number, num_records=1) for number in range(800)]
+
+
+def test_small_blocks_are_totalled_in_one_shuffle(spark, tmp_path):
+    totals = block_totals(spark, add_rows(tmp_path, BLOCK_MEMBERS, small_blocks()))
+    assert len(totals.collect()) == 200
+    assert plan_of(totals).count("Exchange") == 1
+
+
+def test_a_large_block_is_not_sent_to_one_task(spark, tmp_path, monkeypatch):
+    def only_small(rows):
+        assert rows.count() == 800 and rows.where("group_id = 'large'").isEmpty()
+        return _totals_in_one_shuffle(rows)
+
+    monkeypatch.setattr("pairgauge.operators.blocks._totals_in_one_shuffle", only_small)
+    members = [*small_blocks(), *[member("large", number) for number in range(200)]]
+    totals = block_totals(spark, add_rows(tmp_path, BLOCK_MEMBERS, members))
+    assert_rows(totals.where("members > 4").select("group_id", "members"), [("large", 200)])
+
+
+@pytest.mark.parametrize("more_members", [0, 400])
+def test_odd_rows_count_alike_in_small_and_large_blocks(spark, tmp_path, more_members):
+    differences = [
+        {},
+        {"data_json": ""},
+        {"identity_key": ""},
+        {"created_at": day(2)},
+        {"modified_at": day(3)},
+        {"num_parcels": 0},
+        {"num_merged_parcels": -1},
+    ]
+    odd = [member("g", 1, num_records=2**31 - 1, **columns) for columns in differences]
+    odd += [member("G", 1), member("g ", 1), member("g", 1, ""), member("g", 2)]
+    odd += [member(None, 1), member("g", 1, None), member("g", 1, entity_id=None, num_records=5)]
+    more = [member("g", number, num_parcels=1) for number in range(more_members)]
+    data = add_rows(tmp_path, BLOCK_MEMBERS, [])
+    assert block_totals(spark, data).collect() == []
+    for rows in (odd, [*odd, *more, *small_blocks()]):
+        add_rows(tmp_path, BLOCK_MEMBERS, rows)
+    assert_matches_sql(block_totals(spark, data), plain_sql(block_totals), data)
